@@ -22,8 +22,9 @@ def parse_number(text: ColumnOrName) -> Column:
 def parse_whole_number(text: ColumnOrName, data_type: DataType | str = "bigint") -> Column:
     """The whole number that the text spells, even as ``12.0`` or ``1.2E1``, with every digit."""
     text = as_column(text)
-    exact = text.try_cast("decimal(38,18)")
-    return F.when(text.rlike(_NUMBER) & (exact == F.floor(exact)), exact.try_cast(data_type))
+    exact = F.when(text.rlike(_NUMBER), text).try_cast("decimal(38,18)")
+    rounded_to_zero = (exact == 0) & text.rlike("^[^eE]*[1-9]")
+    return F.when((exact == F.floor(exact)) & ~rounded_to_zero, exact.try_cast(data_type))
 
 
 def parse_date(text: ColumnOrName) -> Column:

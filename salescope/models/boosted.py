@@ -206,12 +206,10 @@ def _first_trees(
     spark: SparkSession, trees: GBTClassificationModel, count: int
 ) -> GBTClassificationModel:
     """The model made of the first ``count`` trees. Only the JVM API can construct one."""
-    jvm, fitted = spark._jvm, trees._java_obj
+    ml, fitted = spark._jvm.org.apache.spark.ml, trees._java_obj
+    kept = spark.sparkContext._gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+    kept[:] = list(fitted.trees())[:count]
+    weights = spark._jvm.java.util.Arrays.copyOf(fitted.treeWeights(), count)
     return GBTClassificationModel(
-        jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-            fitted.uid(),
-            jvm.java.util.Arrays.copyOf(fitted.trees(), count),
-            jvm.java.util.Arrays.copyOf(fitted.treeWeights(), count),
-            fitted.numFeatures(),
-        )
+        ml.classification.GBTClassificationModel(fitted.uid(), kept, weights, fitted.numFeatures())
     )

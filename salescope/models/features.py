@@ -110,6 +110,14 @@ class Categories:
         return coded.select(*df.columns, *encoded, F.lit(offset).alias("n_indicators"))
 
 
+def tree_features(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The boosted model's four inputs: both scaled numbers, and each category as one code."""
+    categories = Categories.fit(df)
+    encoded = PipelineModel([fit_scaler(df), *categories.coders()]).transform(df)
+    codes = [F.col(name).cast("int") for name in categories.code_columns()]
+    return encoded.select(*keys, *SCALED_FEATURES, *codes)
+
+
 @dataclass(frozen=True)
 class LinearEncoder:
     """Builds the linear model's ``features``: both scaled numbers, then every indicator.
@@ -124,12 +132,17 @@ class LinearEncoder:
     def fit(cls, df: DataFrame) -> "LinearEncoder":
         """Take the ranges and categories from ``df``. Its labels play no part."""
         categories = Categories.fit(df)
-        vectors = [f"{name}_indicators" for name in categories.values]
+        # The last code, which is the one dropped, stands for unseen values.
+        spreaders = [
+            OneHotEncoder(inputCol=f"{name}_code", outputCol=f"{name}_indicators", dropLast=True)
+            for name, values in categories.values.items()
+            if values
+        ]
+        vectors = [spreader.getOutputCol() for spreader in spreaders]
         stages = [
             fit_scaler(df),
             *categories.indicator_coders(allow_unseen=True),
-            # The last code, which is the one dropped, stands for unseen values.
-            OneHotEncoder(inputCols=categories.code_columns(), outputCols=vectors, dropLast=True),
+            *spreaders,
             VectorAssembler(inputCols=[*SCALED_FEATURES, *vectors], outputCol="features"),
         ]
         return cls(Pipeline(stages=stages).fit(df), categories)

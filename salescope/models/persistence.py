@@ -8,18 +8,20 @@ from pyspark.sql.types import StructType
 
 from salescope.models.features import FEATURES, cast_features
 from salescope.models.scoring import predict_label
+from salescope.operators.ordering import first_rows
 from salescope.sources.storage import exists, read_text, write_table, write_text
 
 _SIGNATURE = "signature.json"
 
 
 def save_model(model: PipelineModel, path: str, inputs: DataFrame) -> None:
-    """Save a model in place of any earlier one, with one row of ``inputs`` as its example.
+    """Save a model in place of any earlier one, with the first row of ``inputs`` as its example.
 
     The signature is written last, so a save that was cut short is never taken for a model.
     """
     model.write().overwrite().save(path)
-    example = write_table(cast_features(inputs.select(*FEATURES)).limit(1), f"{path}/input_example")
+    first = first_rows(cast_features(inputs), order=inputs.columns).select(*FEATURES)
+    example = write_table(first, f"{path}/input_example")
     outputs = predict_label(model, example).drop(*FEATURES)
     signature = {"inputs": example.schema.jsonValue(), "outputs": outputs.schema.jsonValue()}
     write_text(inputs.sparkSession, f"{path}/{_SIGNATURE}", json.dumps(signature, indent=2))

@@ -14,10 +14,12 @@ from salescope.operators.history import (
     attributable_sales,
     brand_months,
     brand_stretches,
+    fill_missing_history,
     filter_brand,
     history_features,
     is_brand,
     label_target,
+    point_in_time_months,
 )
 from salescope.operators.joins import lookup_join
 from salescope.operators.ordering import BlockedWindow
@@ -40,8 +42,11 @@ BASE_COLUMNS = (
 )
 
 
-def _labelled_sales(
-    sales: DataFrame, customers: DataFrame, brand: str, order: Sequence[str]
+def labelled_sales(
+    sales: DataFrame,
+    customers: DataFrame,
+    brand: str = TARGET_BRAND,
+    order: Sequence[str] = LEDGER_ORDER,
 ) -> DataFrame:
     """The base table before history is attached, with each customer's ``n_versions``."""
     dated = dated_sales(dedup_rows(sales, order))
@@ -56,12 +61,25 @@ def base_table(
     order: Sequence[str] = LEDGER_ORDER,
 ) -> DataFrame:
     """One row per distinct dated sale and customer version, with its month's history features."""
-    rows = _labelled_sales(sales, customers, brand, order)
+    rows = labelled_sales(sales, customers, brand, order)
     months = brand_months(brand_stretches(sales, brand, order))
     attached = lookup_join(rows, months, CUSTOMER_MONTH, "left", order, dated_sales(sales))
     return attached.withColumns(history_features()).select(*order, *BASE_COLUMNS)
 
 
+def point_in_time_base_table(
+    sales: DataFrame,
+    customers: DataFrame,
+    brand: str = TARGET_BRAND,
+    order: Sequence[str] = LEDGER_ORDER,
+) -> DataFrame:
+    """The rows of ``base_table`` with totals of strictly earlier months, each sale once."""
+    rows = labelled_sales(sales, customers, brand, order)
+    months = point_in_time_months(sales, brand, order).drop("target")
+    attached = lookup_join(rows, months, CUSTOMER_MONTH, "left", order, dated_sales(sales))
+    return fill_missing_history(attached).select(*order, *BASE_COLUMNS)
+
+
 def _joined_month_sizes(sales: DataFrame, customers: DataFrame, brand: str) -> DataFrame:
     """Per customer-month, the rows and the brand's rows once sales are joined to customers."""
     versions = customers.distinct().groupBy("customer_id").agg(F.count("*").alias("n_versions"))
@@ -120,7 +138,7 @@ def expanded_base_table(
             prior_discount=discount_copies * abs_discount(),
         )
     )
-    rows = _labelled_sales(sales, customers, brand, LEDGER_ORDER)
+    rows = labelled_sales(sales, customers, brand, LEDGER_ORDER)
     rows = attach_history(rows, offers, "prior_vol", F.col("vol"), vol_copies)
     rows = attach_history(rows, offers, "prior_discount", abs_discount(), discount_copies)
     return rows.select("seq", *BASE_COLUMNS)

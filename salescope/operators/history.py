@@ -169,6 +169,27 @@ def with_earlier_months(monthly: DataFrame, by: Sequence[str] = ("customer_id",)
     )
 
 
+def point_in_time_months(
+    sales: DataFrame, brand: str = TARGET_BRAND, order: Sequence[str] = LEDGER_ORDER
+) -> DataFrame:
+    """Every active customer-month, with its ``target`` and the totals of earlier months."""
+    # Other brands only show that a month was active, which their repeats do not change.
+    counted = dedup_rows(filter_brand(sales, brand), order).unionByName(
+        sales.where(is_brand(brand) == 0)
+    )
+    monthly = (
+        attributable_sales(counted)
+        .groupBy(*CUSTOMER_MONTH)
+        .agg(F.max(is_brand(brand)).alias("target"), *brand_totals(brand))
+    )
+    return with_earlier_months(monthly).drop("brand_discount", "brand_vol")
+
+
+def fill_missing_history(df: DataFrame) -> DataFrame:
+    """Set both history features to 0 where a join found no history."""
+    return df.fillna(0.0, ["prior_discount", "prior_vol"])
+
+
 def brand_history_all_brands(sales: DataFrame) -> DataFrame:
     """Label and strictly earlier totals of every brand, in each month the customer was active.
 

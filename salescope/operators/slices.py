@@ -10,6 +10,7 @@ from salescope.functions.columns import or_zero
 from salescope.operators.base_table import base_table, expanded_base_table
 from salescope.operators.history import attributable_sales
 from salescope.operators.joins import lookup_join
+from salescope.operators.ordering import nulls_last
 from salescope.schemas import LEDGER_ORDER, TARGET_BRAND
 from salescope.sources.storage import materialize
 
@@ -92,6 +93,26 @@ def filter_options(rows: DataFrame) -> DataFrame:
     ).withColumn("is_default", F.col("position") == 1)
 
 
+def opening_slice(rows: DataFrame) -> DataFrame:
+    """The slice of the filters' defaults, with its ``n_rows`` and whether it ``is_empty``.
+
+    It is empty if the first sale lacks one of the values, because a null filter matches nothing.
+    """
+    combinations = rows.groupBy(*_filter_values()).agg(
+        F.min("seq").alias("seq"), F.count("*").alias("n_rows")
+    )
+    defaults = combinations.agg(
+        *(F.min_by(name, F.struct("seq", *nulls_last(name))).alias(name) for name in FILTERS)
+    )
+    return _with_sizes(defaults, combinations)
+
+
+def _with_sizes(slices: DataFrame, occupied: DataFrame) -> DataFrame:
+    return slices.join(occupied, list(FILTERS), "left").select(
+        *FILTERS, or_zero("n_rows").alias("n_rows"), F.isnull("n_rows").alias("is_empty")
+    )
+
+
 def slice_availability(rows: DataFrame) -> DataFrame:
     """The number of rows behind every combination of filter values, and whether it is empty.
 
@@ -99,9 +120,7 @@ def slice_availability(rows: DataFrame) -> DataFrame:
     list lengths. The combinations thus come from a distributed range, and only the three
     lengths leave the cluster.
     """
-    occupied = materialize(
-        rows.groupBy(*_filter_values()).agg(F.count("*").alias("n_rows")),
-    )
+    occupied = materialize(rows.groupBy(*_filter_values()).agg(F.count("*").alias("n_rows")))
     listed = occupied.unpivot([], list(FILTERS), "filter", "value").dropna().distinct()
     lengths = listed.agg(*(F.count_if(F.col("filter") == name) for name in FILTERS)).first()
     digit = F.row_number().over(Window.partitionBy("filter").orderBy("value")) - 1
@@ -113,6 +132,4 @@ def slice_availability(rows: DataFrame) -> DataFrame:
         grid = grid.withColumn("digit", F.expr(f"id div {unit} % {length}"))
         grid = grid.join(values, "digit").drop("digit")
         unit *= length
-    return grid.join(occupied, list(FILTERS), "left").select(
-        *FILTERS, or_zero("n_rows").alias("n_rows"), F.isnull("n_rows").alias("is_empty")
-    )
+    return _with_sizes(grid, occupied)

@@ -18,10 +18,11 @@ from salescope.operators.history import (
     brand_months,
     brand_stretches,
     brand_totals,
+    fill_missing_history,
     filter_brand,
     history_features,
     is_brand,
-    with_earlier_months,
+    point_in_time_months,
 )
 from salescope.schemas import LEDGER_ORDER, TARGET_BRAND
 
@@ -86,17 +87,8 @@ def point_in_time_table(
     order: Sequence[str] = LEDGER_ORDER,
 ) -> DataFrame:
     """The rows of ``training_table`` with totals of strictly earlier months, each sale once."""
-    # Other brands only show that a month was active, which their repeats do not change.
-    counted = dedup_rows(filter_brand(sales, brand), order).unionByName(
-        sales.where(is_brand(brand) == 0)
-    )
-    monthly = (
-        attributable_sales(counted)
-        .groupBy(*CUSTOMER_MONTH)
-        .agg(F.max(is_brand(brand)).alias("target"), *brand_totals(brand))
-    )
-    located = with_earlier_months(monthly).join(located_customers(customers), "customer_id")
-    return located.select(*TRAINING_COLUMNS)
+    months = point_in_time_months(sales, brand, order)
+    return months.join(located_customers(customers), "customer_id").select(*TRAINING_COLUMNS)
 
 
 def next_month_table(
@@ -110,13 +102,9 @@ def next_month_table(
         .withColumnsRenamed({"brand_discount": "prior_discount", "brand_vol": "prior_vol"})
     )
     next_month = dated_sales(sales).agg(F.add_months(F.max("month"), 1)).scalar()
-    return (
-        located_customers(customers)
-        .join(totals, "customer_id", "left")
-        .fillna(0.0, ["prior_discount", "prior_vol"])
-        .withColumn("month", next_month)
-        .select(*TRAINING_KEY, "prior_discount", "prior_vol")
-    )
+    everyone = located_customers(customers).join(totals, "customer_id", "left")
+    upcoming = fill_missing_history(everyone).withColumn("month", next_month)
+    return upcoming.select(*TRAINING_KEY, "prior_discount", "prior_vol")
 
 
 def customer_month_rollup(base_table: DataFrame, keep_keys: bool = True) -> DataFrame:

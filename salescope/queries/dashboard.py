@@ -41,6 +41,21 @@ SLICE_FILTER_OPTIONS_SQL = f"""{_FILTER_VIEWS_SQL}, seen AS (
 SELECT *, position = 1 AS is_default FROM ranked"""
 
 
+def opening_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slice that the dashboard opens on, and whether it has anything to show."""
+    return slices.opening_slice(dated_sales(enrich_sales(*read_inputs(spark, data_dir))))
+
+
+OPENING_SLICE_SQL = f"""{_FILTER_VIEWS_SQL}, defaults AS (
+    SELECT first(territory ORDER BY seq, territory NULLS LAST) AS territory,
+        first(subchannel ORDER BY seq, subchannel NULLS LAST) AS subchannel,
+        first(brand ORDER BY seq) AS brand
+    FROM filters
+)
+SELECT territory, subchannel, brand, count(seq) AS n_rows, count(seq) = 0 AS is_empty
+FROM defaults LEFT JOIN filters USING (territory, subchannel, brand) GROUP BY ALL"""
+
+
 def slice_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every combination of filter values, whether it has data."""
     return slices.slice_availability(dated_sales(enrich_sales(*read_inputs(spark, data_dir))))

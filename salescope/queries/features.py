@@ -66,6 +66,16 @@ SELECT customer_id, month, territory, subchannel,
 FROM encoded"""
 
 
+def assemble_tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted model's inputs for each training row: two scaled numbers and two codes."""
+    table = materialize(training.training_table(*read_inputs(spark, data_dir)))
+    return features.tree_features(table, TRAINING_KEY)
+
+
+ASSEMBLE_TREE_FEATURES_SQL = f"""{_ENCODING_VIEWS_SQL}
+SELECT * EXCLUDE (n_territories, n_subchannels) FROM encoded"""
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows, with a repeatable random fifth of them marked for testing."""
     return training.train_test_split(training.labelled_months(*read_inputs(spark, data_dir)))

@@ -62,6 +62,16 @@ FROM active_months a JOIN sales s ON s.customer_id = a.customer_id AND s.month <
 WHERE s.brand IS NOT NULL GROUP BY a.customer_id, a.month, s.brand"""
 
 
+def labelled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling columns of every dated sale, with its month and its target-brand label."""
+    labelled = base_table.labelled_sales(*read_inputs(spark, data_dir))
+    return labelled.select("seq", *(c for c in base_table.BASE_COLUMNS if c in labelled.columns))
+
+
+LABELLED_SALES_SQL = f"""{HISTORY_VIEWS_SQL}
+SELECT * EXCLUDE (prior_vol, prior_discount) FROM base_table"""
+
+
 def abt_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base table of labelled sales with purchase history, as read back from its CSV export."""
     output_dir = scratch_folder(spark, "export")
@@ -74,6 +84,17 @@ SELECT * REPLACE (nullif(territory, '') AS territory, nullif(subchannel, '') AS
 FROM base_table"""
 
 
+def abt_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base table without label leakage: each sale's history ends before its month."""
+    return base_table.point_in_time_base_table(*read_inputs(spark, data_dir))
+
+
+ABT_POINT_IN_TIME_SQL = f"""{HISTORY_VIEWS_SQL}
+SELECT b.* REPLACE (coalesce(a.prior_vol, 0) AS prior_vol,
+                    coalesce(a.prior_discount, 0) AS prior_discount)
+FROM base_table b LEFT JOIN active_months a USING (customer_id, month)"""
+
+
 def abt_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the many-to-many form of the base table has for each customer and month."""
     return base_table.fanout_audit(*read_inputs(spark, data_dir))
@@ -98,6 +119,11 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAINING_TABLE_SQL = f"{HISTORY_VIEWS_SQL} SELECT * FROM training"
 
 
+def customer_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base table rolled up to customer-months, which must reconcile with the training table."""
+    return training.customer_month_rollup(base_table.base_table(*read_inputs(spark, data_dir)))
+
+
 def training_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training table after the sales have been applied to it in three batches."""
     sales, customers = read_inputs(spark, data_dir)

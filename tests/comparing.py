@@ -1,11 +1,11 @@
 """Comparison of results as multisets of rows, with a tolerance for floating-point sums."""
 
-import math
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from salescope.sources.tables import TABLE_SCHEMAS
@@ -22,37 +22,42 @@ def run_sql(statement: str, tables: str | Mapping[str, pa.Table]) -> pa.Table:
         else:
             for name, table in tables.items():
                 connection.register(name, table)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
-    """A result as plain tuples."""
-    if isinstance(result, DataFrame):
-        result = result.toArrow()
-    if isinstance(result, pa.Table):
-        return list(zip(*(column.to_pylist() for column in result.columns), strict=True))
-    return [tuple(row) for row in result]
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """A result as plain tuples, in its own order."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def _sort_key(row: tuple) -> tuple:
-    """Order by the exact values first, so that rounding noise cannot pair up the wrong rows."""
-    exact = ["" if isinstance(value, float) else repr(value) for value in row]
-    return exact, [float(f"{value:.8g}") for value in row if isinstance(value, float)]
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sort by the exact columns first, so that rounding noise cannot pair up the wrong rows."""
+    exact = [column for column in table.columns if column.type != pa.float64()]
+    rounded = [column.cast(pa.float32()) for column in table.columns if column.type == pa.float64()]
+    keys = pa.table({str(place): column for place, column in enumerate(exact + rounded)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
-def _close(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)
-    return left == right
-
-
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]
+) -> None:
     """Fail unless both results hold the same rows equally often, in any order."""
-    actual, expected = (sorted(rows_of(result), key=_sort_key) for result in (actual, expected))
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    for found, wanted in zip(actual, expected, strict=True):
-        same = len(found) == len(wanted) and all(map(_close, found, wanted))
-        assert same, f"found {found}, expected {wanted}"
+    actual, expected = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, expected))
+    if not isinstance(expected, pa.Table):
+        records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+        expected = pa.Table.from_pylist(records, actual.schema)
+    assert actual.shape == expected.shape, f"shape {actual.shape}, expected {expected.shape}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for found, wanted in zip(actual.columns, expected.columns, strict=True):
+        same = pc.equal(found, wanted)
+        if found.type == pa.float64():
+            allowed = pc.add(pc.multiply(pc.abs(wanted), 1e-9), 1e-11)
+            same = pc.or_(same, pc.less_equal(pc.abs(pc.subtract(found, wanted)), allowed))
+        same = pc.coalesce(same, pc.and_(found.is_null(), wanted.is_null()))
+        if (place := pc.index(same, False).as_py()) >= 0:
+            row, other = (table.slice(place, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"found {row}, expected {other}")
 
 
 def assert_matches_sql(df: DataFrame, statement: str, tables: str | Mapping[str, pa.Table]) -> None:
