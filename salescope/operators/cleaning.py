@@ -53,7 +53,8 @@ def dated_sales(sales: DataFrame) -> DataFrame:
 def undated_sales(sales: DataFrame) -> DataFrame:
     """The sales that ``dated_sales`` leaves out, with the ``reason``."""
     reason = F.when(F.col("ym").isNull(), "missing_month").otherwise("invalid_month")
-    return sales.where(~is_valid_month()).withColumn("reason", reason)
+    # They are few, and would otherwise be stored as one tiny file per input split.
+    return sales.where(~is_valid_month()).withColumn("reason", reason).hint("rebalance")
 
 
 def attach_customers(

@@ -158,6 +158,11 @@ def brand_totals(brand: str) -> list[Column]:
     ]
 
 
+def as_prior_totals(totals: DataFrame) -> DataFrame:
+    """``brand_totals`` over a whole history, as the features of the month after it."""
+    return totals.withColumnsRenamed({"brand_discount": "prior_discount", "brand_vol": "prior_vol"})
+
+
 def with_earlier_months(monthly: DataFrame, by: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Add ``prior_discount`` and ``prior_vol``: the ``brand_totals`` of strictly earlier months."""
     earlier = Window.partitionBy(*by).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)

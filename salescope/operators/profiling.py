@@ -1,13 +1,13 @@
 """Exact column profiles of any flat table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
-from salescope.functions.columns import as_column, one_row_each, or_zero, total
+from salescope.functions.columns import as_column, one_row_each, total
 from salescope.operators.joins import align_aggregates
 from salescope.operators.ordering import top_per_group
 from salescope.operators.quantiles import exact_quantiles
@@ -15,6 +15,7 @@ from salescope.sources.storage import materialize, small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 PERCENTILES = {"p05": 0.05, **QUARTILES, "p95": 0.95}
+_SPREAD = ("mean", "std", "min", *QUARTILES, "max")
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,11 @@ def _rows_where(condition: Column) -> Column:
     return total(F.when(condition, F.col("n_rows")))
 
 
+def _most_frequent(counts: DataFrame, k: int) -> DataFrame:
+    order = [-F.col("n_rows"), "number", "whole", "text"]
+    return top_per_group(counts.where(~_is_missing()), ["column_name"], order, k)
+
+
 class Profile:
     """Statistics of every column of a table, all derived from one stored table of value counts.
 
@@ -59,6 +65,7 @@ class Profile:
         self._numeric = [f.name for f in df.schema if isinstance(f.dataType, NumericType)]
         cells = df.select(one_row_each(map(_cell, df.schema)))
         self._counts = materialize(cells.groupBy(cells.columns).agg(F.count("*").alias("n_rows")))
+        self._numbers = self._counts.where(F.isnotnull("number")).drop("text", "whole")
         # An empty count per column, so that an empty table still has all its columns described.
         blanks = [(name, None, None, None, 0) for name in df.columns]
         self._blanks = small_frame(df.sparkSession, blanks, self._counts.schema)
@@ -69,66 +76,61 @@ class Profile:
         numeric = [as_column(f.name) for f in df.schema if isinstance(f.dataType, NumericType)]
         return cls(df.select(*numeric))
 
-    def _numbers(self, columns: Sequence[str] | None = None) -> DataFrame:
-        numbers = self._counts.where(F.isnotnull("number")).drop("text", "whole")
-        return numbers if columns is None else numbers.where(F.col("column_name").isin(*columns))
+    def _is_numeric(self) -> Column:
+        return F.col("column_name").isin(self._numeric)
 
-    def _basics(self) -> DataFrame:
-        """Counts, total, mean and extremes."""
-        number, numeric = F.col("number"), F.col("column_name").isin(self._numeric)
-        basics = (
+    def _moments(self) -> DataFrame:
+        """Counts, extremes and moments, in two passes so that large means cost no precision."""
+        number, weight = F.col("number"), F.col("n_rows")
+        # Taking a constant column's mean as is keeps rounding out of its deviations.
+        mean = F.when(F.min(number) == F.max(number), F.min(number)).otherwise(
+            F.sum(number * weight) / F.sum(weight)
+        )
+        means = self._numbers.groupBy("column_name").agg(mean.alias("mean"))
+        deviation = number - F.col("mean")
+        square = deviation * deviation
+        sums = (
             self._counts.unionByName(self._blanks)
+            .join(F.broadcast(means), "column_name", "left")
             .groupBy("column_name")
             .agg(
                 _rows_where(_is_missing()).alias("n_missing"),
                 _rows_where(~_is_missing()).alias("n_values"),
                 F.count_if(~_is_missing()).alias("n_distinct"),
-                F.when(numeric, _rows_where(number == 0)).alias("n_zero"),
-                F.when(numeric, _rows_where(number < 0)).alias("n_negative"),
-                F.sum(number * F.col("n_rows")).alias("total"),
+                F.when(self._is_numeric(), _rows_where(number == 0)).alias("n_zero"),
+                F.when(self._is_numeric(), _rows_where(number < 0)).alias("n_negative"),
+                F.sum(number * weight).alias("total"),
+                F.max("mean").alias("mean"),
                 F.min(number).alias("min"),
                 F.max(number).alias("max"),
+                F.sum(weight * square).alias("squares"),
+                F.sum(weight * square * deviation).alias("cubes"),
+                F.sum(weight * square * square).alias("fourths"),
             )
         )
-        # Taking a constant column's mean as is keeps rounding out of its deviations.
-        constant = F.col("min") == F.col("max")
-        mean = F.when(constant, F.col("min")).otherwise(F.try_divide("total", "n_values"))
-        return basics.withColumn("mean", mean)
-
-    def _moments(self) -> DataFrame:
-        """The basics, with sample variance and sample-size-corrected skewness and kurtosis."""
-        basics = self._basics()
-        deviation = F.col("number") - F.col("mean")
-        powers = {
-            "m2": deviation * deviation,
-            "m3": deviation * deviation * deviation,
-            "m4": deviation * deviation * deviation * deviation,
-        }
-        central = (
-            self._numbers()
-            .join(F.broadcast(basics.select("column_name", "mean")), "column_name")
-            .groupBy("column_name")
-            .agg(
-                *(
-                    (F.sum(F.col("n_rows") * power) / F.sum("n_rows")).alias(name)
-                    for name, power in powers.items()
-                )
-            )
-        )
-        n, m2 = F.col("n_values").cast("double"), F.col("m2")
-        skew, excess = F.try_divide("m3", m2**1.5), F.try_divide("m4", m2 * m2) - 3
-        return align_aggregates([basics, central], ["column_name"]).withColumns(
+        n, squares = F.col("n_values").cast("double"), F.col("squares")
+        skew = F.try_divide(F.sqrt(n) * F.col("cubes"), squares**1.5)
+        excess = F.try_divide(n * F.col("fourths"), squares * squares) - 3
+        variance = F.when(n > 1, squares / (n - 1))
+        return sums.withColumns(
             {
-                "variance": F.when(n > 1, m2 * n / (n - 1)),
+                "variance": variance,
+                "std": F.sqrt(variance),
                 "skewness": F.when(n > 2, skew * F.sqrt(n * (n - 1)) / (n - 2)),
                 "kurtosis": F.when(n > 3, ((n + 1) * excess + 6) * (n - 1) / ((n - 2) * (n - 3))),
             }
         )
 
+    def _with_quantiles(self, probabilities: Mapping[str, float], *more: DataFrame) -> DataFrame:
+        quantiles = exact_quantiles(self._numbers, probabilities)
+        return align_aggregates([self._moments(), quantiles, *more], ["column_name"])
+
     def statistics(self) -> DataFrame:
-        """Missing and distinct values of each column; moments and percentiles of numeric ones."""
-        percentiles = exact_quantiles(self._numbers(), PERCENTILES)
-        return align_aggregates([self._moments(), percentiles], ["column_name"]).select(
+        """Missing and distinct values of each column; moments and percentiles of numeric ones.
+
+        Variance, skewness and excess kurtosis are corrected for the sample size.
+        """
+        return self._with_quantiles(PERCENTILES).select(
             *("column_name", "n_missing", "n_distinct", "n_zero", "n_negative"),
             *("total", "mean", "variance", "min", "max"),
             (F.col("max") - F.col("min")).alias("value_range"),
@@ -137,29 +139,22 @@ class Profile:
             *("skewness", "kurtosis"),
         )
 
-    def _spread(self) -> DataFrame:
-        quartiles = exact_quantiles(self._numbers(), QUARTILES)
-        return align_aggregates([self._moments(), quartiles], ["column_name"]).withColumn(
-            "std", F.sqrt("variance")
-        )
-
     def describe_numeric(self) -> DataFrame:
         """Count, mean, sample standard deviation, extremes and quartiles of numeric columns."""
-        numeric = self._spread().where(F.col("column_name").isin(self._numeric))
-        return numeric.select("column_name", "n_values", "mean", "std", "min", *QUARTILES, "max")
+        numeric = self._with_quantiles(QUARTILES).where(self._is_numeric())
+        return numeric.select("column_name", "n_values", *_SPREAD)
 
     def describe_all(self) -> DataFrame:
         """``describe_numeric``, plus the distinct count and commonest value of text columns."""
-        commonest = self.frequencies(k=1).where(~F.col("column_name").isin(self._numeric))
-        return align_aggregates([self._spread(), commonest], ["column_name"]).select(
+        is_text = ~self._is_numeric()
+        commonest = _most_frequent(self._counts.where(is_text), k=1)
+        return self._with_quantiles(QUARTILES, commonest).select(
             "column_name",
             "n_values",
-            F.when(~F.col("column_name").isin(self._numeric), F.col("n_distinct")).alias(
-                "n_distinct"
-            ),
-            F.col("value_text").alias("top_value"),
+            F.when(is_text, F.col("n_distinct")).alias("n_distinct"),
+            F.col("text").alias("top_value"),
             F.col("n_rows").alias("top_count"),
-            *("mean", "std", "min", *QUARTILES, "max"),
+            *_SPREAD,
         )
 
     def frequencies(self, k: int = 10) -> DataFrame:
@@ -168,8 +163,7 @@ class Profile:
         Ties go to the smaller value. Text and whole numbers are in ``value_text``, and other
         numbers in ``value_number``.
         """
-        order = [-F.col("n_rows"), "number", "whole", "text"]
-        top = top_per_group(self._counts.where(~_is_missing()), ["column_name"], order, k)
+        top = _most_frequent(self._counts, k)
         sizes = self._counts.groupBy("column_name").agg(F.sum("n_rows").alias("table_rows"))
         return top.join(F.broadcast(sizes), "column_name").select(
             "column_name",
@@ -180,50 +174,6 @@ class Profile:
             (F.col("n_rows") / F.col("table_rows")).alias("share"),
         )
 
-    def extremes(self, k: int = 10, columns: Sequence[str] | None = None) -> DataFrame:
-        """The ``k`` smallest and ``k`` largest distinct values of numeric columns."""
-
-        def side(name: str, key: Column) -> DataFrame:
-            return top_per_group(self._numbers(columns), ["column_name"], [key], k).select(
-                "column_name",
-                F.lit(name).alias("side"),
-                "position",
-                F.col("number").alias("value"),
-                "n_rows",
-            )
-
-        return side("smallest", F.col("number")).unionByName(side("largest", -F.col("number")))
-
-    def histograms(self, bins: int = 10, columns: Sequence[str] | None = None) -> DataFrame:
-        """Equal-width histograms of numeric columns, empty bins included.
-
-        The last bin includes the maximum, and a constant column has a single bin.
-        """
-        numbers = self._numbers(columns)
-        ranges = numbers.groupBy("column_name").agg(
-            F.min("number").alias("low"), F.max("number").alias("high")
-        )
-        low, width, index = F.col("low"), F.col("high") - F.col("low"), F.col("bin")
-        last = F.when(width > 0, bins - 1).otherwise(0)
-        own_bin = F.least(F.floor(F.try_divide(bins * (F.col("number") - low), width)), last)
-        filled = (
-            numbers.join(F.broadcast(ranges), "column_name")
-            .groupBy("column_name", own_bin.cast("int").alias("bin"))
-            .agg(F.sum("n_rows").alias("n_rows"))
-        )
-        upper_edge = F.when(index < last, low + (index + 1) * width / bins).otherwise(F.col("high"))
-        return (
-            ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), last)))
-            .join(filled, ["column_name", "bin"], "left")
-            .select(
-                "column_name",
-                "bin",
-                (low + index * width / bins).alias("lower_edge"),
-                upper_edge.alias("upper_edge"),
-                or_zero("n_rows").alias("n_rows"),
-            )
-        )
-
     def alerts(self, limits: AlertLimits = AlertLimits()) -> DataFrame:
         """One row per column and warning that applies to it, with the figure that raised it."""
         rows, distinct = F.col("n_values") + F.col("n_missing"), F.col("n_distinct")

@@ -100,7 +100,7 @@ def approx_frequent_values(df: DataFrame, min_share: float = 0.01) -> DataFrame:
 def approx_active_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Estimated buying customers per territory and subchannel, by month, by year and overall.
 
-    Sales are reduced to each customer's set of months ahead of the join, so a large customer
+    Sales are reduced to distinct customer-months ahead of the join, so a large customer
     weighs no more than a small one. Years and the overall figure merge the monthly sketches.
     """
     active = attributable_sales(sales).select("customer_id", "month").distinct()

@@ -14,6 +14,7 @@ from salescope.operators.cleaning import (
 )
 from salescope.operators.history import (
     CUSTOMER_MONTH,
+    as_prior_totals,
     attributable_sales,
     brand_months,
     brand_stretches,
@@ -95,12 +96,8 @@ def next_month_table(
     sales: DataFrame, customers: DataFrame, brand: str = TARGET_BRAND
 ) -> DataFrame:
     """Every customer's point-in-time features for the month after the latest sale."""
-    totals = (
-        attributable_sales(dedup_rows(filter_brand(sales, brand)))
-        .groupBy("customer_id")
-        .agg(*brand_totals(brand))
-        .withColumnsRenamed({"brand_discount": "prior_discount", "brand_vol": "prior_vol"})
-    )
+    of_brand = attributable_sales(dedup_rows(filter_brand(sales, brand)))
+    totals = as_prior_totals(of_brand.groupBy("customer_id").agg(*brand_totals(brand)))
     next_month = dated_sales(sales).agg(F.add_months(F.max("month"), 1)).scalar()
     everyone = located_customers(customers).join(totals, "customer_id", "left")
     upcoming = fill_missing_history(everyone).withColumn("month", next_month)

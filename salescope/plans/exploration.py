@@ -7,6 +7,7 @@ from pyspark.sql.types import FractionalType
 from salescope.operators import reports
 from salescope.operators.associations import associations
 from salescope.operators.cleaning import enrich_sales, with_rates_and_bands
+from salescope.operators.distributions import extremes, histograms
 from salescope.operators.joins import align_aggregates
 from salescope.operators.overview import distinct_shape, per_table, table_info, table_overview
 from salescope.operators.profiling import AlertLimits, Profile
@@ -71,8 +72,8 @@ def profile_sales(
         "overview": table_overview(enriched),
         "columns": table_info(enriched),
         "frequencies": profile.frequencies(),
-        "extremes": profile.extremes(columns=fractional),
-        "histograms": profile.histograms(columns=fractional),
+        "extremes": extremes(enriched, fractional),
+        "histograms": histograms(enriched, fractional),
         "alerts": profile.alerts(limits),
     }
     stored = write_tables(sections, output_dir)

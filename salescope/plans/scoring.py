@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescope.models.features import NUMERIC_FEATURES
+from salescope.models.features import FEATURES, NUMERIC_FEATURES
 from salescope.models.persistence import load_model
 from salescope.models.scoring import predict_label, predict_probability, rescaled_to
 from salescope.operators.evaluation import monthly_prediction_rate
@@ -30,7 +30,7 @@ def score_slice(
     the scaling from training. An empty slice gives no rows, and the model is not even loaded.
     """
     in_slice = filter_slice(read_base_table(spark, export_path), chosen)
-    rows = materialize(in_slice.select("month", "territory", "subchannel", *NUMERIC_FEATURES))
+    rows = materialize(in_slice.select("month", *FEATURES).hint("rebalance"))
     if rows.isEmpty():
         return small_frame(spark, [], _MONTHLY_RATES)
     model = load_model(spark, model_path)
@@ -45,7 +45,7 @@ def score_all_slices(
     """Write ``slice_scores``: predicted and actual purchase rates of every slice and month.
 
     Features are scaled as in training, so a score does not depend on the slice. The table is
-    sorted by the filters, which lets a reader of one slice skip the rest.
+    sorted by the filters, which lets ``read_slice_scores`` skip the rest.
     """
     rows = read_base_table(spark, export_path).dropna(subset=["customer_id", *FILTERS])
     # A customer's sales of one brand in one month share their features, so one score serves all.
@@ -65,6 +65,11 @@ def score_all_slices(
     return write_tables({"slice_scores": rates.orderBy(*FILTERS, "month")}, output_dir)
 
 
+def read_slice_scores(spark: SparkSession, output_dir: str, chosen: Slice) -> DataFrame:
+    """One slice's months from the output of ``score_all_slices``."""
+    return filter_slice(spark.read.parquet(f"{output_dir}/slice_scores"), chosen)
+
+
 def score_next_month(
     sales: DataFrame,
     customers: DataFrame,

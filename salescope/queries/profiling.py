@@ -9,6 +9,7 @@ from salescope.functions.discounts import discount_rate
 from salescope.operators import overview
 from salescope.operators.associations import associations
 from salescope.operators.cleaning import enrich_sales
+from salescope.operators.distributions import extremes, histograms
 from salescope.operators.history import CUSTOMER_MONTH
 from salescope.operators.profiling import Profile
 from salescope.operators.training import training_table
@@ -181,7 +182,7 @@ PROFILE_FREQUENCIES_SQL = SALES_VIEWS_SQL + _stacked_sql(
 
 def profile_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten smallest and ten largest values of each measure, which show outliers and returns."""
-    return Profile(_rated(spark, data_dir).select(*MEASURES)).extremes()
+    return extremes(_rated(spark, data_dir), MEASURES)
 
 
 PROFILE_EXTREMES_SQL = SALES_VIEWS_SQL + _stacked_sql(
@@ -196,7 +197,7 @@ PROFILE_EXTREMES_SQL = SALES_VIEWS_SQL + _stacked_sql(
 
 def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of ten equal-width bins for each measure of the enriched sales."""
-    return Profile(_rated(spark, data_dir).select(*MEASURES)).histograms()
+    return histograms(_rated(spark, data_dir), MEASURES)
 
 
 _MEASURE_VALUES_SQL = _stacked_sql(

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Sales compress well, so a megabyte of input is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Split a skewed join partition even when that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark records only average block sizes, which would hide skew.

@@ -4,6 +4,10 @@ Each batch is an ordinary Spark write to a numbered subfolder, and counts only o
 left its success marker. A batch that was cut short is thus invisible and is simply written again.
 Nothing stored is ever rewritten, so the cost of a batch follows its own size. A table has one
 writer at a time.
+
+Where batches replace rows, superseded rows would pile up, so such a table writes a snapshot of
+itself now and then. Readers need no folder with a lower number than the latest snapshot's. Those
+folders are left in place, as a reader may still be using them, and can be expired at leisure.
 """
 
 from collections.abc import Sequence
@@ -17,6 +21,8 @@ from salescope.sources.storage import child_names, is_complete, small_frame
 
 BATCH = "batch_id"
 
+_BATCHES_PER_SNAPSHOT = 100
+
 
 class BatchTable:
     """A table to which each batch adds rows or, given a ``key``, replaces its keys' rows."""
@@ -28,7 +34,8 @@ class BatchTable:
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch is stored."""
-        return batch_id < self.next_batch_id()
+        in_own_folder = is_complete(self._spark, self._folder("batch", batch_id))
+        return in_own_folder or (bool(self._key) and batch_id < self.next_batch_id())
 
     def next_batch_id(self) -> int:
         """The number after that of the last stored batch; 0 for a new table."""
@@ -36,6 +43,8 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, in place of an earlier attempt at it."""
+        if self._key and batch_id and batch_id % _BATCHES_PER_SNAPSHOT == 0:
+            self._write_snapshot(before=batch_id)
         stamped = rows.select(*self._columns, F.lit(batch_id).cast(BIGINT).alias(BATCH))
         stamped.write.mode("overwrite").parquet(self._folder("batch", batch_id))
 
@@ -64,15 +73,11 @@ class BatchTable:
             rows = rows.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest"))
         return rows.drop("_latest")
 
-    def compact(self, before: int | None = None, min_folders: int = 2) -> None:
-        """Write a snapshot that readers use in place of the folders up to its number.
-
-        Those folders stay, as a reader may be using them; they can be expired at leisure.
-        """
-        folders = self._folders(before)
-        if len(folders) >= max(min_folders, 2):
-            snapshot = self._folder("snapshot", max(folders))
-            self.read_stamped(before).write.mode("overwrite").parquet(snapshot)
+    def _write_snapshot(self, before: int) -> None:
+        """Cover the earlier batches only: the one in hand may yet be written again."""
+        folder = self._folder("snapshot", before - 1)
+        if not is_complete(self._spark, folder):
+            self.read_stamped(before).write.mode("overwrite").parquet(folder)
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self._path}/{kind}-{number:09d}"

@@ -93,9 +93,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached inside the block. Lost partitions are recomputed from their lineage."""
+    """Compute ``df`` and keep it for the block. Lost partitions are recomputed from lineage."""
     df.persist()
     try:
+        df.count()
         yield df
     finally:
         df.unpersist()

@@ -135,7 +135,7 @@ def file_outcomes(scanned: DataFrame) -> DataFrame:
 
 def rejected_files(scanned: DataFrame) -> DataFrame:
     """The files that were not loaded, with the ``reason``."""
-    return file_outcomes(scanned).where(F.col("status") != "loaded")
+    return file_outcomes(scanned).where(F.col("status") != "loaded").hint("rebalance")
 
 
 def audit_sheets(files: DataFrame, layout: Layout) -> DataFrame:

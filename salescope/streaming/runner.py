@@ -16,8 +16,9 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_BATCHES_PER_SNAPSHOT = 100
 
 
 @dataclass(frozen=True)
@@ -47,12 +48,10 @@ def start_stream(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        # Spark saves a batch's state only if all of it is computed, even when it is a replay.
         with cached(batch):
-            # Spark saves a batch's state only if all of it is read, even when it is a replay.
-            batch.count()
             if not table.has(batch_id):
                 table.write(rows_of(batch, batch_id), batch_id)
-        table.compact(min_folders=_BATCHES_PER_SNAPSHOT)
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -1,6 +1,8 @@
 """Jobs on the stream of sales. A sale counts once, however far apart its copies arrive."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.columns import as_column, total
@@ -10,6 +12,7 @@ from salescope.models.scoring import predict_probability
 from salescope.operators.cleaning import attach_customers, dated_sales, located_customers
 from salescope.operators.history import (
     CUSTOMER_MONTH,
+    as_prior_totals,
     attributable_sales,
     brand_totals,
     is_brand,
@@ -31,6 +34,7 @@ from salescope.schemas import (
 from salescope.sources.batches import BatchTable
 from salescope.streaming.runner import RunningStream, start_stream
 
+_HISTORY_INPUT = (*CUSTOMER_MONTH, "brand", "vol", "discount")
 _TERRITORY_MONTH = ("territory", "subchannel", "month")
 _TERRITORY_SUMMARY = schema_of(
     territory=STRING,
@@ -54,6 +58,9 @@ _CUSTOMER_HISTORY = schema_of(
     brand_discount=DOUBLE,
     brand_vol=DOUBLE,
 )
+_CUSTOMER_TOTALS = schema_of(
+    customer_id=BIGINT, last_month=DATE, brand_discount=DOUBLE, brand_vol=DOUBLE
+)
 _CUSTOMER_SCORES = schema_of(
     customer_id=BIGINT,
     territory=STRING,
@@ -66,10 +73,25 @@ _CUSTOMER_SCORES = schema_of(
 
 
 def _first_copies(sales: DataFrame) -> DataFrame:
-    """The sales not seen before, without ``seq``."""
-    # Streaming state compares bytes; adding 0.0 makes -0.0 the 0.0 that it equals in a batch job.
-    doubles = {f.name: as_column(f.name) + 0.0 for f in sales.schema if f.dataType == DOUBLE}
-    return sales.drop("seq").withColumns(doubles).dropDuplicates()
+    """In each batch, one copy of every row that no earlier batch had. ``seq`` is dropped.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation folds
+    them before the shuffle. It emits the rows that a batch touched, and those are new whose
+    sightings all bear the same batch time. Spark keeps that time when it replays a batch.
+    """
+    data = [as_column(name) for name in sales.columns if name != "seq"]
+    sightings = sales.withColumn("_seen", F.current_timestamp()).groupBy(*data)
+    return sightings.agg((F.min("_seen") == F.max("_seen")).alias("_new")).where("_new").drop("_new")
+
+
+def _added_to(stored: DataFrame, added: DataFrame, key: Sequence[str], *merged: Column) -> DataFrame:
+    """Merge a batch's figures into the stored ones. ``changed`` marks the keys that it had."""
+    both = added.withColumn("changed", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    return both.groupBy(*key).agg(*merged, F.bool_or("changed").alias("changed"))
+
+
+def _sums(*names: str) -> list[Column]:
+    return [total(name).alias(name) for name in names]
 
 
 def start_enrichment(
@@ -96,36 +118,27 @@ def start_territory_summary(
     number of customers as a plain sum, so every figure grows by adding a batch's own totals.
     """
     sales, customers = conform_inputs(sales, customers)
-    markers = attributable_sales(sales).select(*CUSTOMER_MONTH).dropDuplicates()
-    events = _first_copies(dated_sales(sales)).select(
-        *CUSTOMER_MONTH,
-        F.lit(1).alias("n_sales"),
-        F.col("net_rev").alias("net_rev_sum"),
-        F.col("vol").alias("vol_sum"),
-        discount_rate().isNotNull().cast("int").alias("n_rates"),
-        discount_rate().alias("rate_sum"),
-    )
-    events = events.unionByName(
-        markers.withColumn("n_customers", F.lit(1)), allowMissingColumns=True
-    )
-    sums = [total(name).alias(name) for name in events.drop(*CUSTOMER_MONTH).columns]
+    markers = attributable_sales(sales).select(*CUSTOMER_MONTH, F.lit(True).alias("_marker"))
+    events = _first_copies(dated_sales(sales).unionByName(markers, allowMissingColumns=True))
     located = customers.distinct().dropna(subset=["territory", "subchannel"])
     table = BatchTable(
         sales.sparkSession, f"{output_dir}/territory_summary", _TERRITORY_SUMMARY, _TERRITORY_MONTH
     )
 
     def changed_groups(batch: DataFrame, batch_id: int) -> DataFrame:
-        per_customer = batch.groupBy(*CUSTOMER_MONTH).agg(*sums)
-        added = join_on(per_customer, located, ["customer_id"], "inner")
-        stored = table.read(before=batch_id)
-        return (
-            added.withColumn("changed", F.lit(True))
-            .unionByName(stored, allowMissingColumns=True)
-            .groupBy(*_TERRITORY_MONTH)
-            .agg(*sums, F.bool_or("changed").alias("changed"))
-            .where("changed")
-            .withColumn("discount_rate_mean", F.try_divide("rate_sum", "n_rates"))
+        per_customer = batch.groupBy(*CUSTOMER_MONTH).agg(
+            F.count_if(F.isnull("_marker")).alias("n_sales"),
+            F.count("_marker").alias("n_customers"),
+            F.sum("net_rev").alias("net_rev_sum"),
+            F.sum("vol").alias("vol_sum"),
+            F.count(discount_rate()).alias("n_rates"),
+            F.sum(discount_rate()).alias("rate_sum"),
         )
+        added = join_on(per_customer, located, ["customer_id"], "inner")
+        sums = _sums(*per_customer.drop(*CUSTOMER_MONTH).columns)
+        groups = _added_to(table.read(before=batch_id), added, _TERRITORY_MONTH, *sums)
+        mean_rate = F.try_divide("rate_sum", "n_rates")
+        return groups.where("changed").withColumn("discount_rate_mean", mean_rate)
 
     return start_stream(events, table, changed_groups, output_dir, interval)
 
@@ -137,29 +150,28 @@ def start_customer_history(
 
     A late sale rewrites its own month and the customer's later ones, and nothing else.
     """
-    monthly = (
-        _first_copies(attributable_sales(conform(sales, SALES, "sales")))
-        .groupBy(*CUSTOMER_MONTH)
-        .agg(
-            F.count("*").alias("n_sales"),
-            F.max(is_brand(brand)).alias("target"),
-            *brand_totals(brand),
-        )
-    )
+    distinct = _first_copies(attributable_sales(conform(sales, SALES, "sales")))
     table = BatchTable(
         sales.sparkSession, f"{output_dir}/customer_history", _CUSTOMER_HISTORY, CUSTOMER_MONTH
     )
 
-    def changed_months(updated: DataFrame, batch_id: int) -> DataFrame:
-        stored = table.read(before=batch_id, matching=updated.select("customer_id"))
-        untouched = stored.join(updated, list(CUSTOMER_MONTH), "anti").select(updated.columns)
-        months = updated.withColumn("updated", F.lit(True)).unionByName(
-            untouched, allowMissingColumns=True
+    def changed_months(batch: DataFrame, batch_id: int) -> DataFrame:
+        added = batch.groupBy(*CUSTOMER_MONTH).agg(
+            F.count("*").alias("n_sales"),
+            F.max(is_brand(brand)).alias("target"),
+            *brand_totals(brand),
+        )
+        months = _added_to(
+            table.read(before=batch_id, matching=batch.select("customer_id").distinct()),
+            added,
+            CUSTOMER_MONTH,
+            F.max("target").alias("target"),
+            *_sums("n_sales", "brand_discount", "brand_vol"),
         )
-        affected = F.bool_or("updated").over(Window.partitionBy("customer_id").orderBy("month"))
+        affected = F.bool_or("changed").over(Window.partitionBy("customer_id").orderBy("month"))
         return with_earlier_months(months).withColumn("affected", affected).where("affected")
 
-    return start_stream(monthly, table, changed_months, output_dir, interval)
+    return start_stream(distinct.select(*_HISTORY_INPUT), table, changed_months, output_dir, interval)
 
 
 def start_customer_scoring(
@@ -175,18 +187,24 @@ def start_customer_scoring(
     The saved model must have been trained on point-in-time features.
     """
     sales, customers = conform_inputs(sales, customers)
-    model = load_model(sales.sparkSession, model_path)
-    totals = (
-        _first_copies(attributable_sales(sales))
-        .groupBy("customer_id")
-        .agg(F.max("month").alias("last_month"), *brand_totals(brand))
-        .withColumnsRenamed({"brand_discount": "prior_discount", "brand_vol": "prior_vol"})
-    )
-    table = BatchTable(
-        sales.sparkSession, f"{output_dir}/customer_scores", _CUSTOMER_SCORES, ["customer_id"]
-    )
-
-    def rescored(updated: DataFrame, batch_id: int) -> DataFrame:
-        return predict_probability(model, updated.join(located_customers(customers), "customer_id"))
+    spark, distinct = sales.sparkSession, _first_copies(attributable_sales(sales))
+    model = load_model(spark, model_path)
+    totals = BatchTable(spark, f"{output_dir}/customer_totals", _CUSTOMER_TOTALS, ["customer_id"])
+    scores = BatchTable(spark, f"{output_dir}/customer_scores", _CUSTOMER_SCORES, ["customer_id"])
+
+    def rescored(batch: DataFrame, batch_id: int) -> DataFrame:
+        added = batch.groupBy("customer_id").agg(
+            F.max("month").alias("last_month"), *brand_totals(brand)
+        )
+        updated = _added_to(
+            totals.read(before=batch_id, matching=added.select("customer_id")),
+            added,
+            ["customer_id"],
+            F.max("last_month").alias("last_month"),
+            *_sums("brand_discount", "brand_vol"),
+        )
+        totals.write(updated, batch_id)
+        features = as_prior_totals(totals.read_batch(batch_id))
+        return predict_probability(model, features.join(located_customers(customers), "customer_id"))
 
-    return start_stream(totals, table, rescored, output_dir, interval)
+    return start_stream(distinct.select(*_HISTORY_INPUT), scores, rescored, output_dir, interval)

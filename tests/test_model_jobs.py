@@ -198,5 +198,5 @@ def test_slice_scores_equal_scoring_every_exported_row(spark, published, tmp_pat
 
     chosen = Slice("Sur", "Bar", "Marca2")
     one = scoring.score_slice(spark, published.export, published.model, chosen, refit_scaler=False)
-    same = rates.where("territory = 'Sur' AND subchannel = 'Bar' AND brand = 'Marca2'")
+    same = scoring.read_slice_scores(spark, str(tmp_path), chosen)
     assert_same_rows(one.drop("n_predicted"), same.select(one.drop("n_predicted").columns))

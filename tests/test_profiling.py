@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from salescope.operators.associations import associations
+from salescope.operators.distributions import extremes, histograms
 from salescope.operators.profiling import AlertLimits, Profile
 from salescope.operators.quantiles import exact_quantiles
 from salescope.plans.exploration import profile_sales, validate_sales
@@ -13,9 +14,14 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
-def profile(spark):
+def table(spark):
     rows = [(x, 0.1, None, 2**53 + i, t) for i, (x, t) in enumerate(zip([1, 2, 4, 10], "baab"))]
-    return Profile(frame(spark, rows, "x int, flat double, blank double, id bigint, `a.b` string"))
+    return frame(spark, rows, "x int, flat double, blank double, id bigint, `a.b` string")
+
+
+@pytest.fixture(scope="module")
+def profile(table):
+    return Profile(table)
 
 
 def test_statistics_are_interpolated_corrected_and_null_where_undefined(profile):
@@ -27,13 +33,27 @@ def test_statistics_are_interpolated_corrected_and_null_where_undefined(profile)
     assert (found["id"].n_distinct, found["a.b"].n_distinct, found["a.b"].n_zero) == (4, 2, None)
 
 
-def test_a_constant_column_has_one_bin_and_an_empty_one_has_none(profile):
+def test_a_constant_column_has_one_bin_and_an_empty_one_has_none(table):
     assert_same_rows(
-        profile.histograms(bins=3, columns=["x", "flat", "blank"]),
+        histograms(table, ["x", "flat", "blank"], bins=3),
         [("x", 0, 1, 4, 2), ("x", 1, 4, 7, 1), ("x", 2, 7, 10, 1), ("flat", 0, 0.1, 0.1, 4)],
     )
 
 
+def test_a_column_with_few_values_lists_them_on_both_sides(table):
+    assert_same_rows(
+        extremes(table, ["x", "flat", "blank"], k=2),
+        [
+            ("x", "smallest", 1, 1, 1),
+            ("x", "smallest", 2, 2, 1),
+            ("x", "largest", 1, 10, 1),
+            ("x", "largest", 2, 4, 1),
+            ("flat", "smallest", 1, 0.1, 4),
+            ("flat", "largest", 1, 0.1, 4),
+        ],
+    )
+
+
 def test_ties_in_frequency_go_to_the_smaller_value(profile):
     top = profile.frequencies(k=1).select("column_name", "value_text", "value_number")
     assert_same_rows(

@@ -4,6 +4,7 @@ from unittest.mock import Mock
 import pytest
 
 from salescope.schemas import BIGINT, DOUBLE, INT, STRING, SchemaError, schema_of
+from salescope.sources import batches
 from salescope.sources.batches import BatchTable
 from salescope.sources.csv import read_checked_csv, read_csv, write_csv
 from salescope.sources.storage import scratch_folder
@@ -39,7 +40,8 @@ def test_csv_that_differs_from_its_declared_schema_is_refused(spark, tmp_path, t
         read_checked_csv(spark, str(tmp_path), NOTES)
 
 
-def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path):
+def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_BATCHES_PER_SNAPSHOT", 2)
     table = BatchTable(spark, str(tmp_path), PAIRS, key=["key"])
     assert table.read().isEmpty()
     first = [(1, "a"), (1, "b"), (2, "c"), (2, "d")]
@@ -48,7 +50,6 @@ def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "e"), (2, "c"), (2, "d"), (3, "f")])
     assert_same_rows(table.read(matching=frame(spark, [(1,)], "key int")), [(1, "e")])
 
-    table.compact()
     table.write(frame(spark, [(2, "g")], PAIRS), table.next_batch_id())
     assert_same_rows(table.read(), [(1, "e"), (2, "g"), (3, "f")])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2

@@ -9,9 +9,9 @@ from salescope.models.boosted import BoostingParams
 from salescope.plans.modelling import save_forecast_model
 from salescope.plans.scoring import score_next_month
 from salescope.queries import streams
+from salescope.sources import batches
 from salescope.sources.folders import stream_workbook_folder
 from salescope.sources.tables import read_customers, read_inputs, stream_table
-from salescope.streaming import runner
 from salescope.streaming.monitor import start_model_monitor
 from salescope.streaming.sales import (
     start_customer_history,
@@ -28,7 +28,7 @@ from tests.failing import stop_before_marker
 @pytest.fixture
 def run_interrupted(spark, tmp_path, monkeypatch):
     """Feed rows to a job as three files. It is stopped in the second and made to replay it."""
-    monkeypatch.setattr(runner, "_BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(batches, "_BATCHES_PER_SNAPSHOT", 1)
 
     def run(start, source: str, rows: list[tuple], table: str):
         def resume():
