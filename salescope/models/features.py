@@ -22,7 +22,7 @@ _MAX_CATEGORIES = 100_000
 
 def cast_features(df: DataFrame) -> DataFrame:
     """Cast the features to the types that the models take: double and string."""
-    types = dict.fromkeys(NUMERIC_FEATURES, "double") | dict.fromkeys(CATEGORICAL_FEATURES, "string")
+    types = {name: "double" if name in NUMERIC_FEATURES else "string" for name in FEATURES}
     return df.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 
 

@@ -1,15 +1,23 @@
-"""Histograms and extreme values of numeric columns.
+"""Summaries, histograms and extreme values of columns.
 
-Each takes two passes over the table, and shuffles only a few rows per column and task.
+None of them shuffles all the values of a numeric column. They take a few passes instead, so give
+them a stored table if yours is costly to compute.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from salescope.functions.columns import as_column, one_row_each, or_zero
+from salescope.operators.joins import align_aggregates
 from salescope.operators.ordering import top_per_group
+from salescope.operators.quantiles import exact_quantiles
+from salescope.schemas import STRING
+from salescope.sources.storage import small_frame
+
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 # The sign that makes the most extreme value of each side sort first.
 _SIDES = {"smallest": 1, "largest": -1}
@@ -23,6 +31,45 @@ def _values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(cells).dropna()
 
 
+def describe_numeric(df: DataFrame) -> DataFrame:
+    """Count, mean, sample standard deviation, extremes and exact quartiles of numeric columns."""
+    numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    measures = {"n_values": F.count, "mean": F.avg, "std": F.stddev, "min": F.min, "max": F.max}
+    summaries = one_row_each(
+        {"column_name": F.lit(name)}
+        | {label: measure(as_column(name).cast("double")) for label, measure in measures.items()}
+        for name in numeric
+    )
+    numbers = _values(df, numeric).withColumns({"number": F.col("value"), "n_rows": F.lit(1)})
+    parts = [df.select(summaries), exact_quantiles(numbers, QUARTILES)]
+    return align_aggregates(parts, ["column_name"]).select(
+        "column_name", "n_values", "mean", "std", "min", *QUARTILES, "max"
+    )
+
+
+def describe_all(df: DataFrame) -> DataFrame:
+    """``describe_numeric``, plus the distinct count and commonest value of text columns.
+
+    Of equally common values, the first in code point order is given.
+    """
+    texts = [field.name for field in df.schema if field.dataType == STRING]
+    cells = one_row_each({"column_name": F.lit(name), "value": as_column(name)} for name in texts)
+    counts = df.select(cells).dropna().groupBy("column_name", "value").count()
+    # An empty count per column, so that a column without values is described too.
+    blanks = small_frame(df.sparkSession, [(name, None, 0) for name in texts], counts.schema)
+    described = (
+        counts.unionByName(blanks)
+        .groupBy("column_name")
+        .agg(
+            F.sum("count").alias("n_values"),
+            F.count("value").alias("n_distinct"),
+            F.min_by("value", F.struct(-F.col("count"), "value")).alias("top_value"),
+            F.nullifzero(F.max("count")).alias("top_count"),
+        )
+    )
+    return described.unionByName(describe_numeric(df), allowMissingColumns=True)
+
+
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """An equal-width histogram of each column, empty bins included.
 

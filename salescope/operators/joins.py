@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.columns import as_column
 from salescope.schemas import INT, schema_of
-from salescope.session import task_count
+from salescope.session import fits_broadcast, task_count
 from salescope.sources.storage import small_frame
 
 # A key is split until each piece is about this fraction of an average task's rows.
@@ -41,7 +41,7 @@ def lookup_join(
     Oversized keys are found in a sample, which decides the balance of the tasks but never the
     result. ``sample_from`` names a table with about the same keys that is cheaper to scan.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return join_on(facts, F.broadcast(lookup), keys, how)
 
     hot = F.broadcast(_hot_keys(facts if sample_from is None else sample_from, keys))
@@ -74,11 +74,6 @@ def align_aggregates(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFr
     return reduce(lambda left, right: left.join(right, list(keys), "full"), frames)
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need more than one piece, and how many each needs.
 

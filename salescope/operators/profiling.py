@@ -1,6 +1,5 @@
 """Exact column profiles of any flat table."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +12,7 @@ from salescope.operators.ordering import top_per_group
 from salescope.operators.quantiles import exact_quantiles
 from salescope.sources.storage import materialize, small_frame
 
-QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-PERCENTILES = {"p05": 0.05, **QUARTILES, "p95": 0.95}
-_SPREAD = ("mean", "std", "min", *QUARTILES, "max")
+PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
 @dataclass(frozen=True)
@@ -48,11 +45,6 @@ def _rows_where(condition: Column) -> Column:
     return total(F.when(condition, F.col("n_rows")))
 
 
-def _most_frequent(counts: DataFrame, k: int) -> DataFrame:
-    order = [-F.col("n_rows"), "number", "whole", "text"]
-    return top_per_group(counts.where(~_is_missing()), ["column_name"], order, k)
-
-
 class Profile:
     """Statistics of every column of a table, all derived from one stored table of value counts.
 
@@ -70,12 +62,6 @@ class Profile:
         blanks = [(name, None, None, None, 0) for name in df.columns]
         self._blanks = small_frame(df.sparkSession, blanks, self._counts.schema)
 
-    @classmethod
-    def of_numbers(cls, df: DataFrame) -> "Profile":
-        """The profile of a table's numeric columns; the others are not even read."""
-        numeric = [as_column(f.name) for f in df.schema if isinstance(f.dataType, NumericType)]
-        return cls(df.select(*numeric))
-
     def _is_numeric(self) -> Column:
         return F.col("column_name").isin(self._numeric)
 
@@ -111,26 +97,21 @@ class Profile:
         n, squares = F.col("n_values").cast("double"), F.col("squares")
         skew = F.try_divide(F.sqrt(n) * F.col("cubes"), squares**1.5)
         excess = F.try_divide(n * F.col("fourths"), squares * squares) - 3
-        variance = F.when(n > 1, squares / (n - 1))
         return sums.withColumns(
             {
-                "variance": variance,
-                "std": F.sqrt(variance),
+                "variance": F.when(n > 1, squares / (n - 1)),
                 "skewness": F.when(n > 2, skew * F.sqrt(n * (n - 1)) / (n - 2)),
                 "kurtosis": F.when(n > 3, ((n + 1) * excess + 6) * (n - 1) / ((n - 2) * (n - 3))),
             }
         )
 
-    def _with_quantiles(self, probabilities: Mapping[str, float], *more: DataFrame) -> DataFrame:
-        quantiles = exact_quantiles(self._numbers, probabilities)
-        return align_aggregates([self._moments(), quantiles, *more], ["column_name"])
-
     def statistics(self) -> DataFrame:
         """Missing and distinct values of each column; moments and percentiles of numeric ones.
 
         Variance, skewness and excess kurtosis are corrected for the sample size.
         """
-        return self._with_quantiles(PERCENTILES).select(
+        percentiles = exact_quantiles(self._numbers, PERCENTILES)
+        return align_aggregates([self._moments(), percentiles], ["column_name"]).select(
             *("column_name", "n_missing", "n_distinct", "n_zero", "n_negative"),
             *("total", "mean", "variance", "min", "max"),
             (F.col("max") - F.col("min")).alias("value_range"),
@@ -139,31 +120,14 @@ class Profile:
             *("skewness", "kurtosis"),
         )
 
-    def describe_numeric(self) -> DataFrame:
-        """Count, mean, sample standard deviation, extremes and quartiles of numeric columns."""
-        numeric = self._with_quantiles(QUARTILES).where(self._is_numeric())
-        return numeric.select("column_name", "n_values", *_SPREAD)
-
-    def describe_all(self) -> DataFrame:
-        """``describe_numeric``, plus the distinct count and commonest value of text columns."""
-        is_text = ~self._is_numeric()
-        commonest = _most_frequent(self._counts.where(is_text), k=1)
-        return self._with_quantiles(QUARTILES, commonest).select(
-            "column_name",
-            "n_values",
-            F.when(is_text, F.col("n_distinct")).alias("n_distinct"),
-            F.col("text").alias("top_value"),
-            F.col("n_rows").alias("top_count"),
-            *_SPREAD,
-        )
-
     def frequencies(self, k: int = 10) -> DataFrame:
         """Each column's ``k`` most frequent values and their shares of all rows.
 
         Ties go to the smaller value. Text and whole numbers are in ``value_text``, and other
         numbers in ``value_number``.
         """
-        top = _most_frequent(self._counts, k)
+        order = [-F.col("n_rows"), "number", "whole", "text"]
+        top = top_per_group(self._counts.where(~_is_missing()), ["column_name"], order, k)
         sizes = self._counts.groupBy("column_name").agg(F.sum("n_rows").alias("table_rows"))
         return top.join(F.broadcast(sizes), "column_name").select(
             "column_name",

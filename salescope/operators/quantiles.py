@@ -11,7 +11,7 @@ from salescope.operators.ordering import BLOCK, BlockedWindow
 
 
 def exact_quantiles(numbers: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
-    """Per ``column_name``, the named quantiles of ``number``, each of which counts ``n_rows`` times.
+    """The named quantiles of ``number`` per ``column_name``. A row counts ``n_rows`` times.
 
     Quantile ``p`` lies at place ``p * (n - 1)`` of the sorted values, counted from 0, and is
     interpolated linearly. Spark's ``percentile`` would gather a column's values in one task.
@@ -35,8 +35,12 @@ def exact_quantiles(numbers: DataFrame, probabilities: Mapping[str, float]) -> D
     wanted = F.broadcast(spans.where(holds_a_place))
 
     in_block = Window.partitionBy("column_name", BLOCK).orderBy("number")
-    counted = blocked.join(wanted, ["column_name", BLOCK]).withColumn(
-        "reached", start + F.sum("n_rows").over(in_block)
+    # A much repeated value cannot be cut into blocks, so its rows are folded before the shuffle.
+    counted = (
+        blocked.join(wanted, ["column_name", BLOCK])
+        .groupBy("column_name", BLOCK, "start", "n_values", "number")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .withColumn("reached", start + F.sum("n_rows").over(in_block))
     )
 
     def value_at(place: Column) -> Column:

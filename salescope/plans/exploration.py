@@ -28,7 +28,7 @@ def explore_workbooks(
     output_dir: str,
     sheet: Sheet = FIRST_SHEET,
 ) -> dict[str, DataFrame]:
-    """From raw workbooks to enriched sales and the territory, customer, brand and segment reports."""
+    """From raw workbooks to enriched sales and the business reports on them."""
     loaded = ingest_inputs(sales_workbooks, customer_workbooks, output_dir, sheet)
     inputs = {name: loaded[name].drop(*WORKBOOK_ORDER) for name in ("sales", "customers")}
     enriched = write_table(

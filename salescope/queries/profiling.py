@@ -6,10 +6,9 @@ from itertools import permutations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.functions.discounts import discount_rate
-from salescope.operators import overview
+from salescope.operators import distributions, overview
 from salescope.operators.associations import associations
 from salescope.operators.cleaning import enrich_sales
-from salescope.operators.distributions import extremes, histograms
 from salescope.operators.history import CUSTOMER_MONTH
 from salescope.operators.profiling import Profile
 from salescope.operators.training import training_table
@@ -102,9 +101,7 @@ def _spread_sql(column: str) -> str:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of every numeric column of both raw inputs."""
-    return overview.per_table(
-        _raw_tables(spark, data_dir), lambda table: Profile.of_numbers(table).describe_numeric()
-    )
+    return overview.per_table(_raw_tables(spark, data_dir), distributions.describe_numeric)
 
 
 DESCRIBE_NUMERIC_SQL = _stacked_sql(
@@ -119,7 +116,7 @@ DESCRIBE_NUMERIC_SQL = _stacked_sql(
 def describe_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the training table's features and label."""
     table = training_table(*read_inputs(spark, data_dir))
-    return Profile(table.drop(*CUSTOMER_MONTH)).describe_all()
+    return distributions.describe_all(materialize(table.drop(*CUSTOMER_MONTH)))
 
 
 DESCRIBE_TRAINING_TABLE_SQL = HISTORY_VIEWS_SQL + _stacked_sql(
@@ -182,7 +179,7 @@ PROFILE_FREQUENCIES_SQL = SALES_VIEWS_SQL + _stacked_sql(
 
 def profile_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten smallest and ten largest values of each measure, which show outliers and returns."""
-    return extremes(_rated(spark, data_dir), MEASURES)
+    return distributions.extremes(_rated(spark, data_dir), MEASURES)
 
 
 PROFILE_EXTREMES_SQL = SALES_VIEWS_SQL + _stacked_sql(
@@ -197,7 +194,7 @@ PROFILE_EXTREMES_SQL = SALES_VIEWS_SQL + _stacked_sql(
 
 def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of ten equal-width bins for each measure of the enriched sales."""
-    return histograms(_rated(spark, data_dir), MEASURES)
+    return distributions.histograms(_rated(spark, data_dir), MEASURES)
 
 
 _MEASURE_VALUES_SQL = _stacked_sql(

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from salescope import schemas
 from salescope.functions.parsing import parse_as
 from salescope.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
-from salescope.session import task_count
+from salescope.session import estimated_bytes, task_count
 from salescope.sources import xlsx
 
 # Executors then need no installed copy of this package.
@@ -26,6 +26,7 @@ DATA_SHEET = "Base 3"
 FIRST_SHEET = 0
 
 _ROWS_PER_BATCH = 10_000
+_SMALL_SPLIT_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -82,8 +83,9 @@ def _per_file(
                 yield pa.record_batch([*of_file, *map(pa.array, fields, record_types)], names)
 
     # Unpacking costs far more per byte than Spark assumes when it packs small inputs into tasks.
-    if files.rdd.getNumPartitions() < files.sparkSession.sparkContext.defaultParallelism:
-        files = files.repartition(task_count(files.sparkSession), "file_id")
+    n_tasks = task_count(files.sparkSession)
+    if estimated_bytes(files) < n_tasks * _SMALL_SPLIT_BYTES:
+        files = files.repartition(n_tasks, "file_id")
     return files.select(*_FILE_COLUMNS, "content").mapInArrow(unpack, output)
 
 

@@ -15,7 +15,7 @@ _MODEL_MONTH = ("model_name", "month")
 def start_model_monitor(
     scores: DataFrame, output_dir: str, threshold: float = 0.5, interval: str | None = None
 ) -> RunningStream:
-    """Keep ``model_monitor`` current: each model's monthly confusion counts, precision and recall."""
+    """Keep ``model_monitor`` current: monthly confusion counts, precision and recall by model."""
     judged = known_outcomes(conform(scores, SCORES, "scores")).where(F.isnotnull("month"))
     figures = confusion_matrix(apply_threshold(judged, threshold), _MODEL_MONTH).withColumns(
         {"precision": metrics.precision(), "recall": metrics.recall()}

@@ -81,10 +81,13 @@ def _first_copies(sales: DataFrame) -> DataFrame:
     """
     data = [as_column(name) for name in sales.columns if name != "seq"]
     sightings = sales.withColumn("_seen", F.current_timestamp()).groupBy(*data)
-    return sightings.agg((F.min("_seen") == F.max("_seen")).alias("_new")).where("_new").drop("_new")
+    is_new = F.min("_seen") == F.max("_seen")
+    return sightings.agg(is_new.alias("_new")).where("_new").drop("_new")
 
 
-def _added_to(stored: DataFrame, added: DataFrame, key: Sequence[str], *merged: Column) -> DataFrame:
+def _added_to(
+    stored: DataFrame, added: DataFrame, key: Sequence[str], *merged: Column
+) -> DataFrame:
     """Merge a batch's figures into the stored ones. ``changed`` marks the keys that it had."""
     both = added.withColumn("changed", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     return both.groupBy(*key).agg(*merged, F.bool_or("changed").alias("changed"))
@@ -150,7 +153,8 @@ def start_customer_history(
 
     A late sale rewrites its own month and the customer's later ones, and nothing else.
     """
-    distinct = _first_copies(attributable_sales(conform(sales, SALES, "sales")))
+    sales = conform(sales, SALES, "sales")
+    distinct = _first_copies(attributable_sales(sales)).select(*_HISTORY_INPUT)
     table = BatchTable(
         sales.sparkSession, f"{output_dir}/customer_history", _CUSTOMER_HISTORY, CUSTOMER_MONTH
     )
@@ -171,7 +175,7 @@ def start_customer_history(
         affected = F.bool_or("changed").over(Window.partitionBy("customer_id").orderBy("month"))
         return with_earlier_months(months).withColumn("affected", affected).where("affected")
 
-    return start_stream(distinct.select(*_HISTORY_INPUT), table, changed_months, output_dir, interval)
+    return start_stream(distinct, table, changed_months, output_dir, interval)
 
 
 def start_customer_scoring(
@@ -187,7 +191,8 @@ def start_customer_scoring(
     The saved model must have been trained on point-in-time features.
     """
     sales, customers = conform_inputs(sales, customers)
-    spark, distinct = sales.sparkSession, _first_copies(attributable_sales(sales))
+    distinct = _first_copies(attributable_sales(sales)).select(*_HISTORY_INPUT)
+    spark = sales.sparkSession
     model = load_model(spark, model_path)
     totals = BatchTable(spark, f"{output_dir}/customer_totals", _CUSTOMER_TOTALS, ["customer_id"])
     scores = BatchTable(spark, f"{output_dir}/customer_scores", _CUSTOMER_SCORES, ["customer_id"])
@@ -204,7 +209,7 @@ def start_customer_scoring(
             *_sums("brand_discount", "brand_vol"),
         )
         totals.write(updated, batch_id)
-        features = as_prior_totals(totals.read_batch(batch_id))
-        return predict_probability(model, features.join(located_customers(customers), "customer_id"))
+        located = totals.read_batch(batch_id).join(located_customers(customers), "customer_id")
+        return predict_probability(model, as_prior_totals(located))
 
-    return start_stream(distinct.select(*_HISTORY_INPUT), scores, rescored, output_dir, interval)
+    return start_stream(distinct, scores, rescored, output_dir, interval)

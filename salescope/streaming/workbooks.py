@@ -31,7 +31,8 @@ _TOTALS = {"n_rows": BIGINT, "vol_sum": DOUBLE, "net_rev_sum": DOUBLE}
 def loaded_sales(spark: SparkSession, output_dir: str) -> BatchTable:
     """The typed rows that ``start_workbook_ingest`` has loaded into a folder."""
     columns = {column.name: column.data_type for column in SALES_LAYOUT}
-    return BatchTable(spark, f"{output_dir}/sales", schema_of(file_id=BIGINT, row_no=INT, **columns))
+    schema = schema_of(file_id=BIGINT, row_no=INT, **columns)
+    return BatchTable(spark, f"{output_dir}/sales", schema)
 
 
 def quarantined_files(spark: SparkSession, output_dir: str) -> BatchTable:

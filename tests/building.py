@@ -28,7 +28,8 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    return small_frame(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return small_frame(spark, rows, declared)
 
 
 def sale(seq, customer=1, ym=202401, brand="Marca1", vol=1.0, discount=-1.0, remark=None) -> tuple:
@@ -104,7 +105,8 @@ def odd_scores(n: int = 900) -> list[tuple]:
         if model == "distinct":
             score = generator.random() ** (9 if target == 0 else 3)
         month = pick([date(2021, 1, 1), date(2021, 3, 1), None])
-        rows.append((pick([WHOLESALER] * 4 + [None, 99, *range(1, 9)]), month, model, target, score))
+        customer = pick([WHOLESALER] * 4 + [None, 99, *range(1, 9)])
+        rows.append((customer, month, model, target, score))
     return rows + rows[:30]
 
 

@@ -16,7 +16,8 @@ def test_export_train_and_score_from_the_command_line(spark, odd_dir, tmp_path):
         return spark.read.parquet(str(tmp_path / name))
 
     assert_matches_sql(stored("training_table"), TRAINING_TABLE_SQL, odd_dir)
-    assert sum(stored("confusion_matrix").first()) == stored("scores").where("split = 'test'").count()
+    held_out = stored("scores").where("split = 'test'")
+    assert sum(stored("confusion_matrix").first()) == held_out.count()
     assert stored("monthly_rates").count() == 6
 
 

@@ -28,7 +28,8 @@ def ledger(data_dir: str) -> pd.DataFrame:
 
 def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
     values = ledger(data_dir).melt("brand", ["vol", "net_rev", "discount"]).dropna()
-    groups = {key: rows.to_numpy(float) for key, rows in values.groupby(["brand", "variable"]).value}
+    grouped = values.groupby(["brand", "variable"]).value
+    groups = {key: rows.to_numpy(float) for key, rows in grouped}
     found = rows_of(estimates.approx_quantiles(spark, data_dir))
     assert len(found) == 5 * len(groups)
     for brand, name, percent, n, value in found:
@@ -42,15 +43,16 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     sales = ledger(data_dir).drop(columns="seq")
     found = rows_of(estimates.approx_column_distincts(spark, data_dir))
     assert found == [
-        (name, sales[name].count(), pytest.approx(sales[name].nunique(), rel=0.05)) for name in sales
+        (name, sales[name].count(), pytest.approx(sales[name].nunique(), rel=0.05))
+        for name in sales
     ]
 
 
 def test_distinct_counts_ignore_order_and_repeats(spark):
     values = spark.range(200_000, numPartitions=1)
     rearranged = values.union(values).repartition(7)
-    counts = [sketches.approx_column_distincts(df).first().n_distinct for df in (values, rearranged)]
-    assert counts[0] == counts[1] == pytest.approx(200_000, rel=0.05)
+    first, second = (sketches.approx_column_distincts(df).first() for df in (values, rearranged))
+    assert first.n_distinct == second.n_distinct == pytest.approx(200_000, rel=0.05)
 
 
 def test_frequent_values_list_all_common_values_and_no_rare_one(spark, data_dir):
@@ -74,10 +76,8 @@ def test_active_customers_are_within_five_percent(spark, data_dir):
         SELECT *, unnest([strftime(month, '%Y-%m'), strftime(month, '%Y'), 'all']) AS period
         FROM sales JOIN located USING (customer_id) WHERE month IS NOT NULL)
     SELECT territory, subchannel, period, count(DISTINCT customer_id) FROM periods GROUP BY ALL"""
-    found, exact = (
-        {row[:3]: row[3] for row in rows_of(result)}
-        for result in (estimates.approx_active_customers(spark, data_dir), run_sql(statement, data_dir))
-    )
+    results = estimates.approx_active_customers(spark, data_dir), run_sql(statement, data_dir)
+    found, exact = ({row[:3]: row[3] for row in rows_of(result)} for result in results)
     assert found == pytest.approx(exact, rel=0.05)
 
 

@@ -43,7 +43,12 @@ def test_the_curve_drops_only_inner_points_on_an_even_stretch(spark):
     scores = frame(spark, pairs, "target int, score double")
     assert_same_rows(
         roc.roc_curve(scores),
-        [(0, None, 0, 0, 0, 0), (1, 0.9, 0, 1, 0, 1 / 3), (2, 0.7, 0, 3, 0, 1), (3, 0.1, 2, 3, 1, 1)],
+        [
+            (0, None, 0, 0, 0, 0),
+            (1, 0.9, 0, 1, 0, 1 / 3),
+            (2, 0.7, 0, 3, 0, 1),
+            (3, 0.1, 2, 3, 1, 1),
+        ],
     )
     assert_same_rows(
         roc.roc_curve(scores, drop_intermediate=False).select("point_no", "threshold"),
@@ -53,6 +58,8 @@ def test_the_curve_drops_only_inner_points_on_an_even_stretch(spark):
 
 def test_the_area_equals_sparks_own_and_survives_squeezing_the_scores(spark):
     scores = evaluation.known_outcomes(frame(spark, odd_scores(), SCORES))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="target", numBins=0)
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="score", labelCol="target", numBins=0
+    )
     squeezed = scores.withColumn("score", F.col("score") / 2**40)
     assert roc.roc_auc(squeezed).first()["auc"] == pytest.approx(evaluator.evaluate(scores))

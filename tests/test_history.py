@@ -1,4 +1,5 @@
 from datetime import date
+from operator import itemgetter
 
 import pytest
 
@@ -31,18 +32,28 @@ def example(spark):
         (7, 2, 202401, "Marca2", "Core", 10.0, 0.0, 0.0, None),
         (8, 9, 202401, "Marca1", "Core", 1.5, -5.0, -5.0, None),
     ]
-    customers = [(1, "North", "Bar"), (1, "North", "Bar"), (2, "South", "Shop"), (3, "South", "Bar")]
+    customers = [(1, "North", "Bar")] * 2 + [(2, "South", "Shop"), (3, "South", "Bar")]
     return frame(spark, sales, SALES), frame(spark, customers, CUSTOMERS)
 
 
 def test_training_tables_of_the_example(example):
     assert_same_rows(
         training.training_table(*example).drop("territory", "subchannel"),
-        [(1, JANUARY, 40, 2, 1), (1, FEBRUARY, 0, 0, 0), (1, MARCH, 60, 5, 1), (2, JANUARY, 0, 0, 0)],
+        [
+            (1, JANUARY, 40, 2, 1),
+            (1, FEBRUARY, 0, 0, 0),
+            (1, MARCH, 60, 5, 1),
+            (2, JANUARY, 0, 0, 0),
+        ],
     )
     assert_same_rows(
         training.point_in_time_table(*example).drop("territory", "subchannel"),
-        [(1, JANUARY, 0, 0, 1), (1, FEBRUARY, 30, 5, 0), (1, MARCH, 30, 5, 1), (2, JANUARY, 0, 0, 0)],
+        [
+            (1, JANUARY, 0, 0, 1),
+            (1, FEBRUARY, 30, 5, 0),
+            (1, MARCH, 30, 5, 1),
+            (2, JANUARY, 0, 0, 0),
+        ],
     )
     assert_same_rows(
         training.next_month_table(*example).drop("territory", "subchannel"),
@@ -69,7 +80,7 @@ def test_closed_forms_equal_the_literal_pairing(spark, seed, brand):
     literal = expanded_rows(rows, versions, brand)
 
     expanded = expanded_base_table(*inputs, brand)
-    expected = frame(spark, [[row[c] for c in expanded.columns] for row in literal], expanded.schema)
+    expected = frame(spark, map(itemgetter(*expanded.columns), literal), expanded.schema)
     assert_same_rows(expanded, expected)
     assert_same_rows(
         training.training_table(*inputs, brand), training.customer_month_rollup(expected)

@@ -83,7 +83,8 @@ def test_logistic_coefficients_reach_the_minimum(spark, given_dir, empty_dir, ta
 
 
 def test_boosted_trees_find_the_leak(spark, given_dir, table):
-    test = with_features(models.boosted_propensity(spark, given_dir), table).query("split == 'test'")
+    rows = with_features(models.boosted_propensity(spark, given_dir), table)
+    test = rows[rows.split == "test"]
     assert (test.prediction == test.target).mean() >= leak_accuracy(test) - 0.01
     ranked = rows_of(models.tree_importances(spark, given_dir))
     assert ranked[0][0] in ("prior_vol", "prior_discount")
@@ -140,7 +141,8 @@ def test_the_backtest_trains_on_the_past_alone(spark, given_dir, leak_free):
     recent = leak_free.month.isin(sorted(set(leak_free.month))[-3:])
     rows = with_features(models.model_backtest(spark, given_dir), leak_free[recent])
     past = leak_free[~recent]
-    exact = logistic(design_matrix(rows, past), newton_weights(design_matrix(past, past), past.target))
+    weights = newton_weights(design_matrix(past, past), past.target)
+    exact = logistic(design_matrix(rows, past), weights)
     assert np.abs(rows.logistic_score - exact).mean() < 0.0005
     assert roc_area(rows.target, rows.boosted_score) >= roc_area(rows.target, rows.prior_vol) - 0.02
 
@@ -184,7 +186,8 @@ def test_an_empty_slice_needs_no_model(spark, published):
 def test_slice_scores_equal_scoring_every_exported_row(spark, published, tmp_path):
     rates = scoring.score_all_slices(spark, published.export, published.model, str(tmp_path))
     rates = rates["slice_scores"]
-    rows = predict_label(load_model(spark, published.model), read_base_table(spark, published.export))
+    exported = read_base_table(spark, published.export)
+    rows = predict_label(load_model(spark, published.model), exported)
     statement = """
     SELECT territory, subchannel, brand, month, count(*), avg(bought), avg(score), avg(prediction)
     FROM (SELECT *, max(target) OVER (PARTITION BY customer_id, month) AS bought FROM scored)
@@ -193,8 +196,8 @@ def test_slice_scores_equal_scoring_every_exported_row(spark, published, tmp_pat
 
     found = rates.toPandas()
     overall = np.average(found.buyer_rate, weights=found.n_rows)
-    misses = [(guess - found.buyer_rate).abs() @ found.n_rows for guess in (found.mean_score, overall)]
-    assert misses[0] < misses[1]
+    model_miss = (found.buyer_rate - found.mean_score).abs() @ found.n_rows
+    assert model_miss < (found.buyer_rate - overall).abs() @ found.n_rows
 
     chosen = Slice("Sur", "Bar", "Marca2")
     one = scoring.score_slice(spark, published.export, published.model, chosen, refit_scaler=False)

@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from salescope.models.boosted import (
     BoostingParams,
@@ -87,7 +88,7 @@ def test_trees_learn_a_planted_rule_and_credit_only_its_features(spark, planted,
 
 def test_neither_test_labels_nor_the_arrangement_affect_the_trees(planted, trees):
     split = train_test_split(planted).repartition(5)
-    flipped = split.selectExpr("* EXCEPT (target)", "IF(split = 'test', 1 - target, target) AS target")
+    flipped = split.withColumn("target", F.expr("IF(split = 'test', 1 - target, target)"))
     refitted = fit_boosted_on_split(flipped, TINY)
     assert_same_rows(predict_label(refitted, planted), predict_label(trees, planted))
 

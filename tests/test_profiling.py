@@ -64,7 +64,8 @@ def test_ties_in_frequency_go_to_the_smaller_value(profile):
 def test_alert_limits_are_parameters(profile):
     usual = {row[:2] for row in rows_of(profile.alerts())}
     assert usual == {("x", "unique"), ("id", "unique"), ("flat", "constant"), ("blank", "missing")}
-    strict = profile.alerts(AlertLimits(distinct_texts=1, skewness=1.4)).where("column_name <> 'id'")
+    limits = AlertLimits(distinct_texts=1, skewness=1.4)
+    strict = profile.alerts(limits).where("column_name <> 'id'")
     assert {row[:2] for row in rows_of(strict)} - usual == {
         ("a.b", "high_cardinality"),
         ("x", "skewed"),
@@ -77,7 +78,7 @@ def test_quantiles_are_exact_for_long_tailed_and_tied_values(spark):
     counts[0] = 5000
     numbers = frame(
         spark,
-        [("x", value, count) for value, count in zip(values.tolist(), counts.tolist(), strict=True)],
+        [("x", *pair) for pair in zip(values.tolist(), counts.tolist(), strict=True)],
         "column_name string, number double, n_rows bigint",
     )
     wanted = {f"q{i}": p for i, p in enumerate([0.0, 0.001, 0.1, 1 / 3, 0.5, 0.99, 1.0])}

@@ -13,7 +13,8 @@ def test_narrower_types_widen_and_extra_columns_pass_through(spark):
 
 
 def test_all_problems_are_reported_together(spark):
-    with pytest.raises(SchemaError, match="customer_id is string, not bigint.*subchannel is missing"):
+    problems = "customer_id is string, not bigint.*subchannel is missing"
+    with pytest.raises(SchemaError, match=problems):
         conform(frame(spark, [], "customer_id string, territory string"), CUSTOMERS, "customers")
 
 

@@ -48,10 +48,10 @@ def test_salted_join_spreads_an_oversized_key_without_adaptive_execution(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     facts, lookup = skewed(session), session.range(499).selectExpr("id AS key", "id AS name")
-    task = F.spark_partition_id()
-    assert largest_share(join_on(facts, lookup, ["key"], "left").select(task.alias("t")), "t") > 0.33
+    plain = join_on(facts, lookup, ["key"], "left")
     salted = lookup_join(facts, lookup, ["key"], "left", ["seq"])
-    assert largest_share(salted.select(task.alias("t")), "t") < 0.1
+    assert largest_share(plain.withColumn("task", F.spark_partition_id()), "task") > 0.33
+    assert largest_share(salted.withColumn("task", F.spark_partition_id()), "task") < 0.1
 
 
 def test_blocks_are_balanced_and_follow_the_order(spark):

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 
 from salescope.plans.exploration import explore_workbooks
 from salescope.plans.export import export_base_table_from_workbooks
-from salescope.plans.ingest import ingest_workbooks, merge_sales_workbooks, upsert_customer_workbooks
+from salescope.plans.ingest import (
+    ingest_workbooks,
+    merge_sales_workbooks,
+    upsert_customer_workbooks,
+)
 from salescope.queries import streams, workbooks
 from salescope.queries.history import ABT_EXPORT_SQL
 from salescope.queries.reports import (
@@ -120,7 +124,7 @@ def mixed_files() -> list[tuple]:
 
 
 @pytest.mark.parametrize("source", ["table", "folder"])
-def test_bad_files_are_quarantined_and_a_rerun_changes_nothing(spark, mixed_files, tmp_path, source):
+def test_bad_files_are_set_aside_and_a_rerun_changes_nothing(spark, mixed_files, tmp_path, source):
     (tmp_path / "in" / "50% más").mkdir(parents=True)
     for _, name, saved, content in mixed_files:
         (path := tmp_path / "in" / "50% más" / name).write_bytes(content)
@@ -130,7 +134,8 @@ def test_bad_files_are_quarantined_and_a_rerun_changes_nothing(spark, mixed_file
     for _ in range(2):
         loaded = ingest_workbooks(files, str(tmp_path / "out"), SALES_LAYOUT, "Base 3")
         assert_same_rows(
-            loaded["rows"], [(1, 2, 7, 202401, "12", " a ", 1.5, 5, None, None), (1, 4, *[None] * 8)]
+            loaded["rows"],
+            [(1, 2, 7, 202401, "12", " a ", 1.5, 5, None, None), (1, 4, *[None] * 8)],
         )
     rejected = {row.file_id: row for row in loaded["rejected_files"].collect()}
     assert {file_id: row.status for file_id, row in rejected.items()} == {
@@ -196,7 +201,8 @@ def test_sending_odd_workbooks_twice_changes_no_report_or_export(spark, tmp_path
         for contents in (halves, [customer_workbook(odd_customers())])
     ]
     explored = explore_workbooks(*files, str(tmp_path / "explored"))
-    once = as_ledger(rows_of(explored["sales"].where("file_id < 3")), rows_of(explored["customers"]))
+    first_sent = explored["sales"].where("file_id < 3")
+    once = as_ledger(rows_of(first_sent), rows_of(explored["customers"]))
     assert_matches_sql(explored["territory_summary"], TERRITORY_SUMMARY_SQL, once)
     assert_matches_sql(explored["customer_month_counts"], CUSTOMER_MONTH_COUNTS_SQL, once)
     assert_matches_sql(explored["brand_share"], BRAND_SHARE_SQL, once)
@@ -225,7 +231,8 @@ def test_realistic_deliveries_upsert_as_they_would_one_by_one(spark, given_dir):
     expected = [(*row, "kept") for row in stored if row[0] not in winners]
     for customer, winner in winners.items():
         own = [row for row in stored if row[0] == customer]
-        expected.append((*winner, "unchanged" if own == [winner] else "updated" if own else "inserted"))
+        action = "unchanged" if own == [winner] else "updated" if own else "inserted"
+        expected.append((*winner, action))
     assert_same_rows(
         workbooks.upsert_customer_workbooks(spark, given_dir),
         [row for row in expected if row[0] is not None],
