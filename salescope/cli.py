@@ -17,9 +17,12 @@ from salescope.plans import exploration, export, ingest, modelling, scoring, sel
 from salescope.plans.training_data import IncrementalTrainingTable, build_training_table
 from salescope.schemas import TARGET_BRAND
 from salescope.session import build_session
+from salescope.sources.folders import stream_workbook_folder
 from salescope.sources.storage import write_table
-from salescope.sources.tables import read_customers, read_inputs, read_sales
+from salescope.sources.tables import read_customers, read_inputs, read_sales, stream_table
 from salescope.sources.workbooks import DATA_SHEET
+from salescope.streaming.sales import start_customer_scoring, start_territory_summary
+from salescope.streaming.workbooks import start_workbook_ingest
 
 
 def explore(spark: SparkSession, *, sales: str, customers: str, output: str) -> None:
@@ -112,6 +115,15 @@ def backtest(
     selection.backtest(built["training_table"], output, months)["roc_auc"].show()
 
 
+def search(
+    spark: SparkSession, *, data: str, output: str, experiment: str, brand: str = TARGET_BRAND
+) -> None:
+    """Try several boosting settings as tracked runs, and save the best model."""
+    built = build_training_table(*read_inputs(spark, data), output, brand, point_in_time=True)
+    store = RunStore(spark, f"{output}/runs")
+    selection.search_parameters(built["training_table"], output, store, experiment)["trials"].show()
+
+
 def forecast(spark: SparkSession, *, data: str, output: str, brand: str = TARGET_BRAND) -> None:
     """Rank all customers by their chance of buying the brand next month."""
     inputs = read_inputs(spark, data)
@@ -139,6 +151,36 @@ def score_all_slices(spark: SparkSession, *, table: str, model: str, output: str
     scoring.score_all_slices(spark, table, model, output)
 
 
+def stream_workbooks(
+    spark: SparkSession, *, workbooks: str, output: str, interval: str | None = None
+) -> None:
+    """Load the sales workbooks that arrive in a folder, each exactly once."""
+    arriving = stream_workbook_folder(spark, workbooks)
+    start_workbook_ingest(arriving, output, interval=interval).result()
+
+
+def stream_territories(
+    spark: SparkSession, *, data: str, output: str, interval: str | None = None
+) -> None:
+    """Keep the monthly territory summary current as sales arrive."""
+    sales, customers = stream_table(spark, data, "sales_ledger"), read_customers(spark, data)
+    start_territory_summary(sales, customers, output, interval).result()
+
+
+def stream_scores(
+    spark: SparkSession,
+    *,
+    data: str,
+    model: str,
+    output: str,
+    brand: str = TARGET_BRAND,
+    interval: str | None = None,
+) -> None:
+    """Rescore customers with a saved forecast model as their sales arrive."""
+    sales, customers = stream_table(spark, data, "sales_ledger"), read_customers(spark, data)
+    start_customer_scoring(sales, customers, model, output, brand, interval).result()
+
+
 _JOBS = (
     explore,
     merge_sales,
@@ -151,9 +193,13 @@ _JOBS = (
     train_logistic,
     train_boosted,
     backtest,
+    search,
     forecast,
     score_slice,
     score_all_slices,
+    stream_workbooks,
+    stream_territories,
+    stream_scores,
 )
 _HELP = {
     "data": "folder of the input tables",
@@ -163,6 +209,7 @@ _HELP = {
     "workbooks": "folder of delivered workbooks",
     "table": "folder of an exported base table",
     "model": "folder of a saved model",
+    "interval": "keep running, with a batch this often (such as '1 minute')",
 }
 
 

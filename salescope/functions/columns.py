@@ -36,6 +36,11 @@ def one_row_each(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def column_name(columns: Iterable[str]) -> Column:
+    """The name for ``column_no``. Unpivoted rows carry the number, which is cheaper to compare."""
+    return F.lit(list(columns))[F.col("column_no")].alias("column_name")
+
+
 def seeded_uniform(columns: Iterable[ColumnOrName], seed: int) -> Column:
     """A number in [0, 1) that looks random but depends only on the seed and the given values.
 

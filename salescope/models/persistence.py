@@ -4,10 +4,11 @@ import json
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salescope.models.features import FEATURES, cast_features
-from salescope.models.scoring import predict_label
+from salescope.models.scoring import predict_label, predict_probability
 from salescope.operators.ordering import first_rows
 from salescope.sources.storage import exists, read_text, write_table, write_text
 
@@ -34,6 +35,13 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def check_same_scores(fitted: PipelineModel, reloaded: PipelineModel, rows: DataFrame) -> None:
+    """Raise unless a model scores these rows after saving and loading as it did before."""
+    both = predict_probability(reloaded, predict_probability(fitted, rows, "before"), "after")
+    if not both.where(F.col("before") != F.col("after")).isEmpty():
+        raise RuntimeError("the reloaded model does not score as the fitted one")
+
+
 def load_signature(spark: SparkSession, path: str) -> dict[str, StructType]:
     """The schemas of a saved model's ``inputs`` and ``outputs``."""
     signature = json.loads(read_text(spark, f"{path}/{_SIGNATURE}"))

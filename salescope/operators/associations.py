@@ -64,13 +64,13 @@ def _pearson(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
         x, y = as_column(a), as_column(b)
         both = x.isNotNull() & y.isNotNull()
         defined = _varies(F.when(both, x)) & _varies(F.when(both, y))
-        # ``corr`` raises on a constant column even inside ``when``; the two slopes give null.
-        slope, reverse_slope = F.regr_slope(y, x), F.regr_slope(x, y)
+        # ``corr`` raises on a constant column even inside ``when``, but its square does not.
+        correlation = F.signum(F.covar_pop(x, y)) * F.sqrt(F.regr_r2(x, y))
         return {
             "column_a": F.lit(a),
             "column_b": F.lit(b),
             "n_rows": F.count_if(both),
-            "value": F.when(defined, F.signum(slope) * F.sqrt(F.abs(slope * reverse_slope))),
+            "value": F.when(defined, correlation),
         }
 
     return df.select(one_row_each(pair(a, b) for a, b in combinations(numbers, 2)))
@@ -79,34 +79,39 @@ def _pearson(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
 def _correlation_ratio(
     df: DataFrame, numbers: Sequence[str], categories: Sequence[str]
 ) -> DataFrame:
-    category_values = one_row_each(
+    """Built from the moments of each combination of categories, so no row is ever multiplied."""
+    moments = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    per_number = one_row_each(
+        {"column_b": F.lit(name)}
+        | {label: moment(as_column(name).cast("double")) for label, moment in moments.items()}
+        for name in numbers
+    )
+    per_category = one_row_each(
         {"column_a": F.lit(name), "category": as_column(name).cast("string")} for name in categories
     )
-    number_values = one_row_each(
-        {"column_b": F.lit(name), "x": as_column(name).cast("double")} for name in numbers
+    cells = (
+        df.groupBy(*map(as_column, categories))
+        .agg(per_number)
+        .select(per_category, "column_b", *moments)
+        .where(F.isnotnull("category") & (F.col("n") > 0))
     )
+    n, offset = F.col("n"), F.col("mean") - F.col("grand_mean")
+    # One row per pair of columns.
+    overall = cells.groupBy(*_PAIR).agg((F.sum(n * F.col("mean")) / F.sum(n)).alias("grand_mean"))
     groups = (
-        df.select(category_values, *map(as_column, numbers))
-        .select("column_a", "category", number_values)
-        .dropna()
+        cells.join(F.broadcast(overall), list(_PAIR))
         .groupBy(*_PAIR, "category")
         .agg(
-            F.count("*").alias("n"),
-            F.avg("x").alias("mean"),
-            F.var_pop("x").alias("variance"),
-            F.min("x").alias("low"),
-            F.max("x").alias("high"),
+            F.sum(n).alias("n"),
+            (F.sum(n * offset) ** 2 / F.sum(n)).alias("between"),
+            F.sum(n * (F.col("variance") + offset * offset)).alias("total"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
         )
     )
-    n = F.col("n")
-    # One row per pair of columns.
-    overall = groups.groupBy(*_PAIR).agg((F.sum(n * F.col("mean")) / F.sum(n)).alias("grand_mean"))
-    between = F.sum(n * (F.col("mean") - F.col("grand_mean")) ** 2)
-    ratio = F.sqrt(F.try_divide(between, between + F.sum(n * F.col("variance"))))
-    return (
-        groups.join(F.broadcast(overall), list(_PAIR))
-        .groupBy(*_PAIR)
-        .agg(F.sum(n).alias("n_rows"), F.when(F.min("low") < F.max("high"), ratio).alias("value"))
+    ratio = F.sqrt(F.try_divide(F.sum("between"), F.sum("total")))
+    return groups.groupBy(*_PAIR).agg(
+        F.sum(n).alias("n_rows"), F.when(F.min("low") < F.max("high"), ratio).alias("value")
     )
 
 

@@ -23,7 +23,7 @@ from salescope.operators.history import (
 )
 from salescope.operators.joins import lookup_join
 from salescope.operators.ordering import BlockedWindow
-from salescope.schemas import LEDGER_ORDER, TARGET_BRAND
+from salescope.schemas import CUSTOMERS, LEDGER_ORDER, TARGET_BRAND
 from salescope.session import task_count
 from salescope.sources.storage import materialize
 
@@ -50,7 +50,8 @@ def labelled_sales(
 ) -> DataFrame:
     """The base table before history is attached, with each customer's ``n_versions``."""
     dated = dated_sales(dedup_rows(sales, order))
-    joined = lookup_join(dated, customer_versions(customers), ["customer_id"], "left", order, sales)
+    versions = customer_versions(customers).select(*CUSTOMERS.names, "n_versions")
+    joined = lookup_join(dated, versions, ["customer_id"], "left", order, sample_from=sales)
     return label_target(joined, brand).withColumn("month_label", format_month())
 
 

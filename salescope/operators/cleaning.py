@@ -66,9 +66,12 @@ def attach_customers(
     """Left-join the distinct customer rows, and tell in ``matched`` whether there was one.
 
     A null ``customer_id`` matches customer rows with a null id, and a customer with several
-    versions repeats the sale. ``lookup_join`` explains the last two arguments.
+    versions repeats the sale. A customer column whose name the sales have too gets the prefix
+    ``customer_``. ``lookup_join`` explains the last two arguments.
     """
-    versions = customers.distinct().withColumn("matched", F.lit(True))
+    shared = set(sales.columns) & set(customers.drop("customer_id").columns)
+    renamed = customers.withColumnsRenamed({name: f"customer_{name}" for name in shared})
+    versions = renamed.distinct().withColumn("matched", F.lit(True))
     joined = lookup_join(sales, versions, ["customer_id"], "left", spread_by, sample_from)
     return joined.withColumn("matched", F.col("matched").isNotNull())
 

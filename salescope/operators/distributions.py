@@ -8,13 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType, StringType
 
-from salescope.functions.columns import as_column, one_row_each, or_zero
+from salescope.functions.columns import as_column, column_name, one_row_each, or_zero
 from salescope.operators.joins import align_aggregates
 from salescope.operators.ordering import top_per_group
 from salescope.operators.quantiles import exact_quantiles
-from salescope.schemas import STRING
 from salescope.sources.storage import small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -24,40 +23,42 @@ _SIDES = {"smallest": 1, "largest": -1}
 _BUCKETS_PER_VALUE = 20
 
 
+def _columns_of(df: DataFrame, kind: type[DataType]) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, kind)]
+
+
 def _values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = one_row_each(
-        {"column_name": F.lit(name), "value": as_column(name).cast("double")} for name in columns
-    )
-    return df.select(cells).dropna()
+    cells = F.array(*(as_column(name).cast("double") for name in columns))
+    return df.select(F.posexplode(cells).alias("column_no", "value")).dropna()
 
 
 def describe_numeric(df: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of numeric columns."""
-    numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    numeric = _columns_of(df, NumericType)
     measures = {"n_values": F.count, "mean": F.avg, "std": F.stddev, "min": F.min, "max": F.max}
     summaries = one_row_each(
-        {"column_name": F.lit(name)}
+        {"column_no": F.lit(number)}
         | {label: measure(as_column(name).cast("double")) for label, measure in measures.items()}
-        for name in numeric
+        for number, name in enumerate(numeric)
     )
     numbers = _values(df, numeric).withColumns({"number": F.col("value"), "n_rows": F.lit(1)})
     parts = [df.select(summaries), exact_quantiles(numbers, QUARTILES)]
-    return align_aggregates(parts, ["column_name"]).select(
-        "column_name", "n_values", "mean", "std", "min", *QUARTILES, "max"
+    return align_aggregates(parts, ["column_no"]).select(
+        column_name(numeric), "n_values", "mean", "std", "min", *QUARTILES, "max"
     )
 
 
-def describe_all(df: DataFrame) -> DataFrame:
-    """``describe_numeric``, plus the distinct count and commonest value of text columns.
+def describe_text(df: DataFrame) -> DataFrame:
+    """Count, distinct count and commonest value of text columns.
 
     Of equally common values, the first in code point order is given.
     """
-    texts = [field.name for field in df.schema if field.dataType == STRING]
+    texts = _columns_of(df, StringType)
     cells = one_row_each({"column_name": F.lit(name), "value": as_column(name)} for name in texts)
     counts = df.select(cells).dropna().groupBy("column_name", "value").count()
     # An empty count per column, so that a column without values is described too.
     blanks = small_frame(df.sparkSession, [(name, None, 0) for name in texts], counts.schema)
-    described = (
+    return (
         counts.unionByName(blanks)
         .groupBy("column_name")
         .agg(
@@ -67,7 +68,15 @@ def describe_all(df: DataFrame) -> DataFrame:
             F.nullifzero(F.max("count")).alias("top_count"),
         )
     )
-    return described.unionByName(describe_numeric(df), allowMissingColumns=True)
+
+
+def describe_all(df: DataFrame) -> DataFrame:
+    """``describe_text`` and ``describe_numeric`` in one table; what does not apply is null."""
+    if not _columns_of(df, StringType):
+        return describe_numeric(df)
+    if not _columns_of(df, NumericType):
+        return describe_text(df)
+    return describe_text(df).unionByName(describe_numeric(df), allowMissingColumns=True)
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
@@ -77,22 +86,22 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
     """
     values = _values(df, columns)
     # One row per column.
-    ranges = values.groupBy("column_name").agg(
+    ranges = values.groupBy("column_no").agg(
         F.min("value").alias("low"), F.max("value").alias("high")
     )
     low, width, index = F.col("low"), F.col("high") - F.col("low"), F.col("bin")
     last = F.when(width > 0, bins - 1).otherwise(0)
     own_bin = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), width)), last)
     filled = (
-        values.join(F.broadcast(ranges), "column_name")
-        .groupBy("column_name", "low", "high", own_bin.cast("int").alias("bin"))
+        values.join(F.broadcast(ranges), "column_no")
+        .groupBy("column_no", "low", "high", own_bin.cast("int").alias("bin"))
         .count()
-        .groupBy("column_name", "low", "high")
+        .groupBy("column_no", "low", "high")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
     )
     upper_edge = F.when(index < last, low + (index + 1) * width / bins).otherwise(F.col("high"))
     return filled.withColumn("bin", F.explode(F.sequence(F.lit(0), last))).select(
-        "column_name",
+        column_name(columns),
         "bin",
         (low + index * width / bins).alias("lower_edge"),
         upper_edge.alias("upper_edge"),
@@ -107,9 +116,9 @@ def extremes(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
     the ``k``-th smallest of their minima is a limit that none of the ``k`` smallest values can
     exceed; the maxima likewise. The second pass counts just the values within the limits.
     """
-    values, per_side = _values(df, columns), ["column_name", "side"]
+    values, per_side = _values(df, columns), ["column_no", "side"]
     bucket = F.pmod(F.xxhash64("value"), F.lit(_BUCKETS_PER_VALUE * k))
-    ends = values.groupBy("column_name", bucket.alias("bucket")).agg(
+    ends = values.groupBy("column_no", bucket.alias("bucket")).agg(
         one_row_each(
             {"side": F.lit(side), "end": F.min(sign * F.col("value"))}
             for side, sign in _SIDES.items()
@@ -119,7 +128,7 @@ def extremes(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
     # One row per column. A side with fewer than ``k`` buckets gets no limit.
     limits = (
         top_per_group(ends, per_side, ["end"], k)
-        .groupBy("column_name")
+        .groupBy("column_no")
         .agg(*(F.max(F.when(F.col("side") == side, kth_end)).alias(side) for side in _SIDES))
     )
 
@@ -127,13 +136,13 @@ def extremes(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
         return F.isnull(side) | (_SIDES[side] * F.col("value") <= F.col(side))
 
     candidates = (
-        values.join(F.broadcast(limits), "column_name")
+        values.join(F.broadcast(limits), "column_no")
         .where(within_limit("smallest") | within_limit("largest"))
-        .groupBy("column_name", "value")
+        .groupBy("column_no", "value")
         .agg(F.count("*").alias("n_rows"))
     )
     both_sides = one_row_each(
         {"side": F.lit(side), "signed": sign * F.col("value")} for side, sign in _SIDES.items()
     )
     ranked = top_per_group(candidates.select("*", both_sides), per_side, ["signed"], k)
-    return ranked.select(*per_side, "position", "value", "n_rows")
+    return ranked.select(column_name(columns), "side", "position", "value", "n_rows")

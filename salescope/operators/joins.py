@@ -62,6 +62,8 @@ def unseen_rows(new: DataFrame, stored: DataFrame, columns: Sequence[str]) -> Da
     A plain anti join would shuffle all of ``stored``. It is first narrowed to the rows whose
     hash occurs in ``new``, which takes no shuffle while Spark finds those hashes small enough
     to broadcast. The values themselves decide, so a hash collision does no harm.
+
+    ``new`` is read twice, so cache it if it is costly to compute.
     """
     fingerprint = F.xxhash64(*map(as_column, columns))
     hashes = new.select(fingerprint.alias("_hash"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
-from salescope.functions.columns import as_column, one_row_each, total
+from salescope.functions.columns import as_column, column_name, one_row_each, total
 from salescope.operators.joins import align_aggregates
 from salescope.operators.ordering import top_per_group
 from salescope.operators.quantiles import exact_quantiles
@@ -25,12 +25,12 @@ class AlertLimits:
     skewness: float = 20.0
 
 
-def _cell(field: StructField) -> dict[str, Column]:
+def _cell(column_no: int, field: StructField) -> dict[str, Column]:
     """A column's value in the slot for its type. ``whole`` keeps digits that a double loses."""
     value, kind = as_column(field.name), field.dataType
     numeric, absent = isinstance(kind, NumericType), F.lit(None)
     return {
-        "column_name": F.lit(field.name),
+        "column_no": F.lit(column_no),
         "text": (absent if numeric else value).cast("string"),
         "whole": (value if isinstance(kind, IntegralType) else absent).cast("bigint"),
         "number": F.nanvl((value if numeric else absent).cast("double"), absent),
@@ -54,17 +54,18 @@ class Profile:
     """
 
     def __init__(self, df: DataFrame):
-        self._numeric = [f.name for f in df.schema if isinstance(f.dataType, NumericType)]
-        cells = df.select(one_row_each(map(_cell, df.schema)))
+        fields = list(enumerate(df.schema))
+        self._name = column_name(df.columns)
+        self._is_numeric = F.col("column_no").isin(
+            [number for number, field in fields if isinstance(field.dataType, NumericType)]
+        )
+        cells = df.select(one_row_each(_cell(number, field) for number, field in fields))
         self._counts = materialize(cells.groupBy(cells.columns).agg(F.count("*").alias("n_rows")))
         self._numbers = self._counts.where(F.isnotnull("number")).drop("text", "whole")
         # An empty count per column, so that an empty table still has all its columns described.
-        blanks = [(name, None, None, None, 0) for name in df.columns]
+        blanks = [(number, None, None, None, 0) for number, _ in fields]
         self._blanks = small_frame(df.sparkSession, blanks, self._counts.schema)
 
-    def _is_numeric(self) -> Column:
-        return F.col("column_name").isin(self._numeric)
-
     def _moments(self) -> DataFrame:
         """Counts, extremes and moments, in two passes so that large means cost no precision."""
         number, weight = F.col("number"), F.col("n_rows")
@@ -72,19 +73,19 @@ class Profile:
         mean = F.when(F.min(number) == F.max(number), F.min(number)).otherwise(
             F.sum(number * weight) / F.sum(weight)
         )
-        means = self._numbers.groupBy("column_name").agg(mean.alias("mean"))
+        means = self._numbers.groupBy("column_no").agg(mean.alias("mean"))
         deviation = number - F.col("mean")
         square = deviation * deviation
         sums = (
             self._counts.unionByName(self._blanks)
-            .join(F.broadcast(means), "column_name", "left")
-            .groupBy("column_name")
+            .join(F.broadcast(means), "column_no", "left")
+            .groupBy("column_no")
             .agg(
                 _rows_where(_is_missing()).alias("n_missing"),
                 _rows_where(~_is_missing()).alias("n_values"),
                 F.count_if(~_is_missing()).alias("n_distinct"),
-                F.when(self._is_numeric(), _rows_where(number == 0)).alias("n_zero"),
-                F.when(self._is_numeric(), _rows_where(number < 0)).alias("n_negative"),
+                F.when(self._is_numeric, _rows_where(number == 0)).alias("n_zero"),
+                F.when(self._is_numeric, _rows_where(number < 0)).alias("n_negative"),
                 F.sum(number * weight).alias("total"),
                 F.max("mean").alias("mean"),
                 F.min(number).alias("min"),
@@ -111,8 +112,9 @@ class Profile:
         Variance, skewness and excess kurtosis are corrected for the sample size.
         """
         percentiles = exact_quantiles(self._numbers, PERCENTILES)
-        return align_aggregates([self._moments(), percentiles], ["column_name"]).select(
-            *("column_name", "n_missing", "n_distinct", "n_zero", "n_negative"),
+        return align_aggregates([self._moments(), percentiles], ["column_no"]).select(
+            self._name,
+            *("n_missing", "n_distinct", "n_zero", "n_negative"),
             *("total", "mean", "variance", "min", "max"),
             (F.col("max") - F.col("min")).alias("value_range"),
             *PERCENTILES,
@@ -127,10 +129,10 @@ class Profile:
         numbers in ``value_number``.
         """
         order = [-F.col("n_rows"), "number", "whole", "text"]
-        top = top_per_group(self._counts.where(~_is_missing()), ["column_name"], order, k)
-        sizes = self._counts.groupBy("column_name").agg(F.sum("n_rows").alias("table_rows"))
-        return top.join(F.broadcast(sizes), "column_name").select(
-            "column_name",
+        top = top_per_group(self._counts.where(~_is_missing()), ["column_no"], order, k)
+        sizes = self._counts.groupBy("column_no").agg(F.sum("n_rows").alias("table_rows"))
+        return top.join(F.broadcast(sizes), "column_no").select(
+            self._name,
             "position",
             F.coalesce("text", F.col("whole").cast("string")).alias("value_text"),
             F.when(F.isnull("whole"), F.col("number")).alias("value_number"),
@@ -142,7 +144,7 @@ class Profile:
         """One row per column and warning that applies to it, with the figure that raised it."""
         rows, distinct = F.col("n_values") + F.col("n_missing"), F.col("n_distinct")
         missing, zeros = F.try_divide("n_missing", rows), F.try_divide("n_zero", rows)
-        is_text = ~F.col("column_name").isin(self._numeric)
+        is_text = ~self._is_numeric
         checks = {
             "constant": (distinct, distinct == 1),
             "unique": (distinct, (distinct == rows) & (rows > 1)),
@@ -155,4 +157,4 @@ class Profile:
             {"alert": F.lit(alert), "observed": F.when(applies, observed).cast("double")}
             for alert, (observed, applies) in checks.items()
         )
-        return self._moments().select("column_name", outcomes).where(F.isnotnull("observed"))
+        return self._moments().select(self._name, outcomes).where(F.isnotnull("observed"))

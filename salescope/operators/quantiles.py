@@ -11,20 +11,20 @@ from salescope.operators.ordering import BLOCK, BlockedWindow
 
 
 def exact_quantiles(numbers: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
-    """The named quantiles of ``number`` per ``column_name``. A row counts ``n_rows`` times.
+    """The named quantiles of ``number`` per ``column_no``. A row counts ``n_rows`` times.
 
     Quantile ``p`` lies at place ``p * (n - 1)`` of the sorted values, counted from 0, and is
     interpolated linearly. Spark's ``percentile`` would gather a column's values in one task.
     Here the values are counted in blocks, and only the blocks that hold a wanted place are
     shuffled and sorted.
     """
-    window = BlockedWindow(numbers, ["column_name"], ["number"], blocks_per_task=16)
+    window = BlockedWindow(numbers, ["column_no"], ["number"], blocks_per_task=16)
     blocked = window.with_block(numbers)
     places = {name: p * (F.col("n_values") - 1) for name, p in probabilities.items()}
 
-    column = Window.partitionBy("column_name")
+    column = Window.partitionBy("column_no")
     spans = (
-        blocked.groupBy("column_name", BLOCK)
+        blocked.groupBy("column_no", BLOCK)
         .agg(F.sum("n_rows").alias("size"))
         .withColumn("n_values", F.sum("size").over(column))
         .withColumn("start", F.sum("size").over(column.orderBy(BLOCK)) - F.col("size"))
@@ -34,11 +34,11 @@ def exact_quantiles(numbers: DataFrame, probabilities: Mapping[str, float]) -> D
     # At most two blocks per column and quantile.
     wanted = F.broadcast(spans.where(holds_a_place))
 
-    in_block = Window.partitionBy("column_name", BLOCK).orderBy("number")
+    in_block = Window.partitionBy("column_no", BLOCK).orderBy("number")
     # A much repeated value cannot be cut into blocks, so its rows are folded before the shuffle.
     counted = (
-        blocked.join(wanted, ["column_name", BLOCK])
-        .groupBy("column_name", BLOCK, "start", "n_values", "number")
+        blocked.join(wanted, ["column_no", BLOCK])
+        .groupBy("column_no", BLOCK, "start", "n_values", "number")
         .agg(F.sum("n_rows").alias("n_rows"))
         .withColumn("reached", start + F.sum("n_rows").over(in_block))
     )
@@ -50,6 +50,6 @@ def exact_quantiles(numbers: DataFrame, probabilities: Mapping[str, float]) -> D
         lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
         return lower + F.max(place - F.floor(place)) * (upper - lower)
 
-    return counted.groupBy("column_name").agg(
+    return counted.groupBy("column_no").agg(
         *(quantile(place).alias(name) for name, place in places.items())
     )

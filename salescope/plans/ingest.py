@@ -87,22 +87,23 @@ def merge_sales_workbooks(
     table = _open_table(f"{output_dir}/sales", starting_rows)
     batch_id = table.next_batch_id()
 
-    with cached(_scan(workbooks, SALES_LAYOUT, sheet)) as scanned:
-        delivered = typed_rows(scanned, SALES_LAYOUT)
-        distinct = dedup_rows(delivered, WORKBOOK_ORDER)
-        with cached(unseen_rows(distinct, table.read(), _SALE_COLUMNS)) as new:
-            n_delivered, n_inserted = delivered.count(), new.count()
-            report = small_frame(
-                ledger.sparkSession,
-                [(n_delivered, n_inserted, n_delivered - n_inserted)],
-                schema_of(n_delivered=BIGINT, n_inserted=BIGINT, n_skipped=BIGINT),
-            )
-            records = write_tables(
-                {"report": report, "rejected_files": rejected_files(scanned)},
-                f"{output_dir}/deliveries/{batch_id}",
-            )
-            sourced = {"origin": F.lit("workbook"), "source_id": F.col("file_id")}
-            table.write(new.withColumns(sourced), batch_id)
+    with (
+        cached(_scan(workbooks, SALES_LAYOUT, sheet)) as scanned,
+        cached(dedup_rows(typed_rows(scanned, SALES_LAYOUT), WORKBOOK_ORDER)) as distinct,
+        cached(unseen_rows(distinct, table.read(), _SALE_COLUMNS)) as new,
+    ):
+        n_delivered, n_inserted = typed_rows(scanned, SALES_LAYOUT).count(), new.count()
+        report = small_frame(
+            ledger.sparkSession,
+            [(n_delivered, n_inserted, n_delivered - n_inserted)],
+            schema_of(n_delivered=BIGINT, n_inserted=BIGINT, n_skipped=BIGINT),
+        )
+        records = write_tables(
+            {"report": report, "rejected_files": rejected_files(scanned)},
+            f"{output_dir}/deliveries/{batch_id}",
+        )
+        sourced = {"origin": F.lit("workbook"), "source_id": F.col("file_id")}
+        table.write(new.withColumns(sourced), batch_id)
     return {"sales": table.read(), **records}
 
 

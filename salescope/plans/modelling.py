@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salescope.models.boosted import BoostingParams, fit_boosted_trees, tree_importances
 from salescope.models.features import LinearEncoder, fit_scaler
 from salescope.models.logistic import fit_logistic, logistic_coefficients
-from salescope.models.persistence import load_model, save_model
+from salescope.models.persistence import check_same_scores, load_model, save_model
 from salescope.models.scoring import predict_label
 from salescope.models.tracking import RunStore, new_run_id
 from salescope.operators import evaluation, roc
@@ -30,6 +30,10 @@ _LOGGED_AS = {
 }
 
 
+class EmptyTrainingTable(ValueError):
+    """There is nothing to learn from. The job stops, and any earlier model stays in place."""
+
+
 def side(table: DataFrame, split: str) -> DataFrame:
     """The ``train`` or the ``test`` rows of a table that has been split."""
     return table.where(F.col("split") == split)
@@ -46,11 +50,17 @@ def fit_boosted_on_split(table: DataFrame, params: BoostingParams, seed: int = 0
     return fit_boosted_trees(side(table, "train"), params, fit_scaler(table), seed)
 
 
+def _non_empty(table: DataFrame) -> DataFrame:
+    if table.isEmpty():
+        raise EmptyTrainingTable("no dated sale has a customer with a territory and a subchannel")
+    return table
+
+
 def _split_training_table(
     sales: DataFrame, customers: DataFrame, output_dir: str, brand: str, seed: int
 ) -> DataFrame:
     table = build_training_table(sales, customers, output_dir, brand)["training_table"]
-    return train_test_split(table, seed=seed)
+    return train_test_split(_non_empty(table), seed=seed)
 
 
 def _write_scores(model: PipelineModel, table: DataFrame, output_dir: str) -> DataFrame:
@@ -89,11 +99,15 @@ def save_boosted_model(
     params: BoostingParams = BoostingParams(),
     brand: str = TARGET_BRAND,
     seed: int = 0,
-) -> DataFrame:
-    """Fit trees to four fifths of the training table, save the ``model`` and return the split."""
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit trees to four fifths of the training table and save the ``model``.
+
+    Returns the fitted model and the split table.
+    """
     table = _split_training_table(sales, customers, output_dir, brand, seed)
-    save_model(fit_boosted_on_split(table, params, seed), f"{output_dir}/model", table)
-    return table
+    model = fit_boosted_on_split(table, params, seed)
+    save_model(model, f"{output_dir}/model", table)
+    return model, table
 
 
 def save_forecast_model(
@@ -105,7 +119,7 @@ def save_forecast_model(
 ) -> dict[str, DataFrame]:
     """Fit trees to all of the point-in-time table, and save the ``model`` to score the future."""
     tables = build_training_table(sales, customers, output_dir, brand, point_in_time=True)
-    table = tables["training_table"]
+    table = _non_empty(tables["training_table"])
     save_model(fit_boosted_trees(table, params), f"{output_dir}/model", table)
     return tables
 
@@ -122,8 +136,9 @@ def train_boosted(
 
     Scores and reports come from the reloaded model, so they describe what was really saved.
     """
-    table = save_boosted_model(sales, customers, output_dir, params, brand, seed)
+    fitted, table = save_boosted_model(sales, customers, output_dir, params, brand, seed)
     model = load_model(sales.sparkSession, f"{output_dir}/model")
+    check_same_scores(fitted, model, side(table, "test"))
     scores = _write_scores(model, table, output_dir)
     reports = {
         "confusion_matrix": evaluation.confusion_matrix(side(scores, "test")),

@@ -16,7 +16,7 @@ from salescope.operators.training import (
 )
 from salescope.schemas import CUSTOMERS, SALES, TARGET_BRAND, TRAINING, conform, conform_inputs
 from salescope.sources.batches import BATCH, BatchTable
-from salescope.sources.storage import write_tables
+from salescope.sources.storage import cached, write_tables
 
 
 def build_training_table(
@@ -61,7 +61,8 @@ class IncrementalTrainingTable:
         batch, batch_id = conform(batch, SALES, "sales"), self._table.next_batch_id()
         sales = BatchTable(self._spark, f"{self._path}/sales", batch.schema)
         known = sales.read(before=batch_id)
-        sales.write(unseen_rows(dedup_rows(batch), known, batch.drop("seq").columns), batch_id)
+        with cached(dedup_rows(batch)) as distinct:
+            sales.write(unseen_rows(distinct, known, batch.drop("seq").columns), batch_id)
         new = sales.read_batch(batch_id)
 
         first_seq = new.agg(F.min("seq")).first()[0]

@@ -9,6 +9,7 @@ from salescope.operators.slices import Slice
 from salescope.plans import scoring
 from salescope.plans.dashboard import publish_dashboard_inputs
 from salescope.queries.shared_sql import HISTORY_VIEWS_SQL, SALES_VIEWS_SQL
+from salescope.queries.untrained import empty_if_untrained
 from salescope.sources.storage import scratch_folder
 from salescope.sources.tables import read_inputs
 
@@ -110,6 +111,7 @@ FROM paired LEFT JOIN discount_offers USING (customer_id, month)
 WHERE territory = 'Norte' AND subchannel = 'Tienda'"""
 
 
+@empty_if_untrained("month date, n_rows bigint, n_predicted bigint, prediction_rate double")
 def score_slice(spark: SparkSession, data_dir: str, chosen: Slice = DEFAULT_SLICE) -> DataFrame:
     """One slice's monthly share of predicted buyers, from a fresh export and saved model."""
     paths = publish_dashboard_inputs(
@@ -118,6 +120,10 @@ def score_slice(spark: SparkSession, data_dir: str, chosen: Slice = DEFAULT_SLIC
     return scoring.score_slice(spark, paths.export, paths.model, chosen).drop("mean_score")
 
 
+@empty_if_untrained(
+    """territory string, subchannel string, brand string, month date, n_rows bigint,
+    buyer_rate double, mean_score double, prediction_rate double"""
+)
 def score_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slice's monthly purchase probability beside its actual share of buyers."""
     output_dir = scratch_folder(spark, "dashboard")

@@ -12,14 +12,19 @@ from salescope.models.features import LinearEncoder
 from salescope.models.tracking import RunStore
 from salescope.operators import training
 from salescope.plans import modelling, scoring, selection
+from salescope.queries.untrained import empty_if_untrained
 from salescope.sources.storage import materialize, scratch_folder, small_frame
 from salescope.sources.tables import read_inputs, read_table
 
+_SCORES = """customer_id bigint, month date, territory string, subchannel string, target int,
+    split string, score double, prediction int"""
+
 
 def _point_in_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(training.point_in_time_table(*read_inputs(spark, data_dir)))
 
 
+@empty_if_untrained(_SCORES)
 def logistic_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row's score from the logistic model, fitted to a random four fifths."""
     output_dir = scratch_folder(spark, "logistic")
@@ -35,6 +40,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.logistic_coefficients(spark, logistic.fit_logistic(table, encoder), encoder)
 
 
+@empty_if_untrained(_SCORES)
 def boosted_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row's score from the saved boosted model, fitted to a random four fifths."""
     output_dir = scratch_folder(spark, "boosted")

@@ -10,6 +10,7 @@ from salescope.queries.shared_sql import (
     SCORE_VIEWS_SQL,
     confusion_sql,
 )
+from salescope.queries.untrained import empty_if_untrained
 from salescope.sources.storage import scratch_folder
 from salescope.sources.tables import read_customers, read_inputs, stream_table
 from salescope.streaming import monitor, sales, workbooks
@@ -62,6 +63,10 @@ def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_CUSTOMER_HISTORY_SQL = f"{HISTORY_VIEWS_SQL} SELECT * FROM active_months"
 
 
+@empty_if_untrained(
+    """customer_id bigint, territory string, subchannel string, last_month date,
+    prior_discount double, prior_vol double, score double"""
+)
 def stream_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buying customer's latest purchase probability, from a model saved beforehand."""
     (ledger, customers), output_dir = read_inputs(spark, data_dir), scratch_folder(spark, "stream")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from salescope.schemas import BIGINT
-from salescope.sources.storage import child_names, is_complete, small_frame
+from salescope.sources.storage import child_names, is_complete, overwriting, small_frame
 
 BATCH = "batch_id"
 
@@ -46,7 +46,7 @@ class BatchTable:
         if self._key and batch_id and batch_id % _BATCHES_PER_SNAPSHOT == 0:
             self._write_snapshot(before=batch_id)
         stamped = rows.select(*self._columns, F.lit(batch_id).cast(BIGINT).alias(BATCH))
-        stamped.write.mode("overwrite").parquet(self._folder("batch", batch_id))
+        overwriting(stamped).parquet(self._folder("batch", batch_id))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -77,7 +77,7 @@ class BatchTable:
         """Cover the earlier batches only: the one in hand may yet be written again."""
         folder = self._folder("snapshot", before - 1)
         if not is_complete(self._spark, folder):
-            self.read_stamped(before).write.mode("overwrite").parquet(folder)
+            overwriting(self.read_stamped(before)).parquet(folder)
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self._path}/{kind}-{number:09d}"

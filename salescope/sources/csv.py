@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from salescope.functions.columns import as_column
 from salescope.schemas import STRING, SchemaError, fits
-from salescope.sources.storage import is_complete
+from salescope.sources.storage import is_complete, overwriting
 
 # UTF-8 with a header. A quote inside a quoted value is doubled, and outer spaces are kept.
 _DIALECT = {
@@ -22,7 +22,7 @@ _ROWS_PER_FILE = 1_000_000
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder in place of any earlier one. Null and empty text are both left blank."""
-    writer = df.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer = overwriting(df).option("maxRecordsPerFile", _ROWS_PER_FILE)
     writer.csv(path, emptyValue="", lineSep="\n", **_DIALECT)
 
 
@@ -82,7 +82,7 @@ def read_checked_csv(spark: SparkSession, path: str, declared: StructType) -> Da
     return read_csv(spark, path, declared)
 
 
-def _text_fits(inferred, declared) -> bool:
+def _text_fits(inferred: DataType, declared: DataType) -> bool:
     """Whether text from which one type was inferred can be parsed as the declared one."""
     whole_as_double = (inferred.simpleString(), declared.simpleString()) == ("bigint", "double")
     return declared == STRING or whole_as_double or fits(inferred, declared)

@@ -1,13 +1,10 @@
 """Folders of workbook files, presented like a table of workbooks."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators.ordering import nulls_last, number_rows
 from salescope.schemas import BIGINT, BINARY, STRING, TIMESTAMP, WORKBOOKS, schema_of
-from salescope.sources.storage import small_frame
 
 _FILE_SCHEMA = schema_of(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
 _OPTIONS = {"format": "binaryFile", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
@@ -21,7 +18,10 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_workbook_folder(
     spark: SparkSession, folder: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The xlsx files that arrive in and below a folder. Each batch still needs ``number_files``."""
+    """The xlsx files that arrive in and below a folder. Each batch still needs ``number_files``.
+
+    Spark's file stream passes over files without bytes.
+    """
     return spark.readStream.load(
         folder,
         schema=_FILE_SCHEMA,
@@ -37,10 +37,11 @@ def number_files(files: DataFrame, after: int = 0) -> DataFrame:
     Only the listing is sorted, never the contents. Spark lists files without bytes but does not
     scan them; they are put back, last and without a time, so that they can be quarantined.
     """
-    listed = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
-    listing = files.select("path", F.col("modificationTime").alias("modified_at")).join(
-        small_frame(files.sparkSession, listed, schema_of(path=STRING)), "path", "full"
-    )
+    # The paths stay in the JVM, where Spark's file index already holds them.
+    uris = files.sparkSession.tvf.explode(F.lit(files._jdf.inputFiles()))
+    listed = uris.selectExpr("replace(url_decode(replace(col, '+', '%2B')), ':///', ':/') AS path")
+    scanned = files.select("path", F.col("modificationTime").alias("modified_at"))
+    listing = scanned.join(listed, "path", "full")
     numbered = number_rows(listing, [], [*nulls_last("modified_at"), "path"])
     empty = numbered.where(F.isnull("modified_at")).withColumn("content", F.lit(b""))
     return (

@@ -7,7 +7,7 @@ from contextlib import closing, contextmanager
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,9 +73,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def overwriting(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces earlier output and leaves the marker that ``is_complete`` needs."""
+    writer = df.write.mode("overwrite")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as read back."""
-    df.write.mode("overwrite").parquet(path)
+    overwriting(df).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from salescope import schemas
 from salescope.functions.parsing import parse_as
 from salescope.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
-from salescope.session import estimated_bytes, task_count
+from salescope.session import estimated_bytes
 from salescope.sources import xlsx
 
 # Executors then need no installed copy of this package.
@@ -83,14 +83,14 @@ def _per_file(
                 yield pa.record_batch([*of_file, *map(pa.array, fields, record_types)], names)
 
     # Unpacking costs far more per byte than Spark assumes when it packs small inputs into tasks.
-    n_tasks = task_count(files.sparkSession)
-    if estimated_bytes(files) < n_tasks * _SMALL_SPLIT_BYTES:
-        files = files.repartition(n_tasks, "file_id")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(files) < cores * _SMALL_SPLIT_BYTES:
+        files = files.repartition(cores, "file_id")
     return files.select(*_FILE_COLUMNS, "content").mapInArrow(unpack, output)
 
 
 def scan_sheets(files: DataFrame, layout: Layout, sheet: Sheet) -> DataFrame:
-    """Unpack one sheet of every file. Split the result with ``typed_rows`` and ``file_outcomes``.
+    """Unpack one sheet of every file, for ``typed_rows`` and ``rejected_files`` to pick from.
 
     Each file gives one record with its ``status``. A ``loaded`` file also gives one record per
     row after the header that has a value, with the text of the layout's columns in ``cells``.
@@ -130,14 +130,10 @@ def typed_rows(scanned: DataFrame, layout: Layout, *file_columns: str) -> DataFr
     return scanned.where(F.isnull("status")).select("file_id", "row_no", *values, *file_columns)
 
 
-def file_outcomes(scanned: DataFrame) -> DataFrame:
-    """Each file's ``status``: ``loaded``, or ``unreadable``, ``no_sheet`` or ``bad_header``."""
-    return scanned.where(F.isnotnull("status")).select(*_FILE_COLUMNS, "status", "reason")
-
-
 def rejected_files(scanned: DataFrame) -> DataFrame:
-    """The files that were not loaded, with the ``reason``."""
-    return file_outcomes(scanned).where(F.col("status") != "loaded").hint("rebalance")
+    """The files whose ``status`` is ``unreadable``, ``no_sheet`` or ``bad_header``, and why."""
+    rejected = scanned.where(F.col("status") != "loaded")
+    return rejected.select(*_FILE_COLUMNS, "status", "reason").hint("rebalance")
 
 
 def audit_sheets(files: DataFrame, layout: Layout) -> DataFrame:

@@ -95,6 +95,21 @@ def odd_customers() -> list[tuple]:
     ]
 
 
+def loyal_tables(n_customers: int = 300) -> dict[str, list[tuple]]:
+    """The odd tables, plus customers who keep buying, or keep avoiding, the target brand."""
+    generator, tables = random.Random(5), odd_tables()
+    for customer in range(1000, 1000 + n_customers):
+        place = generator.choice(["Norte", "Sur"]), generator.choice(["Tienda", "Bar"])
+        tables["customer_master"].append((customer, *place))
+        loyalty = generator.choice([0.0, 0.2, 0.9])
+        for ym in generator.sample(range(202401, 202413), 8):
+            brand = "Marca1" if generator.random() < loyalty else "Marca2"
+            vol, discount = generator.randrange(-2, 40) / 4, -5.0 * generator.randrange(4)
+            seq = customer * 100 + ym % 100
+            tables["sales_ledger"].append(sale(seq, customer, ym, brand, vol, discount))
+    return tables
+
+
 def odd_scores(n: int = 900) -> list[tuple]:
     generator = random.Random(2)
     pick, rows = generator.choice, []

@@ -1,18 +1,19 @@
-"""The modelling and scoring jobs, judged by held-out accuracy on realistic tables."""
+"""The modelling and scoring jobs, held to exact fits and held-out accuracy."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from salescope.models.boosted import COMPACT, BoostingParams
+from salescope.models.boosted import BoostingParams
 from salescope.models.persistence import load_model
 from salescope.models.scoring import predict_label
 from salescope.models.tracking import RunStore
 from salescope.operators.slices import Slice
-from salescope.operators.training import TRAINING_KEY
+from salescope.operators.training import TRAINING_KEY, labelled_months, train_test_split
 from salescope.plans import modelling, scoring
 from salescope.plans.dashboard import publish_dashboard_inputs
 from salescope.plans.export import read_base_table
@@ -26,6 +27,7 @@ from tests.brute_force import (
     newton_weights,
     roc_area,
 )
+from tests.building import loyal_tables, write_data_folder
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.failing import Stop
 
@@ -35,21 +37,52 @@ SELECT customer_id, territory, subchannel, max(month) AS last_month,
     coalesce(sum(target * vol), 0) AS prior_vol
 FROM located LEFT JOIN (FROM sales WHERE month IS NOT NULL) USING (customer_id) GROUP BY ALL"""
 
+QUERIES = (
+    models.boosted_early_stopping,
+    models.boosted_parameter_search,
+    models.boosted_propensity,
+    models.logistic_coefficients,
+    models.logistic_propensity,
+    models.model_backtest,
+    models.next_month_propensity,
+    models.tracked_training_run,
+    models.tree_importances,
+    dashboard.score_all_slices,
+    dashboard.score_slice,
+    streams.stream_score_customers,
+)
+
+
+@pytest.fixture(scope="module", params=["built", "realistic"])
+def data_dir(request, tmp_path_factory) -> str:
+    if request.param == "built":
+        return write_data_folder(tmp_path_factory.mktemp("loyal"), **loyal_tables())
+    return request.getfixturevalue("given_dir")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    """Each query's result. A few train at a time, as each leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        results = {query: pool.submit(query, spark, data_dir) for query in QUERIES}
+    return lambda query: results[query].result()
+
 
 @pytest.fixture(scope="module")
-def table(given_dir) -> pd.DataFrame:
-    return run_sql(f"{HISTORY_VIEWS_SQL} FROM training", given_dir).to_pandas()
+def table(data_dir) -> pd.DataFrame:
+    return run_sql(f"{HISTORY_VIEWS_SQL} FROM training", data_dir).to_pandas()
 
 
 @pytest.fixture(scope="module")
-def leak_free(given_dir) -> pd.DataFrame:
-    return run_sql(f"{HISTORY_VIEWS_SQL} FROM point_in_time", given_dir).to_pandas()
+def leak_free(data_dir) -> pd.DataFrame:
+    return run_sql(f"{HISTORY_VIEWS_SQL} FROM point_in_time", data_dir).to_pandas()
 
 
 @pytest.fixture(scope="module")
-def published(spark, given_dir, tmp_path_factory):
-    output_dir = str(tmp_path_factory.mktemp("dashboard"))
-    return publish_dashboard_inputs(*read_inputs(spark, given_dir), output_dir, COMPACT)
+def held_out(spark, data_dir) -> pd.DataFrame:
+    """The keys of the test rows, so that a baseline is measured on the same rows as a model."""
+    split = train_test_split(labelled_months(*read_inputs(spark, data_dir)))
+    return split.where("split = 'test'").select(*TRAINING_KEY).toPandas()
 
 
 def with_features(scores, table: pd.DataFrame) -> pd.DataFrame:
@@ -63,36 +96,35 @@ def leak_accuracy(rows: pd.DataFrame) -> float:
     return (rows.target == ((rows.prior_vol != 0) | (rows.prior_discount != 0))).mean()
 
 
-def test_logistic_scores_are_those_of_the_exact_fit_to_the_train_rows(spark, given_dir, table):
-    rows = with_features(models.logistic_propensity(spark, given_dir), table)
+def test_logistic_scores_are_those_of_the_exact_fit_to_the_train_rows(result_of, table):
+    rows = with_features(result_of(models.logistic_propensity), table)
     matrix, is_train = design_matrix(rows, rows), rows.split == "train"
     exact = logistic(matrix, newton_weights(matrix[is_train], rows.target[is_train]))
     assert np.abs(rows.score - exact).mean() < 0.0005
     assert (rows.prediction == (rows.score > 0.5)).all()
 
 
-def test_logistic_coefficients_reach_the_minimum(spark, given_dir, empty_dir, table):
-    fitted = models.logistic_coefficients(spark, given_dir).toPandas().set_index("feature")
+def test_logistic_coefficients_reach_the_minimum(result_of, table):
+    fitted = result_of(models.logistic_coefficients).toPandas().set_index("feature")
     matrix = design_matrix(table, table)
     weights = np.array([*fitted.coefficient[matrix.columns[:-1]], fitted.intercept.iloc[0]])
     lowest = logistic_objective(matrix, table.target, newton_weights(matrix, table.target))
     assert logistic_objective(matrix, table.target, weights) <= lowest * (1 + 1e-5)
     assert fitted.coefficient.is_monotonic_decreasing
     assert fitted.position.tolist() == [*range(1, len(weights))]
-    assert models.logistic_coefficients(spark, empty_dir).isEmpty()
 
 
-def test_boosted_trees_find_the_leak(spark, given_dir, table):
-    rows = with_features(models.boosted_propensity(spark, given_dir), table)
+def test_boosted_trees_find_the_leak(result_of, table):
+    rows = with_features(result_of(models.boosted_propensity), table)
     test = rows[rows.split == "test"]
     assert (test.prediction == test.target).mean() >= leak_accuracy(test) - 0.01
-    ranked = rows_of(models.tree_importances(spark, given_dir))
+    ranked = rows_of(result_of(models.tree_importances))
     assert ranked[0][0] in ("prior_vol", "prior_discount")
     assert sum(row[1] for row in ranked) == pytest.approx(100)
 
 
-def test_a_tracked_run_logs_four_parameters_and_five_metrics(spark, given_dir, table):
-    rows = models.tracked_training_run(spark, given_dir).collect()
+def test_a_tracked_run_logs_four_parameters_and_five_metrics(result_of, table, held_out):
+    rows = result_of(models.tracked_training_run).collect()
     params = {row.name: row.param_value for row in rows if row.kind == "param"}
     metrics = {row.name: row.metric_value for row in rows if row.kind == "metric"}
     assert len(rows) == 9 and {row[:2] for row in rows} == {("propensity", rows[0].run_id)}
@@ -104,7 +136,7 @@ def test_a_tracked_run_logs_four_parameters_and_five_metrics(spark, given_dir, t
     }
     harmonic_mean = 2 / (1 / metrics["precision_score"] + 1 / metrics["recall_score"])
     assert metrics["f1_score"] == pytest.approx(harmonic_mean)
-    assert metrics["accuracy_score"] >= leak_accuracy(table) - 0.02
+    assert metrics["accuracy_score"] >= leak_accuracy(table.merge(held_out)) - 0.01
 
 
 def test_a_stopped_run_is_not_logged_and_a_finished_one_has_its_model(spark, odd_dir, tmp_path):
@@ -118,8 +150,8 @@ def test_a_stopped_run_is_not_logged_and_a_finished_one_has_its_model(spark, odd
     assert load_model(spark, store.model_path(run_id)).stages[-1].getNumTrees in (1, 2)
 
 
-def test_early_stopping_beats_the_base_rate_and_stops_on_time(spark, given_dir, leak_free):
-    losses = models.boosted_early_stopping(spark, given_dir).toPandas().set_index("round_no")
+def test_early_stopping_beats_the_base_rate_and_stops_on_time(result_of, leak_free):
+    losses = result_of(models.boosted_early_stopping).toPandas().set_index("round_no")
     best = losses.sort_index().validation_loss.idxmin()
     assert losses.index[losses.is_best].tolist() == [best]
     assert sorted(losses.index) == [*range(1, min(best + 5, 50) + 1)]
@@ -127,19 +159,20 @@ def test_early_stopping_beats_the_base_rate_and_stops_on_time(spark, given_dir,
     assert 0 < losses.train_loss[len(losses)] < -(shares * np.log(shares)).sum()
 
 
-def test_the_search_marks_its_highest_area_which_beats_volume_alone(spark, given_dir, leak_free):
-    trials = models.boosted_parameter_search(spark, given_dir).toPandas()
+def test_the_search_marks_its_highest_area_which_beats_volume_alone(result_of, leak_free, held_out):
+    trials = result_of(models.boosted_parameter_search).toPandas()
     settings = sorted(zip(trials.depth, trials.learning_rate, strict=True))
     assert settings == [(4, 0.1), (4, 0.3), (6, 0.1), (6, 0.3)]
     assert set(trials.n_train + trials.n_test) == {len(leak_free)}
     assert abs(trials.n_test[0] - len(leak_free) / 5) <= 2 * math.sqrt(len(leak_free))
     assert trials.auc[trials.is_best].tolist() == [trials.auc.max()]
-    assert trials.auc.max() > roc_area(leak_free.target, leak_free.prior_vol)
+    test = leak_free.merge(held_out)
+    assert trials.auc.max() > roc_area(test.target, test.prior_vol)
 
 
-def test_the_backtest_trains_on_the_past_alone(spark, given_dir, leak_free):
+def test_the_backtest_trains_on_the_past_alone(result_of, leak_free):
     recent = leak_free.month.isin(sorted(set(leak_free.month))[-3:])
-    rows = with_features(models.model_backtest(spark, given_dir), leak_free[recent])
+    rows = with_features(result_of(models.model_backtest), leak_free[recent])
     past = leak_free[~recent]
     weights = newton_weights(design_matrix(past, past), past.target)
     exact = logistic(design_matrix(rows, past), weights)
@@ -148,10 +181,10 @@ def test_the_backtest_trains_on_the_past_alone(spark, given_dir, leak_free):
 
 
 def test_next_month_scores_rank_loyal_buyers_higher_and_equal_the_streamed_ones(
-    spark, given_dir, leak_free
+    result_of, data_dir, leak_free
 ):
-    scores = models.next_month_propensity(spark, given_dir)
-    totals = run_sql(CUSTOMER_TOTALS_SQL, given_dir)
+    scores = result_of(models.next_month_propensity)
+    totals = run_sql(CUSTOMER_TOTALS_SQL, data_dir)
     features = totals.drop_columns("last_month")
     assert_same_rows(scores.select(features.column_names), features)
 
@@ -162,7 +195,7 @@ def test_next_month_scores_rank_loyal_buyers_higher_and_equal_the_streamed_ones(
     loyalty = rows.customer_id.map(leak_free.groupby("customer_id").target.mean())
     assert rows.score[loyalty > 0.5].mean() > rows.score[loyalty == 0].mean() + 0.2
 
-    streamed = streams.stream_score_customers(spark, given_dir)
+    streamed = result_of(streams.stream_score_customers)
     assert_same_rows(streamed.drop("score"), totals.drop_null())
     shared = streamed.drop("last_month")
     assert set(rows_of(shared.selectExpr("customer_id", "round(score, 9)"))) <= set(
@@ -170,36 +203,55 @@ def test_next_month_scores_rank_loyal_buyers_higher_and_equal_the_streamed_ones(
     )
 
 
-def test_the_default_slice_predicts_its_discounted_rows_to_buy(spark, given_dir):
-    points = run_sql(dashboard.SLICE_POINTS_SQL, given_dir).to_pandas()
-    rates = dashboard.score_slice(spark, given_dir).toPandas().set_index("month")
+def test_the_default_slice_predicts_its_discounted_rows_to_buy(result_of, data_dir):
+    points = run_sql(dashboard.SLICE_POINTS_SQL, data_dir).to_pandas()
+    rates = result_of(dashboard.score_slice).toPandas().set_index("month")
     assert rates.n_rows.to_dict() == points.month.value_counts().to_dict()
     assert rates.n_predicted.sum() >= 0.9 * (points.prior_discount > 0).sum()
     assert np.allclose(rates.prediction_rate, rates.n_predicted / rates.n_rows)
 
 
-def test_an_empty_slice_needs_no_model(spark, published):
-    nothing = Slice("Norte", "Tienda", "No such brand")
-    assert scoring.score_slice(spark, published.export, "no model here", nothing).isEmpty()
+def test_slice_scores_are_nearer_the_buyer_rates_than_the_overall_rate_is(result_of):
+    found = result_of(dashboard.score_all_slices).toPandas()
+    overall = np.average(found.buyer_rate, weights=found.n_rows)
+    model_miss = (found.buyer_rate - found.mean_score).abs() @ found.n_rows
+    assert model_miss < (found.buyer_rate - overall).abs() @ found.n_rows
+
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.logistic_coefficients,
+        models.logistic_propensity,
+        models.boosted_propensity,
+        models.model_backtest,
+        dashboard.score_slice,
+        dashboard.score_all_slices,
+        streams.stream_score_customers,
+    ],
+)
+@pytest.mark.parametrize("data_dir", ["built"], indirect=True)
+def test_empty_tables_give_no_rows_in_the_usual_columns(spark, empty_dir, result_of, query):
+    nothing = query(spark, empty_dir)
+    assert nothing.isEmpty() and nothing.dtypes == result_of(query).dtypes
 
-def test_slice_scores_equal_scoring_every_exported_row(spark, published, tmp_path):
-    rates = scoring.score_all_slices(spark, published.export, published.model, str(tmp_path))
-    rates = rates["slice_scores"]
-    exported = read_base_table(spark, published.export)
-    rows = predict_label(load_model(spark, published.model), exported)
+
+def test_slice_scores_equal_scoring_every_exported_row(spark, odd_dir, tmp_path):
+    params = BoostingParams(iterations=2, depth=3)
+    paths = publish_dashboard_inputs(*read_inputs(spark, odd_dir), str(tmp_path), params)
+    rates = scoring.score_all_slices(spark, paths.export, paths.model, str(tmp_path))
+    rows = predict_label(load_model(spark, paths.model), read_base_table(spark, paths.export))
     statement = """
     SELECT territory, subchannel, brand, month, count(*), avg(bought), avg(score), avg(prediction)
     FROM (SELECT *, max(target) OVER (PARTITION BY customer_id, month) AS bought FROM scored)
     WHERE customer_id IS NOT NULL AND territory || subchannel || brand IS NOT NULL GROUP BY ALL"""
-    assert_same_rows(rates, run_sql(statement, {"scored": rows.toArrow()}))
-
-    found = rates.toPandas()
-    overall = np.average(found.buyer_rate, weights=found.n_rows)
-    model_miss = (found.buyer_rate - found.mean_score).abs() @ found.n_rows
-    assert model_miss < (found.buyer_rate - overall).abs() @ found.n_rows
+    assert_same_rows(rates["slice_scores"], run_sql(statement, {"scored": rows.toArrow()}))
 
     chosen = Slice("Sur", "Bar", "Marca2")
-    one = scoring.score_slice(spark, published.export, published.model, chosen, refit_scaler=False)
+    one = scoring.score_slice(spark, paths.export, paths.model, chosen, refit_scaler=False)
     same = scoring.read_slice_scores(spark, str(tmp_path), chosen)
+    assert not same.isEmpty()
     assert_same_rows(one.drop("n_predicted"), same.select(one.drop("n_predicted").columns))
+
+    nothing = Slice("Norte", "Tienda", "No such brand")
+    assert scoring.score_slice(spark, paths.export, "no model is needed", nothing).isEmpty()

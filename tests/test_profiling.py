@@ -78,12 +78,12 @@ def test_quantiles_are_exact_for_long_tailed_and_tied_values(spark):
     counts[0] = 5000
     numbers = frame(
         spark,
-        [("x", *pair) for pair in zip(values.tolist(), counts.tolist(), strict=True)],
-        "column_name string, number double, n_rows bigint",
+        [(0, *pair) for pair in zip(values.tolist(), counts.tolist(), strict=True)],
+        "column_no int, number double, n_rows bigint",
     )
     wanted = {f"q{i}": p for i, p in enumerate([0.0, 0.001, 0.1, 1 / 3, 0.5, 0.99, 1.0])}
     expected = np.quantile(np.repeat(values, counts), list(wanted.values()))
-    assert_same_rows(exact_quantiles(numbers, wanted), [("x", *expected.tolist())])
+    assert_same_rows(exact_quantiles(numbers, wanted), [(0, *expected.tolist())])
 
 
 def test_associations_of_perfect_constant_and_absent_pairs(spark):

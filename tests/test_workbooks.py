@@ -125,9 +125,9 @@ def mixed_files() -> list[tuple]:
 
 @pytest.mark.parametrize("source", ["table", "folder"])
 def test_bad_files_are_set_aside_and_a_rerun_changes_nothing(spark, mixed_files, tmp_path, source):
-    (tmp_path / "in" / "50% más").mkdir(parents=True)
+    (tmp_path / "in" / "50% + más").mkdir(parents=True)
     for _, name, saved, content in mixed_files:
-        (path := tmp_path / "in" / "50% más" / name).write_bytes(content)
+        (path := tmp_path / "in" / "50% + más" / name).write_bytes(content)
         os.utime(path, (saved.timestamp(),) * 2)
     files = frame(spark, mixed_files, WORKBOOKS) if source == "table" else str(tmp_path / "in")
 
