@@ -55,6 +55,38 @@ def labelled_sales(
     return label_target(joined, brand).withColumn("month_label", format_month())
 
 
+def _sales_with_history(
+    sales: DataFrame, customers: DataFrame, months: DataFrame, brand: str, order: Sequence[str]
+) -> DataFrame:
+    """``labelled_sales`` with the columns of each sale's row in ``months``, if it has one.
+
+    A customer's versions and months are packed into a single row, so the sales are joined, and
+    at worst shuffled, once for both. That row has one entry per month, whatever the sales.
+    """
+    figures = F.struct(*months.drop(*CUSTOMER_MONTH).columns)
+    entries = months.select("customer_id", F.struct("month", figures).alias("entry"))
+    place = F.struct("territory", "subchannel").alias("place")
+    places = customers.distinct().select("customer_id", place)
+    packed = (
+        entries.unionByName(places, allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(
+            F.map_from_entries(F.collect_list("entry")).alias("_months"),
+            F.collect_list("place").alias("_places"),
+        )
+    )
+    dated = label_target(dated_sales(dedup_rows(sales, order)), brand)
+    joined = lookup_join(dated, packed, ["customer_id"], "left", order, sample_from=sales)
+    return joined.withColumn("_figures", F.col("_months")[F.col("month")]).select(
+        *order,
+        *CUSTOMER_MONTH,
+        *("brand", "vol", "discount", "target", "_figures.*"),
+        format_month().alias("month_label"),
+        F.nullifzero(F.array_size("_places")).alias("n_versions"),
+        F.inline_outer("_places"),
+    )
+
+
 def base_table(
     sales: DataFrame,
     customers: DataFrame,
@@ -62,9 +94,8 @@ def base_table(
     order: Sequence[str] = LEDGER_ORDER,
 ) -> DataFrame:
     """One row per distinct dated sale and customer version, with its month's history features."""
-    rows = labelled_sales(sales, customers, brand, order)
     months = brand_months(brand_stretches(sales, brand, order))
-    attached = lookup_join(rows, months, CUSTOMER_MONTH, "left", order, dated_sales(sales))
+    attached = _sales_with_history(sales, customers, months, brand, order)
     return attached.withColumns(history_features()).select(*order, *BASE_COLUMNS)
 
 
@@ -75,9 +106,8 @@ def point_in_time_base_table(
     order: Sequence[str] = LEDGER_ORDER,
 ) -> DataFrame:
     """The rows of ``base_table`` with totals of strictly earlier months, each sale once."""
-    rows = labelled_sales(sales, customers, brand, order)
     months = point_in_time_months(sales, brand, order).drop("target")
-    attached = lookup_join(rows, months, CUSTOMER_MONTH, "left", order, dated_sales(sales))
+    attached = _sales_with_history(sales, customers, months, brand, order)
     return fill_missing_history(attached).select(*order, *BASE_COLUMNS)
 
 
@@ -139,7 +169,7 @@ def expanded_base_table(
             prior_discount=discount_copies * abs_discount(),
         )
     )
-    rows = labelled_sales(sales, customers, brand, LEDGER_ORDER)
+    rows = labelled_sales(sales, customers, brand)
     rows = attach_history(rows, offers, "prior_vol", F.col("vol"), vol_copies)
     rows = attach_history(rows, offers, "prior_discount", abs_discount(), discount_copies)
     return rows.select("seq", *BASE_COLUMNS)

@@ -45,6 +45,8 @@ class IncrementalTrainingTable:
     stretches, from which a customer's history is put together again without rereading any sale.
     A batch counts once its rows of the table are stored, which is its last step; until then,
     whatever it wrote is overwritten by the next attempt.
+
+    Only sales move the table. After a change to the customers, build it anew.
     """
 
     def __init__(self, customers: DataFrame, path: str, brand: str = TARGET_BRAND):

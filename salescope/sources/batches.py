@@ -2,8 +2,7 @@
 
 Each batch is an ordinary Spark write to a numbered subfolder, and counts only once that write has
 left its success marker. A batch that was cut short is thus invisible and is simply written again.
-Nothing stored is ever rewritten, so the cost of a batch follows its own size. A table has one
-writer at a time.
+A batch writes only its own rows and leaves earlier ones alone. A table has one writer at a time.
 
 Where batches replace rows, superseded rows would pile up, so such a table writes a snapshot of
 itself now and then. Readers need no folder with a lower number than the latest snapshot's. Those
@@ -56,7 +55,7 @@ class BatchTable:
         """The table as it is, or as it was ``before`` a batch.
 
         ``matching`` keeps the rows that agree with one of its rows in all of its columns, which
-        must be key columns if there is a key. Only those rows are then shuffled.
+        must be key columns if there is a key. The other rows' versions are then never resolved.
         """
         return self.read_stamped(before, matching).drop(BATCH)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.sources.batches import BatchTable
-from salescope.sources.storage import cached
+from salescope.sources.storage import cached, exists
 
 # Defaults for state that outgrows executor memory. A session's own settings take precedence.
 _STATE_SETTINGS = {
@@ -46,6 +46,10 @@ def start_stream(
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it takes what
     has arrived and ends.
     """
+    checkpoint = f"{output_dir}/checkpoint"
+    if table.has(0) and not exists(stream.sparkSession, checkpoint):
+        # A new checkpoint counts batches from 0 again, and each would be taken for a replay.
+        raise FileNotFoundError(f"{output_dir} holds a stream's table but not its checkpoint")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Spark saves a batch's state only if all of it is computed, even when it is a replay.
@@ -56,7 +60,7 @@ def start_stream(
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(store)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
     with _state_on_disk(stream.sparkSession):

@@ -32,6 +32,7 @@ from salescope.schemas import (
     schema_of,
 )
 from salescope.sources.batches import BatchTable
+from salescope.sources.storage import small_frame
 from salescope.streaming.runner import RunningStream, start_stream
 
 _HISTORY_INPUT = (*CUSTOMER_MONTH, "brand", "vol", "discount")
@@ -103,12 +104,12 @@ def start_enrichment(
     """Append each new sale, with its customer's columns, to ``enriched_sales``."""
     sales, customers = conform_inputs(sales, customers)
     distinct = _first_copies(sales)
-    schema = distinct.join(customers, "customer_id", "left").schema
-    table = BatchTable(sales.sparkSession, f"{output_dir}/enriched_sales", schema)
 
     def enriched(batch: DataFrame, batch_id: int) -> DataFrame:
-        return attach_customers(batch, customers, spread_by=batch.columns)
+        return attach_customers(batch, customers, spread_by=batch.columns).drop("matched")
 
+    schema = enriched(small_frame(sales.sparkSession, [], distinct.schema), 0).schema
+    table = BatchTable(sales.sparkSession, f"{output_dir}/enriched_sales", schema)
     return start_stream(distinct, table, enriched, output_dir, interval)
 
 

@@ -73,6 +73,13 @@ def test_removing_repeats_compares_extra_columns_and_is_idempotent(spark):
     assert_same_rows(dedup_rows(dedup_rows(rows)), dedup_rows(rows))
 
 
+def test_extra_customer_columns_pass_through_without_hiding_a_sales_column(spark):
+    columns = "customer_id bigint, territory string, subchannel string, remark string"
+    customers = frame(spark, [(1, "North", "Bar", "closed")], columns)
+    enriched = enrich_sales(frame(spark, [sale(1, remark="urgent")], SALES), customers)
+    assert rows_of(enriched["remark", "customer_remark"]) == [("urgent", "closed")]
+
+
 @pytest.mark.parametrize(("seed", "brand"), [(11, "Marca1"), (12, "Marca2")])
 def test_closed_forms_equal_the_literal_pairing(spark, seed, brand):
     rows, versions = odd_sales(220, seed), [*odd_customers(), (WHOLESALER, "Norte", "Bar")]

@@ -115,6 +115,12 @@ def test_a_running_stream_counts_negative_zero_as_zero_and_keeps_state_on_disk(s
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_table_that_has_lost_its_checkpoint_is_not_continued(spark, odd_dir, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "model_monitor" / "batch-000000000"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        start_model_monitor(stream_table(spark, odd_dir, "holdout_scores"), str(tmp_path))
+
+
 FILES = deliveries(
     sales_workbook([sale(0, vol=2.0), sale(0, vol=None)]),
     sales_workbook([sale(0, vol=2.0), sale(0, vol=None)]),
