@@ -1,11 +1,9 @@
 """Exporting the analytical base table as the CSV folder that the dashboard reads."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from salescope.operators.base_table import base_table
+from salescope.operators.base_table import base_table, point_in_time_base_table
 from salescope.operators.cleaning import undated_sales
 from salescope.plans.ingest import Workbooks, ingest_inputs
 from salescope.schemas import (
@@ -13,7 +11,6 @@ from salescope.schemas import (
     DATE,
     DOUBLE,
     INT,
-    LEDGER_ORDER,
     STRING,
     TARGET_BRAND,
     WORKBOOK_ORDER,
@@ -50,10 +47,19 @@ def read_base_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_base_table(
-    sales: DataFrame, customers: DataFrame, output_dir: str, brand: str = TARGET_BRAND
+    sales: DataFrame,
+    customers: DataFrame,
+    output_dir: str,
+    brand: str = TARGET_BRAND,
+    point_in_time: bool = False,
 ) -> dict[str, DataFrame]:
-    """Write the ``base_table`` as CSV, and set the ``undated_sales`` aside."""
-    return _export(*conform_inputs(sales, customers), output_dir, brand, LEDGER_ORDER)
+    """Write the ``base_table`` as CSV, and set the ``undated_sales`` aside.
+
+    With ``point_in_time``, the history features come from strictly earlier months.
+    """
+    sales, customers = conform_inputs(sales, customers)
+    build = point_in_time_base_table if point_in_time else base_table
+    return _export(build(sales, customers, brand), sales, output_dir)
 
 
 def export_base_table_from_workbooks(
@@ -66,14 +72,12 @@ def export_base_table_from_workbooks(
     """As ``export_base_table``, from raw workbooks. Sales arrive by file and then by row."""
     loaded = ingest_inputs(sales_workbooks, customer_workbooks, output_dir, sheet)
     customers = loaded["customers"].drop(*WORKBOOK_ORDER)
-    return {**loaded, **_export(loaded["sales"], customers, output_dir, brand, WORKBOOK_ORDER)}
+    table = base_table(loaded["sales"], customers, brand, WORKBOOK_ORDER)
+    return {**loaded, **_export(table, loaded["sales"], output_dir)}
 
 
-def _export(
-    sales: DataFrame, customers: DataFrame, output_dir: str, brand: str, order: Sequence[str]
-) -> dict[str, DataFrame]:
+def _export(table: DataFrame, sales: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     undated = write_table(undated_sales(sales), f"{output_dir}/undated_sales")
-    table, path = base_table(sales, customers, brand, order), f"{output_dir}/base_table"
-    write_csv(table, path)
-    exported = read_export(sales.sparkSession, path, table.schema)
+    write_csv(table, f"{output_dir}/base_table")
+    exported = read_export(table.sparkSession, f"{output_dir}/base_table", table.schema)
     return {"base_table": exported, "undated_sales": undated}

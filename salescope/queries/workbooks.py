@@ -14,6 +14,7 @@ from salescope.sources.workbooks import (
     FIRST_SHEET,
     SALES_LAYOUT,
     audit_sheets,
+    column_census,
 )
 
 
@@ -25,13 +26,23 @@ def _customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_workbooks")
 
 
+def _by_source(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    return sales.select(F.lit("sales").alias("source"), "*").unionByName(
+        customers.withColumn("source", F.lit("customers"))
+    )
+
+
 def workbook_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered workbook's sheets, whether their headers fit and how many rows they hold."""
     sales = audit_sheets(_sales_files(spark, data_dir), SALES_LAYOUT)
     customers = audit_sheets(_customer_files(spark, data_dir), CUSTOMER_LAYOUT)
-    return sales.select(F.lit("sales").alias("source"), "*").unionByName(
-        customers.withColumn("source", F.lit("customers"))
-    )
+    return _by_source(sales, customers)
+
+
+def workbook_column_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers found in the delivered data sheets, with their filled counts and their types."""
+    sales = column_census(_sales_files(spark, data_dir), DATA_SHEET)
+    return _by_source(sales, column_census(_customer_files(spark, data_dir), DATA_SHEET))
 
 
 def ingest_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,14 @@ from pyspark.sql import functions as F
 
 from salescope.operators.ordering import nulls_last, number_rows
 from salescope.schemas import BIGINT, BINARY, STRING, TIMESTAMP, WORKBOOKS, schema_of
+from salescope.sources.workbooks import (
+    FIRST_SHEET,
+    Layout,
+    Sheet,
+    infer_layout,
+    scan_sheets,
+    typed_rows,
+)
 
 _FILE_SCHEMA = schema_of(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
 _OPTIONS = {"format": "binaryFile", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
@@ -15,6 +23,19 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     return number_files(spark.read.load(folder, recursiveFileLookup=True, **_OPTIONS))
 
 
+def read_excel(
+    spark: SparkSession, folder: str, sheet: Sheet = FIRST_SHEET, layout: Layout | None = None
+) -> DataFrame:
+    """The rows of one sheet of every acceptable workbook in a folder.
+
+    Without a ``layout``, columns and types are inferred, which takes a further pass. To learn
+    which files were passed over and why, use ``plans.ingest.ingest_workbooks``.
+    """
+    files = read_workbook_folder(spark, folder)
+    layout = layout or infer_layout(files, sheet)
+    return typed_rows(scan_sheets(files, layout, sheet), layout)
+
+
 def stream_workbook_folder(
     spark: SparkSession, folder: str, files_per_batch: int = 10_000
 ) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from salescope import schemas
-from salescope.functions.parsing import parse_as
-from salescope.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
+from salescope.functions.parsing import parse_as, parse_number, parse_whole_number
+from salescope.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, WORKBOOKS, conform, schema_of
 from salescope.session import estimated_bytes
 from salescope.sources import xlsx
 
@@ -25,6 +24,7 @@ Sheet = str | int
 DATA_SHEET = "Base 3"
 FIRST_SHEET = 0
 
+_MAX_SHEET_COLUMNS = 16_384
 _ROWS_PER_BATCH = 10_000
 _SMALL_SPLIT_BYTES = 32 * 2**20
 
@@ -65,7 +65,7 @@ def _per_file(
     files: DataFrame, records_of: Callable[[bytes], Iterable[tuple]], schema: StructType
 ) -> DataFrame:
     """Turn each file's bytes into records of ``schema``, behind the file's own columns."""
-    files = schemas.conform(files, schemas.WORKBOOKS, "workbooks")
+    files = conform(files, WORKBOOKS, "workbooks")
     output = StructType([*files.select(*_FILE_COLUMNS).schema, *schema])
     record_types = to_arrow_schema(schema).types
     names, kept, limit = output.names, list(_FILE_COLUMNS), _ROWS_PER_BATCH
@@ -102,13 +102,9 @@ def scan_sheets(files: DataFrame, layout: Layout, sheet: Sheet) -> DataFrame:
         # A file's rows are held back until its end, so that a damaged one gives none.
         try:
             book = xlsx.Workbook(content)
-            by_place = dict(enumerate(book.sheet_names))
-            name = by_place.get(sheet, sheet)
-            if name not in book.sheet_names:
+            if (name := book.find_sheet(sheet)) is None:
                 return [("no_sheet", f"no sheet {sheet!r} among {book.sheet_names}", None, None)]
-            rows = book.rows(name)
-            row_no, first = next(rows, (0, {}))
-            found = {text: place for place, text in reversed(first.items()) if row_no == 1}
+            found, rows = book.table(name)
             if missing := [header for header in required if header not in found]:
                 return [("bad_header", f"row 1 lacks {', '.join(missing)}", None, None)]
             places = [found.get(header) for header in headers]
@@ -147,14 +143,58 @@ def audit_sheets(files: DataFrame, layout: Layout) -> DataFrame:
         try:
             book, sheets = xlsx.Workbook(content), []
             for sheet_no, name in enumerate(book.sheet_names, start=1):
-                header_ok, n_rows = False, 0
-                for row_no, values in book.rows(name):
-                    header_ok |= row_no == 1 and required <= set(values.values())
-                    n_rows += row_no > 1
-                sheets.append((sheet_no, name, header_ok, n_rows))
+                found, rows = book.table(name)
+                sheets.append((sheet_no, name, required <= set(found), sum(1 for _ in rows)))
             return sheets
         except xlsx.DAMAGE:
             return [(0, None, False, 0)]
 
-    schema = schema_of(sheet_no=INT, sheet_name=STRING, header_ok=schemas.BOOLEAN, n_rows=BIGINT)
+    schema = schema_of(sheet_no=INT, sheet_name=STRING, header_ok=BOOLEAN, n_rows=BIGINT)
     return _per_file(files, records_of, schema).select("file_id", *schema.names)
+
+
+def column_census(files: DataFrame, sheet: Sheet) -> DataFrame:
+    """Every ``header`` in one sheet of the readable files, with what its cells hold.
+
+    ``position`` is the header's leftmost column in any file. ``data_type`` is the narrowest of
+    bigint, double and string that holds all its values; a single word makes a column text, which
+    ``n_numbers`` beside ``n_values`` shows.
+    """
+
+    def records_of(content: bytes) -> list[tuple]:
+        try:
+            book = xlsx.Workbook(content)
+            if (name := book.find_sheet(sheet)) is None:
+                return []
+            found, rows = book.table(name)
+            cells = [(h, None, row[p]) for _, row in rows for h, p in found.items() if p in row]
+            return [(header, place, None) for header, place in found.items()] + cells
+        except xlsx.DAMAGE:
+            return []
+
+    records = _per_file(files, records_of, schema_of(header=STRING, place=INT, text=STRING))
+    n_values, n_numbers = F.count("text"), F.count(parse_number("text"))
+    data_type = (
+        F.when((n_values == 0) | (n_numbers < n_values), "string")
+        .when(F.count(parse_whole_number("text")) < n_values, "double")
+        .otherwise("bigint")
+    )
+    return records.groupBy("header").agg(
+        F.min("place").alias("position"),
+        F.count("place").alias("n_files"),
+        n_values.alias("n_values"),
+        n_numbers.alias("n_numbers"),
+        data_type.alias("data_type"),
+    )
+
+
+def infer_layout(files: DataFrame, sheet: Sheet) -> Layout:
+    """A layout of all headers that occur, none required, in types that lose no value."""
+    columns = column_census(files, sheet).orderBy("position", "header").take(_MAX_SHEET_COLUMNS + 1)
+    if len(columns) > _MAX_SHEET_COLUMNS:
+        raise ValueError("the files have more different headers than a sheet has columns")
+    types = {"bigint": BIGINT, "double": DOUBLE, "string": STRING}
+    return tuple(
+        SheetColumn(column.header, column.header, types[column.data_type], required=False)
+        for column in columns
+    )

@@ -10,8 +10,11 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from xml.etree import ElementTree
 
+Row = tuple[int, dict[int, str]]
+
 # What reading a damaged or foreign file can raise.
 DAMAGE = (
     zipfile.BadZipFile,
@@ -47,7 +50,20 @@ class Workbook:
             raise ValueError("the workbook has no sheets")
         self.sheet_names = list(self._parts)
 
-    def rows(self, sheet_name: str) -> Iterator[tuple[int, dict[int, str]]]:
+    def find_sheet(self, sheet: str | int) -> str | None:
+        """The name of a sheet given by its name or by its place from 0, if there is one."""
+        name = dict(enumerate(self.sheet_names)).get(sheet, sheet)
+        return name if name in self._parts else None
+
+    def table(self, sheet_name: str) -> tuple[dict[str, int], Iterator[Row]]:
+        """The column of each header in row 1, the leftmost if it repeats, and the later rows."""
+        rows = self.rows(sheet_name)
+        row_no, values = first = next(rows, (1, {}))
+        if row_no != 1:
+            return {}, chain([first], rows)
+        return {text: column for column, text in reversed(values.items())}, rows
+
+    def rows(self, sheet_name: str) -> Iterator[Row]:
         """The number of each row that has a value, and its values by column number.
 
         Blank, empty and error cells have no value. A formula's value is its stored result.

@@ -1,4 +1,6 @@
 import os
+import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +22,7 @@ from salescope.queries.reports import (
     TERRITORY_SUMMARY_SQL,
 )
 from salescope.schemas import BIGINT, CUSTOMERS, DOUBLE, INT, SALES, STRING, WORKBOOKS
+from salescope.sources.folders import read_excel
 from salescope.sources.workbooks import CUSTOMER_LAYOUT, SALES_LAYOUT, audit_sheets
 from salescope.sources.xlsx import Workbook
 from tests.brute_force import workbook_cells
@@ -160,6 +163,34 @@ def test_the_audit_counts_rows_whatever_the_header(spark, mixed_files):
     )
 
 
+def test_a_folder_is_read_with_inferred_columns_and_types(spark, tmp_path):
+    sheets = {
+        "a.xlsx": [["id", "vol.", "code", "id"], [1, 2, 7, "shadowed"]],
+        "b.xlsx": [["vol.", "id", "code", "extra"], [0.5, "2", "s/d"]],
+    }
+    for name, rows in sheets.items():
+        (tmp_path / name).write_bytes(workbook({name: rows}))
+    table = read_excel(spark, str(tmp_path)).drop("file_id", "row_no")
+    assert table.schema.simpleString() == "struct<id:bigint,vol.:double,code:string,extra:string>"
+    assert_same_rows(table, [(1, 2, "7", None), (2, 0.5, "s/d", None)])
+
+
+def test_realistic_columns_are_counted_as_a_second_reader_counts_them(spark, given_dir):
+    files, values, numbers = Counter(), Counter(), Counter()
+    for source, table in (("sales", "sales_workbooks"), ("customers", "customer_workbooks")):
+        for *_, content in given_rows(given_dir, table):
+            rows = (workbook_cells(content) or {}).get("Base 3", {})
+            for letter, header in rows.pop(1, {}).items():
+                texts = [row[letter] for row in rows.values() if letter in row]
+                files[source, header] += 1
+                values[source, header] += len(texts)
+                numbers[source, header] += sum(bool(re.fullmatch(r"-?[\d.]+", t)) for t in texts)
+    assert_same_rows(
+        workbooks.workbook_column_census(spark, given_dir).drop("position", "data_type"),
+        [(*key, files[key], values[key], numbers[key]) for key in files],
+    )
+
+
 def test_realistic_files_load_as_a_second_reader_reads_them(spark, given_dir):
     sales = expected_rows(given_dir, "sales_workbooks", SALES_LAYOUT, "Base 3")
     customers = expected_rows(given_dir, "customer_workbooks", CUSTOMER_LAYOUT, None)
