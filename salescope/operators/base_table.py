@@ -162,13 +162,12 @@ def expanded_base_table(
     )
     vol_copies = F.col("n_versions")
     discount_copies = F.col("n_versions") * F.col("n_target")
-    offers = materialize(
-        BlockedWindow(of_brand, ["customer_id"], ["ym", "seq"]).totals_before(
-            sized,
-            prior_vol=vol_copies * F.col("vol"),
-            prior_discount=discount_copies * abs_discount(),
-        )
-    )
+    amounts = {
+        "prior_vol": vol_copies * F.col("vol"),
+        "prior_discount": discount_copies * abs_discount(),
+    }
+    window = BlockedWindow(of_brand, ["customer_id"], ["ym", "seq"])
+    offers = materialize(window.with_totals(sized, before=amounts))
     rows = labelled_sales(sales, customers, brand)
     rows = attach_history(rows, offers, "prior_vol", F.col("vol"), vol_copies)
     rows = attach_history(rows, offers, "prior_discount", abs_discount(), discount_copies)

@@ -49,7 +49,7 @@ def sort_history(sales: DataFrame) -> DataFrame:
 def _brand_total_before(sales: DataFrame, brand: str, name: str, amount: Column) -> DataFrame:
     of_brand = filter_brand(sales, brand)
     window = BlockedWindow(of_brand, ["customer_id"], ["ym", "seq"])
-    running = window.totals_before(dated_sales(dedup_rows(of_brand)), **{name: amount})
+    running = window.with_totals(dated_sales(dedup_rows(of_brand)), before={name: amount})
     known = amount.isNotNull() & F.isnotnull("customer_id")
     return running.withColumn(name, F.when(known, F.col(name)))
 

@@ -1,9 +1,9 @@
 """Ranks, running totals and top rows of groups that may be too large for one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -61,8 +61,14 @@ class BlockedWindow:
         self._cuts = _evenly_spaced_keys(keys, 2 ** math.ceil(math.log2(wanted)))
 
     def with_block(self, df: DataFrame) -> DataFrame:
-        """Add ``BLOCK``, a number that never falls along the order, by bisecting the cuts."""
+        """Add ``BLOCK``, a number that never falls along the order, by bisecting the cuts.
+
+        The other methods do this themselves. Doing it first lets several of them share a shuffle.
+        """
+        if BLOCK in df.columns:
+            return df
         blocked = df.withColumns({"_key": self._key, BLOCK: F.lit(0)})
+        # One projection per halving stays in generated code; a higher-order function would not.
         stride = len(self._cuts)
         while stride > 1:
             middle = self._constant(self._cuts[stride // 2 :: stride])[F.col(BLOCK)]
@@ -71,27 +77,35 @@ class BlockedWindow:
             stride //= 2
         return blocked.drop("_key")
 
-    def totals_before(self, df: DataFrame, **amounts: ColumnOrName) -> DataFrame:
-        """Add, under each name, the amount's total over the group's earlier rows; 0 if none."""
-        earlier_rows = self._within_block.rowsBetween(Window.unboundedPreceding, -1)
-        earlier_blocks = self._across_blocks.rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._block_summary(
-            df, *(F.sum(amount).alias(name) for name, amount in amounts.items())
-        ).select(
-            *self._by,
-            BLOCK,
-            F.struct(*(F.sum(n).over(earlier_blocks).alias(n) for n in amounts)).alias("_carried"),
-        )
-        totals = {
-            name: or_zero(F.col("_carried")[name]) + or_zero(F.sum(amount).over(earlier_rows))
-            for name, amount in amounts.items()
-        }
-        return self._attach(df, carried).withColumns(totals).drop(BLOCK, "_carried")
+    def with_totals(
+        self,
+        df: DataFrame,
+        before: Mapping[str, ColumnOrName],
+        overall: Mapping[str, ColumnOrName] | None = None,
+    ) -> DataFrame:
+        """Add named totals of amounts: over the group's rows ``before`` each row, or ``overall``.
+
+        A total of no values is 0.
+        """
+        amounts = {**before, **(overall or {})}
+
+        def total_over(window: WindowSpec, name: str, amount: ColumnOrName) -> Column:
+            end = -1 if name in before else Window.unboundedFollowing
+            return or_zero(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, end)))
+
+        def combined(name: str) -> Column:
+            own = total_over(self._within_block, name, amounts[name])
+            carried = F.col("_carried")[name]
+            return or_zero(carried) + own if name in before else F.coalesce(carried, own)
+
+        sums = self._block_summary(df, *(F.sum(amounts[name]).alias(name) for name in amounts))
+        across = [total_over(self._across_blocks, name, name).alias(name) for name in amounts]
+        summary = sums.select(*self._by, BLOCK, F.struct(*across).alias("_carried"))
+        return self._windowed(df, summary, {name: combined(name) for name in amounts})
 
     def row_number(self, df: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its group, counted from 1, as a bigint."""
-        counted = self.totals_before(df, **{name: F.lit(1)})
-        return counted.withColumn(name, F.col(name) + 1)
+        return self.with_totals(df, before={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
 
     def with_neighbours(self, df: DataFrame, value: Column) -> DataFrame:
         """Add ``previous`` and ``next``: a never-null value of the adjacent rows, if they exist."""
@@ -107,21 +121,19 @@ class BlockedWindow:
             "previous": F.coalesce(F.lag(value).over(self._within_block), "previous"),
             "next": F.coalesce(F.lead(value).over(self._within_block), "next"),
         }
-        return self._attach(df, edges).withColumns(neighbours).drop(BLOCK)
+        return self._windowed(df, edges, neighbours)
 
     def _block_summary(self, df: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate by block those groups that hold a cut; no other group spans two blocks."""
         if self._by:
-            groups = F.transform(
-                self._constant(self._cuts),
-                lambda cut: F.struct(*(cut[name].alias(name) for name in self._by)),
-            )
-            cut_groups = self._spark.tvf.inline(F.array_distinct(groups))
+            cuts = self._spark.tvf.inline(self._constant(self._cuts))
+            cut_groups = cuts.select(*self._by).distinct()
             df = join_on(df, F.broadcast(cut_groups), self._by, "inner")
         return self.with_block(df).groupBy(*self._by, BLOCK).agg(*aggregates)
 
-    def _attach(self, df: DataFrame, summary: DataFrame) -> DataFrame:
-        return join_on(self.with_block(df), F.broadcast(summary), [*self._by, BLOCK], "left")
+    def _windowed(self, df: DataFrame, summary: DataFrame, added: dict[str, Column]) -> DataFrame:
+        joined = join_on(self.with_block(df), F.broadcast(summary), [*self._by, BLOCK], "left")
+        return joined.select(*map(as_column, df.columns), *(c.alias(n) for n, c in added.items()))
 
     def _constant(self, keys: Sequence[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self._key_type))

@@ -14,6 +14,9 @@ from salescope.operators.joins import lookup_join
 from salescope.operators.ordering import BlockedWindow
 from salescope.sources.storage import materialize
 
+_ABOVE = {"positives_above": "positives", "negatives_above": "negatives"}
+_CLASS_SIZES = {"n_positive": "positives", "n_negative": "negatives"}
+
 
 def tally(scores: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """The ``positives`` and ``negatives`` of each group."""
@@ -38,18 +41,6 @@ def _by_falling_score(sample_from: DataFrame, by: Sequence[str]) -> BlockedWindo
     return BlockedWindow(sample_from, by, [-F.col("score")])
 
 
-def _with_class_sizes(points: DataFrame, scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add each group's ``n_positive`` and ``n_negative`` to its points."""
-    sizes = tally(scores, by).select(*by, F.struct("positives", "negatives").alias("_sizes"))
-    if by:
-        sized = lookup_join(points, sizes, by, "inner", ["score"], sample_from=scores)
-    else:
-        sized = points.withColumn("_sizes", sizes.scalar())
-    return sized.withColumns(
-        {"n_positive": F.col("_sizes.positives"), "n_negative": F.col("_sizes.negatives")}
-    ).drop("_sizes")
-
-
 def _reached() -> dict[str, Column]:
     """``fp`` and ``tp`` with a point's score as the threshold."""
     return {
@@ -63,9 +54,7 @@ def roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     This is the area under the ROC curve. It is null if a class is absent.
     """
-    ranked = _by_falling_score(scores, by).totals_before(
-        tally(scores, [*by, "score"]), positives_above="positives"
-    )
+    ranked = _by_falling_score(scores, by).with_totals(tally(scores, [*by, "score"]), _ABOVE)
     return ranked.groupBy(*by).agg(*area_aggregates())
 
 
@@ -77,26 +66,27 @@ def roc_curve(
     With ``drop_intermediate``, an inner point is left out if the step into it equals the step
     out of it, as the curve runs straight through it. ``point_no`` numbers what remains.
     """
-    window = _by_falling_score(scores, by)
-    steps, kept = tally(scores, [*by, "score"]), F.lit(True)
+    # With the sort key in place of the score, both passes need the same columns and one shuffle.
+    falling = scores.withColumn("negated", -F.col("score"))
+    window = BlockedWindow(falling, by, ["negated"])
+    steps, kept = window.with_block(tally(falling, [*by, "negated"])), F.lit(True)
     if drop_intermediate:
         step = F.struct("positives", "negatives")
         steps = window.with_neighbours(steps, step)
         kept = F.isnull("previous") | F.isnull("next") | (F.col("next") != step)
-    ranked = window.totals_before(
+    ranked = window.with_totals(
         steps.withColumn("kept", kept),
-        positives_above="positives",
-        negatives_above="negatives",
-        kept_above=F.col("kept").cast("int"),
+        before={**_ABOVE, "kept_above": F.col("kept").cast("int")},
+        overall=_CLASS_SIZES,
     )
-    points = _with_class_sizes(ranked.where("kept"), scores, by).withColumns(_reached())
+    points = ranked.where("kept").withColumns(_reached())
 
     def point(number: Column, threshold: Column, fp: Column, tp: Column) -> Column:
         return F.struct(number, threshold, fp, tp).cast(
             "struct<point_no: bigint, threshold: double, fp: bigint, tp: bigint>"
         )
 
-    own = point(F.col("kept_above") + 1, F.col("score"), F.col("fp"), F.col("tp"))
+    own = point(F.col("kept_above") + 1, 0.0 - F.col("negated"), F.col("fp"), F.col("tp"))
     origin = point(F.lit(0), F.lit(None), F.lit(0), F.lit(0))
     with_origin = F.when(F.col("kept_above") == 0, F.array(origin, own)).otherwise(F.array(own))
     return (
@@ -109,12 +99,11 @@ def roc_curve(
 
 def best_threshold(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The score that, taken as the threshold, gives the highest F1; the highest one among ties."""
-    ranked = _by_falling_score(scores, by).totals_before(
-        tally(scores, [*by, "score"]), positives_above="positives", negatives_above="negatives"
+    ranked = _by_falling_score(scores, by).with_totals(
+        tally(scores, [*by, "score"]), before=_ABOVE, overall=_CLASS_SIZES
     )
     candidates = (
-        _with_class_sizes(ranked, scores, by)
-        .withColumns(_reached())
+        ranked.withColumns(_reached())
         .withColumn("fn", F.col("n_positive") - F.col("tp"))
         .withColumns({"f1": metrics.f1(), "threshold": F.col("score")})
     )
@@ -143,7 +132,7 @@ def metrics_by_slice(
             F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
         )
     )
-    ranked = _by_falling_score(tallies, groups).totals_before(tallies, positives_above="positives")
+    ranked = _by_falling_score(tallies, groups).with_totals(tallies, _ABOVE)
     right = F.when(F.col("score") >= threshold, F.col("positives")).otherwise(F.col("negatives"))
     n_rows = F.sum(F.col("positives") + F.col("negatives"))
     return (

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from salescope.functions.columns import or_zero
 from salescope.operators.joins import align_aggregates, join_on, lookup_join, unseen_rows
 from salescope.operators.ordering import (
     BLOCK,
@@ -67,12 +68,21 @@ def test_blocks_are_balanced_and_follow_the_order(spark):
 def test_blocked_totals_equal_a_plain_window_whatever_the_sample(spark, by, sampled):
     rows = skewed(spark)
     earlier = Window.partitionBy(*by).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    plain = [or_zero(F.sum("amount").over(w)) for w in (earlier, Window.partitionBy(*by))]
+    blocked = BlockedWindow(rows.where(sampled), by, ["seq"])
     assert_same_rows(
-        BlockedWindow(rows.where(sampled), by, ["seq"]).totals_before(rows, before="amount"),
-        rows.withColumn("before", F.coalesce(F.sum("amount").over(earlier), F.lit(0.0))),
+        blocked.with_totals(rows, before={"so_far": "amount"}, overall={"in_all": "amount"}),
+        rows.select("*", *plain),
     )
 
 
+def test_blocked_numbers_hold_with_as_many_blocks_as_a_large_cluster_uses(spark):
+    rows = spark.range(100_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id AS seq")
+    blocked = BlockedWindow(rows, ["key"], ["seq"], blocks_per_task=8192)
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("seq"))
+    assert_same_rows(blocked.row_number(rows, "n"), rows.withColumn("n", plain))
+
+
 def test_blocked_numbers_and_neighbours_equal_a_plain_window(spark):
     rows = skewed(spark)
     blocked = BlockedWindow(rows, ["key"], [*highest_first("amount"), "seq"])
