@@ -131,6 +131,12 @@ def test_a_stopped_export_is_refused_and_a_rerun_leaves_one_whole_export(spark,
     assert_same_rows(read_base_table(spark, str(tmp_path / "base_table")), base_table(*example))
 
 
+def test_a_point_in_time_export_rolls_up_to_the_point_in_time_table(example, tmp_path):
+    exported = export_base_table(*example, str(tmp_path), point_in_time=True)["base_table"]
+    rolled_up = training.customer_month_rollup(exported)
+    assert_same_rows(rolled_up, training.point_in_time_table(*example))
+
+
 def test_refresh_corrects_later_months_skips_repeats_and_resumes(spark, example, tmp_path):
     first = [sale(1, ym=202402, vol=2.0), sale(2, ym=202403, vol=3.0), sale(3, customer=2)]
     second = [sale(4, ym=202401, vol=7.0), sale(5, ym=202402, vol=2.0), sale(6, ym=202403)]

@@ -104,6 +104,21 @@ def test_logistic_scores_are_those_of_the_exact_fit_to_the_train_rows(result_of,
     assert (rows.prediction == (rows.score > 0.5)).all()
 
 
+def test_the_logistic_job_reports_on_the_test_rows_alone(spark, odd_dir, tmp_path):
+    written = modelling.train_logistic(*read_inputs(spark, odd_dir), str(tmp_path))
+    report = {name: table.toPandas() for name, table in written.items()}
+    test = report["scores"].query("split == 'test'")
+    assert report["confusion_matrix"].sum().sum() == len(test)
+    assert report["classification_report"].support.max() == len(test)
+    assert len(report["threshold_sweep"]) == 11 and len(report["threshold_reports"]) == 12
+    assert report["coefficients"].coefficient.is_monotonic_decreasing
+
+    area = pytest.approx(roc_area(test.target, test.score))
+    curve = report["roc_curve"].sort_values("point_no")
+    assert report["roc_auc"].auc[0] == area
+    assert (curve.fpr.diff() * curve.tpr.rolling(2).mean()).sum() == area
+
+
 def test_logistic_coefficients_reach_the_minimum(result_of, table):
     fitted = result_of(models.logistic_coefficients).toPandas().set_index("feature")
     matrix = design_matrix(table, table)

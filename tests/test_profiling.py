@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from salescope.operators.associations import associations
-from salescope.operators.distributions import extremes, histograms
+from salescope.operators.distributions import describe_all, extremes, histograms
 from salescope.operators.profiling import AlertLimits, Profile
 from salescope.operators.quantiles import exact_quantiles
 from salescope.plans.exploration import profile_sales, validate_sales
@@ -54,6 +54,12 @@ def test_a_column_with_few_values_lists_them_on_both_sides(table):
     )
 
 
+def test_a_table_of_only_text_or_only_numbers_can_be_described(table):
+    assert rows_of(describe_all(table.select("`a.b`"))) == [("a.b", 4, 2, "a", 2)]
+    numbers = describe_all(table.select("x")).drop("std")
+    assert rows_of(numbers) == [("x", 4, 4.25, 1, 1.75, 3, 5.5, 10)]
+
+
 def test_ties_in_frequency_go_to_the_smaller_value(profile):
     top = profile.frequencies(k=1).select("column_name", "value_text", "value_number")
     assert_same_rows(
