@@ -15,33 +15,45 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.functions.columns import one_row_each, seeded_uniform
+from salescope.functions.columns import one_row_each
 from salescope.models.features import (
     CATEGORICAL_FEATURES,
     FEATURES,
+    MAX_CATEGORIES,
     SCALED_FEATURES,
     Categories,
-    fit_scaler,
+    EmptyTrainingTable,
+    TrainingFacts,
     sql_stage,
 )
 from salescope.operators.ordering import sort_by_measure
+from salescope.operators.quantiles import quantile_lists
+from salescope.operators.runs import PARAMETERS
 from salescope.operators.training import train_test_split
 from salescope.schemas import DOUBLE, STRING, schema_of
 from salescope.sources.storage import materialize, small_frame
 
-_BINS = 32
-_BIN_SAMPLE_ROWS = 20_000
 _BINNED_FEATURES = tuple(f"{name}_bin" for name in SCALED_FEATURES)
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Settings of a fit. Left unset, they mean 20 trees of depth 6, rate 0.1 and no early stop."""
+    """Settings of a fit. Left unset, they mean 20 trees of depth 6, rate 0.1 and no early stop.
+
+    Trees split a number between about ``bins`` quantiles of all training rows. A table with over
+    ``max_categories`` territories and subchannels is refused, as the model holds them in memory.
+    """
 
     iterations: int | None = None
     early_stopping_rounds: int | None = None
     learning_rate: float | None = None
     depth: int | None = None
+    bins: int = 32
+    max_categories: int = MAX_CATEGORIES
+
+    def logged(self) -> dict[str, object]:
+        """The four settings that a training run records."""
+        return {name: getattr(self, name) for name in PARAMETERS}
 
     def resolved(self) -> "BoostingParams":
         """The settings with defaults in place of the unset ones."""
@@ -49,10 +61,6 @@ class BoostingParams:
         return replace(self, **{k: v for k, v in defaults.items() if getattr(self, k) is None})
 
 
-# A model of four features gains little from more than this, and it trains three times as fast.
-COMPACT = BoostingParams(iterations=10, learning_rate=0.3, depth=4)
-
-
 @dataclass(frozen=True)
 class StoppedFit:
     """A model cut back to its best round, and the mean log loss after each round that was run."""
@@ -64,24 +72,24 @@ class StoppedFit:
 
 
 class TreeTrainer:
-    """Training rows prepared once, for any number of fits.
-
-    ``scaler`` defaults to one fitted to the training rows.
-    """
-
-    def __init__(self, train: DataFrame, scaler: SQLTransformer | None = None, seed: int = 0):
-        n_rows = train.count()
-        if n_rows == 0:
-            raise ValueError("there are no rows to train on")
-        scaler = scaler or fit_scaler(train)
-        categories = Categories.fit(train)
+    """Training rows prepared once, with the bins of ``params``, for any number of fits."""
+
+    def __init__(
+        self,
+        train: DataFrame,
+        params: BoostingParams = BoostingParams(),
+        facts: TrainingFacts | None = None,
+        seed: int = 0,
+    ):
+        scaler = (facts or TrainingFacts.of(train)).require_rows().scaler
+        categories = Categories.fit(train, max_categories=params.max_categories)
         inputs = [*_BINNED_FEATURES, *categories.code_columns()]
-        self._binning = [scaler, _fit_bins(scaler.transform(train), n_rows)]
+        self._binning = [scaler, _fit_bins(scaler.transform(train), params.bins)]
         self._assembly = [
             *categories.coders(),
             VectorAssembler(inputCols=inputs, outputCol="features"),
         ]
-        self._max_bins = max(2 * _BINS, *(len(v) + 1 for v in categories.values.values()))
+        self._max_bins = max(2 * params.bins, *(len(v) + 1 for v in categories.values.values()))
         self._seed = seed
         self._cells = self._fold(train)
 
@@ -100,7 +108,7 @@ class TreeTrainer:
             raise ValueError("early_stopping_rounds must be at least 1")
         held_out = self._fold(validation)
         if held_out.isEmpty():
-            raise ValueError("there are no rows to validate on")
+            raise EmptyTrainingTable("there are no rows to validate on")
         budget = min(10 * patience, params.iterations)
         while True:
             trees = self._grow(replace(params, iterations=budget))
@@ -141,22 +149,25 @@ class TreeTrainer:
 def fit_boosted_trees(
     train: DataFrame,
     params: BoostingParams = BoostingParams(),
-    scaler: SQLTransformer | None = None,
+    facts: TrainingFacts | None = None,
     seed: int = 0,
 ) -> PipelineModel:
     """Fit the model. With ``early_stopping_rounds``, a fifth of ``train`` serves to validate."""
     if params.early_stopping_rounds is None:
-        return TreeTrainer(train, scaler, seed).fit(params)
+        return TreeTrainer(train, params, facts, seed).fit(params)
     # With the seed that picked the test rows, no training row would be held out.
     sides = train_test_split(train, seed=seed + 1)
-    trainer = TreeTrainer(sides.where(F.col("split") == "train"), scaler, seed)
+    trainer = TreeTrainer(sides.where(F.col("split") == "train"), params, facts, seed)
     return trainer.fit_until_stalled(sides.where(F.col("split") == "test"), params).model
 
 
-def tree_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Each feature's percentage of the gain of all splits, highest first; all 0 without splits."""
-    shares = (100 * model.stages[-1].featureImportances.toArray()).tolist()
-    named = zip(FEATURES, shares, strict=True)
+def tree_importances(spark: SparkSession, model: PipelineModel | None) -> DataFrame:
+    """Each feature's percentage of the gain of all splits, highest first.
+
+    All are 0 without splits, or without a model.
+    """
+    shares = model.stages[-1].featureImportances.toArray() if model else [0.0] * len(FEATURES)
+    named = [(name, 100 * share) for name, share in zip(FEATURES, shares, strict=True)]
     table = small_frame(spark, named, schema_of(feature=STRING, importance=DOUBLE))
     return sort_by_measure(table, "importance", "feature", ascending=False)
 
@@ -172,29 +183,29 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(losses)
 
 
-def _fit_bins(scaled: DataFrame, n_rows: int) -> SQLTransformer:
+def _fit_bins(scaled: DataFrame, bins: int) -> SQLTransformer:
     """A stage that puts each scaled feature into bins of about equal size.
 
-    The edges are quantiles of a sample that depends on the rows' values alone. A value that spans
-    several quantiles, as 0 does for customers without history, gets a bin of its own.
+    The edges are exact quantiles of all rows. A value that spans several quantiles, as 0 does for
+    customers without history, gets a bin of its own.
     """
-    lot = seeded_uniform(scaled.drop("target").columns, seed=0)
-    fractions = [step / _BINS for step in range(_BINS)]
-    sample = scaled.where(lot < _BIN_SAMPLE_ROWS / n_rows)
-    quantiles = sample.agg(*(F.percentile(name, fractions) for name in SCALED_FEATURES)).first()
-
-    def bin_of(name: str, points: list[float]) -> str:
+    numbers = scaled.select(
+        F.posexplode(F.array(*SCALED_FEATURES)).alias("column_no", "number"),
+        F.lit(1).alias("n_rows"),
+    ).dropna()
+    found = quantile_lists(numbers, [step / bins for step in range(bins)]).collect()
+    quantiles = {SCALED_FEATURES[column_no]: points for column_no, points in found}
+    if not quantiles:
+        raise EmptyTrainingTable("there are no rows to train on")
+
+    def bin_of(name: str) -> str:
+        points = quantiles.get(name, [0.0])
         below_ties = {math.nextafter(p, -math.inf) for p in points if points.count(p) > 1}
         edges = sorted({*points, *below_ties})
         branches = " ".join(f"WHEN {name} <= {edge!r}D THEN {i}" for i, edge in enumerate(edges))
         return f"CASE {branches} ELSE {len(edges)} END"
 
-    return sql_stage(
-        {
-            f"{name}_bin": bin_of(name, points or [0.0])
-            for name, points in zip(SCALED_FEATURES, quantiles, strict=True)
-        }
-    )
+    return sql_stage({f"{name}_bin": bin_of(name) for name in SCALED_FEATURES})
 
 
 def _log_losses(trees: GBTClassificationModel, cells: DataFrame) -> list[float]:

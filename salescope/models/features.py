@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.columns import one_row_each
@@ -17,7 +17,11 @@ FEATURES = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 SCALED_FEATURES = tuple(f"{name}_scaled" for name in NUMERIC_FEATURES)
 
 # A model holds its categories in memory. This many means that the column is no category.
-_MAX_CATEGORIES = 100_000
+MAX_CATEGORIES = 100_000
+
+
+class EmptyTrainingTable(ValueError):
+    """There is nothing to learn from. The job stops, and any earlier model stays in place."""
 
 
 def cast_features(df: DataFrame) -> DataFrame:
@@ -38,7 +42,14 @@ def fit_scaler(df: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES) -> SQLT
     A constant column scales to 0, where Spark's ``MinMaxScaler`` would give 0.5. Values outside
     the fitted range are not clipped.
     """
-    ranges = df.agg(*(F.array(F.min(c), F.max(c)).cast("array<double>") for c in columns)).first()
+    return _scaler(columns, df.agg(*map(_range_of, columns)).first())
+
+
+def _range_of(name: str) -> Column:
+    return F.array(F.min(name), F.max(name)).cast("array<double>")
+
+
+def _scaler(columns: Sequence[str], ranges: Sequence[Sequence[float]]) -> SQLTransformer:
     return sql_stage(
         {
             f"{name}_scaled": "0D" if low == high else f"({name} - {low!r}D) / {high - low!r}D"
@@ -47,6 +58,30 @@ def fit_scaler(df: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES) -> SQLT
     )
 
 
+@dataclass(frozen=True)
+class TrainingFacts:
+    """What a fit has to know about its table beforehand, taken in a single pass."""
+
+    n_rows: int
+    has_both_classes: bool
+    scaler: SQLTransformer
+
+    @classmethod
+    def of(cls, table: DataFrame, trains: Column | None = None) -> "TrainingFacts":
+        """Size and classes of the rows that ``trains`` picks, and the scaler for all rows."""
+        label = F.col("target") if trains is None else F.when(trains, F.col("target"))
+        n_rows, has_both_classes, *ranges = table.agg(
+            F.count(label), F.min(label) < F.max(label), *map(_range_of, NUMERIC_FEATURES)
+        ).first()
+        return cls(n_rows, bool(has_both_classes), _scaler(NUMERIC_FEATURES, ranges))
+
+    def require_rows(self) -> "TrainingFacts":
+        """The same facts; an error if there is no row to train on."""
+        if self.n_rows == 0:
+            raise EmptyTrainingTable("there are no rows to train on")
+        return self
+
+
 def minmax_scale(df: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Add ``<column>_scaled`` for each column, by its range in ``df`` itself."""
     return fit_scaler(df, columns).transform(df)
@@ -59,12 +94,17 @@ class Categories:
     values: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> "Categories":
-        """Find the non-null values of the columns."""
+    def fit(
+        cls,
+        df: DataFrame,
+        columns: Sequence[str] = CATEGORICAL_FEATURES,
+        max_categories: int = MAX_CATEGORIES,
+    ) -> "Categories":
+        """Find the non-null values of the columns. Over ``max_categories`` in all is an error."""
         distinct = df.unpivot([], list(columns), "column", "value").dropna().distinct()
-        found = distinct.orderBy("value").take(_MAX_CATEGORIES + 1)
-        if len(found) > _MAX_CATEGORIES:
-            raise ValueError(f"{list(columns)} have over {_MAX_CATEGORIES} categories")
+        found = distinct.orderBy("value").take(max_categories + 1)
+        if len(found) > max_categories:
+            raise ValueError(f"{list(columns)} have over {max_categories} categories")
         return cls({name: [value for column, value in found if column == name] for name in columns})
 
     def indicators(self) -> dict[str, list[str]]:
@@ -129,9 +169,14 @@ class LinearEncoder:
     categories: Categories
 
     @classmethod
-    def fit(cls, df: DataFrame) -> "LinearEncoder":
-        """Take the ranges and categories from ``df``. Its labels play no part."""
-        categories = Categories.fit(df)
+    def fit(
+        cls,
+        df: DataFrame,
+        scaler: SQLTransformer | None = None,
+        max_categories: int = MAX_CATEGORIES,
+    ) -> "LinearEncoder":
+        """Take the categories from ``df``, and the ranges too unless given a ``scaler``."""
+        categories = Categories.fit(df, max_categories=max_categories)
         # The last code, which is the one dropped, stands for unseen values.
         spreaders = [
             OneHotEncoder(inputCol=f"{name}_code", outputCol=f"{name}_indicators", dropLast=True)
@@ -140,7 +185,7 @@ class LinearEncoder:
         ]
         vectors = [spreader.getOutputCol() for spreader in spreaders]
         stages = [
-            fit_scaler(df),
+            scaler or fit_scaler(df),
             *categories.indicator_coders(allow_unseen=True),
             *spreaders,
             VectorAssembler(inputCols=[*SCALED_FEATURES, *vectors], outputCol="features"),

@@ -5,7 +5,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.models.features import FEATURES, LinearEncoder
+from salescope.models.features import FEATURES, LinearEncoder, TrainingFacts
 from salescope.operators.ordering import sort_by_measure
 from salescope.schemas import DOUBLE, INT, STRING, schema_of
 from salescope.sources.storage import small_frame
@@ -13,15 +13,15 @@ from salescope.sources.storage import small_frame
 COEFFICIENTS = schema_of(feature=STRING, coefficient=DOUBLE, intercept=DOUBLE, position=INT)
 
 
-def fit_logistic(train: DataFrame, encoder: LinearEncoder, c: float = 1.0) -> PipelineModel:
+def fit_logistic(
+    train: DataFrame, encoder: LinearEncoder, c: float = 1.0, facts: TrainingFacts | None = None
+) -> PipelineModel:
     """Minimise ``c`` times the summed log loss plus half the sum of squared coefficients.
 
     The intercept is not penalised. Equal rows are folded into one weighted row first, which
     leaves the objective as it is and shortens every pass of the solver.
     """
-    n_rows = train.count()
-    if n_rows == 0:
-        raise ValueError("there are no rows to train on")
+    n_rows = (facts or TrainingFacts.of(train)).require_rows().n_rows
     weighted = train.groupBy(*FEATURES, "target").agg(F.count("*").alias("weight"))
     # Spark averages the loss where the objective sums it, so the penalty is divided to match.
     solver = LogisticRegression(

@@ -35,11 +35,13 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def check_same_scores(fitted: PipelineModel, reloaded: PipelineModel, rows: DataFrame) -> None:
-    """Raise unless a model scores these rows after saving and loading as it did before."""
-    both = predict_probability(reloaded, predict_probability(fitted, rows, "before"), "after")
-    if not both.where(F.col("before") != F.col("after")).isEmpty():
-        raise RuntimeError("the reloaded model does not score as the fitted one")
+def predict_as_fitted(reloaded: PipelineModel, fitted: PipelineModel, df: DataFrame) -> DataFrame:
+    """``predict_label`` by a reloaded model. A row that it scores unlike before fails the job."""
+    both = predict_label(reloaded, predict_probability(fitted, df, "_fitted_score"))
+    score = F.when(F.col("score") == F.col("_fitted_score"), F.col("score")).otherwise(
+        F.raise_error("the reloaded model does not score as the fitted one")
+    )
+    return both.withColumn("score", score).drop("_fitted_score")
 
 
 def load_signature(spark: SparkSession, path: str) -> dict[str, StructType]:

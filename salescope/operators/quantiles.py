@@ -1,8 +1,6 @@
 """Exact quantiles of columns with more distinct values than one task can hold."""
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +9,13 @@ from salescope.operators.ordering import BLOCK, BlockedWindow
 
 
 def exact_quantiles(numbers: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
-    """The named quantiles of ``number`` per ``column_no``. A row counts ``n_rows`` times.
+    """The ``quantile_lists`` with each quantile in a column of its name."""
+    named = (F.col("quantiles")[place].alias(name) for place, name in enumerate(probabilities))
+    return quantile_lists(numbers, list(probabilities.values())).select("column_no", *named)
+
+
+def quantile_lists(numbers: DataFrame, probabilities: Sequence[float]) -> DataFrame:
+    """The ``quantiles`` of ``number`` per ``column_no``. A row counts ``n_rows`` times.
 
     Quantile ``p`` lies at place ``p * (n - 1)`` of the sorted values, counted from 0, and is
     interpolated linearly. Spark's ``percentile`` would gather a column's values in one task.
@@ -20,36 +24,39 @@ def exact_quantiles(numbers: DataFrame, probabilities: Mapping[str, float]) -> D
     """
     window = BlockedWindow(numbers, ["column_no"], ["number"], blocks_per_task=16)
     blocked = window.with_block(numbers)
-    places = {name: p * (F.col("n_values") - 1) for name, p in probabilities.items()}
 
-    column = Window.partitionBy("column_no")
+    def wanted_between(start: Column, end: Column) -> Column:
+        """The quantiles that need one of the values from place ``start`` up to ``end``."""
+        places = F.transform(
+            F.lit(list(probabilities)),
+            lambda p, no: F.struct(no.alias("no"), (p * (F.col("n_values") - 1)).alias("place")),
+        )
+        return F.filter(places, lambda wanted: (wanted.place > start - 1) & (wanted.place < end))
+
+    column, start = Window.partitionBy("column_no"), F.col("start")
     spans = (
         blocked.groupBy("column_no", BLOCK)
         .agg(F.sum("n_rows").alias("size"))
         .withColumn("n_values", F.sum("size").over(column))
         .withColumn("start", F.sum("size").over(column.orderBy(BLOCK)) - F.col("size"))
     )
-    start, end = F.col("start"), F.col("start") + F.col("size")
-    holds_a_place = reduce(or_, ((p > start - 1) & (p < end) for p in places.values()))
     # At most two blocks per column and quantile.
-    wanted = F.broadcast(spans.where(holds_a_place))
+    wanted = F.broadcast(spans.where(F.size(wanted_between(start, start + F.col("size"))) > 0))
 
-    in_block = Window.partitionBy("column_no", BLOCK).orderBy("number")
+    in_block, reached = Window.partitionBy("column_no", BLOCK).orderBy("number"), F.col("reached")
     # A much repeated value cannot be cut into blocks, so its rows are folded before the shuffle.
-    counted = (
+    neighbours = (
         blocked.join(wanted, ["column_no", BLOCK])
         .groupBy("column_no", BLOCK, "start", "n_values", "number")
         .agg(F.sum("n_rows").alias("n_rows"))
         .withColumn("reached", start + F.sum("n_rows").over(in_block))
+        .select("column_no", "number", F.inline(wanted_between(reached - F.col("n_rows"), reached)))
     )
-
-    def value_at(place: Column) -> Column:
-        return F.min(F.when(F.col("reached") > place, F.col("number")))
-
-    def quantile(place: Column) -> Column:
-        lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
-        return lower + F.max(place - F.floor(place)) * (upper - lower)
-
-    return counted.groupBy("column_no").agg(
-        *(quantile(place).alias(name) for name, place in places.items())
+    lower, upper = F.min("number"), F.max("number")
+    return (
+        neighbours.repartition("column_no")
+        .groupBy("column_no", "no")
+        .agg((lower + F.max(F.col("place") % 1) * (upper - lower)).alias("value"))
+        .groupBy("column_no")
+        .agg(F.sort_array(F.collect_list(F.struct("no", "value"))).value.alias("quantiles"))
     )

@@ -127,11 +127,6 @@ def train_test_split(
     return table.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 
-def has_both_classes(table: DataFrame) -> bool:
-    """Whether there are buyers as well as non-buyers to learn from."""
-    return bool(table.agg(F.min("target") < F.max("target")).first()[0])
-
-
 def leakage_audit(table: DataFrame, variant: str) -> DataFrame:
     """The share of buyers among a training table's rows with and without history.
 

@@ -1,15 +1,13 @@
 """Training jobs: from the raw tables to a fitted model, its scores and its hold-out reports."""
 
-from dataclasses import asdict
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.models.boosted import BoostingParams, fit_boosted_trees, tree_importances
-from salescope.models.features import LinearEncoder, fit_scaler
+from salescope.models.features import LinearEncoder, TrainingFacts
 from salescope.models.logistic import fit_logistic, logistic_coefficients
-from salescope.models.persistence import check_same_scores, load_model, save_model
+from salescope.models.persistence import load_model, predict_as_fitted, save_model
 from salescope.models.scoring import predict_label
 from salescope.models.tracking import RunStore, new_run_id
 from salescope.operators import evaluation, roc
@@ -30,10 +28,6 @@ _LOGGED_AS = {
 }
 
 
-class EmptyTrainingTable(ValueError):
-    """There is nothing to learn from. The job stops, and any earlier model stays in place."""
-
-
 def side(table: DataFrame, split: str) -> DataFrame:
     """The ``train`` or the ``test`` rows of a table that has been split."""
     return table.where(F.col("split") == split)
@@ -47,24 +41,22 @@ def run_metrics(predicted: DataFrame) -> dict[str, float | None]:
 
 def fit_boosted_on_split(table: DataFrame, params: BoostingParams, seed: int = 0) -> PipelineModel:
     """Fit trees to the train rows of a split table, scaled by the ranges of all its rows."""
-    return fit_boosted_trees(side(table, "train"), params, fit_scaler(table), seed)
+    return fit_boosted_trees(side(table, "train"), params, _facts_of_split(table), seed)
 
 
-def _non_empty(table: DataFrame) -> DataFrame:
-    if table.isEmpty():
-        raise EmptyTrainingTable("no dated sale has a customer with a territory and a subchannel")
-    return table
+def _facts_of_split(table: DataFrame) -> TrainingFacts:
+    return TrainingFacts.of(table, trains=F.col("split") == "train")
 
 
 def _split_training_table(
     sales: DataFrame, customers: DataFrame, output_dir: str, brand: str, seed: int
 ) -> DataFrame:
     table = build_training_table(sales, customers, output_dir, brand)["training_table"]
-    return train_test_split(_non_empty(table), seed=seed)
+    return train_test_split(table, seed=seed)
 
 
-def _write_scores(model: PipelineModel, table: DataFrame, output_dir: str) -> DataFrame:
-    return write_table(predict_label(model, table).select(*_SCORE_COLUMNS), f"{output_dir}/scores")
+def _write_scores(predicted: DataFrame, output_dir: str) -> DataFrame:
+    return write_table(predicted.select(*_SCORE_COLUMNS), f"{output_dir}/scores")
 
 
 def train_logistic(
@@ -76,9 +68,10 @@ def train_logistic(
 ) -> dict[str, DataFrame]:
     """Fit the logistic model to four fifths of the training table and report on the rest."""
     table = _split_training_table(sales, customers, output_dir, brand, seed)
-    encoder = LinearEncoder.fit(table)
-    model = fit_logistic(side(table, "train"), encoder)
-    scores = _write_scores(model, table, output_dir)
+    facts = _facts_of_split(table).require_rows()
+    encoder = LinearEncoder.fit(table, facts.scaler)
+    model = fit_logistic(side(table, "train"), encoder, facts=facts)
+    scores = _write_scores(predict_label(model, table), output_dir)
     test = side(scores, "test")
     reports = {
         "roc_curve": roc.roc_curve(test),
@@ -119,7 +112,7 @@ def save_forecast_model(
 ) -> dict[str, DataFrame]:
     """Fit trees to all of the point-in-time table, and save the ``model`` to score the future."""
     tables = build_training_table(sales, customers, output_dir, brand, point_in_time=True)
-    table = _non_empty(tables["training_table"])
+    table = tables["training_table"]
     save_model(fit_boosted_trees(table, params), f"{output_dir}/model", table)
     return tables
 
@@ -138,8 +131,7 @@ def train_boosted(
     """
     fitted, table = save_boosted_model(sales, customers, output_dir, params, brand, seed)
     model = load_model(sales.sparkSession, f"{output_dir}/model")
-    check_same_scores(fitted, model, side(table, "test"))
-    scores = _write_scores(model, table, output_dir)
+    scores = _write_scores(predict_as_fitted(model, fitted, table), output_dir)
     reports = {
         "confusion_matrix": evaluation.confusion_matrix(side(scores, "test")),
         "classification_report": evaluation.classification_report(side(scores, "test")),
@@ -164,5 +156,5 @@ def train_and_log(
     metrics = run_metrics(predict_label(model, side(table, "test")))
     run_id = new_run_id()
     save_model(model, store.model_path(run_id), side(table, "train"))
-    store.log_run(experiment, run_id, asdict(params), metrics)
+    store.log_run(experiment, run_id, params.logged(), metrics)
     return run_id

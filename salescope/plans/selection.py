@@ -1,7 +1,6 @@
 """Jobs that choose between models. Each takes a stored training table with leak-free features."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 from functools import partial
 from itertools import product
 
@@ -10,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.models.boosted import BoostingParams, TreeTrainer, fit_boosted_trees
-from salescope.models.features import LinearEncoder
+from salescope.models.features import LinearEncoder, TrainingFacts
 from salescope.models.logistic import fit_logistic
 from salescope.models.persistence import save_model
 from salescope.models.scoring import more_likely_than_not, predict_label, predict_probability
 from salescope.models.tracking import RunStore, new_run_id
 from salescope.operators import evaluation, roc
-from salescope.operators.training import TRAINING_KEY, has_both_classes, train_test_split
+from salescope.operators.training import TRAINING_KEY, train_test_split
 from salescope.plans.modelling import run_metrics, side
 from salescope.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
 from salescope.session import run_concurrently
@@ -45,7 +44,7 @@ def train_with_early_stopping(
     ``losses`` has the mean log loss on both sides after each round.
     """
     table = train_test_split(table, seed=seed)
-    trainer = TreeTrainer(side(table, "train"), seed=seed)
+    trainer = TreeTrainer(side(table, "train"), params, seed=seed)
     fit = trainer.fit_until_stalled(side(table, "test"), params)
     save_model(fit.model, f"{output_dir}/model", table)
     per_round = enumerate(zip(fit.train_losses, fit.validation_losses, strict=True), start=1)
@@ -80,7 +79,7 @@ def search_parameters(
         predicted = predict_label(model, side(table, "test"))
         predicted = materialize(predicted.select("target", "score", "prediction"))
         metrics = run_metrics(predicted) | {"score_auc": roc.roc_auc(predicted).first()["auc"]}
-        store.log_run(experiment, new_run_id(), asdict(params), metrics)
+        store.log_run(experiment, new_run_id(), params.logged(), metrics)
         return model, metrics["accuracy_score"], metrics["score_auc"]
 
     outcomes = run_concurrently(spark, [partial(run_trial, params) for params in settings])
@@ -109,11 +108,13 @@ def backtest(
     months = table.select("month").distinct().orderBy(F.desc("month")).limit(held_out_months)
     cutoff = F.lit(months.agg(F.min("month")).first()[0])
     past, recent = table.where(F.col("month") < cutoff), table.where(F.col("month") >= cutoff)
+    facts = TrainingFacts.of(past)
+    encoder = partial(LinearEncoder.fit, past, facts.scaler)
     fits = {
-        "logistic_score": lambda: fit_logistic(past, LinearEncoder.fit(past)),
-        "boosted_score": lambda: fit_boosted_trees(past, params),
+        "logistic_score": lambda: fit_logistic(past, encoder(), facts=facts),
+        "boosted_score": lambda: fit_boosted_trees(past, params, facts),
     }
-    if has_both_classes(past):
+    if facts.has_both_classes:
         models = run_concurrently(table.sparkSession, list(fits.values()))
         for name, model in zip(fits, models, strict=True):
             recent = predict_probability(model, recent, name)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.models.boosted import COMPACT
 from salescope.operators import slices
 from salescope.operators.cleaning import attach_customers, dated_sales, enrich_sales
 from salescope.operators.slices import Slice
@@ -114,9 +113,8 @@ WHERE territory = 'Norte' AND subchannel = 'Tienda'"""
 @empty_if_untrained("month date, n_rows bigint, n_predicted bigint, prediction_rate double")
 def score_slice(spark: SparkSession, data_dir: str, chosen: Slice = DEFAULT_SLICE) -> DataFrame:
     """One slice's monthly share of predicted buyers, from a fresh export and saved model."""
-    paths = publish_dashboard_inputs(
-        *read_inputs(spark, data_dir), scratch_folder(spark, "dashboard"), COMPACT
-    )
+    output_dir = scratch_folder(spark, "dashboard")
+    paths = publish_dashboard_inputs(*read_inputs(spark, data_dir), output_dir)
     return scoring.score_slice(spark, paths.export, paths.model, chosen).drop("mean_score")
 
 
@@ -127,5 +125,5 @@ def score_slice(spark: SparkSession, data_dir: str, chosen: Slice = DEFAULT_SLIC
 def score_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slice's monthly purchase probability beside its actual share of buyers."""
     output_dir = scratch_folder(spark, "dashboard")
-    paths = publish_dashboard_inputs(*read_inputs(spark, data_dir), output_dir, COMPACT)
+    paths = publish_dashboard_inputs(*read_inputs(spark, data_dir), output_dir)
     return scoring.score_all_slices(spark, paths.export, paths.model, output_dir)["slice_scores"]

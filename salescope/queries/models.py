@@ -1,14 +1,10 @@
-"""Training, comparing and applying the purchase models.
-
-Where a query leaves the size of the boosted model open, it trains the ``COMPACT`` one.
-"""
+"""Training, comparing and applying the purchase models."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.models import boosted, logistic
-from salescope.models.boosted import COMPACT
-from salescope.models.features import LinearEncoder
+from salescope.models.features import EmptyTrainingTable, LinearEncoder, TrainingFacts
 from salescope.models.tracking import RunStore
 from salescope.operators import training
 from salescope.plans import modelling, scoring, selection
@@ -34,41 +30,55 @@ def logistic_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the logistic model fitted to all rows; none if a class is absent."""
     table = materialize(training.training_table(*read_inputs(spark, data_dir)))
-    if not training.has_both_classes(table):
+    facts = TrainingFacts.of(table)
+    if not facts.has_both_classes:
         return small_frame(spark, [], logistic.COEFFICIENTS)
-    encoder = LinearEncoder.fit(table)
-    return logistic.logistic_coefficients(spark, logistic.fit_logistic(table, encoder), encoder)
+    encoder = LinearEncoder.fit(table, facts.scaler)
+    model = logistic.fit_logistic(table, encoder, facts=facts)
+    return logistic.logistic_coefficients(spark, model, encoder)
 
 
 @empty_if_untrained(_SCORES)
 def boosted_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row's score from the saved boosted model, fitted to a random four fifths."""
     output_dir = scratch_folder(spark, "boosted")
-    return modelling.train_boosted(*read_inputs(spark, data_dir), output_dir, COMPACT)["scores"]
+    return modelling.train_boosted(*read_inputs(spark, data_dir), output_dir)["scores"]
 
 
 def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four features, ranked by their importance in the boosted model."""
+    """The four features, ranked by their importance in the boosted model; all 0 without rows."""
     table = materialize(training.training_table(*read_inputs(spark, data_dir)))
-    model = modelling.fit_boosted_on_split(training.train_test_split(table), COMPACT)
+    try:
+        model = modelling.fit_boosted_on_split(training.train_test_split(table))
+    except EmptyTrainingTable:
+        model = None
     return boosted.tree_importances(spark, model)
 
 
+@empty_if_untrained(
+    """experiment string, run_id string, kind string, name string, param_value string,
+    metric_value double"""
+)
 def tracked_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged rows of one new training run, in a store that starts as a copy of the run log."""
     store = RunStore(spark, scratch_folder(spark, "runs"))
     store.import_log(read_table(spark, data_dir, "run_log"))
-    run_id = modelling.train_and_log(*read_inputs(spark, data_dir), store, "propensity", COMPACT)
+    run_id = modelling.train_and_log(*read_inputs(spark, data_dir), store, "propensity")
     logged = store.log().where(F.col("run_id") == run_id)
     return logged.select("experiment", "run_id", "kind", "name", "param_value", "metric_value")
 
 
+@empty_if_untrained("round_no int, train_loss double, validation_loss double, is_best boolean")
 def boosted_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's losses after each tree, until more trees stop helping."""
     table = _point_in_time_table(spark, data_dir)
     return selection.train_with_early_stopping(table, scratch_folder(spark, "stopping"))["losses"]
 
 
+@empty_if_untrained(
+    """depth int, learning_rate double, n_train bigint, n_test bigint, accuracy double, auc double,
+    is_best boolean"""
+)
 def boosted_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out results of the boosted model under four settings, with the best one marked."""
     table, output_dir = _point_in_time_table(spark, data_dir), scratch_folder(spark, "search")
@@ -79,12 +89,16 @@ def boosted_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' scores for the three latest months, after training on all earlier ones."""
     table, output_dir = _point_in_time_table(spark, data_dir), scratch_folder(spark, "backtest")
-    return selection.backtest(table, output_dir, params=COMPACT)["scores"]
+    return selection.backtest(table, output_dir)["scores"]
 
 
+@empty_if_untrained(
+    """customer_id bigint, month date, territory string, subchannel string, prior_discount double,
+    prior_vol double, score double, position bigint"""
+)
 def next_month_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's chance of buying the target brand next month, ranked by territory."""
     inputs, output_dir = read_inputs(spark, data_dir), scratch_folder(spark, "next-month")
-    modelling.save_forecast_model(*inputs, output_dir, COMPACT)
+    modelling.save_forecast_model(*inputs, output_dir)
     scored = scoring.score_next_month(*inputs, f"{output_dir}/model", output_dir)
     return scored["next_month_scores"]

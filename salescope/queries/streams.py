@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.models.boosted import COMPACT
 from salescope.plans.modelling import save_forecast_model
 from salescope.queries.shared_sql import (
     HISTORY_VIEWS_SQL,
@@ -70,7 +69,7 @@ STREAM_CUSTOMER_HISTORY_SQL = f"{HISTORY_VIEWS_SQL} SELECT * FROM active_months"
 def stream_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buying customer's latest purchase probability, from a model saved beforehand."""
     (ledger, customers), output_dir = read_inputs(spark, data_dir), scratch_folder(spark, "stream")
-    save_forecast_model(ledger, customers, output_dir, COMPACT)
+    save_forecast_model(ledger, customers, output_dir)
     return sales.start_customer_scoring(
         _arriving_sales(spark, data_dir), customers, f"{output_dir}/model", output_dir
     ).result()

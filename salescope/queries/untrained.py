@@ -6,14 +6,14 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from salescope.plans.modelling import EmptyTrainingTable
+from salescope.models.features import EmptyTrainingTable
 from salescope.sources.storage import small_frame
 
 Query = Callable[..., DataFrame]
 
 
 def empty_if_untrained(columns: str) -> Callable[[Query], Query]:
-    """Mark a query that scores the customers it trains on: without any, it has no rows."""
+    """Mark a query that has no rows, but these columns, when there is nothing to train on."""
 
     def decorate(query: Query) -> Query:
         @wraps(query)

@@ -2,14 +2,16 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from salescope.models.boosted import BoostingParams
-from salescope.models.persistence import load_model
+from salescope.models.boosted import BoostingParams, fit_boosted_trees
+from salescope.models.features import FEATURES
+from salescope.models.persistence import load_model, save_model
 from salescope.models.scoring import predict_label
 from salescope.models.tracking import RunStore
 from salescope.operators.slices import Slice
@@ -19,6 +21,8 @@ from salescope.plans.dashboard import publish_dashboard_inputs
 from salescope.plans.export import read_base_table
 from salescope.queries import dashboard, models, streams
 from salescope.queries.shared_sql import HISTORY_VIEWS_SQL
+from salescope.schemas import TRAINING
+from salescope.sources.csv import write_csv
 from salescope.sources.tables import read_inputs
 from tests.brute_force import (
     design_matrix,
@@ -27,7 +31,7 @@ from tests.brute_force import (
     newton_weights,
     roc_area,
 )
-from tests.building import loyal_tables, write_data_folder
+from tests.building import frame, loyal_tables, write_data_folder
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.failing import Stop
 
@@ -143,12 +147,8 @@ def test_a_tracked_run_logs_four_parameters_and_five_metrics(result_of, table, h
     params = {row.name: row.param_value for row in rows if row.kind == "param"}
     metrics = {row.name: row.metric_value for row in rows if row.kind == "metric"}
     assert len(rows) == 9 and {row[:2] for row in rows} == {("propensity", rows[0].run_id)}
-    assert params == {
-        "iterations": "10",
-        "early_stopping_rounds": None,
-        "learning_rate": "0.3",
-        "depth": "4",
-    }
+    unset = ["iterations", "early_stopping_rounds", "learning_rate", "depth"]
+    assert params == dict.fromkeys(unset)
     harmonic_mean = 2 / (1 / metrics["precision_score"] + 1 / metrics["recall_score"])
     assert metrics["f1_score"] == pytest.approx(harmonic_mean)
     assert metrics["accuracy_score"] >= leak_accuracy(table.merge(held_out)) - 0.01
@@ -162,6 +162,7 @@ def test_a_stopped_run_is_not_logged_and_a_finished_one_has_its_model(spark, odd
     assert store.log().isEmpty()
     run_id = modelling.train_and_log(*inputs, store, "trial", params)
     assert rows_of(store.log().groupBy("run_id").count()) == [(run_id, 9)]
+    assert store.log().where("name = 'iterations'").first().param_value == "2"
     assert load_model(spark, store.model_path(run_id)).stages[-1].getNumTrees in (1, 2)
 
 
@@ -233,22 +234,29 @@ def test_slice_scores_are_nearer_the_buyer_rates_than_the_overall_rate_is(result
     assert model_miss < (found.buyer_rate - overall).abs() @ found.n_rows
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        models.logistic_coefficients,
-        models.logistic_propensity,
-        models.boosted_propensity,
-        models.model_backtest,
-        dashboard.score_slice,
-        dashboard.score_all_slices,
-        streams.stream_score_customers,
-    ],
-)
+@pytest.mark.parametrize("query", QUERIES)
 @pytest.mark.parametrize("data_dir", ["built"], indirect=True)
-def test_empty_tables_give_no_rows_in_the_usual_columns(spark, empty_dir, result_of, query):
+def test_empty_tables_give_the_usual_columns(spark, empty_dir, result_of, query):
+    unimportant = [(name, 0, place) for place, name in enumerate(sorted(FEATURES), start=1)]
     nothing = query(spark, empty_dir)
-    assert nothing.isEmpty() and nothing.dtypes == result_of(query).dtypes
+    assert rows_of(nothing) == (unimportant if query is models.tree_importances else [])
+    assert nothing.dtypes == result_of(query).dtypes
+
+
+def test_a_slice_is_rescaled_by_its_own_range_unless_asked_otherwise(spark, tmp_path):
+    january = date(2024, 1, 1)
+    rows = [(vol, january, "Sur", "Bar", 0.0, float(vol), int(vol > 50)) for vol in range(101)]
+    table, export, model = frame(spark, rows, TRAINING), f"{tmp_path}/export", f"{tmp_path}/model"
+    save_model(fit_boosted_trees(table, BoostingParams(iterations=1, depth=1)), model, table)
+    small = table.where("prior_vol IN (10, 12, 17, 19, 20)").selectExpr("*", "'Marca1' AS brand")
+    write_csv(small, export)
+
+    # The model predicts a purchase above the middle of the range: 50 in training, 15 in the slice.
+    for refit_scaler, n_predicted in ((True, 3), (False, 0)):
+        chosen = Slice("Sur", "Bar", "Marca1")
+        rates = scoring.score_slice(spark, export, model, chosen, refit_scaler)
+        assert rows_of(rates.drop("mean_score")) == [(january, 5, n_predicted, n_predicted / 5)]
+    assert scoring.score_slice(spark, export, model, chosen).first().n_predicted == 3
 
 
 def test_slice_scores_equal_scoring_every_exported_row(spark, odd_dir, tmp_path):

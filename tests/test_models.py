@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from salescope.models.boosted import (
@@ -16,8 +17,8 @@ from salescope.models.boosted import (
 )
 from salescope.models.features import Categories, LinearEncoder, fit_scaler, minmax_scale
 from salescope.models.logistic import fit_logistic
-from salescope.models.persistence import load_model, load_signature, save_model
-from salescope.models.scoring import predict_label, predict_probability
+from salescope.models.persistence import load_model, load_signature, predict_as_fitted, save_model
+from salescope.models.scoring import predict_label, predict_probability, rescaled_to
 from salescope.models.tracking import RunStore
 from salescope.operators.training import train_test_split
 from salescope.plans.modelling import fit_boosted_on_split
@@ -93,6 +94,29 @@ def test_neither_test_labels_nor_the_arrangement_affect_the_trees(planted, trees
     assert_same_rows(predict_label(refitted, planted), predict_label(trees, planted))
 
 
+def test_zero_keeps_a_bin_of_its_own_among_a_million_rows_without_keys(spark):
+    table = spark.range(1_000_000).selectExpr(
+        "'Sur' AS territory",
+        "'Bar' AS subchannel",
+        "0D AS prior_discount",
+        "double(IF(id % 10 < 7, 0, id % 5000)) AS prior_vol",
+        "int(id % 10 >= 7) AS target",
+    )
+    model = fit_boosted_trees(table, BoostingParams(iterations=1, depth=1, bins=8))
+    assert predict_label(model, table.limit(5000)).where("prediction <> target").isEmpty()
+
+
+def test_too_many_categories_are_refused(planted):
+    with pytest.raises(ValueError, match="over 4 categories"):
+        fit_boosted_trees(planted, BoostingParams(max_categories=4))
+
+
+def test_scores_that_changed_in_saving_fail_the_job(planted, trees):
+    changed = rescaled_to(trees, planted.where("prior_vol > 500"))
+    with pytest.raises(SparkRuntimeException, match="does not score as the fitted one"):
+        predict_as_fitted(changed, trees, planted).collect()
+
+
 def test_both_models_fit_a_single_row_but_not_an_empty_table(spark, planted, stranger):
     boosted = fit_boosted_trees(stranger, TINY)
     for model in (boosted, fit_logistic(stranger, LinearEncoder.fit(stranger))):
