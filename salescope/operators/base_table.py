@@ -23,6 +23,7 @@ from salescope.operators.history import (
 )
 from salescope.operators.joins import lookup_join
 from salescope.operators.ordering import BlockedWindow
+from salescope.operators.sampling import balancing_sample
 from salescope.schemas import CUSTOMERS, LEDGER_ORDER, TARGET_BRAND
 from salescope.session import task_count
 from salescope.sources.storage import materialize
@@ -41,22 +42,33 @@ BASE_COLUMNS = (
     "month_label",
 )
 
+# A customer-month is paired in one piece for about this many pairs, up to four pieces per task.
+_PAIRS_PER_PIECE = 64
+_PIECES_PER_TASK = 4
+
 
 def labelled_sales(
     sales: DataFrame,
     customers: DataFrame,
     brand: str = TARGET_BRAND,
     order: Sequence[str] = LEDGER_ORDER,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """The base table before history is attached, with each customer's ``n_versions``."""
     dated = dated_sales(dedup_rows(sales, order))
     versions = customer_versions(customers).select(*CUSTOMERS.names, "n_versions")
-    joined = lookup_join(dated, versions, ["customer_id"], "left", order, sample_from=sales)
+    sampled = sales if sample_from is None else sample_from
+    joined = lookup_join(dated, versions, ["customer_id"], "left", order, sampled)
     return label_target(joined, brand).withColumn("month_label", format_month())
 
 
 def _sales_with_history(
-    sales: DataFrame, customers: DataFrame, months: DataFrame, brand: str, order: Sequence[str]
+    sales: DataFrame,
+    customers: DataFrame,
+    months: DataFrame,
+    brand: str,
+    order: Sequence[str],
+    sample_from: DataFrame,
 ) -> DataFrame:
     """``labelled_sales`` with the columns of each sale's row in ``months``, if it has one.
 
@@ -76,7 +88,7 @@ def _sales_with_history(
         )
     )
     dated = label_target(dated_sales(dedup_rows(sales, order)), brand)
-    joined = lookup_join(dated, packed, ["customer_id"], "left", order, sample_from=sales)
+    joined = lookup_join(dated, packed, ["customer_id"], "left", order, sample_from)
     return joined.withColumn("_figures", F.col("_months")[F.col("month")]).select(
         *order,
         *CUSTOMER_MONTH,
@@ -94,8 +106,9 @@ def base_table(
     order: Sequence[str] = LEDGER_ORDER,
 ) -> DataFrame:
     """One row per distinct dated sale and customer version, with its month's history features."""
-    months = brand_months(brand_stretches(sales, brand, order))
-    attached = _sales_with_history(sales, customers, months, brand, order)
+    sample = balancing_sample(sales.select("customer_id", "ym", "brand", *order))
+    months = brand_months(brand_stretches(sales, brand, order, sample))
+    attached = _sales_with_history(sales, customers, months, brand, order, sample)
     return attached.withColumns(history_features()).select(*order, *BASE_COLUMNS)
 
 
@@ -107,7 +120,7 @@ def point_in_time_base_table(
 ) -> DataFrame:
     """The rows of ``base_table`` with totals of strictly earlier months, each sale once."""
     months = point_in_time_months(sales, brand, order).drop("target")
-    attached = _sales_with_history(sales, customers, months, brand, order)
+    attached = _sales_with_history(sales, customers, months, brand, order, sample_from=sales)
     return fill_missing_history(attached).select(*order, *BASE_COLUMNS)
 
 
@@ -151,43 +164,63 @@ def expanded_base_table(
     discounts. A month of ``n`` rows, ``k`` of them the brand's, thus becomes ``n * k**3`` rows:
     run ``fanout_audit`` first, and pass only the sales of the customers that are needed.
     """
-    of_brand = filter_brand(sales, brand)
-    sized = lookup_join(
-        attributable_sales(dedup_rows(of_brand)),
-        _joined_month_sizes(of_brand, customers, brand),
-        CUSTOMER_MONTH,
-        "inner",
-        LEDGER_ORDER,
-        dated_sales(of_brand),
-    )
+    sample = dated_sales(balancing_sample(sales.select("customer_id", "ym", "brand", "seq")))
+    brand_sample = filter_brand(sample, brand)
+    sizes = materialize(_joined_month_sizes(sales, customers, brand))
+    of_brand = attributable_sales(dedup_rows(filter_brand(sales, brand)))
+    sized = lookup_join(of_brand, sizes, CUSTOMER_MONTH, "inner", LEDGER_ORDER, brand_sample)
+
+    n, k = F.col("n_rows").cast("double"), F.col("n_target")
     vol_copies = F.col("n_versions")
-    discount_copies = F.col("n_versions") * F.col("n_target")
+    discount_copies = F.col("n_versions") * k
     amounts = {
         "prior_vol": vol_copies * F.col("vol"),
         "prior_discount": discount_copies * abs_discount(),
     }
-    window = BlockedWindow(of_brand, ["customer_id"], ["ym", "seq"])
+    window = BlockedWindow(brand_sample, ["customer_id"], ["ym", "seq"])
     offers = materialize(window.with_totals(sized, before=amounts))
-    rows = labelled_sales(sales, customers, brand)
-    rows = attach_history(rows, offers, "prior_vol", F.col("vol"), vol_copies)
-    rows = attach_history(rows, offers, "prior_discount", abs_discount(), discount_copies)
+
+    rows = labelled_sales(sales, customers, brand, sample_from=sample).drop("n_versions")
+    rows = lookup_join(rows, sizes, CUSTOMER_MONTH, "left", LEDGER_ORDER, sample)
+    rows = rows.withColumn("lot", F.xxhash64("seq", "territory", "subchannel"))
+    rows = attach_history(rows, offers, "prior_vol", F.col("vol"), vol_copies, n * k)
+    rows = attach_history(rows, offers, "prior_discount", abs_discount(), discount_copies, n * k**3)
     return rows.select("seq", *BASE_COLUMNS)
 
 
 def attach_history(
-    rows: DataFrame, offers: DataFrame, name: str, amount: Column, copies: Column
+    rows: DataFrame, offers: DataFrame, name: str, amount: Column, copies: Column, n_pairs: Column
 ) -> DataFrame:
     """Pair every row with each offer of its customer and month; a row without one gets 0.
 
     A row of ``offers`` stands for ``copies`` equal sales. The first offers the total in column
-    ``name``, each further one ``amount`` more, and all offer 0 if the amount is null. The copies
-    are spelled out last, after the pairs have been spread over the cluster.
+    ``name``, each further one ``amount`` more, and all offer 0 if the amount is null.
+
+    A few rows can make very many pairs, so a month is split by ``n_pairs``, the size of its result,
+    which both sides know. Its rows are dealt over the pieces by the hash in their column ``lot``,
+    and its offers are copied to every piece. Each pair gets a ``lot`` of its own.
     """
-    packed = offers.select(*CUSTOMER_MONTH, name, amount.alias("_step"), copies.alias("_copies"))
-    pairs = rows.join(packed, list(CUSTOMER_MONTH), "left")
+    tasks = task_count(rows.sparkSession)
+    most = F.lit(_PIECES_PER_TASK * tasks)
+    # Rows without any offer can go anywhere.
+    pieces = F.ceil(F.least(F.nullifzero(n_pairs) / _PAIRS_PER_PIECE, most))
+
+    def dealt(df: DataFrame, piece: Column) -> DataFrame:
+        """A month's pieces go to the tasks in turn. Adaptive execution must not merge them."""
+        first_task = F.pmod(F.xxhash64(*CUSTOMER_MONTH), F.lit(tasks))
+        task = ((first_task + F.col("_piece")) % tasks).cast("int")
+        placed = df.withColumn("_piece", piece).withColumn("_task", task)
+        return placed.repartitionById(tasks, "_task")
+
+    keys = [*CUSTOMER_MONTH, "_piece", "_task"]
+    copied = dealt(offers, F.explode(F.sequence(F.lit(0), pieces - 1))).select(
+        *keys, name, amount.alias("_step"), copies.alias("_copies"), F.col("seq").alias("_offer")
+    )
     return (
-        pairs.repartition(task_count(rows.sparkSession), "seq", name)
+        dealt(rows, F.pmod("lot", pieces))
+        .join(copied, keys, "left")
         .withColumn("_copy", F.explode_outer(F.sequence(F.lit(0), F.col("_copies") - 1)))
         .withColumn(name, or_zero(F.col(name) + F.col("_copy") * F.col("_step")))
-        .drop("_step", "_copies", "_copy")
+        .withColumn("lot", F.xxhash64("lot", "_offer", "_copy"))
+        .drop("_piece", "_task", "_step", "_copies", "_offer", "_copy")
     )

@@ -76,7 +76,10 @@ def _last_known(value: Column) -> Column:
 
 
 def brand_stretches(
-    sales: DataFrame, brand: str = TARGET_BRAND, order: Sequence[str] = LEDGER_ORDER
+    sales: DataFrame,
+    brand: str = TARGET_BRAND,
+    order: Sequence[str] = LEDGER_ORDER,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Summarise the brand's sales in stretches: consecutive sales of one customer and month.
 
@@ -86,7 +89,8 @@ def brand_stretches(
     sale with a volume has ahead of it within the stretch.
     """
     of_brand = filter_brand(sales, brand)
-    blocks = BlockedWindow(of_brand, ["customer_id"], ["ym", *order])
+    sampled = of_brand if sample_from is None else filter_brand(sample_from, brand)
+    blocks = BlockedWindow(sampled, ["customer_id"], ["ym", *order])
     blocked = blocks.with_block(attributable_sales(dedup_rows(of_brand, order)))
     in_stretch = Window.partitionBy(*CUSTOMER_MONTH, BLOCK).orderBy(*order)
     before = or_zero(F.sum("vol").over(in_stretch.rowsBetween(Window.unboundedPreceding, -1)))

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.columns import as_column
+from salescope.operators.sampling import SAMPLES_PER_TASK, sample_about
 from salescope.schemas import INT, schema_of
 from salescope.session import fits_broadcast, task_count
 from salescope.sources.storage import small_frame
 
 # A key is split until each piece is about this fraction of an average task's rows.
 _PIECES_PER_TASK = 4
-_SAMPLES_PER_PIECE = 50
+_SAMPLES_PER_PIECE = SAMPLES_PER_TASK // _PIECES_PER_TASK
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -83,8 +84,8 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     whatever the size of the table.
     """
     n_pieces = _PIECES_PER_TASK * task_count(facts.sparkSession)
-    fraction = min(1.0, n_pieces * _SAMPLES_PER_PIECE / max(facts.count(), 1))
-    counts = facts.sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
+    sample = sample_about(facts, n_pieces * _SAMPLES_PER_PIECE)
+    counts = sample.groupBy(*keys).agg(F.count("*").alias("_sampled"))
     largest = counts.where(F.col("_sampled") > _SAMPLES_PER_PIECE).orderBy(F.desc("_sampled"))
     rows = [(*key, math.ceil(n / _SAMPLES_PER_PIECE)) for *key, n in largest.take(n_pieces)]
     key_types = {key: facts.schema[key].dataType for key in keys}

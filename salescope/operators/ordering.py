@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from salescope.functions.columns import ColumnOrName, as_column, or_zero
 from salescope.operators.joins import join_on
+from salescope.operators.sampling import sample_about
 from salescope.session import task_count
 from salescope.sources.storage import materialize
 
@@ -141,8 +142,8 @@ class BlockedWindow:
 
 def _evenly_spaced_keys(keys: DataFrame, count: int) -> list[str]:
     """``count`` ascending keys, as JSON, that cut a fixed-size sample into equal parts."""
-    fraction = min(1.0, count * _SAMPLES_PER_BLOCK / max(keys.count(), 1))
-    sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    drawn = sample_about(keys, count * _SAMPLES_PER_BLOCK)
+    sample = drawn.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     cuts = F.transform(
         F.sequence(F.lit(0), F.lit(count - 1)),
         lambda i: F.to_json(F.col("keys")[(i / count * F.size("keys")).cast("int")]),

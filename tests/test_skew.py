@@ -1,10 +1,14 @@
 """The operators for oversized groups give the plain result, and do spread the work."""
 
+from operator import itemgetter
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salescope.functions.columns import or_zero
+from salescope.operators import base_table
 from salescope.operators.joins import align_aggregates, join_on, lookup_join, unseen_rows
 from salescope.operators.ordering import (
     BLOCK,
@@ -14,7 +18,9 @@ from salescope.operators.ordering import (
     sort_by_measure,
     top_per_group,
 )
-from tests.building import frame
+from salescope.schemas import CUSTOMERS, SALES
+from tests.brute_force import expanded_rows
+from tests.building import frame, sale
 from tests.comparing import assert_same_rows, rows_of
 
 N_ROWS = 30_000
@@ -55,6 +61,28 @@ def test_salted_join_spreads_an_oversized_key_without_adaptive_execution(spark):
     assert largest_share(salted.withColumn("task", F.spark_partition_id()), "task") < 0.1
 
 
+def test_no_task_makes_over_a_quarter_of_a_large_months_history_pairs(shuffling_spark):
+    brands, customers = ["Marca1"] * 6 + ["Marca2"] * 194, [(1, "Sur", "Bar")]
+    sales = [sale(seq, brand=b, vol=seq + 1.0, discount=-2.0 * seq) for seq, b in enumerate(brands)]
+    inputs = frame(shuffling_spark, sales, SALES), frame(shuffling_spark, customers, CUSTOMERS)
+    attach, results = base_table.attach_history, []
+
+    def recording(*arguments):
+        results.append(attach(*arguments))
+        return results[-1]
+
+    with patch.object(base_table, "attach_history", recording):
+        expanded = base_table.expanded_base_table(*inputs)
+    for pairs in results:
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("Join") < plan.index("Exchange"), "pairs must stay where they are made"
+        assert largest_share(pairs.withColumn("task", F.spark_partition_id()), "task") <= 0.25
+    literal = expanded_rows(sales, customers, "Marca1")
+    columns = ("seq", "prior_vol", "prior_discount")
+    assert len(results) == 2
+    assert_same_rows(expanded.select(*columns), map(itemgetter(*columns), literal))
+
+
 def test_blocks_are_balanced_and_follow_the_order(spark):
     rows = skewed(spark)
     blocked = BlockedWindow(rows, ["key"], ["seq"]).with_block(rows)
