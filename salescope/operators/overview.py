@@ -1,6 +1,6 @@
 """Table-level facts: columns, types, repeated rows and missing cells."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.columns import as_column, one_row_each, total
 from salescope.operators.cleaning import dedup_rows
+from salescope.operators.joins import join_on
 
 
 def per_table(
@@ -34,17 +35,64 @@ def table_info(df: DataFrame) -> DataFrame:
     )
 
 
+def _nulls_in_row(df: DataFrame) -> Column:
+    return sum(as_column(name).isNull().cast("int") for name in df.columns)
+
+
+def _overview(
+    n_columns: int, n_rows: Column, n_distinct: Column, n_missing: Column
+) -> dict[str, Column]:
+    return {
+        "n_rows": n_rows,
+        "n_columns": F.lit(n_columns),
+        "n_duplicate_rows": n_rows - n_distinct,
+        "n_missing_cells": n_missing,
+        "missing_share": F.try_divide(n_missing, n_rows * n_columns),
+    }
+
+
 def table_overview(df: DataFrame) -> DataFrame:
     """Rows, columns, rows that repeat an earlier one, and null cells."""
-    nulls_in_row = sum(as_column(name).isNull().cast("int") for name in df.columns)
-    n_rows, n_missing = total("_n"), total(F.col("_n") * nulls_in_row)
-    return dedup_rows(df, order=(), count_as="_n").select(
-        n_rows.alias("n_rows"),
-        F.lit(len(df.columns)).alias("n_columns"),
-        (n_rows - F.count("*")).alias("n_duplicate_rows"),
-        n_missing.alias("n_missing_cells"),
-        F.try_divide(n_missing, n_rows * len(df.columns)).alias("missing_share"),
+    n_missing = total(F.col("_n") * _nulls_in_row(df))
+    figures = _overview(len(df.columns), total("_n"), F.count("*"), n_missing)
+    distinct = dedup_rows(df, order=(), count_as="_n")
+    return distinct.select(*(figure.alias(name) for name, figure in figures.items()))
+
+
+def sales_overviews(sales: DataFrame, customers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``table_overview`` of the sales and of the enriched sales, under two ``names``.
+
+    Distinct sales joined to distinct customers have no repeats, and their other figures follow
+    from counts per customer. So the sales are shuffled once, and never joined.
+    """
+    nulls, details = _nulls_in_row(sales), customers.drop("customer_id")
+    n_own, n_details = len(sales.columns), len(details.columns)
+    per_customer = (
+        dedup_rows(sales, order=(), count_as="_n")
+        .groupBy("customer_id")
+        .agg(
+            F.sum("_n").alias("n_raw"),
+            F.sum(F.col("_n") * nulls).alias("raw_nulls"),
+            F.count("*").alias("n_sales"),
+            F.sum(nulls).alias("sale_nulls"),
+        )
+    )
+    versions = (
+        customers.distinct()
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("n_versions"), F.sum(_nulls_in_row(details)).alias("detail_nulls"))
+    )
+    unmatched = {"n_versions": 1, "detail_nulls": n_details}
+    joined = join_on(per_customer, versions, ["customer_id"], "left").fillna(unmatched)
+
+    n_enriched = total(joined.n_sales * joined.n_versions)
+    n_missing = total(joined.sale_nulls * joined.n_versions + joined.n_sales * joined.detail_nulls)
+    overviews = (
+        _overview(n_own, total("n_raw"), total("n_sales"), total("raw_nulls")),
+        _overview(n_own + n_details, n_enriched, n_enriched, n_missing),
     )
+    named = zip(names, overviews, strict=True)
+    return joined.select(one_row_each({"table_name": F.lit(n), **figures} for n, figures in named))
 
 
 def distinct_shape(df: DataFrame) -> DataFrame:

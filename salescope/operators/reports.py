@@ -1,4 +1,8 @@
-"""Business reports. Rows with a null in a grouping column belong to no group."""
+"""Business reports. Rows with a null in a grouping column belong to no group.
+
+A report that takes the customers describes the enriched sales: a sale counts once for each
+different row of its customer, and once if there is none.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,79 +12,83 @@ from salescope.functions.columns import one_row_each, total
 from salescope.functions.discounts import abs_discount, discount_rate, zero_to_null
 from salescope.operators.cleaning import dated_sales
 from salescope.operators.ordering import sort_by_measure
+from salescope.operators.totals import enriched_totals
 
 
-def territory_summary(enriched: DataFrame) -> DataFrame:
+def territory_summary(distinct_sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, discount rate, revenue and volume in each territory and subchannel."""
 
     def spread_of(name: str) -> list[Column]:
-        statistics = {"min": F.min, "max": F.max, "mean": F.avg}
-        return [compute(name).alias(f"{name}_{label}") for label, compute in statistics.items()]
+        return [
+            F.min(f"{name}_min").alias(f"{name}_min"),
+            F.max(f"{name}_max").alias(f"{name}_max"),
+            F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"{name}_mean"),
+        ]
 
     return (
-        enriched.where(F.isnotnull("territory") & F.isnotnull("subchannel"))
-        .withColumn("discount_rate", discount_rate())
+        enriched_totals(distinct_sales, customers, ["territory", "subchannel", "customer_id"])
+        .where(F.isnotnull("territory") & F.isnotnull("subchannel"))
         .groupBy("territory", "subchannel")
         .agg(
             F.count_distinct("customer_id").alias("n_customers"),
             *spread_of("discount_rate"),
             *spread_of("net_rev"),
-            total("net_rev").alias("net_rev_sum"),
+            _summed("net_rev_sum"),
             *spread_of("vol"),
-            total("vol").alias("vol_sum"),
+            _summed("vol_sum"),
         )
     )
 
 
-def customer_month_counts(enriched: DataFrame) -> DataFrame:
+def customer_month_counts(distinct_sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sale lines with a brand per customer and ``ym``, whether that is a valid month or not."""
-    return (
-        enriched.where(F.isnotnull("customer_id") & F.isnotnull("ym"))
-        .groupBy("customer_id", "ym")
-        .agg(F.count("brand").alias("n_sales"))
-    )
+    keys, n_sales = ["customer_id", "ym"], F.count("brand").alias("n_sales")
+    known = distinct_sales.where(F.isnotnull("customer_id") & F.isnotnull("ym"))
+    return enriched_totals(known, customers, keys, n_sales).groupBy(*keys).agg(_summed("n_sales"))
+
+
+def _summed(name: str) -> Column:
+    return total(name).alias(name)
 
 
 def _revenue_per_unit() -> Column:
-    return F.try_divide(total("net_rev"), total("vol")).alias("revenue_per_unit")
+    return F.try_divide(total("net_rev_sum"), total("vol_sum")).alias("revenue_per_unit")
 
 
-def brand_unit_revenue(enriched: DataFrame) -> DataFrame:
+def brand_unit_revenue(distinct_sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each brand's total revenue, total volume and the ratio of the two."""
     return (
-        enriched.where(F.isnotnull("brand"))
+        enriched_totals(distinct_sales.where(F.isnotnull("brand")), customers, ["brand"])
         .groupBy("brand")
-        .agg(
-            total("net_rev").alias("net_rev_sum"),
-            total("vol").alias("vol_sum"),
-            _revenue_per_unit(),
-        )
+        .agg(_summed("net_rev_sum"), _summed("vol_sum"), _revenue_per_unit())
     )
 
 
-def line_share(enriched: DataFrame, key: str, *measures: Column) -> DataFrame:
+def line_share(
+    distinct_sales: DataFrame, customers: DataFrame, key: str, *measures: Column
+) -> DataFrame:
     """Each ``key``'s sale lines with a customer as a percentage of all lines, smallest first.
 
     The total comes from the grouped rows, before the null group is dropped, so the sales are
-    read once.
+    read once. ``measures`` are further aggregates over the ``enriched_totals``.
     """
-    groups = enriched.groupBy(key).agg(
-        F.count("*").alias("_lines"), F.count("customer_id").alias("n_sales"), *measures
-    )
-    share = 100 * F.col("n_sales") / F.sum("_lines").over(Window.partitionBy())
-    extra = groups.drop(key, "_lines", "n_sales").columns
+    n_sales = F.count("customer_id").alias("n_sales")
+    totals = enriched_totals(distinct_sales, customers, [key], n_sales)
+    groups = totals.groupBy(key).agg(_summed("n_lines"), _summed("n_sales"), *measures)
+    share = 100 * F.col("n_sales") / F.sum("n_lines").over(Window.partitionBy())
+    extra = groups.drop(key, "n_lines", "n_sales").columns
     shares = groups.select(key, "n_sales", share.alias("share_pct"), *extra)
     return sort_by_measure(shares.where(F.isnotnull(key)), "n_sales", key)
 
 
-def brand_share(enriched: DataFrame) -> DataFrame:
+def brand_share(distinct_sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each brand's share of all sale lines, beside its revenue per unit."""
-    return line_share(enriched, "brand", _revenue_per_unit())
+    return line_share(distinct_sales, customers, "brand", _revenue_per_unit())
 
 
-def segment_share(enriched: DataFrame) -> DataFrame:
+def segment_share(distinct_sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each product segment's share of all sale lines."""
-    return line_share(enriched, "segment")
+    return line_share(distinct_sales, customers, "segment")
 
 
 def segment_discount_trend(distinct_sales: DataFrame) -> DataFrame:
@@ -101,18 +109,20 @@ def segment_discount_trend(distinct_sales: DataFrame) -> DataFrame:
     )
 
 
-def segment_territory_mix(enriched: DataFrame) -> DataFrame:
+def segment_territory_mix(distinct_sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each segment's part of a territory's revenue, and its leading brand there by volume."""
+    keys = ["territory", "segment", "brand"]
     brands = (
-        enriched.where(F.isnotnull("territory") & F.isnotnull("segment"))
-        .groupBy("territory", "segment", "brand")
-        .agg(F.count("*").alias("n"), total("vol").alias("vol"), total("net_rev").alias("net_rev"))
+        enriched_totals(distinct_sales, customers, keys)
+        .where(F.isnotnull("territory") & F.isnotnull("segment"))
+        .groupBy(*keys)
+        .agg(_summed("n_lines"), _summed("vol_sum"), _summed("net_rev_sum"))
     )
-    standing = F.when(F.isnotnull("brand"), F.struct(-F.col("vol"), "brand"))
+    standing = F.when(F.isnotnull("brand"), F.struct(-F.col("vol_sum"), "brand"))
     pairs = brands.groupBy("territory", "segment").agg(
-        F.sum("n").alias("n_sales"),
-        F.sum("vol").alias("vol_sum"),
-        F.sum("net_rev").alias("net_rev_sum"),
+        F.sum("n_lines").alias("n_sales"),
+        _summed("vol_sum"),
+        _summed("net_rev_sum"),
         F.min_by("brand", standing).alias("top_brand"),
     )
     territory_revenue = F.sum("net_rev_sum").over(Window.partitionBy("territory"))

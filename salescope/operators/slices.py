@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from salescope.functions.columns import or_zero
 from salescope.operators.base_table import base_table, expanded_base_table
+from salescope.operators.cleaning import dated_sales
 from salescope.operators.history import attributable_sales
 from salescope.operators.joins import lookup_join
 from salescope.operators.ordering import nulls_last
+from salescope.operators.totals import enriched_totals
 from salescope.schemas import LEDGER_ORDER, TARGET_BRAND
 from salescope.sources.storage import materialize
 
@@ -19,11 +21,11 @@ FILTERS = ("territory", "subchannel", "brand")
 
 @dataclass(frozen=True)
 class Slice:
-    """One choice in each of the dashboard's filters."""
+    """One choice in each of the dashboard's filters. A choice of ``None`` matches nothing."""
 
-    territory: str
-    subchannel: str
-    brand: str
+    territory: str | None
+    subchannel: str | None
+    brand: str | None
 
 
 def _located_in(territory: str, subchannel: str) -> Column:
@@ -71,19 +73,28 @@ def expanded_slice(
     return expanded_base_table(relevant, customers, target_brand).where(located)
 
 
-def _filter_values() -> list[Column]:
+def as_exported(df: DataFrame) -> DataFrame:
     """The filter columns as the dashboard sees them in an export, where empty text is null."""
-    return [F.nullif(F.col(name), F.lit("")).alias(name) for name in FILTERS]
+    return df.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in FILTERS})
 
 
-def filter_options(rows: DataFrame) -> DataFrame:
+def occupied_slices(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The filter values that occur together in dated sales, with ``n_rows`` and the first ``seq``.
+
+    Repeats count in ``n_rows``, so remove them first if it matters.
+    """
+    first_seq = F.min("seq").alias("seq")
+    totals = as_exported(enriched_totals(dated_sales(sales), customers, FILTERS, first_seq))
+    return totals.groupBy(*FILTERS).agg(first_seq, F.sum("n_lines").alias("n_rows"))
+
+
+def filter_options(occupied: DataFrame) -> DataFrame:
     """Each filter's values in order of first appearance, null included; the first is the default.
 
-    Repeats change nothing, so ``rows`` need not be distinct.
+    It takes ``occupied_slices``, as the functions below do, or the rows of a stored base table.
     """
-    combinations = rows.groupBy(*_filter_values()).agg(F.min("seq").alias("seq"))
     options = (
-        combinations.unpivot("seq", list(FILTERS), "column_name", "value")
+        occupied.unpivot("seq", list(FILTERS), "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.min("seq").alias("first_seq"))
     )
@@ -93,18 +104,15 @@ def filter_options(rows: DataFrame) -> DataFrame:
     ).withColumn("is_default", F.col("position") == 1)
 
 
-def opening_slice(rows: DataFrame) -> DataFrame:
+def opening_slice(occupied: DataFrame) -> DataFrame:
     """The slice of the filters' defaults, with its ``n_rows`` and whether it ``is_empty``.
 
     It is empty if the first sale lacks one of the values, because a null filter matches nothing.
     """
-    combinations = rows.groupBy(*_filter_values()).agg(
-        F.min("seq").alias("seq"), F.count("*").alias("n_rows")
-    )
-    defaults = combinations.agg(
+    defaults = occupied.agg(
         *(F.min_by(name, F.struct("seq", *nulls_last(name))).alias(name) for name in FILTERS)
     )
-    return _with_sizes(defaults, combinations)
+    return _with_sizes(defaults, occupied)
 
 
 def _with_sizes(slices: DataFrame, occupied: DataFrame) -> DataFrame:
@@ -113,14 +121,14 @@ def _with_sizes(slices: DataFrame, occupied: DataFrame) -> DataFrame:
     )
 
 
-def slice_availability(rows: DataFrame) -> DataFrame:
+def slice_availability(occupied: DataFrame) -> DataFrame:
     """The number of rows behind every combination of filter values, and whether it is empty.
 
     Each filter's values are numbered, and a combination is one number in the mixed radix of the
     list lengths. The combinations thus come from a distributed range, and only the three
     lengths leave the cluster.
     """
-    occupied = materialize(rows.groupBy(*_filter_values()).agg(F.count("*").alias("n_rows")))
+    occupied = materialize(occupied.drop("seq"))
     listed = occupied.unpivot([], list(FILTERS), "filter", "value").dropna().distinct()
     lengths = listed.agg(*(F.count_if(F.col("filter") == name) for name in FILTERS)).first()
     digit = F.row_number().over(Window.partitionBy("filter").orderBy("value")) - 1

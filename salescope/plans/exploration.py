@@ -6,7 +6,12 @@ from pyspark.sql.types import FractionalType
 
 from salescope.operators import reports
 from salescope.operators.associations import associations
-from salescope.operators.cleaning import enrich_sales, with_rates_and_bands
+from salescope.operators.cleaning import (
+    attach_customers,
+    dedup_rows,
+    enrich_sales,
+    with_rates_and_bands,
+)
 from salescope.operators.distributions import extremes, histograms
 from salescope.operators.joins import align_aggregates
 from salescope.operators.overview import distinct_shape, per_table, table_info, table_overview
@@ -31,17 +36,18 @@ def explore_workbooks(
     """From raw workbooks to enriched sales and the business reports on them."""
     loaded = ingest_inputs(sales_workbooks, customer_workbooks, output_dir, sheet)
     inputs = {name: loaded[name].drop(*WORKBOOK_ORDER) for name in ("sales", "customers")}
+    sales, customers = materialize(dedup_rows(loaded["sales"], WORKBOOK_ORDER)), inputs["customers"]
     enriched = write_table(
-        with_rates_and_bands(enrich_sales(loaded["sales"], inputs["customers"], WORKBOOK_ORDER)),
+        with_rates_and_bands(attach_customers(sales, customers, WORKBOOK_ORDER)),
         f"{output_dir}/enriched_sales",
     )
     summaries = {
         "table_info": per_table(inputs, table_info),
         "distinct_shape": per_table(inputs, distinct_shape),
-        "territory_summary": reports.territory_summary(enriched),
-        "customer_month_counts": reports.customer_month_counts(enriched),
-        "brand_share": reports.brand_share(enriched),
-        "segment_share": reports.segment_share(enriched),
+        "territory_summary": reports.territory_summary(sales, customers),
+        "customer_month_counts": reports.customer_month_counts(sales, customers),
+        "brand_share": reports.brand_share(sales, customers),
+        "segment_share": reports.segment_share(sales, customers),
     }
     return {**loaded, "enriched_sales": enriched, **write_tables(summaries, output_dir)}
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import slices
-from salescope.operators.cleaning import attach_customers, dated_sales, enrich_sales
+from salescope.operators.cleaning import dedup_rows
 from salescope.operators.slices import Slice
 from salescope.plans import scoring
 from salescope.plans.dashboard import publish_dashboard_inputs
@@ -23,8 +23,7 @@ _FILTER_VIEWS_SQL = f"""{SALES_VIEWS_SQL}, filters AS (
 
 def slice_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filter's values in order of first appearance, and its default."""
-    sales, customers = read_inputs(spark, data_dir)
-    return slices.filter_options(attach_customers(dated_sales(sales), customers))
+    return slices.filter_options(slices.occupied_slices(*read_inputs(spark, data_dir)))
 
 
 SLICE_FILTER_OPTIONS_SQL = f"""{_FILTER_VIEWS_SQL}, seen AS (
@@ -43,7 +42,8 @@ SELECT *, position = 1 AS is_default FROM ranked"""
 
 def opening_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slice that the dashboard opens on, and whether it has anything to show."""
-    return slices.opening_slice(dated_sales(enrich_sales(*read_inputs(spark, data_dir))))
+    sales, customers = read_inputs(spark, data_dir)
+    return slices.opening_slice(slices.occupied_slices(dedup_rows(sales), customers))
 
 
 OPENING_SLICE_SQL = f"""{_FILTER_VIEWS_SQL}, defaults AS (
@@ -58,7 +58,8 @@ FROM defaults LEFT JOIN filters USING (territory, subchannel, brand) GROUP BY AL
 
 def slice_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every combination of filter values, whether it has data."""
-    return slices.slice_availability(dated_sales(enrich_sales(*read_inputs(spark, data_dir))))
+    sales, customers = read_inputs(spark, data_dir)
+    return slices.slice_availability(slices.occupied_slices(dedup_rows(sales), customers))
 
 
 SLICE_AVAILABILITY_SQL = f"""{_FILTER_VIEWS_SQL}, pairs AS (

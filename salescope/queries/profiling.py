@@ -57,8 +57,9 @@ TABLE_INFO_SQL = _stacked_sql(
 
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, repeated rows and missing cells of both inputs and of the enriched sales."""
-    tables = {**_raw_tables(spark, data_dir), "enriched": _enriched(spark, data_dir)}
-    return overview.per_table(tables, overview.table_overview)
+    sales, customers = _raw_tables(spark, data_dir).values()
+    master = overview.per_table({"customer_master": customers}, overview.table_overview)
+    return overview.sales_overviews(sales, customers, ["sales_ledger", "enriched"]).union(master)
 
 
 def _overview_sql(table: str, columns: list[str]) -> str:

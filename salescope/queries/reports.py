@@ -6,12 +6,16 @@ from salescope.operators import reports, runs, scatter
 from salescope.operators.cleaning import dedup_rows
 from salescope.queries.cleaning import enrich_sales
 from salescope.queries.shared_sql import SALES_VIEWS_SQL
-from salescope.sources.tables import read_sales, read_table
+from salescope.sources.tables import read_customers, read_sales, read_table
+
+
+def _distinct_sales_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    return dedup_rows(read_sales(spark, data_dir)), read_customers(spark, data_dir)
 
 
 def territory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, discount rate, revenue and volume in each territory and subchannel."""
-    return reports.territory_summary(enrich_sales(spark, data_dir))
+    return reports.territory_summary(*_distinct_sales_and_customers(spark, data_dir))
 
 
 TERRITORY_SUMMARY_SQL = f"""{SALES_VIEWS_SQL}
@@ -26,7 +30,7 @@ FROM enriched WHERE territory IS NOT NULL AND subchannel IS NOT NULL GROUP BY AL
 
 def customer_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines per customer and month, which shows that this pair is no key."""
-    return reports.customer_month_counts(enrich_sales(spark, data_dir))
+    return reports.customer_month_counts(*_distinct_sales_and_customers(spark, data_dir))
 
 
 CUSTOMER_MONTH_COUNTS_SQL = f"""{SALES_VIEWS_SQL}
@@ -36,7 +40,7 @@ FROM enriched WHERE customer_id IS NOT NULL AND ym IS NOT NULL GROUP BY ALL"""
 
 def brand_unit_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue, total volume and revenue per unit of each brand."""
-    return reports.brand_unit_revenue(enrich_sales(spark, data_dir))
+    return reports.brand_unit_revenue(*_distinct_sales_and_customers(spark, data_dir))
 
 
 BRAND_UNIT_REVENUE_SQL = f"""{SALES_VIEWS_SQL}
@@ -47,7 +51,7 @@ FROM enriched WHERE brand IS NOT NULL GROUP BY brand"""
 
 def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of all sale lines beside its revenue per unit, smallest share first."""
-    return reports.brand_share(enrich_sales(spark, data_dir))
+    return reports.brand_share(*_distinct_sales_and_customers(spark, data_dir))
 
 
 BRAND_SHARE_SQL = f"""{SALES_VIEWS_SQL}
@@ -60,7 +64,7 @@ FROM enriched WHERE brand IS NOT NULL GROUP BY brand"""
 
 def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product segment's share of all sale lines, smallest share first."""
-    return reports.segment_share(enrich_sales(spark, data_dir))
+    return reports.segment_share(*_distinct_sales_and_customers(spark, data_dir))
 
 
 SEGMENT_SHARE_SQL = f"""{SALES_VIEWS_SQL}
@@ -84,7 +88,7 @@ FROM sales WHERE segment IS NOT NULL AND month IS NOT NULL GROUP BY ALL"""
 
 def segment_territory_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sales spread over segments and territories, with the leading brand of each pair."""
-    return reports.segment_territory_mix(enrich_sales(spark, data_dir))
+    return reports.segment_territory_mix(*_distinct_sales_and_customers(spark, data_dir))
 
 
 SEGMENT_TERRITORY_MIX_SQL = f"""{SALES_VIEWS_SQL}, pairs AS (

@@ -1,10 +1,19 @@
 """Properties of the physical plans that decide whether a query holds up on a large cluster."""
 
 import re
+from itertools import pairwise, takewhile
 
 import pytest
 
-from salescope.queries import cleaning, estimates, evaluation, history, profiling, reports
+from salescope.queries import (
+    cleaning,
+    dashboard,
+    estimates,
+    evaluation,
+    history,
+    profiling,
+    reports,
+)
 
 
 def plan_of(df) -> str:
@@ -40,6 +49,36 @@ def test_plans_have_no_python_no_product_and_no_window_over_a_whole_group(
             assert "_block#" in window
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.territory_summary,
+        reports.customer_month_counts,
+        reports.brand_unit_revenue,
+        reports.brand_share,
+        reports.segment_share,
+        reports.segment_territory_mix,
+        dashboard.slice_filter_options,
+        dashboard.opening_slice,
+        dashboard.slice_availability,
+        profiling.profile_overview,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_reports_total_the_sales_before_they_meet_the_customers(
+    shuffling_spark, odd_dir, monkeypatch, query
+):
+    monkeypatch.setattr("salescope.operators.slices.materialize", lambda df: df)
+    nodes = plan_of(query(shuffling_spark, odd_dir)).splitlines()
+    scans = [place for place, node in enumerate(nodes) if re.search("FileScan .*ym#", node)]
+    assert scans
+    for scan in scans:
+        above = list(takewhile(lambda node: "Join" not in node, nodes[scan::-1]))
+        shuffled = [below for below, node in pairwise(above) if "Exchange" in node]
+        assert sum("remark#" in node for node in shuffled) <= 1
+        assert re.search(r"keys=\[customer_id#\d+L(, \w+#\d+){0,2}\]", "".join(above))
+
+
 def test_repeats_collapse_before_the_only_shuffle(spark, given_dir):
     plan = plan_of(cleaning.dedup_sales(spark, given_dir))
     assert plan.count("Exchange") == 1 and "partial_min(seq" in plan and "Sort" not in plan
