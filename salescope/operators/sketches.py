@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.columns import as_column, one_row_each, or_zero
@@ -18,9 +18,20 @@ from salescope.session import task_count
 _THETA_LOG_SIZE = 14
 
 
-def _few_sketches(df: DataFrame) -> DataFrame:
-    """Make the number of partial sketches to merge follow the cluster's size, not the data's."""
-    return df.coalesce(task_count(df.sparkSession))
+def _first_level(df: DataFrame, by: Sequence[str] = ()) -> GroupedData:
+    """Group the input splits, so that no task has to merge the sketches of all of them.
+
+    Every split is sketched by a task of its own. A first level merges each group's sketches, and
+    a second one merges the groups, whose number follows the cluster's size and not the data's.
+    """
+    group = F.spark_partition_id() % task_count(df.sparkSession)
+    return df.withColumn("_group", group).groupBy(*by, "_group")
+
+
+def _for_every_column(df: DataFrame, found: DataFrame) -> DataFrame:
+    """Figures by ``column_name`` in the order of the columns; 0 for those of an empty table."""
+    names = df.sparkSession.tvf.posexplode(F.lit(df.columns)).toDF("position", "column_name")
+    return names.join(found, "column_name", "left").fillna(0).orderBy("position").drop("position")
 
 
 def _distinct_sketch(value: Column) -> Column:
@@ -35,21 +46,27 @@ def approx_quantiles(
     percents: Sequence[int] = (5, 25, 50, 75, 95),
     rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Percentiles of each column and group, off by at most ``rank_error`` of the values."""
-    fractions = [percent / 100 for percent in percents]
-    accuracy = math.ceil(1 / rank_error)
-    summaries = one_row_each(
+    """Percentiles of each column and group, off by at most ``rank_error`` of the values.
+
+    The KLL sketch is randomised. It is sized so that this bound is over six standard errors.
+    """
+    size = math.ceil(8 / rank_error)
+    sketches = one_row_each(
         {
             "column_name": F.lit(name),
             "n_values": F.count(as_column(name)),
-            "values": F.percentile_approx(as_column(name).cast("double"), fractions, accuracy),
+            "sketch": F.kll_sketch_agg_double(as_column(name).cast("double"), size),
         }
         for name in columns
     )
+    fractions = F.lit([percent / 100 for percent in percents])
+    values = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", size), fractions)
     return (
-        _few_sketches(df)
-        .groupBy(*by)
-        .agg(summaries)
+        _first_level(df, by)
+        .agg(sketches)
+        .where(F.col("n_values") > 0)
+        .groupBy(*by, "column_name")
+        .agg(F.sum("n_values").alias("n_values"), values.alias("values"))
         .select("*", F.posexplode("values").alias("place", "value"))
         .withColumn("pct", F.lit(list(percents))[F.col("place")])
         .select(*by, "column_name", "pct", "n_values", "value")
@@ -58,16 +75,18 @@ def approx_quantiles(
 
 def approx_column_distincts(df: DataFrame) -> DataFrame:
     """Each column's exact number of values and estimated number of distinct ones."""
-    return _few_sketches(df).select(
-        one_row_each(
-            {
-                "column_name": F.lit(name),
-                "n_values": F.count(as_column(name)),
-                "n_distinct": F.theta_sketch_estimate(_distinct_sketch(as_column(name))),
-            }
-            for name in df.columns
-        )
+    sketches = one_row_each(
+        {
+            "column_name": F.lit(name),
+            "n_values": F.count(as_column(name)),
+            "sketch": _distinct_sketch(as_column(name)),
+        }
+        for name in df.columns
     )
+    n_distinct = F.theta_sketch_estimate(F.theta_union_agg("sketch", _THETA_LOG_SIZE))
+    by_column = _first_level(df).agg(sketches).groupBy("column_name")
+    merged = by_column.agg(F.sum("n_values").alias("n_values"), n_distinct.alias("n_distinct"))
+    return _for_every_column(df, merged)
 
 
 def approx_frequent_values(df: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -77,21 +96,20 @@ def approx_frequent_values(df: DataFrame, min_share: float = 0.01) -> DataFrame:
     that. The sketch is off by under an eighth of ``min_share``, so the cut lies between the two.
     """
     candidates, tracked = math.ceil(2 / min_share), math.ceil(32 / min_share)
-    tops = _few_sketches(df).select(
-        one_row_each(
-            {
-                "column_name": F.lit(name),
-                "table_rows": F.count("*"),
-                "top": F.call_function(
-                    "approx_top_k",
-                    as_column(name).cast("string"),
-                    F.lit(candidates),
-                    F.lit(tracked),
-                ),
-            }
-            for name in df.columns
-        )
+    sketches = one_row_each(
+        {
+            "column_name": F.lit(name),
+            "table_rows": F.count("*"),
+            "sketch": F.call_function(
+                "approx_top_k_accumulate", as_column(name).cast("string"), F.lit(tracked)
+            ),
+        }
+        for name in df.columns
     )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
+    by_column = _first_level(df).agg(sketches).groupBy("column_name")
+    tops = by_column.agg(F.sum("table_rows").alias("table_rows"), top.alias("top"))
     values = tops.select("column_name", "table_rows", F.inline("top").alias("value", "n_rows"))
     frequent = F.col("n_rows") > 0.75 * min_share * F.col("table_rows")
     return values.where(F.isnotnull("value") & frequent).drop("table_rows")

@@ -33,7 +33,9 @@ def shuffling_spark(spark):
 
 @pytest.fixture(scope="session")
 def given_dir() -> str:
-    """Realistic tables of 50,000 sales."""
+    """Realistic tables of 50,000 sales and 1,000 documents."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of test data")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

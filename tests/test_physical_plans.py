@@ -107,5 +107,16 @@ def test_top_rows_are_cut_before_the_shuffle(spark, given_dir, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, given_dir)))
 
 
-def test_all_columns_are_sketched_in_one_scan(spark, given_dir):
-    assert plan_of(estimates.approx_column_distincts(spark, given_dir)).count("FileScan") == 1
+@pytest.mark.parametrize(
+    "query",
+    [
+        estimates.approx_quantiles,
+        estimates.approx_column_distincts,
+        estimates.approx_frequent_values,
+    ],
+)
+def test_one_scan_sketches_every_split_and_two_levels_merge_them(spark, odd_dir, query):
+    plan = plan_of(query(spark, odd_dir))
+    assert plan.count("FileScan") == 1 and "Coalesce" not in plan
+    second_level, first_level = re.findall(r"hashpartitioning\((.*?)\)", plan)[-2:]
+    assert "column_name" in second_level and "_group" in first_level
