@@ -57,7 +57,10 @@ def packed(df: DataFrame) -> Column:
 
 def unpacked(df: DataFrame, added: Mapping[str, ColumnOrName] | None = None) -> DataFrame:
     """The columns in ``row``, then the ``added`` ones, which replace any of the same name."""
+    added = added or {}
+    # They are computed apart, so that no expression can mistake a column of ``row`` for its input.
+    computed = (as_column(own).alias(f"added_{place}") for place, own in enumerate(added.values()))
     columns = {name.lower(): F.col("row")[name].alias(name) for name in df.select("row.*").columns}
-    for name, column in (added or {}).items():
-        columns[name.lower()] = as_column(column).alias(name)
-    return df.select(*columns.values())
+    for place, name in enumerate(added):
+        columns[name.lower()] = F.col(f"added_{place}").alias(name)
+    return df.select("row", *computed).select(*columns.values())

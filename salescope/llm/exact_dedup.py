@@ -79,8 +79,8 @@ def split_off_suspects(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` is certainly unique, and those whose key may be repeated.
 
-    In the first pass each partition fills a Bloom filter that also notes the bits set twice. The
-    filters are merged in shards, so they may be of any size. The bits set twice are then folded
+    In the first pass each batch of rows fills a Bloom filter that also notes the bits set twice.
+    The filters are merged in shards, so they may be of any size. The bits set twice are then folded
     into a filter of at most ``max_filter_bytes``, which is broadcast for the second pass. The
     default serves 30 million repeated keys; with more, more unique rows become suspects.
     """
