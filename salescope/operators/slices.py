@@ -134,7 +134,7 @@ def slice_availability(occupied: DataFrame) -> DataFrame:
     digit = F.row_number().over(Window.partitionBy("filter").orderBy("value")) - 1
     numbered = listed.withColumn("digit", digit)
 
-    grid, unit = rows.sparkSession.range(math.prod(lengths)), 1
+    grid, unit = occupied.sparkSession.range(math.prod(lengths)), 1
     for name, length in zip(FILTERS, lengths, strict=True):
         values = numbered.where(F.col("filter") == name).select("digit", F.col("value").alias(name))
         grid = grid.withColumn("digit", F.expr(f"id div {unit} % {length}"))

@@ -75,7 +75,8 @@ def test_reports_total_the_sales_before_they_meet_the_customers(
     for scan in scans:
         above = list(takewhile(lambda node: "Join" not in node, nodes[scan::-1]))
         shuffled = [below for below, node in pairwise(above) if "Exchange" in node]
-        assert sum("remark#" in node for node in shuffled) <= 1
+        assert all("HashAggregate" in node for node in shuffled)
+        assert sum(bool(re.search(r"keys=\[[^]]*remark#", node)) for node in shuffled) <= 1
         assert re.search(r"keys=\[customer_id#\d+L(, \w+#\d+){0,2}\]", "".join(above))
 
 
