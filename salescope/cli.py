@@ -13,11 +13,19 @@ from pyspark.sql import SparkSession
 from salescope.models.boosted import BoostingParams
 from salescope.models.tracking import RunStore
 from salescope.operators.slices import Slice
-from salescope.plans import exploration, export, ingest, modelling, scoring, selection
+from salescope.plans import (
+    exploration,
+    export,
+    ingest,
+    modelling,
+    scoring,
+    selection,
+    serving,
+    versioning,
+)
 from salescope.plans.training_data import IncrementalTrainingTable, build_training_table
 from salescope.schemas import TARGET_BRAND
 from salescope.session import build_session
-from salescope.sources.folders import stream_workbook_folder
 from salescope.sources.storage import write_table
 from salescope.sources.tables import read_customers, read_inputs, read_sales, stream_table
 from salescope.sources.workbooks import DATA_SHEET
@@ -25,9 +33,24 @@ from salescope.streaming.sales import start_customer_scoring, start_territory_su
 from salescope.streaming.workbooks import start_workbook_ingest
 
 
-def explore(spark: SparkSession, *, sales: str, customers: str, output: str) -> None:
+def explore(
+    spark: SparkSession,
+    *,
+    sales: str,
+    customers: str,
+    output: str,
+    keep_extra_columns: bool = False,
+    profile: bool = False,
+) -> None:
     """Turn two folders of workbooks into enriched sales and business reports."""
-    exploration.explore_workbooks(sales, customers, output)
+    exploration.explore_workbooks(
+        sales, customers, output, keep_extra_columns=keep_extra_columns, profile=profile
+    )
+
+
+def version_workbooks(spark: SparkSession, *, sales: str, customers: str, output: str) -> None:
+    """Record the checksum of every delivered workbook, and store each content once."""
+    versioning.version_workbooks({"sales": sales, "customers": customers}, output)
 
 
 def merge_sales(
@@ -70,6 +93,25 @@ def export_workbooks(
     export.export_base_table_from_workbooks(sales, customers, output, sheet, brand)
 
 
+def store_table(spark: SparkSession, *, data: str, output: str, brand: str = TARGET_BRAND) -> None:
+    """Store the base table and its filter lists, so that they can be read slice by slice."""
+    serving.store_base_table(*read_inputs(spark, data), output, brand)
+
+
+def slice_points(
+    spark: SparkSession,
+    *,
+    stored: str,
+    output: str,
+    territory: str,
+    subchannel: str,
+    brand: str = TARGET_BRAND,
+) -> None:
+    """Write the scatter points of one slice of a stored base table."""
+    points = serving.selection_points(spark, stored, [Slice(territory, subchannel, brand)])
+    write_table(points, f"{output}/points")
+
+
 def refresh_training(
     spark: SparkSession, *, data: str, output: str, brand: str = TARGET_BRAND
 ) -> None:
@@ -151,12 +193,35 @@ def score_all_slices(spark: SparkSession, *, table: str, model: str, output: str
     scoring.score_all_slices(spark, table, model, output)
 
 
+def log_forecast(
+    spark: SparkSession, *, data: str, runs: str, experiment: str, brand: str = TARGET_BRAND
+) -> None:
+    """Fit the boosted model to leak-free features, log it as a run and print the run's id."""
+    inputs, store = read_inputs(spark, data), RunStore(spark, runs)
+    print(modelling.log_forecast_model(*inputs, store, experiment, brand=brand))
+
+
+def score_deliveries(
+    spark: SparkSession,
+    *,
+    data: str,
+    sales: str,
+    customers: str,
+    runs: str,
+    run_id: str,
+    output: str,
+    brand: str = TARGET_BRAND,
+) -> None:
+    """Take in two folders of workbooks and score their customer-months with a logged model."""
+    inputs, store = read_inputs(spark, data), RunStore(spark, runs)
+    scoring.score_deliveries(*inputs, sales, customers, store, run_id, output, brand)
+
+
 def stream_workbooks(
     spark: SparkSession, *, workbooks: str, output: str, interval: str | None = None
 ) -> None:
     """Load the sales workbooks that arrive in a folder, each exactly once."""
-    arriving = stream_workbook_folder(spark, workbooks)
-    start_workbook_ingest(arriving, output, interval=interval).result()
+    start_workbook_ingest(workbooks, output, interval=interval).result()
 
 
 def stream_territories(
@@ -183,12 +248,15 @@ def stream_scores(
 
 _JOBS = (
     explore,
+    version_workbooks,
     merge_sales,
     upsert_customers,
     validate,
     profile,
     export_table,
     export_workbooks,
+    store_table,
+    slice_points,
     refresh_training,
     train_logistic,
     train_boosted,
@@ -197,6 +265,8 @@ _JOBS = (
     forecast,
     score_slice,
     score_all_slices,
+    log_forecast,
+    score_deliveries,
     stream_workbooks,
     stream_territories,
     stream_scores,
@@ -208,6 +278,10 @@ _HELP = {
     "customers": "folder of customer workbooks",
     "workbooks": "folder of delivered workbooks",
     "table": "folder of an exported base table",
+    "stored": "output folder of store-table",
+    "runs": "folder of the store of training runs",
+    "keep_extra_columns": "carry undeclared workbook columns along",
+    "profile": "also write a full profile of the enriched sales",
     "model": "folder of a saved model",
     "interval": "keep running, with a batch this often (such as '1 minute')",
 }
@@ -215,9 +289,12 @@ _HELP = {
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.kind is parameter.KEYWORD_ONLY:
+        option = f"--{name.replace('_', '-')}"
+        if parameter.annotation is bool:
+            command.add_argument(option, action="store_true", help=_HELP.get(name))
+        elif parameter.kind is parameter.KEYWORD_ONLY:
             command.add_argument(
-                f"--{name.replace('_', '-')}",
+                option,
                 type=(get_args(parameter.annotation) or [parameter.annotation])[0],
                 required=parameter.default is parameter.empty,
                 default=parameter.default,

@@ -5,7 +5,7 @@ Inputs have a ``score`` and a 0/1 ``target``, neither null; see ``evaluation.kno
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions import metrics
@@ -113,6 +113,35 @@ def best_threshold(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def gains_table(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Going down the ranking by tenths: the rows reached, the buyers found and their scores.
+
+    Equal scores share the decile of the first of them, so some deciles may not occur. ``lift``
+    compares a decile's buyer rate with the overall one. ``reach`` and ``gain`` are the shares of
+    all rows and of all buyers so far. Without buyers, ``lift`` and ``gain`` are null.
+    """
+    size = F.col("positives") + F.col("negatives")
+    ranked = _by_falling_score(scores, by).with_totals(
+        tally(scores, [*by, "score"]), before={"n_higher": size}, overall={"n_all": size}
+    )
+    deciles = ranked.groupBy(*by, F.expr("int(1 + 10 * n_higher div n_all)").alias("decile")).agg(
+        F.sum(size).alias("n_rows"),
+        F.sum("positives").alias("n_buyers"),
+        F.min("score").alias("min_score"),
+        (F.sum(size * F.col("score")) / F.sum(size)).alias("mean_score"),
+        (F.sum("positives") / F.sum(size)).alias("buyer_rate"),
+    )
+    whole, so_far = Window.partitionBy(*by), Window.partitionBy(*by).orderBy("decile")
+    rows, buyers = F.sum("n_rows"), F.sum("n_buyers")
+    return deciles.withColumns(
+        {
+            "lift": F.try_divide("buyer_rate", buyers.over(whole) / rows.over(whole)),
+            "reach": rows.over(so_far) / rows.over(whole),
+            "gain": F.try_divide(buyers.over(so_far), buyers.over(whole)),
+        }
+    )
+
+
 def metrics_by_slice(
     scores: DataFrame, customers: DataFrame, by: Sequence[str] = (), threshold: float = 0.5
 ) -> DataFrame:

@@ -17,14 +17,34 @@ from salescope.operators.joins import align_aggregates
 from salescope.operators.overview import distinct_shape, per_table, table_info, table_overview
 from salescope.operators.profiling import AlertLimits, Profile
 from salescope.operators.validation import failing_sales, problem_counts
-from salescope.plans.ingest import Workbooks, ingest_inputs
+from salescope.plans.ingest import ingest_inputs
 from salescope.schemas import WORKBOOK_ORDER, conform_inputs
+from salescope.sources.folders import Workbooks
 from salescope.sources.storage import materialize, write_table, write_tables
 from salescope.sources.workbooks import FIRST_SHEET, Sheet
 
 CATEGORIES = ("brand", "segment", "territory", "subchannel")
 MEASURES = ("vol", "net_rev", "discount", "discount_rate")
-_BANDS = ("volume_band", "revenue_band", "discount_band")
+BANDS = ("volume_band", "revenue_band", "discount_band")
+
+
+def enrich_workbooks(
+    sales_workbooks: Workbooks,
+    customer_workbooks: Workbooks,
+    output_dir: str,
+    sheet: Sheet = FIRST_SHEET,
+    keep_extra_columns: bool = False,
+) -> dict[str, DataFrame]:
+    """From raw workbooks to ``distinct_sales``, and ``enriched_sales`` with rates and bands.
+
+    With ``keep_extra_columns``, undeclared columns are carried along and tell rows apart.
+    """
+    workbooks = sales_workbooks, customer_workbooks
+    loaded = ingest_inputs(*workbooks, output_dir, sheet, keep_extra_columns)
+    sales = write_table(dedup_rows(loaded["sales"], WORKBOOK_ORDER), f"{output_dir}/distinct_sales")
+    joined = attach_customers(sales, loaded["customers"].drop(*WORKBOOK_ORDER), WORKBOOK_ORDER)
+    enriched = write_table(with_rates_and_bands(joined), f"{output_dir}/enriched_sales")
+    return {**loaded, "distinct_sales": sales, "enriched_sales": enriched}
 
 
 def explore_workbooks(
@@ -32,15 +52,14 @@ def explore_workbooks(
     customer_workbooks: Workbooks,
     output_dir: str,
     sheet: Sheet = FIRST_SHEET,
+    keep_extra_columns: bool = False,
+    profile: bool = False,
 ) -> dict[str, DataFrame]:
-    """From raw workbooks to enriched sales and the business reports on them."""
-    loaded = ingest_inputs(sales_workbooks, customer_workbooks, output_dir, sheet)
-    inputs = {name: loaded[name].drop(*WORKBOOK_ORDER) for name in ("sales", "customers")}
-    sales, customers = materialize(dedup_rows(loaded["sales"], WORKBOOK_ORDER)), inputs["customers"]
-    enriched = write_table(
-        with_rates_and_bands(attach_customers(sales, customers, WORKBOOK_ORDER)),
-        f"{output_dir}/enriched_sales",
-    )
+    """``enrich_workbooks``, the business reports, and on request a subfolder ``profile``."""
+    workbooks = sales_workbooks, customer_workbooks
+    tables = enrich_workbooks(*workbooks, output_dir, sheet, keep_extra_columns)
+    inputs = {name: tables[name].drop(*WORKBOOK_ORDER) for name in ("sales", "customers")}
+    sales, customers = tables["distinct_sales"], inputs["customers"]
     summaries = {
         "table_info": per_table(inputs, table_info),
         "distinct_shape": per_table(inputs, distinct_shape),
@@ -49,7 +68,9 @@ def explore_workbooks(
         "brand_share": reports.brand_share(sales, customers),
         "segment_share": reports.segment_share(sales, customers),
     }
-    return {**loaded, "enriched_sales": enriched, **write_tables(summaries, output_dir)}
+    if profile:
+        tables |= _write_profile(_data_columns(tables), f"{output_dir}/profile", AlertLimits())
+    return {**tables, **write_tables(summaries, output_dir)}
 
 
 def validate_sales(sales: DataFrame, customers: DataFrame, output_dir: str) -> dict[str, DataFrame]:
@@ -66,15 +87,35 @@ def profile_sales(
     """Store a full profile of the enriched sales, rates and bands included.
 
     Each section is a table of its own. ``summary`` is the front page: one row per column with
-    its type, statistics, commonest value, closest other column and alerts.
+    its type, statistics, commonest value, closest other column and alerts. ``column_summary`` is
+    a shorter one, with the commonest value of text columns and the quartiles of numeric ones.
     """
     enriched = enrich_sales(*conform_inputs(sales, customers)).drop("seq", "matched")
-    enriched = with_rates_and_bands(materialize(enriched))
+    return _write_profile(with_rates_and_bands(materialize(enriched)), output_dir, limits)
+
+
+def profile_workbooks(
+    sales_workbooks: Workbooks,
+    customer_workbooks: Workbooks,
+    output_dir: str,
+    sheet: Sheet = FIRST_SHEET,
+    limits: AlertLimits = AlertLimits(),
+) -> dict[str, DataFrame]:
+    """``enrich_workbooks``, and the sections of ``profile_sales`` for the delivered sales."""
+    tables = enrich_workbooks(sales_workbooks, customer_workbooks, output_dir, sheet)
+    return {**tables, **_write_profile(_data_columns(tables), output_dir, limits)}
+
+
+def _data_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    return tables["enriched_sales"].drop(*WORKBOOK_ORDER, "matched", "abs_discount")
+
+
+def _write_profile(enriched: DataFrame, folder: str, limits: AlertLimits) -> dict[str, DataFrame]:
     fractional = [f.name for f in enriched.schema if isinstance(f.dataType, FractionalType)]
     profile = Profile(enriched)
     sections = {
         "statistics": profile.statistics(),
-        "associations": associations(enriched, MEASURES, [*CATEGORIES, *_BANDS]),
+        "associations": associations(enriched, MEASURES, [*CATEGORIES, *BANDS]),
         "overview": table_overview(enriched),
         "columns": table_info(enriched),
         "frequencies": profile.frequencies(),
@@ -82,8 +123,26 @@ def profile_sales(
         "histograms": histograms(enriched, fractional),
         "alerts": profile.alerts(limits),
     }
-    stored = write_tables(sections, output_dir)
-    return {**stored, "summary": write_table(_front_page(stored), f"{output_dir}/summary")}
+    stored = write_tables(sections, folder)
+    pages = {"summary": _front_page(stored), "column_summary": _column_summary(stored)}
+    return {**stored, **write_tables(pages, folder)}
+
+
+def _column_summary(sections: dict[str, DataFrame]) -> DataFrame:
+    commonest = sections["frequencies"].where(F.col("position") == 1)
+    parts = [sections["columns"].drop("n_rows", "position"), sections["statistics"], commonest]
+    is_text = F.col("data_type") == "string"
+    return align_aggregates(parts, ["column_name"]).select(
+        "column_name",
+        F.col("n_non_null").alias("n_values"),
+        "n_missing",
+        "n_distinct",
+        F.when(is_text, F.col("value_text")).alias("top_value"),
+        F.when(is_text, F.col("n_rows")).alias("top_count"),
+        "mean",
+        F.sqrt("variance").alias("std"),
+        *("min", "p25", "p50", "p75", "max"),
+    )
 
 
 def _front_page(sections: dict[str, DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from salescope.operators.base_table import base_table, point_in_time_base_table
 from salescope.operators.cleaning import undated_sales
-from salescope.plans.ingest import Workbooks, ingest_inputs
+from salescope.plans.ingest import ingest_inputs
 from salescope.schemas import (
     BIGINT,
     DATE,
@@ -18,6 +18,7 @@ from salescope.schemas import (
     schema_of,
 )
 from salescope.sources.csv import read_export, read_header, write_csv
+from salescope.sources.folders import Workbooks
 from salescope.sources.storage import write_table
 from salescope.sources.workbooks import DATA_SHEET, Sheet
 

@@ -1,13 +1,13 @@
 """Loading delivered workbooks: into a table of their own, or into the stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.operators.cleaning import dedup_rows
 from salescope.operators.joins import unseen_rows
-from salescope.schemas import BIGINT, CUSTOMERS, SALES, WORKBOOK_ORDER, conform, schema_of
+from salescope.schemas import BIGINT, CUSTOMERS, SALES, STRING, WORKBOOK_ORDER, conform, schema_of
 from salescope.sources.batches import BATCH, BatchTable
-from salescope.sources.folders import read_workbook_folder
+from salescope.sources.folders import Delivery, Workbooks, open_workbooks
 from salescope.sources.storage import cached, small_frame, write_tables
 from salescope.sources.workbooks import (
     CUSTOMER_LAYOUT,
@@ -16,23 +16,23 @@ from salescope.sources.workbooks import (
     SALES_LAYOUT,
     Layout,
     Sheet,
+    extend_layout,
     rejected_files,
     scan_sheets,
     typed_rows,
 )
 
-# A table of workbooks, or the path of a folder of xlsx files.
-Workbooks = DataFrame | str
+# The columns of the stored sales that tell where each was first seen.
+MERGED_ORDER = ("origin", "source_id", "row_no")
 
 _SALE_COLUMNS = [column.name for column in SALES_LAYOUT]
 # Of two delivered rows for one customer, the one that is greater in these columns is the later.
 _RECENCY = ("modified_at", "file_id", "row_no")
 
 
-def _scan(workbooks: Workbooks, layout: Layout, sheet: Sheet) -> DataFrame:
-    if isinstance(workbooks, str):
-        workbooks = read_workbook_folder(SparkSession.active(), workbooks)
-    return scan_sheets(workbooks, layout, sheet)
+def _scan(workbooks: Workbooks | Delivery, layout: Layout, sheet: Sheet) -> DataFrame:
+    delivery = open_workbooks(workbooks)
+    return delivery.identified(scan_sheets(delivery.files, layout, sheet))
 
 
 def ingest_workbooks(
@@ -45,16 +45,37 @@ def ingest_workbooks(
 
 
 def ingest_inputs(
-    sales_workbooks: Workbooks, customer_workbooks: Workbooks, output_dir: str, sheet: Sheet
+    sales_workbooks: Workbooks,
+    customer_workbooks: Workbooks,
+    output_dir: str,
+    sheet: Sheet,
+    keep_extra_columns: bool = False,
 ) -> dict[str, DataFrame]:
-    """Load ``sales`` and ``customers`` from their workbooks, and list the rejected files."""
+    """Load ``sales`` and ``customers`` from their workbooks, and list the rejected files.
+
+    With ``keep_extra_columns``, every undeclared header gives a text column too, and the table
+    ``extra_columns`` names the column of each header beyond the required ones.
+    """
+    sales_files, customer_files = map(open_workbooks, (sales_workbooks, customer_workbooks))
+    sales_layout, customer_layout, tables = SALES_LAYOUT, CUSTOMER_LAYOUT, {}
+    if keep_extra_columns:
+        sales_layout = extend_layout(sales_files.files, SALES_LAYOUT, sheet, "sale_")
+        customer_layout = extend_layout(customer_files.files, CUSTOMER_LAYOUT, sheet, "customer_")
+        extras = [
+            (source, column.header, column.name)
+            for source, layout in (("sales", sales_layout), ("customers", customer_layout))
+            for column in layout
+            if not column.required
+        ]
+        schema = schema_of(source=STRING, header=STRING, column_name=STRING)
+        tables["extra_columns"] = small_frame(sales_files.files.sparkSession, extras, schema)
     with (
-        cached(_scan(sales_workbooks, SALES_LAYOUT, sheet)) as sales,
-        cached(_scan(customer_workbooks, CUSTOMER_LAYOUT, sheet)) as customers,
+        cached(_scan(sales_files, sales_layout, sheet)) as sales,
+        cached(_scan(customer_files, customer_layout, sheet)) as customers,
     ):
-        tables = {
-            "sales": typed_rows(sales, SALES_LAYOUT),
-            "customers": typed_rows(customers, CUSTOMER_LAYOUT),
+        tables |= {
+            "sales": typed_rows(sales, sales_layout),
+            "customers": typed_rows(customers, customer_layout),
             "rejected_sales_files": rejected_files(sales),
             "rejected_customer_files": rejected_files(customers),
         }

@@ -158,3 +158,20 @@ def train_and_log(
     save_model(model, store.model_path(run_id), side(table, "train"))
     store.log_run(experiment, run_id, params.logged(), metrics)
     return run_id
+
+
+def log_forecast_model(
+    sales: DataFrame,
+    customers: DataFrame,
+    store: RunStore,
+    experiment: str,
+    params: BoostingParams = BoostingParams(),
+    brand: str = TARGET_BRAND,
+) -> str:
+    """Fit trees as ``save_forecast_model`` does, record them as a run, and return the run's id."""
+    work_dir, run_id = scratch_folder(sales.sparkSession, "run"), new_run_id()
+    built = build_training_table(sales, customers, work_dir, brand, point_in_time=True)
+    table = built["training_table"]
+    save_model(fit_boosted_trees(table, params), store.model_path(run_id), table)
+    store.log_run(experiment, run_id, params.logged(), metrics={})
+    return run_id

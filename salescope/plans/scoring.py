@@ -4,20 +4,32 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.models.features import FEATURES, NUMERIC_FEATURES
-from salescope.models.persistence import load_model
+from salescope.models.persistence import load_model, load_signature
 from salescope.models.scoring import predict_label, predict_probability, rescaled_to
+from salescope.models.tracking import RunStore
+from salescope.operators.cleaning import dated_sales
 from salescope.operators.evaluation import monthly_prediction_rate
 from salescope.operators.history import CUSTOMER_MONTH
 from salescope.operators.ordering import number_rows
 from salescope.operators.slices import FILTERS, Slice, filter_slice
-from salescope.operators.training import next_month_table
+from salescope.operators.training import next_month_table, point_in_time_table
 from salescope.plans.export import read_base_table
-from salescope.schemas import BIGINT, DATE, DOUBLE, TARGET_BRAND, conform_inputs, schema_of
+from salescope.plans.ingest import MERGED_ORDER, merge_sales_workbooks, upsert_customer_workbooks
+from salescope.plans.serving import read_slice
+from salescope.schemas import BIGINT, DATE, DOUBLE, TARGET_BRAND, conform, conform_inputs, schema_of
+from salescope.sources.folders import Workbooks
 from salescope.sources.storage import materialize, small_frame, write_tables
 
 _MONTHLY_RATES = schema_of(
     month=DATE, n_rows=BIGINT, n_predicted=BIGINT, prediction_rate=DOUBLE, mean_score=DOUBLE
 )
+_MONTHLY_SCORES = schema_of(
+    month=DATE,
+    n_rows=BIGINT,
+    discount_scaled_mean=DOUBLE,
+    vol_scaled_mean=DOUBLE,
+    mean_score=DOUBLE,
+)
 
 
 def score_slice(
@@ -39,6 +51,27 @@ def score_slice(
     return monthly_prediction_rate(predict_label(model, rows))
 
 
+def score_stored_slice(
+    spark: SparkSession, stored_dir: str, model_path: str, chosen: Slice
+) -> DataFrame:
+    """Month by month, the mean scaled features and mean score of a slice of a stored base table.
+
+    The scaling is that of training, so a row's score does not depend on the slice. An empty slice
+    gives no rows, and the model is not even loaded.
+    """
+    rows = read_slice(spark, stored_dir, chosen).select("month", *FEATURES)
+    if rows.isEmpty():
+        return small_frame(spark, [], _MONTHLY_SCORES)
+    model = load_model(spark, model_path)
+    scaled = model.stages[0].transform(predict_probability(model, rows))
+    return scaled.groupBy("month").agg(
+        F.count("*").alias("n_rows"),
+        F.avg("prior_discount_scaled").alias("discount_scaled_mean"),
+        F.avg("prior_vol_scaled").alias("vol_scaled_mean"),
+        F.avg("score").alias("mean_score"),
+    )
+
+
 def score_all_slices(
     spark: SparkSession, export_path: str, model_path: str, output_dir: str
 ) -> dict[str, DataFrame]:
@@ -86,3 +119,38 @@ def score_next_month(
     scored = predict_probability(load_model(sales.sparkSession, model_path), upcoming)
     ranked = number_rows(scored, ["territory"], [-F.col("score"), "customer_id", "subchannel"])
     return write_tables({"next_month_scores": ranked}, output_dir)
+
+
+def score_deliveries(
+    ledger: DataFrame,
+    master: DataFrame,
+    sales_workbooks: Workbooks,
+    customer_workbooks: Workbooks,
+    store: RunStore,
+    run_id: str,
+    output_dir: str,
+    brand: str = TARGET_BRAND,
+) -> dict[str, DataFrame]:
+    """Take in new workbooks, and write ``scores`` for every customer-month with a delivered sale.
+
+    The stored ``sales`` and ``customers``, which start from ``ledger`` and ``master``, are brought
+    up to date first. The run's model must have been trained on point-in-time features.
+    """
+    spark, model_path = ledger.sparkSession, store.model_path(run_id)
+    model, signature = load_model(spark, model_path), load_signature(spark, model_path)
+    merged = merge_sales_workbooks(ledger, sales_workbooks, f"{output_dir}/ledger")
+    updated = upsert_customer_workbooks(master, customer_workbooks, f"{output_dir}/master")
+    sales, customers = merged["sales"], updated["customers"]
+
+    delivered = dated_sales(sales.where(F.col("origin") == "workbook"))
+    months = point_in_time_table(sales, customers, brand, MERGED_ORDER).join(
+        delivered.select(*CUSTOMER_MONTH).distinct(), list(CUSTOMER_MONTH), "semi"
+    )
+    scores = predict_probability(model, conform(months, signature["inputs"], "features"))
+    return {
+        "sales": sales,
+        "customers": customers,
+        "rejected_sales_files": merged["rejected_files"],
+        "rejected_customer_files": updated["rejected_files"],
+        **write_tables({"scores": scores}, output_dir),
+    }

@@ -5,14 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope.operators import slices
 from salescope.operators.cleaning import dedup_rows
 from salescope.operators.slices import Slice
-from salescope.plans import scoring
+from salescope.plans import scoring, serving
 from salescope.plans.dashboard import publish_dashboard_inputs
+from salescope.plans.modelling import save_boosted_model
 from salescope.queries.shared_sql import HISTORY_VIEWS_SQL, SALES_VIEWS_SQL
 from salescope.queries.untrained import empty_if_untrained
 from salescope.sources.storage import scratch_folder
 from salescope.sources.tables import read_inputs
 
 DEFAULT_SLICE = Slice(territory="Norte", subchannel="Tienda", brand="Marca1")
+_SELECTIONS = (
+    DEFAULT_SLICE,
+    Slice(territory="Centro", subchannel="Mayorista", brand="Marca2"),
+    Slice(territory="Norte", subchannel="Tienda", brand="Marca0"),
+)
 
 _FILTER_VIEWS_SQL = f"""{SALES_VIEWS_SQL}, filters AS (
     SELECT seq, nullif(territory, '') AS territory, nullif(subchannel, '') AS subchannel,
@@ -83,6 +89,30 @@ SELECT seq, customer_id, month, prior_vol, prior_discount, target
 FROM base_table WHERE territory = 'Norte' AND subchannel = 'Tienda' AND brand = 'Marca1'"""
 
 
+def dashboard_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter points of the opening slice and three others, all from one stored base table."""
+    stored_dir = scratch_folder(spark, "serving")
+    serving.store_base_table(*read_inputs(spark, data_dir), stored_dir)
+    selections = [serving.default_slice(spark, stored_dir), *_SELECTIONS]
+    return serving.selection_points(spark, stored_dir, selections)
+
+
+DASHBOARD_FROM_EXPORT_SQL = f"""{HISTORY_VIEWS_SQL}, stored_rows AS (
+    SELECT * REPLACE (nullif(territory, '') AS territory, nullif(subchannel, '') AS subchannel,
+        nullif(brand, '') AS brand)
+    FROM base_table
+), selections(selection_no, territory, subchannel, brand) AS (
+    SELECT 1, first(territory ORDER BY seq, territory NULLS LAST),
+        first(subchannel ORDER BY seq, subchannel NULLS LAST), first(brand ORDER BY seq)
+    FROM stored_rows
+    UNION ALL VALUES (2, 'Norte', 'Tienda', 'Marca1'), (3, 'Centro', 'Mayorista', 'Marca2'),
+        (4, 'Norte', 'Tienda', 'Marca0')
+)
+SELECT selections.*, count(seq) OVER (PARTITION BY selection_no) AS n_points,
+    seq, month, prior_vol, prior_discount, target
+FROM selections LEFT JOIN stored_rows USING (territory, subchannel, brand)"""
+
+
 def abt_expanded_slice(
     spark: SparkSession, data_dir: str, chosen: Slice = DEFAULT_SLICE
 ) -> DataFrame:
@@ -128,3 +158,17 @@ def score_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_folder(spark, "dashboard")
     paths = publish_dashboard_inputs(*read_inputs(spark, data_dir), output_dir)
     return scoring.score_all_slices(spark, paths.export, paths.model, output_dir)["slice_scores"]
+
+
+@empty_if_untrained(
+    """month date, n_rows bigint, discount_scaled_mean double, vol_scaled_mean double,
+    mean_score double"""
+)
+def score_slice_training_scale(
+    spark: SparkSession, data_dir: str, chosen: Slice = DEFAULT_SLICE
+) -> DataFrame:
+    """One slice's monthly purchase probability, from the stored base table and the saved model."""
+    inputs, output_dir = read_inputs(spark, data_dir), scratch_folder(spark, "serving")
+    save_boosted_model(*inputs, output_dir)
+    serving.store_base_table(*inputs, output_dir)
+    return scoring.score_stored_slice(spark, output_dir, f"{output_dir}/model", chosen)

@@ -200,3 +200,24 @@ METRICS_BY_SLICE_SQL = f"""{SCORE_VIEWS_SQL}, located AS (
 )
 SELECT * EXCLUDE (n_negative)
 FROM ({_rank_sum_sql("located", "model_name, territory, subchannel")})"""
+
+
+def propensity_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers a campaign reaches by going down each model's ranking, tenth by tenth."""
+    return roc.gains_table(_judged(spark, data_dir), _MODEL)
+
+
+PROPENSITY_GAINS_SQL = f"""{SCORE_VIEWS_SQL}, placed AS (
+    SELECT *, (1 + 10 * ((rank() OVER (PARTITION BY model_name ORDER BY score DESC)) - 1)
+        // (count(*) OVER (PARTITION BY model_name)))::INT AS decile
+    FROM judged
+), deciles AS (
+    SELECT model_name, decile, count(*) AS n_rows, sum(target)::BIGINT AS n_buyers,
+        min(score) AS min_score, avg(score) AS mean_score, avg(target) AS buyer_rate
+    FROM placed GROUP BY ALL
+)
+SELECT *, buyer_rate * (sum(n_rows) OVER model) / nullif(sum(n_buyers) OVER model, 0) AS lift,
+    (sum(n_rows) OVER so_far) / (sum(n_rows) OVER model) AS reach,
+    (sum(n_buyers) OVER so_far) / nullif(sum(n_buyers) OVER model, 0) AS gain
+FROM deciles
+WINDOW model AS (PARTITION BY model_name), so_far AS (PARTITION BY model_name ORDER BY decile)"""

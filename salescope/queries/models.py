@@ -102,3 +102,16 @@ def next_month_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     modelling.save_forecast_model(*inputs, output_dir)
     scored = scoring.score_next_month(*inputs, f"{output_dir}/model", output_dir)
     return scored["next_month_scores"]
+
+
+@empty_if_untrained(
+    """customer_id bigint, month date, territory string, subchannel string, prior_discount double,
+    prior_vol double, target int, score double"""
+)
+def score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered customer-months, scored by a model logged before the workbooks came."""
+    inputs, output_dir = read_inputs(spark, data_dir), scratch_folder(spark, "deliveries")
+    store = RunStore(spark, f"{output_dir}/runs")
+    run_id = modelling.log_forecast_model(*inputs, store, "propensity-forecast")
+    files = (read_table(spark, data_dir, f"{side}_workbooks") for side in ("sales", "customer"))
+    return scoring.score_deliveries(*inputs, *files, store, run_id, output_dir)["scores"]

@@ -1,11 +1,14 @@
 """Jobs that start from delivered workbooks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.plans import ingest
-from salescope.plans.exploration import explore_workbooks
+from salescope.functions.columns import as_column
+from salescope.operators.cleaning import dedup_rows, with_rates_and_bands
+from salescope.operators.drift import category_drift
+from salescope.plans import exploration, ingest, versioning
 from salescope.plans.export import export_base_table_from_workbooks
+from salescope.schemas import WORKBOOK_ORDER
 from salescope.sources.storage import scratch_folder
 from salescope.sources.tables import read_customers, read_sales, read_table
 from salescope.sources.workbooks import (
@@ -73,7 +76,53 @@ def upsert_customer_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The territory report of the exploration job, which reads every workbook's first sheet."""
     files = _sales_files(spark, data_dir), _customer_files(spark, data_dir)
-    return explore_workbooks(*files, scratch_folder(spark, "exploration"))["territory_summary"]
+    output_dir = scratch_folder(spark, "exploration")
+    return exploration.explore_workbooks(*files, output_dir)["territory_summary"]
+
+
+def carry_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched sales of the workbooks, with each side's undeclared columns as header=value."""
+    files = _sales_files(spark, data_dir), _customer_files(spark, data_dir)
+    output_dir = scratch_folder(spark, "extras")
+    tables = exploration.enrich_workbooks(*files, output_dir, keep_extra_columns=True)
+    extras = sorted(tables["extra_columns"].collect())
+
+    def listed(source: str) -> Column:
+        pairs = [
+            F.concat(F.lit(f"{extra.header}="), as_column(extra.column_name))
+            for extra in extras
+            if extra.source == source
+        ]
+        return F.nullif(F.concat_ws("|", *pairs), F.lit(""))
+
+    return tables["enriched_sales"].select(
+        *WORKBOOK_ORDER,
+        *(column.name for column in SALES_LAYOUT if column.required),
+        listed("sales").alias("sale_extras"),
+        "territory",
+        "subchannel",
+        listed("customers").alias("customer_extras"),
+    )
+
+
+def profile_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column summary of the full stored profile of the delivered, enriched sales."""
+    files = _sales_files(spark, data_dir), _customer_files(spark, data_dir)
+    return exploration.profile_workbooks(*files, scratch_folder(spark, "profile"))["column_summary"]
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the delivered sales differ from the stored ones in brand, segment and bands."""
+    stored = dedup_rows(read_sales(spark, data_dir))
+    delivered = dedup_rows(ingest_sales_workbooks(spark, data_dir), WORKBOOK_ORDER)
+    sides = with_rates_and_bands(stored), with_rates_and_bands(delivered)
+    return category_drift(*sides, ["brand", "segment", *exploration.BANDS])
+
+
+def version_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered file's checksum and size, and whether the same bytes were sent before."""
+    files = {"sales": _sales_files(spark, data_dir), "customers": _customer_files(spark, data_dir)}
+    return versioning.version_workbooks(files, scratch_folder(spark, "versions"))["manifest"]
 
 
 def abt_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

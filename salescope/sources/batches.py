@@ -82,7 +82,10 @@ class BatchTable:
         return f"{self._path}/{kind}-{number:09d}"
 
     def _folders(self, before: int | None = None) -> dict[int, str]:
-        """The latest complete snapshot and the complete batches after it, by number."""
+        """The latest complete snapshot and the complete batches after it, by number.
+
+        A batch begins only after the one before it is complete, so just the newest needs a look.
+        """
         numbered = []
         for name in child_names(self._spark, self._path):
             kind, _, number = name.partition("-")
@@ -90,7 +93,7 @@ class BatchTable:
                 numbered.append((int(number), kind == "snapshot", f"{self._path}/{name}"))
         folders = {}
         for number, is_snapshot, folder in sorted(numbered, reverse=True):
-            if is_complete(self._spark, folder):
+            if (folders and not is_snapshot) or is_complete(self._spark, folder):
                 folders[number] = folder
                 if is_snapshot:
                     break

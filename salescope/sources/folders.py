@@ -1,10 +1,22 @@
 """Folders of workbook files, presented like a table of workbooks."""
 
+import posixpath
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators.ordering import nulls_last, number_rows
-from salescope.schemas import BIGINT, BINARY, STRING, TIMESTAMP, WORKBOOKS, schema_of
+from salescope.operators.ordering import number_rows
+from salescope.schemas import BIGINT, BINARY, STRING, TIMESTAMP, WORKBOOKS, conform, schema_of
+from salescope.sources.storage import (
+    ListedFile,
+    copy_file,
+    list_files,
+    scratch_folder,
+    small_frame,
+)
 from salescope.sources.workbooks import (
     FIRST_SHEET,
     Layout,
@@ -14,13 +26,46 @@ from salescope.sources.workbooks import (
     typed_rows,
 )
 
+# A table of workbooks, or the path of a folder of xlsx files.
+Workbooks = DataFrame | str
+
 _FILE_SCHEMA = schema_of(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
-_OPTIONS = {"format": "binaryFile", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
+_LISTING = schema_of(path=STRING, modified_at=TIMESTAMP, size=BIGINT, scanned_path=STRING)
+_OPTIONS = {
+    "format": "binaryFile",
+    "schema": _FILE_SCHEMA,
+    "pathGlobFilter": "*.[xX][lL][sS][xX]",
+    "recursiveFileLookup": True,
+}
+_FILES_PER_PAGE = 100_000
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Workbook ``files``, each with at least a ``path`` and its ``content``.
+
+    The files of a folder learn their numbers from a join with its ``listing``. Reduce them to what
+    is needed first and then call ``identified``, so that their bytes are never shuffled.
+    """
+
+    files: DataFrame
+    listing: DataFrame | None = None
+
+    def identified(self, records: DataFrame) -> DataFrame:
+        """Rows derived from ``files``, with their file's ``file_id``, ``path`` and time."""
+        if self.listing is None:
+            return records
+        scanned = records.withColumnRenamed("path", "scanned_path")
+        return self.listing.join(scanned, "scanned_path").drop("scanned_path")
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files in and below a folder, numbered from 1 by the time they were saved."""
-    return number_files(spark.read.load(folder, recursiveFileLookup=True, **_OPTIONS))
+def open_workbooks(workbooks: Workbooks | Delivery) -> Delivery:
+    """A table of workbooks, or all xlsx files in and below a folder, numbered by time and path."""
+    if isinstance(workbooks, str):
+        return _open_folder(SparkSession.active(), workbooks)
+    if isinstance(workbooks, DataFrame):
+        return Delivery(conform(workbooks, WORKBOOKS, "workbooks").select(*WORKBOOKS.names))
+    return workbooks
 
 
 def read_excel(
@@ -31,43 +76,53 @@ def read_excel(
     Without a ``layout``, columns and types are inferred, which takes a further pass. To learn
     which files were passed over and why, use ``plans.ingest.ingest_workbooks``.
     """
-    files = read_workbook_folder(spark, folder)
-    layout = layout or infer_layout(files, sheet)
-    return typed_rows(scan_sheets(files, layout, sheet), layout)
+    delivery = _open_folder(spark, folder)
+    layout = layout or infer_layout(delivery.files, sheet)
+    return typed_rows(delivery.identified(scan_sheets(delivery.files, layout, sheet)), layout)
 
 
 def stream_workbook_folder(
     spark: SparkSession, folder: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The xlsx files that arrive in and below a folder. Each batch still needs ``number_files``.
+    """The xlsx files that arrive in and below a folder, but for the ``passed_over_files``."""
+    arriving = spark.readStream.load(folder, maxFilesPerTrigger=files_per_batch, **_OPTIONS)
+    return arriving.select("path", F.col("modificationTime").alias("modified_at"), "content")
 
-    Spark's file stream passes over files without bytes.
-    """
-    return spark.readStream.load(
-        folder,
-        schema=_FILE_SCHEMA,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        **_OPTIONS,
-    )
 
+def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The xlsx files of a folder that Spark's file stream gives no row for, with the ``reason``."""
+    rows = [
+        (file.path, file.modified_at, "its name is hidden" if file.size else "it has no bytes")
+        for file in _list_workbooks(spark, folder)
+        if file.is_hidden or not file.size
+    ]
+    return small_frame(spark, rows, schema_of(path=STRING, modified_at=TIMESTAMP, reason=STRING))
 
-def number_files(files: DataFrame, after: int = 0) -> DataFrame:
-    """Give binary files a ``file_id`` above ``after``, by time saved and then by path.
 
-    Only the listing is sorted, never the contents. Spark lists files without bytes but does not
-    scan them; they are put back, last and without a time, so that they can be quarantined.
-    """
-    # The paths stay in the JVM, where Spark's file index already holds them.
-    uris = files.sparkSession.tvf.explode(F.lit(files._jdf.inputFiles()))
-    listed = uris.selectExpr("replace(url_decode(replace(col, '+', '%2B')), ':///', ':/') AS path")
-    scanned = files.select("path", F.col("modificationTime").alias("modified_at"))
-    listing = scanned.join(listed, "path", "full")
-    numbered = number_rows(listing, [], [*nulls_last("modified_at"), "path"])
-    empty = numbered.where(F.isnull("modified_at")).withColumn("content", F.lit(b""))
-    return (
-        numbered.join(files.select("path", "content"), "path")
-        .unionByName(empty)
-        .withColumn("file_id", F.col("position") + after)
-        .select(*WORKBOOKS.names)
-    )
+def _list_workbooks(spark: SparkSession, folder: str) -> Iterator[ListedFile]:
+    return (file for file in list_files(spark, folder) if file.path.lower().endswith(".xlsx"))
+
+
+def _open_folder(spark: SparkSession, folder: str) -> Delivery:
+    """Spark scans neither files without bytes nor hidden ones, so a full listing adds them."""
+    copies = scratch_folder(spark, "hidden-files")
+    listed = _store_listing(spark, _list_workbooks(spark, folder), copies)
+    empty = listed.where(F.col("size") == 0).select("scanned_path", F.lit(b""))
+    files = spark.read.load([folder, copies], **_OPTIONS).select("path", "content").union(empty)
+    numbered = number_rows(listed.drop("size"), [], ["modified_at", "path"])
+    return Delivery(files, numbered.withColumnRenamed("position", "file_id"))
+
+
+def _store_listing(spark: SparkSession, files: Iterable[ListedFile], copies: str) -> DataFrame:
+    """Write the listing page by page, and copy each hidden file to a name that Spark scans."""
+
+    def entry(number: int, file: ListedFile) -> tuple:
+        scanned_path = file.path
+        if file.is_hidden and file.size:
+            scanned_path = copy_file(spark, file.path, posixpath.join(copies, f"{number}.xlsx"))
+        return file.path, file.modified_at, file.size, scanned_path
+
+    entries, folder = (entry(*file) for file in enumerate(files)), scratch_folder(spark, "listing")
+    while page := list(islice(entries, _FILES_PER_PAGE)):
+        small_frame(spark, page, _LISTING).coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.schema(_LISTING).parquet(folder)

@@ -4,7 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -39,6 +41,37 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+class ListedFile(NamedTuple):
+    """A file of a folder. It is hidden from Spark if a name on its way starts with _ or a dot."""
+
+    path: str
+    modified_at: datetime
+    size: int
+    is_hidden: bool
+
+
+def list_files(spark: SparkSession, folder: str) -> Iterator[ListedFile]:
+    """Every file in and below a folder, one at a time."""
+    file_system, location = _locate(spark, folder)
+    root = file_system.makeQualified(location).toString().rstrip("/")
+    statuses = file_system.listFiles(location, True)
+    while statuses.hasNext():
+        status = statuses.next()
+        path = status.getPath().toString()
+        saved = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+        hidden = any(name.startswith(("_", ".")) for name in path.removeprefix(root).split("/"))
+        yield ListedFile(path, saved, status.getLen(), hidden)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> str:
+    """Copy a file to a new one, and return the full path of that."""
+    file_system, location = _locate(spark, target)
+    copy, settings = spark._jvm.org.apache.hadoop.fs.FileUtil.copy, spark._jsc.hadoopConfiguration()
+    remove_source = overwrite = False
+    copy(*_locate(spark, source), file_system, location, remove_source, overwrite, settings)
+    return file_system.makeQualified(location).toString()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file in place of any earlier one."""
     file_system, location = _locate(spark, path)

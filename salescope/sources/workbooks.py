@@ -6,13 +6,13 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from salescope.functions.parsing import parse_as, parse_number, parse_whole_number
-from salescope.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, WORKBOOKS, conform, schema_of
+from salescope.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema_of
 from salescope.session import estimated_bytes
 from salescope.sources import xlsx
 
@@ -24,7 +24,6 @@ Sheet = str | int
 DATA_SHEET = "Base 3"
 FIRST_SHEET = 0
 
-_MAX_SHEET_COLUMNS = 16_384
 _ROWS_PER_BATCH = 10_000
 _SMALL_SPLIT_BYTES = 32 * 2**20
 
@@ -64,11 +63,11 @@ _FILE_COLUMNS = ("file_id", "path", "modified_at")
 def _per_file(
     files: DataFrame, records_of: Callable[[bytes], Iterable[tuple]], schema: StructType
 ) -> DataFrame:
-    """Turn each file's bytes into records of ``schema``, behind the file's own columns."""
-    files = conform(files, WORKBOOKS, "workbooks")
-    output = StructType([*files.select(*_FILE_COLUMNS).schema, *schema])
+    """Turn each file's bytes into records of ``schema``, behind the columns that name it."""
+    kept = [name for name in _FILE_COLUMNS if name in files.columns]
+    output = StructType([*files.select(*kept).schema, *schema])
     record_types = to_arrow_schema(schema).types
-    names, kept, limit = output.names, list(_FILE_COLUMNS), _ROWS_PER_BATCH
+    names, limit = output.names, _ROWS_PER_BATCH
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,11 +81,11 @@ def _per_file(
                 of_file = batch.select(kept).take(pa.array(places)).columns
                 yield pa.record_batch([*of_file, *map(pa.array, fields, record_types)], names)
 
-    # Unpacking costs far more per byte than Spark assumes when it packs small inputs into tasks.
+    # Unpacking costs far more per byte than Spark assumes when it packs a small table into tasks.
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(files) < cores * _SMALL_SPLIT_BYTES:
+    if "file_id" in kept and estimated_bytes(files) < cores * _SMALL_SPLIT_BYTES:
         files = files.repartition(cores, "file_id")
-    return files.select(*_FILE_COLUMNS, "content").mapInArrow(unpack, output)
+    return files.select(*kept, "content").mapInArrow(unpack, output)
 
 
 def scan_sheets(files: DataFrame, layout: Layout, sheet: Sheet) -> DataFrame:
@@ -188,13 +187,51 @@ def column_census(files: DataFrame, sheet: Sheet) -> DataFrame:
     )
 
 
-def infer_layout(files: DataFrame, sheet: Sheet) -> Layout:
-    """A layout of all headers that occur, none required, in types that lose no value."""
-    columns = column_census(files, sheet).orderBy("position", "header").take(_MAX_SHEET_COLUMNS + 1)
-    if len(columns) > _MAX_SHEET_COLUMNS:
-        raise ValueError("the files have more different headers than a sheet has columns")
+def _at_most(headers: DataFrame, max_headers: int) -> list[Row]:
+    found = headers.take(max_headers + 1)
+    if len(found) > max_headers:
+        raise ValueError(f"the files have over {max_headers} different headers")
+    return found
+
+
+def infer_layout(files: DataFrame, sheet: Sheet, max_headers: int = xlsx.MAX_COLUMNS) -> Layout:
+    """A layout of all headers that occur, none required, in types that lose no value.
+
+    Each becomes a column, so over ``max_headers`` of them are an error.
+    """
+    columns = _at_most(column_census(files, sheet).orderBy("position", "header"), max_headers)
     types = {"bigint": BIGINT, "double": DOUBLE, "string": STRING}
     return tuple(
         SheetColumn(column.header, column.header, types[column.data_type], required=False)
         for column in columns
     )
+
+
+def extend_layout(
+    files: DataFrame, layout: Layout, sheet: Sheet, prefix: str, max_headers: int = xlsx.MAX_COLUMNS
+) -> Layout:
+    """``layout``, and an optional text column for each further header of the files that fit it.
+
+    Such a column is named ``prefix`` and its header. Spark ignores the case of names, so
+    underscores are appended where two would clash. Over ``max_headers`` of them are an error.
+    """
+    declared = {column.header for column in layout}
+    required = {column.header for column in layout if column.required}
+
+    def records_of(content: bytes) -> list[tuple]:
+        try:
+            book = xlsx.Workbook(content)
+            name = book.find_sheet(sheet)
+            found = set() if name is None else set(book.table(name)[0])
+        except xlsx.DAMAGE:
+            return []
+        return [(header,) for header in found - declared] if required <= found else []
+
+    headers = _per_file(files, records_of, schema_of(header=STRING)).select("header").distinct()
+    columns = {column.name.lower(): column for column in layout}
+    for (header,) in _at_most(headers.orderBy("header"), max_headers):
+        name = prefix + header
+        while name.lower() in columns:
+            name += "_"
+        columns[name.lower()] = SheetColumn(header, name, STRING, required=False)
+    return tuple(columns.values())

@@ -1,12 +1,13 @@
 """Unpacking of one xlsx file into the text of its cells.
 
-This is the only Python that runs on executors. It uses the standard library alone, so that Spark
-can send it along with the task. Typing and all further work are Spark's; see ``workbooks``.
+It runs on the executors and uses the standard library alone, so that Spark can send it along with
+the task. Typing and all further work are Spark's; see ``workbooks``.
 """
 
 import io
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -19,14 +20,20 @@ Row = tuple[int, dict[int, str]]
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    struct.error,
     ElementTree.ParseError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
 
+# The most rows and columns that the format allows a sheet.
+_MAX_ROWS = 1_048_576
+MAX_COLUMNS = 16_384
+
 # How xlsx spells a control character, or an underscore that would read as the start of one.
 _ESCAPE = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
@@ -66,11 +73,14 @@ class Workbook:
     def rows(self, sheet_name: str) -> Iterator[Row]:
         """The number of each row that has a value, and its values by column number.
 
-        Blank, empty and error cells have no value. A formula's value is its stored result.
+        Blank, empty and error cells have no value. A formula's value is its stored result, and a
+        truth value is the word ``TRUE`` or ``FALSE``, which no numeric column takes for a number.
         """
         row_no = 0
         for row in self._elements(self._parts[sheet_name], "row"):
             row_no = int(row.get("r", row_no + 1))
+            if not 1 <= row_no <= _MAX_ROWS:
+                raise ValueError(f"a sheet has no row {row_no}")
             namespace = row.tag.removesuffix("row")
             values, column = {}, 0
             for cell in row.iterfind(namespace + "c"):
@@ -87,6 +97,10 @@ class Workbook:
             return "".join(map(_text, cell.iterfind(namespace + "is")))
         if kind == "s" and stored:
             return self._shared_texts[int(stored)]
+        if kind == "b" and stored:
+            return "TRUE" if stored.strip() in ("1", "true") else "FALSE"
+        if kind == "str" and stored:
+            return _unescaped(stored)
         return None if kind == "e" else stored
 
     def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
@@ -107,6 +121,10 @@ def _text(item: ElementTree.Element) -> str:
     """Plain or formatted text, without the phonetic hints that may be attached to it."""
     runs = (child for child in item if _local_name(child.tag) in ("t", "r"))
     text = "".join(n.text or "" for run in runs for n in run.iter() if _local_name(n.tag) == "t")
+    return _unescaped(text)
+
+
+def _unescaped(text: str) -> str:
     return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text)
 
 
@@ -115,4 +133,6 @@ def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
         number = 26 * number + ord(letter) - ord("A") + 1
+    if not 1 <= number <= MAX_COLUMNS:
+        raise ValueError(f"a sheet has no cell {address}")
     return number

@@ -41,7 +41,25 @@ def start_stream(
     output_dir: str,
     interval: str | None,
 ) -> RunningStream:
-    """Store ``rows_of(batch, batch_id)`` in ``table`` for every batch of new or updated rows.
+    """Store ``rows_of(batch, batch_id)`` in ``table`` for every batch of a stream with state."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Spark saves a batch's state only if all of it is computed, even when it is a replay.
+        with cached(batch):
+            if not table.has(batch_id):
+                table.write(rows_of(batch, batch_id), batch_id)
+
+    return start_batches(stream, table, store, output_dir, interval)
+
+
+def start_batches(
+    stream: DataFrame,
+    table: BatchTable,
+    store: Callable[[DataFrame, int], None],
+    output_dir: str,
+    interval: str | None,
+) -> RunningStream:
+    """Call ``store(batch, batch_id)``, which writes to ``table``, for each batch and each replay.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it takes what
     has arrived and ends.
@@ -50,13 +68,6 @@ def start_stream(
     if table.has(0) and not exists(stream.sparkSession, checkpoint):
         # A new checkpoint counts batches from 0 again, and each would be taken for a replay.
         raise FileNotFoundError(f"{output_dir} holds a stream's table but not its checkpoint")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        # Spark saves a batch's state only if all of it is computed, even when it is a replay.
-        with cached(batch):
-            if not table.has(batch_id):
-                table.write(rows_of(batch, batch_id), batch_id)
-
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(store)

@@ -86,6 +86,11 @@ def _first_copies(sales: DataFrame) -> DataFrame:
     return sightings.agg(is_new.alias("_new")).where("_new").drop("_new")
 
 
+def _with_short_remarks(sales: DataFrame) -> DataFrame:
+    """For jobs that need a remark only to tell sales apart, its digest keeps the state small."""
+    return sales.withColumn("remark", F.unhex(F.sha2("remark", 256)))
+
+
 def _added_to(
     stored: DataFrame, added: DataFrame, key: Sequence[str], *merged: Column
 ) -> DataFrame:
@@ -123,7 +128,8 @@ def start_territory_summary(
     """
     sales, customers = conform_inputs(sales, customers)
     markers = attributable_sales(sales).select(*CUSTOMER_MONTH, F.lit(True).alias("_marker"))
-    events = _first_copies(dated_sales(sales).unionByName(markers, allowMissingColumns=True))
+    dated = dated_sales(_with_short_remarks(sales))
+    events = _first_copies(dated.unionByName(markers, allowMissingColumns=True))
     located = customers.distinct().dropna(subset=["territory", "subchannel"])
     table = BatchTable(
         sales.sparkSession, f"{output_dir}/territory_summary", _TERRITORY_SUMMARY, _TERRITORY_MONTH
@@ -155,7 +161,7 @@ def start_customer_history(
     A late sale rewrites its own month and the customer's later ones, and nothing else.
     """
     sales = conform(sales, SALES, "sales")
-    distinct = _first_copies(attributable_sales(sales)).select(*_HISTORY_INPUT)
+    distinct = _first_copies(attributable_sales(_with_short_remarks(sales))).select(*_HISTORY_INPUT)
     table = BatchTable(
         sales.sparkSession, f"{output_dir}/customer_history", _CUSTOMER_HISTORY, CUSTOMER_MONTH
     )
@@ -192,7 +198,7 @@ def start_customer_scoring(
     The saved model must have been trained on point-in-time features.
     """
     sales, customers = conform_inputs(sales, customers)
-    distinct = _first_copies(attributable_sales(sales)).select(*_HISTORY_INPUT)
+    distinct = _first_copies(attributable_sales(_with_short_remarks(sales))).select(*_HISTORY_INPUT)
     spark = sales.sparkSession
     model = load_model(spark, model_path)
     totals = BatchTable(spark, f"{output_dir}/customer_totals", _CUSTOMER_TOTALS, ["customer_id"])

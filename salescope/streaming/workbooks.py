@@ -1,12 +1,17 @@
 """Loading sales workbooks as they arrive, each exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.columns import total
 from salescope.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from salescope.sources.batches import BatchTable
-from salescope.sources.folders import number_files
+from salescope.sources.folders import (
+    Workbooks,
+    open_workbooks,
+    passed_over_files,
+    stream_workbook_folder,
+)
 from salescope.sources.storage import cached
 from salescope.sources.workbooks import (
     DATA_SHEET,
@@ -16,7 +21,7 @@ from salescope.sources.workbooks import (
     scan_sheets,
     typed_rows,
 )
-from salescope.streaming.runner import RunningStream, start_stream
+from salescope.streaming.runner import RunningStream, start_batches
 
 _OUTCOME = {
     "file_id": BIGINT,
@@ -41,35 +46,56 @@ def quarantined_files(spark: SparkSession, output_dir: str) -> BatchTable:
 
 
 def start_workbook_ingest(
-    workbooks: DataFrame, output_dir: str, sheet: Sheet = DATA_SHEET, interval: str | None = None
+    workbooks: Workbooks, output_dir: str, sheet: Sheet = DATA_SHEET, interval: str | None = None
 ) -> RunningStream:
     """Load arriving workbooks, and record each one's status, row count and totals in ``files``.
 
-    ``workbooks`` is a stream of the workbook table, or comes from ``stream_workbook_folder``; the
-    files of a folder are numbered as they arrive. A batch's records are written after its rows.
+    ``workbooks`` is a stream of the workbook table, or a folder. A folder's files are numbered as
+    they arrive. Those without bytes or with a hidden name, which marks an unfinished upload, are
+    quarantined with the next batch. A batch's records are written after its rows.
     """
-    spark = workbooks.sparkSession
+    is_folder = isinstance(workbooks, str)
+    spark = SparkSession.active() if is_folder else workbooks.sparkSession
     sales, rejected = loaded_sales(spark, output_dir), quarantined_files(spark, output_dir)
     files = BatchTable(spark, f"{output_dir}/files", schema_of(**_OUTCOME, **_TOTALS))
 
-    def load(batch: DataFrame, batch_id: int) -> DataFrame:
-        if "file_id" not in batch.columns:
-            batch = number_files(batch, after=files.read(before=batch_id).count())
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if files.has(batch_id):
+            return
         with cached(scan_sheets(batch, SALES_LAYOUT, sheet)) as scanned:
+            if is_folder:
+                passed_over = passed_over_files(spark, workbooks)
+                scanned = _numbered(scanned, passed_over, files.read(before=batch_id))
             sales.write(typed_rows(scanned, SALES_LAYOUT), batch_id)
             rejected.write(rejected_files(scanned), batch_id)
-        totals = sales.read_batch(batch_id).groupBy("file_id")
-        totals = totals.agg(
-            F.count("*").alias("n_rows"),
-            total("vol").alias("vol_sum"),
-            total("net_rev").alias("net_rev_sum"),
-        )
-        reasons = rejected.read_batch(batch_id).select("file_id", "status", "reason")
-        return (
-            batch.drop("content")
-            .join(reasons, "file_id", "left")
-            .join(totals, "file_id", "left")
-            .fillna({"status": "loaded", **dict.fromkeys(_TOTALS, 0)})
-        )
-
-    return start_stream(workbooks, files, load, output_dir, interval)
+            files.write(_file_records(scanned, sales.read_batch(batch_id)), batch_id)
+
+    if is_folder:
+        stream = stream_workbook_folder(spark, workbooks)
+    else:
+        stream = open_workbooks(workbooks).files
+    return start_batches(stream, files, store, output_dir, interval)
+
+
+def _numbered(scanned: DataFrame, passed_over: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The batch's records and the new passed-over files, numbered on from the ``recorded`` ones.
+
+    A batch has a bounded number of files, so one task can sort their names.
+    """
+    unrecorded = passed_over.join(recorded, "path", "anti")
+    records = scanned.unionByName(
+        unrecorded.withColumn("status", F.lit("unreadable")), allowMissingColumns=True
+    )
+    place = F.row_number().over(Window.orderBy("modified_at", "path")).cast(BIGINT)
+    file_id = (place + recorded.count()).alias("file_id")
+    return records.join(records.where(F.isnotnull("status")).select("path", file_id), "path")
+
+
+def _file_records(scanned: DataFrame, loaded: DataFrame) -> DataFrame:
+    totals = loaded.groupBy("file_id").agg(
+        F.count("*").alias("n_rows"),
+        total("vol").alias("vol_sum"),
+        total("net_rev").alias("net_rev_sum"),
+    )
+    outcomes = scanned.where(F.isnotnull("status"))
+    return outcomes.join(totals, "file_id", "left").fillna(0, list(_TOTALS))

@@ -53,6 +53,7 @@ QUERIES = (
     models.tree_importances,
     dashboard.score_all_slices,
     dashboard.score_slice,
+    dashboard.score_slice_training_scale,
     streams.stream_score_customers,
 )
 
@@ -227,6 +228,18 @@ def test_the_default_slice_predicts_its_discounted_rows_to_buy(result_of, data_d
     assert np.allclose(rates.prediction_rate, rates.n_predicted / rates.n_rows)
 
 
+def test_a_stored_slice_is_scored_with_the_scaling_from_training(result_of, data_dir, table):
+    points = run_sql(dashboard.SLICE_POINTS_SQL, data_dir).to_pandas()
+    found = result_of(dashboard.score_slice_training_scale).toPandas().set_index("month")
+    assert found.n_rows.to_dict() == points.month.value_counts().to_dict()
+    for name in ("discount", "vol"):
+        trained, means = table[f"prior_{name}"], points.groupby("month")[f"prior_{name}"].mean()
+        scaled = (means - trained.min()) / (trained.max() - trained.min())
+        assert found[f"{name}_scaled_mean"].to_dict() == pytest.approx(scaled.to_dict())
+    overall = np.average(found.mean_score, weights=found.n_rows)
+    assert 0.9 * (points.prior_discount > 0).mean() <= overall < 1
+
+
 def test_slice_scores_are_nearer_the_buyer_rates_than_the_overall_rate_is(result_of):
     found = result_of(dashboard.score_all_slices).toPandas()
     overall = np.average(found.buyer_rate, weights=found.n_rows)

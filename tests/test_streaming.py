@@ -1,6 +1,7 @@
 """Streams end on the batch result, whatever the batches, the arrival order and the restarts."""
 
 import os
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +10,7 @@ from salescope.models.boosted import BoostingParams
 from salescope.plans.modelling import save_forecast_model
 from salescope.plans.scoring import score_next_month
 from salescope.queries import streams
-from salescope.sources import batches
-from salescope.sources.folders import stream_workbook_folder
+from salescope.sources import batches, storage
 from salescope.sources.tables import read_customers, read_inputs, stream_table
 from salescope.streaming.monitor import start_model_monitor
 from salescope.streaming.sales import (
@@ -20,7 +20,15 @@ from salescope.streaming.sales import (
     start_territory_summary,
 )
 from salescope.streaming.workbooks import loaded_sales, quarantined_files, start_workbook_ingest
-from tests.building import deliveries, odd_tables, sale, sales_workbook, workbook, write_data_folder
+from tests.building import (
+    deliveries,
+    hour,
+    odd_tables,
+    sale,
+    sales_workbook,
+    workbook,
+    write_data_folder,
+)
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.failing import stop_before_marker
 
@@ -148,12 +156,16 @@ def test_workbooks_load_exactly_once(spark, run_interrupted, tmp_path):
     assert_same_rows(rejected.select("file_id"), [(4,), (5,), (6,)])
 
 
-def test_files_that_arrive_in_a_folder_are_numbered_on(spark, tmp_path):
+def test_every_file_that_arrives_in_a_folder_is_recorded_once_without_scratch(spark, tmp_path):
     (folder := tmp_path / "in").mkdir()
-    for arrivals in (FILES[:2], FILES[2:]):
+    unscanned = [(7, "empty.xlsx", hour(7), b""), (8, "_hidden.xlsx", hour(8), FILES[0][3])]
+    for arrivals in (FILES, unscanned, [(9, "last.xlsx", hour(9), FILES[0][3])]):
         for _, name, saved, content in arrivals:
             (folder / name).write_bytes(content)
             os.utime(folder / name, (saved.timestamp(),) * 2)
-        stream = stream_workbook_folder(spark, str(folder))
-        records = start_workbook_ingest(stream, str(tmp_path / "out")).result()
-    assert_same_rows(records.drop("path", "modified_at", "reason"), FILE_RECORDS)
+        with patch.object(storage, "_shared_folder", side_effect=AssertionError):
+            records = start_workbook_ingest(str(folder), str(tmp_path / "out")).result()
+    later = [(7, "unreadable", 0, 0, 0), (8, "unreadable", 0, 0, 0), (9, "loaded", 2, 2, 200)]
+    assert_same_rows(records.drop("path", "modified_at", "reason"), FILE_RECORDS + later)
+    rejected = quarantined_files(spark, str(tmp_path / "out")).read().where("file_id > 6")
+    assert_same_rows(rejected.select("reason"), [("it has no bytes",), ("its name is hidden",)])

@@ -22,8 +22,8 @@ from salescope.queries.reports import (
     TERRITORY_SUMMARY_SQL,
 )
 from salescope.schemas import BIGINT, CUSTOMERS, DOUBLE, INT, SALES, STRING, WORKBOOKS
-from salescope.sources.folders import read_excel
-from salescope.sources.workbooks import CUSTOMER_LAYOUT, SALES_LAYOUT, audit_sheets
+from salescope.sources.folders import open_workbooks, read_excel
+from salescope.sources.workbooks import CUSTOMER_LAYOUT, SALES_LAYOUT, audit_sheets, scan_sheets
 from salescope.sources.xlsx import Workbook
 from tests.brute_force import workbook_cells
 from tests.building import (
@@ -149,6 +149,49 @@ def test_bad_files_are_set_aside_and_a_rerun_changes_nothing(spark, mixed_files,
     assert rejected[4].reason == "row 1 lacks Cliente" and rejected[7].path.endswith("año 7.xlsx")
 
 
+def test_truth_values_are_no_numbers_and_formula_text_is_unescaped(spark, tmp_path):
+    cells = '<c t="b"><v>1</v></c>' * 7 + '<c t="str"><f>A1</f><v>a_x000D_b</v></c>'
+    content = workbook({"Base 3": f"{sheet_xml([SALES_HEADER])}<row>{cells}</row>"})
+    files = frame(spark, deliveries(content), WORKBOOKS)
+    loaded = ingest_workbooks(files, str(tmp_path), SALES_LAYOUT, "Base 3")
+    assert rows_of(loaded["rows"]) == [(1, 2, None, None, "TRUE", "TRUE", None, None, None, "a\rb")]
+
+
+def test_every_file_of_a_folder_is_loaded_or_quarantined(spark, tmp_path):
+    def with_row(xml: str) -> bytes:
+        return workbook({"Base 3": sheet_xml([SALES_HEADER]) + xml})
+
+    # The last three are made up to be damaged.
+    contents = {
+        "a.xlsx": sales_workbook([sale(0, customer=1)]),
+        "_b.xlsx": sales_workbook([sale(0, customer=2)]),
+        ".late/c.xlsx": sales_workbook([sale(0, customer=3)]),
+        "_empty.xlsx": b"",
+        "tall.xlsx": with_row('<row r="99999999999"><c><v>1</v></c></row>'),
+        "wide.xlsx": with_row('<row><c r="AAAAAAAAA2"><v>1</v></c></row>'),
+    }
+    (tmp_path / "in" / ".late").mkdir(parents=True)
+    for saved, (name, content) in enumerate(contents.items()):
+        (tmp_path / "in" / name).write_bytes(content)
+        os.utime(tmp_path / "in" / name, (hour(saved).timestamp(),) * 2)
+    loaded = ingest_workbooks(str(tmp_path / "in"), str(tmp_path / "out"), SALES_LAYOUT, "Base 3")
+    assert_same_rows(loaded["rows"]["file_id", "customer_id"], [(1, 1), (2, 2), (3, 3)])
+    rejected = sorted(loaded["rejected_files"].collect())
+    assert [row.path.rpartition("/")[2] for row in rejected] == list(contents)[3:]
+    assert {row.status for row in rejected} == {"unreadable"}
+
+
+def test_a_folders_bytes_are_unpacked_where_they_are_read(spark, tmp_path):
+    for number in range(200):
+        (tmp_path / f"delivered-{number}.xlsx").write_bytes(sales_workbook([sale(0)]))
+    delivery = open_workbooks(str(tmp_path))
+    records = delivery.identified(scan_sheets(delivery.files, SALES_LAYOUT, "Base 3"))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    above, _, below = plan.partition("MapInArrow")
+    assert "content" not in above and "content" in below and "Exchange" not in below
+    assert len(set(re.findall(r"delivered-\d+", plan))) < 200, "the plan must not list all paths"
+
+
 def test_the_audit_counts_rows_whatever_the_header(spark, mixed_files):
     assert_same_rows(
         audit_sheets(frame(spark, mixed_files, WORKBOOKS), SALES_LAYOUT),
