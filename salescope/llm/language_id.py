@@ -111,7 +111,7 @@ def fit_language_classifier(
 
 
 def identify_languages(
-    docs: DataFrame, classifier: LanguageClassifier, min_confidence: float = 0.6
+    docs: DataFrame, classifier: LanguageClassifier, min_confidence: float = 0.9
 ) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability as ``score``, and ``rejected``.
 

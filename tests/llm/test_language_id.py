@@ -48,7 +48,7 @@ def test_odd_rows_get_defined_results(odd_docs, classifier):
     assert keeps_clashing_columns(rows)
     for row in rows:
         if any(map(str.isalpha, row.text or "")):
-            assert row.lang_pred in SYLLABLES and row.rejected == (row.score < 0.6)
+            assert row.lang_pred in SYLLABLES and row.rejected == (row.score < 0.9)
         else:
             assert (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
     verdicts = {row.doc_id: (row.lang_pred, row.rejected) for row in rows}
