@@ -8,7 +8,9 @@ the word, so no position is reached twice.
 """
 
 import math
+from collections import deque
 from collections.abc import Sequence
+from itertools import starmap
 
 import ahocorasick
 
@@ -48,8 +50,9 @@ class BacktrackingEncoder:
 
     def encode(self, word: str) -> list[int]:
         """The tokens that applying the merges in order, leftmost first, would give."""
-        # The matches that end at one position come longest first, and the last entry wins.
-        longest = dict(reversed([(-1, _NONE), *self._automaton.iter(word)]))
+        # Of the matches that end at one position, the first is the longest; only that is kept.
+        longest = {-1: _NONE}
+        deque(starmap(longest.setdefault, self._automaton.iter(word)), maxlen=0)
         sizes, shorter, compatible = self._sizes, self._shorter, self._compatible
         tokens, last = [], len(word) - 1
         token = longest[last]

@@ -1,6 +1,7 @@
 """Running NumPy code of this package on the executors, a bounded amount of data at a time."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
@@ -34,7 +35,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/salescope-executors.zip"
+    path = f"{scratch_folder(spark, 'code')}/salescope-{uuid.uuid4().hex}.zip"
     write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied_contexts.add(spark.sparkContext)
