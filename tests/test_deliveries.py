@@ -15,6 +15,7 @@ from salescope.plans.modelling import log_forecast_model
 from salescope.plans.scoring import score_deliveries
 from salescope.plans.versioning import restore_workbooks, verify_contents, version_workbooks
 from salescope.queries import models, workbooks
+from salescope.queries.cleaning import SALES_RATES_AND_BANDS_SQL
 from salescope.queries.shared_sql import SALES_VIEWS_SQL
 from salescope.schemas import CUSTOMERS, SALES, TRAINING, WORKBOOKS
 from salescope.sources.tables import read_table
@@ -70,7 +71,8 @@ def test_the_exploration_job_profiles_the_extra_columns_too(spark, extras_dir, t
 
 def test_the_profile_of_realistic_workbooks_equals_that_of_their_rows(spark, given_dir):
     statement = f"""{SALES_VIEWS_SQL}, lines AS (
-        SELECT *, nullif(discount_rate, 0) AS discount_rate_nonzero FROM enriched
+        SELECT enriched.*, discount_rate_nonzero, volume_band, revenue_band
+        FROM enriched JOIN ({SALES_RATES_AND_BANDS_SQL}) USING (seq)
     ), numbers AS (
         UNPIVOT lines ON customer_id::DOUBLE, ym::DOUBLE, vol, net_rev, discount, discount_rate,
             discount_rate_nonzero INTO NAME name VALUE x

@@ -62,7 +62,7 @@ def test_training_tables_of_the_example(example):
 
 
 def test_brand_shares_of_the_example_come_smallest_first(example):
-    shares = rows_of(reports.brand_share(enrich_sales(*example)))
+    shares = rows_of(reports.brand_share(dedup_rows(example[0]), example[1]))
     assert shares[0] == pytest.approx(("Marca2", 3, 42.857143, 7.333333, 1))
     assert shares[1] == pytest.approx(("Marca1", 4, 57.142857, 20.434783, 2))
 
