@@ -16,6 +16,9 @@ from salescope.session import task_count
 
 BLOCK_BYTES = 4 * 2**20
 
+# What a row counts for beside its text, so that a block of empty texts is bounded too.
+_ROW_BYTES = 64
+
 
 class Blocks:
     """Rows of ``block``, ``doc_id``, ``text`` and, without its text, the whole ``row``.
@@ -28,8 +31,8 @@ class Blocks:
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         self.spark = docs.sparkSession
         ship_package(self.spark)
-        self.n_bytes = docs.agg(total(F.octet_length("text"))).first()[0]
-        n_blocks = self.count_for(self.n_bytes, block_bytes)
+        self.n_bytes, n_rows = docs.agg(total(F.octet_length("text")), F.count("*")).first()
+        n_blocks = self.count_for(self.n_bytes + _ROW_BYTES * n_rows, block_bytes)
         block = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(n_blocks))
         row = packed(docs).withField("text", F.lit(None).cast("string"))
         rows = docs.select(block.alias("block"), "doc_id", "text", row.alias("row"))

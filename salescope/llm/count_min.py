@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from salescope.llm.arrays import binary_array, flat_bytes, run_starts
+from salescope.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, run_starts
 from salescope.llm.blocks import Blocks
 from salescope.llm.workers import Columns, table_of
 from salescope.schemas import BIGINT, BINARY, schema_of
@@ -26,7 +26,7 @@ _KEYS_PER_LINE = 2
 _KEYS_PER_SHARD = _KEYS_PER_LINE << (32 - _DEPTH * _COLUMN_BITS)
 
 _PARTS = schema_of(shard=BIGINT, block=BIGINT, addresses=BINARY, counts=BINARY)
-_ANSWERS = schema_of(block=BIGINT, shard=BIGINT, n_addresses=BIGINT, reached=BINARY)
+_ANSWERS = schema_of(block=BIGINT, shard=BIGINT, n_bits=BIGINT, reached=BINARY)
 
 
 @dataclass(frozen=True)
@@ -55,16 +55,14 @@ class CountMin:
 
     def reached(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         """For each threshold, whether the estimate for each of a block's keys reaches it."""
-        answers, n_thresholds = answers.sort_by("shard").to_pydict(), len(self.thresholds)
-        bits = [
-            np.unpackbits(np.frombuffer(packed, np.uint8).reshape(n_thresholds, -1), 1, count)
-            for packed, count in zip(answers["reached"], answers["n_addresses"], strict=True)
-        ]
-        by_address = np.hstack([np.zeros((n_thresholds, 0), np.uint8), *bits]).view(bool)
+        answers = answers.sort_by("shard")
+        packed, offsets = flat_bytes(answers["reached"].combine_chunks())
+        bits = np.unpackbits(packed)[ranges(8 * offsets[:-1], answers["n_bits"].to_numpy())]
+        by_address = bits.view(bool).reshape(-1, len(self.thresholds))
         addresses, place = np.unique(self._addresses(keys), return_inverse=True)
-        if by_address.shape[1] != len(addresses):
+        if len(by_address) != len(addresses):
             raise RuntimeError("the documents changed between two passes over them")
-        return by_address[:, place]
+        return by_address[place].T
 
     def _addresses(self, keys: np.ndarray) -> np.ndarray:
         """The shard in the upper 32 bits and the address within it in the lower ones."""
@@ -97,11 +95,15 @@ class CountMin:
             counters = np.zeros(self.n_lines << _COLUMN_BITS, np.float32)
             np.add.at(counters, cells, counts)
             np.minimum(estimates, counters[cells], out=estimates)
-        reached = estimates >= np.array(self.thresholds, np.float32)[:, None]
-        answers = {
-            "block": parts["block"],
-            "shard": parts["shard"],
-            "n_addresses": np.diff(offsets),
-            "reached": [np.packbits(own, 1).tobytes() for own in np.hsplit(reached, offsets[1:-1])],
-        }
-        return table_of(answers, _ANSWERS)
+        reached = estimates[:, None] >= np.array(self.thresholds, np.float32)
+        n_bits = np.diff(offsets) * len(self.thresholds)
+        answers = {"n_bits": n_bits, "reached": _bit_strings(reached.ravel(), n_bits)}
+        return table_of(answers | {"block": parts["block"], "shard": parts["shard"]}, _ANSWERS)
+
+
+def _bit_strings(bits: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Pack consecutive runs of bits, each into whole bytes of its own."""
+    offsets = offsets_of((lengths + 7) // 8)
+    padded = np.zeros(8 * offsets[-1], bool)
+    padded[ranges(8 * offsets[:-1], lengths)] = bits
+    return binary_array(np.packbits(padded), offsets)
