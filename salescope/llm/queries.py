@@ -5,6 +5,7 @@ names. A constant that ends in ``_SQL`` states a result in DuckDB's SQL, for the
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,33 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 
 
+WORD_COUNT_SCORES_SQL = rf"""
+WITH RECURSIVE checksums(doc_id, step, crc) AS (
+    SELECT DISTINCT doc_id, 0, 4294967295 FROM documents
+    UNION ALL
+    SELECT doc_id, step + 1, xor(crc >> 1, 3988292384
+        * (xor(crc, ascii(substr(doc_id::VARCHAR, step // 8 + 1)) >> (step % 8)) & 1))
+    FROM checksums WHERE step < 8 * length(doc_id::VARCHAR)
+), folds AS (
+    SELECT doc_id, xor(arg_max(crc, step), 4294967295) % 10 = 0 AS held_out
+    FROM checksums GROUP BY doc_id
+), tokens AS MATERIALIZED (
+    SELECT row_no, doc_id, held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+        '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM (SELECT *, row_number() OVER () AS row_no FROM documents) LEFT JOIN folds USING (doc_id)
+), counts AS (
+    SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known,
+    (SELECT coalesce(sum(n), 0)::BIGINT FROM counts) AS train_tokens,
+    sum(log10((coalesce(n, 0) + 0.1) / (SELECT coalesce(sum(n + 0.1), 0) + 0.1 FROM counts)))
+        AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY row_no, doc_id, held_out
+"""
+
+
 def lattice_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under models learned from nine tenths of the ids."""
     return score_documents(_texts(spark, data_dir), subword_vocabulary(), held_out(10))

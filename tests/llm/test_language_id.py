@@ -51,9 +51,9 @@ def test_odd_rows_get_defined_results(odd_docs, classifier):
             assert row.lang_pred in SYLLABLES and row.rejected == (row.score < 0.9)
         else:
             assert (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
-    verdicts = {row.doc_id: (row.lang_pred, row.rejected) for row in rows}
-    assert verdicts[50] == verdicts[21] == ("aa", False) and verdicts[110] == ("bb", False)
-    assert verdicts[51][1], "a text of unseen subwords must be rejected"
+    outcomes = {row.doc_id: (row.lang_pred, row.rejected) for row in rows}
+    assert outcomes[50] == outcomes[21] == ("aa", False) and outcomes[110] == ("bb", False)
+    assert outcomes[51][1], "a text of unseen subwords must be rejected"
 
 
 def test_without_labels_only_texts_without_letters_are_rejected(odd_docs):

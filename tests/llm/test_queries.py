@@ -8,7 +8,7 @@ import pytest
 
 from salescope.llm import queries
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.llm import test_simhash, test_suffix_dedup
+from tests.llm.brute_force import components_of, without_copied_bytes
 
 COLUMNS = {
     queries.lattice_likelihood: "held_out:boolean,n_tokens:bigint,n_known:bigint,"
@@ -48,6 +48,16 @@ def test_an_empty_table_gives_the_columns_and_no_rows(spark, tmp_path, query):
     assert result.collect() == []
 
 
+def test_word_count_scores_match_their_sql(spark, given_dir, table):
+    scored = queries.lattice_likelihood(spark, given_dir)
+    assert_matches_sql(scored.drop("score"), queries.WORD_COUNT_SCORES_SQL, {"documents": table})
+
+
+def test_shards_hold_every_text(spark, given_dir, rows):
+    found = queries.hashed_shards(spark, given_dir).select("doc_id", "text_sha256")
+    assert_same_rows(found, [(doc_id, digest(text)) for doc_id, text in rows])
+
+
 def test_exact_duplicates_match_their_sql(spark, given_dir, table):
     found = queries.exact_duplicates(spark, given_dir)
     assert_matches_sql(found, queries.EXACT_DUPLICATES_SQL, {"documents": table})
@@ -59,13 +69,13 @@ def test_repeated_windows_match_their_sql(spark, given_dir, table):
 
 
 def test_copied_bytes_match_brute_force(spark, given_dir, rows):
-    results = test_suffix_dedup.expected(rows, 50).elements()
+    results = without_copied_bytes(rows, 50).elements()
     wanted = [(*counts, len(spans), digest(kept)) for *counts, spans, kept in results]
     assert_same_rows(queries.copied_bytes(spark, given_dir), wanted)
 
 
 def test_simhash_components_match_brute_force(spark, given_dir, rows):
-    components = test_simhash.components_of(rows)
+    components = components_of(rows)
     wanted = [(doc_id, f"{value % 2**64:016x}", first) for doc_id, value, first, _ in components]
     assert_same_rows(queries.simhash_components(spark, given_dir), wanted)
 

@@ -1,41 +1,16 @@
 import random
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
-import xxhash
 
 from salescope.llm.components import connected_components
 from salescope.llm.gray_index import GrayIndex, gray_rank
 from salescope.llm.simhash import _cells, drop_near_duplicates, link_fingerprints, near_duplicates
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import id_order, keeps_clashing_columns, odd_rows, words_of
-
-
-def signed(value: int) -> int:
-    return value - 2**64 * (value >= 2**63)
-
-
-def simhash(text: str | None) -> int:
-    words = words_of(text, lower=True)
-    starts = range(max(len(words) - 2, bool(words)))
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]).encode(), 42) for i in starts]
-    votes = (sum(value >> bit & 1 for value in hashes) for bit in range(64))
-    return signed(sum(1 << bit for bit, n in enumerate(votes) if 2 * n > len(hashes)))
-
-
-def close_pairs(values, distance: int = 3) -> list[tuple]:
-    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
-
-
-def lowest_reachable(nodes, links) -> dict:
-    groups = {node: {node} for node in nodes}
-    for a, b in links:
-        if groups[a] is not groups[b]:
-            groups |= dict.fromkeys(united := groups[a] | groups[b], united)
-    return {node: min(group) for node, group in groups.items()}
+from tests.llm.brute_force import close_pairs, components_of, lowest_reachable, signed
+from tests.llm.corpora import keeps_clashing_columns, odd_rows
 
 
 def clustered_fingerprints(n: int) -> list[int]:
@@ -48,16 +23,6 @@ def clustered_fingerprints(n: int) -> list[int]:
     return sorted({*values, *(draw.getrandbits(20) for _ in range(n // 3))})
 
 
-def components_of(rows) -> list[tuple]:
-    hashed = [(doc_id, simhash(text)) for doc_id, text in rows]
-    values = {value for _, value in hashed}
-    roots = lowest_reachable(values, close_pairs(values))
-    ids = {}
-    for doc_id, value in sorted(hashed, key=lambda row: id_order(row[0])):
-        ids.setdefault(roots[value], doc_id)
-    return [(doc_id, value, ids[roots[value]], roots[value]) for doc_id, value in hashed]
-
-
 def test_neighbours_in_gray_order_differ_in_one_bit():
     codes = np.arange(256, dtype=np.uint64) << np.uint64(56)
     ordered = codes[np.argsort(gray_rank(codes))]

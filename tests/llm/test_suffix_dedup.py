@@ -1,5 +1,4 @@
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -9,25 +8,8 @@ from hypothesis import strategies as st
 
 from salescope.llm.prefix_free import sort_suffixes
 from salescope.llm.suffix_dedup import remove_copied_bytes
-from tests.llm.corpora import documents, id_order, keeps_clashing_columns, odd_rows
-
-
-def expected(rows, length: int) -> Counter:
-    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    first_holder = {}
-    for doc_id, data in sorted(texts, key=lambda row: id_order(row[0])):
-        for start in range(len(data) - length + 1):
-            first_holder.setdefault(data[start : start + length], doc_id)
-    results = Counter()
-    for doc_id, data in texts:
-        gone = bytearray(len(data))
-        for start in range(len(data) - length + 1):
-            if first_holder[data[start : start + length]] != doc_id:
-                gone[start : start + length] = b"\1" * length
-        kept = bytes(byte for byte, is_gone in zip(data, gone, strict=True) if not is_gone)
-        spans = tuple(run.span() for run in re.finditer(b"\1+", gone))
-        results[doc_id, len(data), sum(gone), spans, kept] += 1
-    return results
+from tests.llm.brute_force import without_copied_bytes
+from tests.llm.corpora import documents, keeps_clashing_columns, odd_rows
 
 
 def summary(rows) -> Counter:
@@ -51,7 +33,7 @@ def test_dictionary_and_parse_give_the_suffix_array(parts, trigger_bytes, modulu
 
 def test_odd_rows_match_brute_force(odd_docs):
     rows = remove_copied_bytes(odd_docs, block_bytes=50_000).collect()
-    assert summary(rows) == expected(odd_rows(), 50) and keeps_clashing_columns(rows)
+    assert summary(rows) == without_copied_bytes(odd_rows(), 50) and keeps_clashing_columns(rows)
 
 
 @pytest.mark.parametrize("hot_count", [12, 10**6], ids=["hot_anchors", "no_hot_anchors"])
@@ -59,4 +41,4 @@ def test_dense_chance_matches_are_all_found(spark, hot_count):
     draw = random.Random(0)
     rows = [(i // 2, "".join(draw.choices("abé", k=draw.randrange(60)))) for i in range(200)]
     found = remove_copied_bytes(documents(spark, rows), length=12, hot_count=hot_count)
-    assert summary(found.collect()) == expected(rows, 12)
+    assert summary(found.collect()) == without_copied_bytes(rows, 12)
