@@ -9,6 +9,7 @@ From the bottom up:
 - ``plans``: batch jobs, from input tables to an output folder.
 - ``streaming``: jobs that keep tables current as data arrives.
 - ``queries``: each result as one call on a folder of tables.
+- ``llm``: preparation of a text corpus for training language models. Nothing else depends on it.
 """
 
 __version__ = "0.1.0"

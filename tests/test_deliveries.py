@@ -31,7 +31,7 @@ from tests.building import (
     write_data_folder,
 )
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.test_workbooks import given_as_ledger
+from tests.workbook_rows import given_as_ledger
 
 LINE = list(sale(0)[1:-1])
 

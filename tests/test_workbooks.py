@@ -2,7 +2,6 @@ import os
 import re
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from salescope.queries.reports import (
     SEGMENT_SHARE_SQL,
     TERRITORY_SUMMARY_SQL,
 )
-from salescope.schemas import BIGINT, CUSTOMERS, DOUBLE, INT, SALES, STRING, WORKBOOKS
+from salescope.schemas import CUSTOMERS, SALES, WORKBOOKS
 from salescope.sources.folders import open_workbooks, read_excel
 from salescope.sources.workbooks import CUSTOMER_LAYOUT, SALES_LAYOUT, audit_sheets, scan_sheets
 from salescope.sources.xlsx import Workbook
@@ -29,7 +28,6 @@ from tests.brute_force import workbook_cells
 from tests.building import (
     CUSTOMER_HEADER,
     SALES_HEADER,
-    arrow_table,
     customer_workbook,
     deliveries,
     frame,
@@ -43,49 +41,7 @@ from tests.building import (
 )
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.failing import Stop, stop_before_marker
-
-ROWS_PER_FILE = 2**20
-
-
-def given_rows(data_dir: str, table: str) -> list[tuple]:
-    return rows_of(pq.read_table(f"{data_dir}/{table}.parquet"))
-
-
-def expected_rows(data_dir: str, table: str, layout, sheet: str | None) -> list[tuple]:
-    """The typed rows of a table of workbooks, from the named sheet or else the first."""
-
-    def typed(text: str | None, data_type) -> object:
-        try:
-            return text and {STRING: str, DOUBLE: float, BIGINT: int, INT: int}[data_type](text)
-        except ValueError:
-            return None
-
-    rows = []
-    for file_id, _, _, content in given_rows(data_dir, table):
-        sheets = workbook_cells(content) or {"": {}}
-        cells = sheets.get(sheet or next(iter(sheets)), {})
-        letters = {header: letter for letter, header in cells.pop(1, {}).items()}
-        if all(column.header in letters for column in layout if column.required):
-            for row_no, row in cells.items():
-                values = (typed(row.get(letters.get(c.header)), c.data_type) for c in layout)
-                rows.append((file_id, row_no, *values))
-    return sorted(rows)
-
-
-def as_ledger(sales: list[tuple], customers: list[tuple]) -> dict:
-    """Typed workbook rows as the tables that the SQL statements read."""
-    numbered = [(file_id * ROWS_PER_FILE + row_no, *rest) for file_id, row_no, *rest in sales]
-    return {
-        "sales_ledger": arrow_table("sales_ledger", numbered),
-        "customer_master": arrow_table("customer_master", [row[2:] for row in customers]),
-    }
-
-
-def given_as_ledger(data_dir: str, sheet: str | None) -> dict:
-    return as_ledger(
-        expected_rows(data_dir, "sales_workbooks", SALES_LAYOUT, sheet),
-        expected_rows(data_dir, "customer_workbooks", CUSTOMER_LAYOUT, sheet),
-    )
+from tests.workbook_rows import ROWS_PER_FILE, as_ledger, expected_rows, given_as_ledger, given_rows
 
 
 def with_seq(df):
