@@ -16,21 +16,22 @@ from tokenizers import Tokenizer
 
 from salescope.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, segment_sums
 from salescope.llm.bpe_encoder import BacktrackingEncoder
-from salescope.llm.documents import check_documents
+from salescope.llm.documents import check_documents, valid_text
 from salescope.llm.texts import Words
 from salescope.llm.workers import Columns, annotate
 from salescope.schemas import INT, STRING, schema_of
 
 _IDS = ArrayType(INT)
-_CACHED_PARTS = 2**18
+_CACHED_PARTS = 2**19
+_CACHED_PART_BYTES = 32
 
 # In a byte-level vocabulary these bytes stand for themselves, and the others for U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_CHARACTER = dict(enumerate(sorted({*range(256)} - {*_VISIBLE_BYTES}), start=0x100))
 
 # Most words are Latin-1 letters and then punctuation, which are split without the general rules.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PLAIN_MARKS = '!"#$%&()*+,-./:;=?@'
-_PLAIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{re.escape(_PLAIN_MARKS)}]*)")
 
 
 class BpeCodec:
@@ -73,8 +74,7 @@ class BpeCodec:
         """The ids of each text. Each different word of the batch is encoded once."""
         words = Words(texts)
         distinct, place = words.distinct()
-        encoded = [self._word_ids(w.decode(errors="replace")) for w in distinct.to_numpy(False)]
-        ids, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(place))
+        ids, offsets = flat_bytes(self._word_ids(distinct.cast(pa.string())).take(place))
         return list_array(ids.view(np.int32), offsets[words.offsets] // 4)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -104,34 +104,48 @@ class BpeCodec:
         normalized = self._normalizer.normalize_str(text)
         return [part for part, _ in self._splitter.pre_tokenize_str(normalized)]
 
-    def _word_ids(self, word: str) -> bytes:
-        """The 32-bit ids of a run of characters without ASCII white space."""
-        part_ids = self._part_ids
-        if plain := _PLAIN_WORD.fullmatch(word):
-            return part_ids(plain[1].lower().encode()) + part_ids(plain[2].encode())
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The 32-bit ids of each run of characters without ASCII white space."""
+        marks = pc.utf8_ltrim(words, _PLAIN_LETTERS)
+        letters = pc.utf8_lower(pc.ascii_rtrim(words, _PLAIN_MARKS))
+        is_plain = pc.equal(pc.ascii_ltrim(marks, _PLAIN_MARKS), "")
+        return pc.binary_join_element_wise(
+            _map_distinct(self._part_ids, pc.if_else(is_plain, letters, "")),
+            _map_distinct(self._part_ids, pc.if_else(is_plain, marks, "")),
+            _map_distinct(self._ids_by_general_rules, pc.if_else(is_plain, "", words)),
+            b"",
+        )
+
+    def _ids_by_general_rules(self, word: bytes) -> bytes:
         ids = []
-        for stretch in self._special_pattern.split(word):
+        for stretch in self._special_pattern.split(word.decode()):
             if stretch in self._special:
                 ids.append(array("i", [self._special[stretch]]).tobytes())
             else:
                 parts = (part.translate(_BYTE_OF_CHARACTER) for part in self._split(stretch))
-                ids += (part_ids(part.encode("latin-1")) for part in parts)
+                ids += (self._part_ids(part.encode("latin-1")) for part in parts)
         return b"".join(ids)
 
-    @cached_property
-    def _part_ids(self) -> Callable[[bytes], bytes]:
-        """The 32-bit ids of one part of a word, behind this process's cache of recent parts."""
-        encode, ids = self._encoder.encode, self._ids
+    def _part_ids(self, part: bytes) -> bytes:
+        """The 32-bit ids of one part of a word. Each process remembers recent short ones."""
+        return self._cached(part) if len(part) <= _CACHED_PART_BYTES else self._encode_part(part)
 
-        @lru_cache(_CACHED_PARTS)
-        def part_ids(part: bytes) -> bytes:
-            symbols = part[:-1].decode("latin-1") + chr(256 + part[-1]) if part else ""
-            return array("i", [ids[token] for token in encode(symbols)]).tobytes()
+    def _encode_part(self, part: bytes) -> bytes:
+        symbols = part[:-1].decode("latin-1") + chr(256 + part[-1]) if part else ""
+        return array("i", [self._ids[token] for token in self._encoder.encode(symbols)]).tobytes()
 
-        return part_ids
+    @cached_property
+    def _cached(self) -> Callable[[bytes], bytes]:
+        return lru_cache(_CACHED_PARTS)(self._encode_part)
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_part_ids"}
+        return {name: value for name, value in vars(self).items() if name != "_cached"}
+
+
+def _map_distinct(compute: Callable[[bytes], bytes], texts: pa.Array) -> pa.Array:
+    encoded = texts.cast(pa.binary()).dictionary_encode()
+    results = list(map(compute, encoded.dictionary.to_numpy(zero_copy_only=False)))
+    return pa.array(results, pa.binary()).take(encoded.indices)
 
 
 def encode_documents(docs: DataFrame, codec: BpeCodec) -> DataFrame:
@@ -144,7 +158,7 @@ def encode_documents(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     def compute(texts: pa.Array) -> Columns:
         return {"ids": shared.value.encode(texts)}
 
-    return annotate(check_documents(docs), "text", compute, schema_of(ids=_IDS))
+    return annotate(check_documents(docs), valid_text(), compute, schema_of(ids=_IDS))
 
 
 def decode_documents(encoded: DataFrame, codec: BpeCodec) -> DataFrame:
@@ -168,4 +182,5 @@ def round_trip(docs: DataFrame, codec: BpeCodec) -> DataFrame:
         ids = shared.value.encode(texts)
         return {"ids": ids, "decoded": shared.value.decode(ids)}
 
-    return annotate(check_documents(docs), "text", compute, schema_of(ids=_IDS, decoded=STRING))
+    schema = schema_of(ids=_IDS, decoded=STRING)
+    return annotate(check_documents(docs), valid_text(), compute, schema)

@@ -29,6 +29,11 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text), F.lit(""))
 
 
+def valid_text() -> Column:
+    """``text`` for code that reads characters: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8("text")
+
+
 def single_spaced(text: ColumnOrName) -> Column:
     """The text with one space for every run of ASCII white space."""
     return F.regexp_replace(or_empty(text), _IRREGULAR_SPACE, " ")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.columns import seeded_uniform
 from salescope.llm.arrays import binary_array, flat_bytes, owners, rolling_hashes, segment_sums
-from salescope.llm.documents import check_documents
+from salescope.llm.documents import check_documents, valid_text
 from salescope.llm.texts import Words
 from salescope.llm.workers import Columns, annotate
 from salescope.schemas import BOOLEAN, DOUBLE, STRING, conform, schema_of
@@ -136,8 +136,7 @@ def identify_languages(
             "rejected": ~has_letter | ((scores < min_confidence) & bool(languages)),
         }
 
-    texts = F.make_valid_utf8("text")
-    return annotate(check_documents(docs), texts, predict, _PREDICTIONS, _SLICE_BYTES)
+    return annotate(check_documents(docs), valid_text(), predict, _PREDICTIONS, _SLICE_BYTES)
 
 
 class _Subwords:
@@ -178,7 +177,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _sample(labelled: DataFrame, max_documents: int, max_bytes: int, seed: int) -> pa.Table:
     """Rows of ``text``, ``lang`` and ``place``, the text's random rank in its language."""
     size = F.octet_length("text")
-    usable = labelled.select(F.make_valid_utf8("text").alias("text"), "lang").where(
+    usable = labelled.select(valid_text().alias("text"), "lang").where(
         F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
     )
     totals = usable.groupBy("lang").agg(F.count("*"), F.sum(size)).take(max_documents + 1)
