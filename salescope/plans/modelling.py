@@ -39,7 +39,9 @@ def run_metrics(predicted: DataFrame) -> dict[str, float | None]:
     return {logged: measured[column] for column, logged in _LOGGED_AS.items()}
 
 
-def fit_boosted_on_split(table: DataFrame, params: BoostingParams, seed: int = 0) -> PipelineModel:
+def fit_boosted_on_split(
+    table: DataFrame, params: BoostingParams = BoostingParams(), seed: int = 0
+) -> PipelineModel:
     """Fit trees to the train rows of a split table, scaled by the ranges of all its rows."""
     return fit_boosted_trees(side(table, "train"), params, _facts_of_split(table), seed)
 
