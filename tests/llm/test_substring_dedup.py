@@ -49,3 +49,15 @@ def test_white_space_outside_the_cuts_is_kept_and_texts_are_shuffled_once(spark)
     assert rows == [(" é\n\nd\r\n", [(5, 13)]), ("z ", [(2, 7)])]
     final_plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final_plan.count("SPARK_PARTITION_ID") == 1
+
+
+def test_losing_any_one_shuffle_changes_no_result(spark, odd_docs):
+    context = spark.sparkContext._jsc.sc()
+    cut = remove_repeated_windows(odd_docs.select("doc_id", "text"))
+    first_shuffle = context.newShuffleId() + 1
+    before = summary(cut.collect())
+    shuffles = range(first_shuffle, context.newShuffleId())
+    assert len(shuffles) > 3
+    for shuffle in shuffles:
+        context.env().mapOutputTracker().unregisterAllMapAndMergeOutput(shuffle)
+        assert summary(cut.collect()) == before
