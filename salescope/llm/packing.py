@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -30,7 +30,8 @@ def cut_into_pieces(
 
     A row has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids``, as little-endian unsigned 32-bit integers. A null or empty text gives ``end_id``
-    alone. Every row of ``docs`` gives its own pieces, whatever its id.
+    alone. Every row of ``docs`` gives its own pieces, whatever its id or length; its other
+    columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
@@ -62,19 +63,25 @@ def pack_pieces(
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 0 to ``capacity``.
 
     A sequence holds at most ``capacity``, without gaps from offset 0; a null length counts as 0.
-    The rows are dealt evenly, whatever their values, into groups of about ``pieces_per_group``.
-    Each group is packed by best fit and improved by swaps. Only lengths go to those tasks, and
-    the grouping costs about one sequence per group.
+    Every row and column stays, repeated rows too, and an empty table gives no sequence.
+
+    The rows are dealt by hash into groups of about ``pieces_per_group``, and each group is packed
+    by best fit and improved by swaps. Only lengths go to those tasks, and the grouping costs about
+    one sequence per group. The hash also breaks ties. It is that of ``doc_id``, ``piece`` and
+    ``length``, so rows that differ in these are packed alike under any partitioning.
     """
     ship_package(pieces.sparkSession)
     row_no = F.monotonically_increasing_id().alias("row_no")
-    rows = materialize(pieces.select(packed(pieces), row_no))
+    rows = materialize(pieces.select(packed(pieces), row_no, F.spark_partition_id().alias("part")))
     n_groups = max(math.ceil(rows.count() / pieces_per_group), 1)
+    keys = [F.col("row")[name] for name in ("doc_id", "piece", "length") if name in pieces.columns]
+    # Numbering the copies within each partition spreads even very many rows with equal keys.
+    copy = F.row_number().over(Window.partitionBy(*keys, "part").orderBy("row_no"))
     lengths = rows.select(
-        F.pmod(F.xxhash64("row_no"), F.lit(n_groups)).alias("group"),
         "row_no",
+        F.xxhash64(*keys, copy).alias("lot"),
         or_zero(F.col("row.length")).cast(BIGINT).alias("length"),
-    )
+    ).withColumn("group", F.pmod("lot", F.lit(n_groups)))
     places = lengths.groupBy("group").applyInArrow(lambda own: _pack(own, capacity), _PLACES)
     return unpacked(rows.join(places, "row_no"), {"sequence_id": "sequence_id", "offset": "offset"})
 
@@ -91,7 +98,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _pack(group: pa.Table, capacity: int) -> pa.Table:
-    group = group.sort_by("row_no")
+    group = group.sort_by([("lot", "ascending"), ("row_no", "ascending")])
     lengths = group["length"].to_numpy()
     if lengths.min() < 0 or lengths.max() > capacity:
         raise ValueError(f"the length of a piece must lie between 0 and {capacity}")
