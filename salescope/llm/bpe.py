@@ -151,7 +151,9 @@ def _map_distinct(compute: Callable[[bytes], bytes], texts: pa.Array) -> pa.Arra
 def encode_documents(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     """Add ``ids``, the tokens of the whole text; none for a null text or one without words.
 
-    No special token is added, but one that is spelled out in the text gets its id.
+    No special token is added, but one that is spelled out in the text gets its id. Time is linear
+    even in one very long word. Every row stays, repeated or not, and so does every column but an
+    earlier ``ids``. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 

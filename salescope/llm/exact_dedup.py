@@ -1,7 +1,7 @@
 """Exact deduplication in which only the rows that a Bloom filter suspects are shuffled.
 
 Texts are equal if they are identical once every run of ASCII white space is one space. They are
-compared by SHA-256; null counts as empty.
+compared by the SHA-256 of the whole text; null counts as empty. An empty table gives no rows.
 """
 
 from collections.abc import Iterator
@@ -43,7 +43,8 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Exactly one row of each group is kept, even if its id is repeated: one with the lowest
-    ``doc_id``, null last. The texts are read once; both passes run over their stored hashes.
+    ``doc_id``, null last. Other columns are ignored. The texts are read once, and both passes run
+    over their stored hashes.
     """
     row_no = F.monotonically_increasing_id().alias("row_no")
     hashed = materialize(check_documents(docs).select("doc_id", _text_sha256(), row_no))
@@ -65,7 +66,8 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """One unchanged row for each text: that with the lowest ``doc_id``, null last.
 
-    Rows that tie on the id are decided by their other values.
+    Rows that tie on the id are decided by their other values, so one copy of a repeated row stays.
+    All columns stay, whatever their names.
     """
     docs = check_documents(docs)
     hashed = docs.select(packed(docs), _text_sha256())

@@ -59,7 +59,9 @@ def compare_versions(
     - ``width``: that of the first table, growing fourfold, that could be peeled to the end;
     - ``likeness``: the share of all paragraphs that are in both, or 1 if there are none.
 
-    Only filled cells are kept, so the cost of a retry does not grow with its width.
+    Only filled cells are kept, so the cost of a retry does not grow with its width, and long
+    texts are compared whole. Every row stays, repeated or not, and so does every column but those
+    named like the new ones. An empty table gives no rows.
     """
     names = [base, *others]
     digests = [f"digests_{place}" for place in range(len(names))]

@@ -118,7 +118,8 @@ def identify_languages(
     Only the text is looked at, all of it; a tie goes to the language that sorts first. A row is
     rejected if its score is below ``min_confidence``. A text that is null or has no letter is
     ``und``, scores 0 and is rejected. A classifier that learned from no rows calls every text
-    ``und``, and rejects only those without a letter.
+    ``und``, and rejects only those without a letter. Every row stays, repeated or not, and so does
+    every column but those named like the new ones. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 

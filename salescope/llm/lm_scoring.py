@@ -42,7 +42,9 @@ def score_documents(
     """Score every row, learning from all those for which ``held_out`` is false.
 
     A text's tokens are its words, between ASCII white space and with A-Z lowered, and one end; a
-    null or empty text has just that. Repeated rows count each time. Each row gives:
+    null or empty text has just that, and no length makes a score underflow. Repeated rows count
+    each time. A row whose ``held_out`` is null is scored but not learned from. Other columns are
+    ignored, and an empty table gives no rows. Each row gives:
 
     - ``doc_id``, ``held_out``, ``n_tokens``, and ``n_known``: its tokens that occur in training;
     - ``train_tokens``: the number of all training tokens;

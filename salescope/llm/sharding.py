@@ -28,6 +28,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
     No bit can split a bucket with one hash. A single document over the limit has a shard to itself.
     Repeats of one row go to overflow shards within the limit, named ``<bucket>-<part>-<page>``.
+    A null id hashes like any other. Columns named like the new ones are replaced, and an empty
+    table has no shards.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be at least 1")

@@ -46,7 +46,9 @@ def near_duplicates(
     """For every row: ``doc_id``, ``fingerprint`` and ``component_id``.
 
     Rows are linked if their fingerprints differ in at most ``max_distance`` bits. The component's
-    id is the lowest ``doc_id`` that links lead to; it is null only if all those ids are.
+    id is the lowest ``doc_id`` that links lead to; it is null only if all those ids are. Null and
+    blank texts share the fingerprint 0, and long texts are hashed whole. Repeated rows each get a
+    row, other columns are ignored, and an empty table gives no rows.
     """
     row_no = F.monotonically_increasing_id().alias("row_no")
     hashed = materialize(with_simhash(docs, shingle_words).select("doc_id", "fingerprint", row_no))
@@ -62,10 +64,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row for each component of ``near_duplicates``: that with the lowest id.
 
-    Null ids come last, and rows that tie on the id are decided by their other values.
+    Null ids come last. Rows that tie on the id are decided by their other values, so one copy of
+    a repeated row stays. All columns stay, whatever their names, and an empty table stays empty.
     """
     docs = check_documents(docs)
-    identity = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("identity")
+    identity = F.concat_ws(":", "doc_id", F.md5("text")).alias("identity")
     hashed = with_simhash(docs, shingle_words).select("doc_id", "fingerprint", identity)
     members = _with_roots(hashed, first_by_id("identity"), max_distance)
     staying = members.groupBy("root").agg(F.min("first").identity.alias("identity"))

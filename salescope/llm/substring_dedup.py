@@ -32,7 +32,8 @@ def remove_repeated_windows(
     those within one document too, so there are no ties, and repeated rows empty each other.
     Windows are judged on the input. The result has every row and column of ``docs``, and adds
     ``n_words`` (before the cut), ``n_removed`` and the ``removed_spans`` of bytes. A removed word
-    takes the white space after it along; all else is unchanged, and a null text stays null.
+    takes the white space after it along; all else is unchanged, and a null text stays null. Ids
+    play no part. Columns named like the new ones are replaced, and an empty table gives no rows.
 
     1. Every block of about ``block_bytes`` counts its windows in a count-min sketch, and the
        sketches are merged. Their estimates are never too low, so no repeated window is missed.

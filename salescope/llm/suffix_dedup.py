@@ -46,6 +46,7 @@ def remove_copied_bytes(
     stays, and so do repeats within a document or among rows with the same id; null ids come last.
     The result has every row of ``docs``, and in place of ``text``: the ``kept`` bytes (a cut can
     fall inside a character), ``n_bytes`` before the cut, ``n_removed`` and ``removed_spans``.
+    Columns named like these are replaced, and an empty table gives no rows.
 
     The corpus is sorted in buckets of at most about ``block_bytes``, in which equal windows meet.
 
