@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data
-folder. All but the last return rows with the columns that they were given.
+folder. All but the last return rows with the columns that they were given, whatever their names.
+Every stage reads whole texts, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +18,38 @@ from salescope.sources.storage import materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learned from their own ``lang`` labels rejects."""
+    """Drop the documents that a classifier learned from their own ``lang`` labels rejects.
+
+    Null texts and those without a letter go. A row without a label or an id is judged like any
+    other, and repeated rows share their fate.
+    """
     rows = docs.select("doc_id", "text", packed(docs))
     judged = identify_languages(rows, fit_language_classifier(docs))
     return unpacked(judged.where(~F.col("rejected")))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id among texts that differ in white space at most."""
+    """Keep the lowest id among texts that differ in white space at most.
+
+    A null text counts as empty and a null id as the highest. Of repeated rows, one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group whose SimHash fingerprints are linked."""
+    """Keep the lowest id of each group whose SimHash fingerprints are linked.
+
+    Null and blank texts form one group, and a null id is the highest. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated runs of 35 words, update ``n_chars``, and drop what loses all its words."""
+    """Cut out repeated runs of 35 words, update ``n_chars``, and drop what loses all its words.
+
+    Every occurrence is cut, so repeated rows of that length all go. A row that loses no word, such
+    as one with a null or empty text, stays as it is.
+    """
     rows = docs.select("doc_id", "text", packed(docs).withField("text", F.lit("")).alias("row"))
     untouched = F.col("n_removed") == 0
     left = remove_repeated_windows(rows).where(untouched | (F.col("n_removed") < F.col("n_words")))
@@ -46,7 +61,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of at most 4,096 tokens."""
+    """Give every piece of every document its place in a sequence of at most 4,096 tokens.
+
+    Long texts are cut into pieces, a null or empty one is a single end token, and repeated rows are
+    each packed.
+    """
     return packing_plan(docs)
 
 
