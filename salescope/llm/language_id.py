@@ -24,6 +24,9 @@ _DIMENSIONS = 16
 _LEARNING_RATE = 2.0
 _MIN_UPDATES = 5000
 _CALIBRATE_ONE_IN = 8
+_MIN_CALIBRATION_TEXTS = 32
+# As in Platt scaling, softened labels keep a flawless sample from promising certainty.
+_LABEL_DOUBT = 1e-4
 _EXCERPT_WORDS = (1, 2, 4, 8, 16, 32)
 # Every byte of a different word makes three subwords, so texts are taken a megabyte at a time.
 _SLICE_BYTES = 2**20
@@ -60,9 +63,7 @@ class LanguageClassifier:
             for place, words in enumerate(map(str.split, texts))
         ]
         logits, n_subwords = self._logits(pa.array([*texts, *excerpts], pa.string()))
-        # As in Platt scaling, softened labels keep a flawless sample from promising certainty.
-        doubt = 1 / (len(logits) + 2)
-        truth = np.eye(len(self.languages))[np.tile(labels, 2)] + doubt / len(self.languages)
+        truth = np.eye(len(self.languages))[np.tile(labels, 2)] + _LABEL_DOUBT
 
         def loss(candidate: LanguageClassifier) -> float:
             return -(truth * np.log(candidate._calibrated(logits, n_subwords) + 1e-300)).sum()
@@ -93,12 +94,14 @@ def fit_language_classifier(
 
     The sample has whole, distinct texts: at most ``max_documents`` and ``max_bytes``, shared
     equally by the languages, so that neither a large language nor many copies crowd out the rest.
-    An eighth of it is kept for calibration. Rows without a label or without a letter are ignored.
-    The result does not depend on the order or partitioning of the rows.
+    An eighth of it is kept for calibration, unless that is too few texts to go by. Rows without a
+    label or without a letter are ignored. The result does not depend on the order or partitioning
+    of the rows.
     """
     sample = _sample(conform(labelled, _LABELLED, "documents"), max_documents, max_bytes, seed)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     calibrates = sample["place"].to_numpy() % _CALIBRATE_ONE_IN == 0
+    calibrates &= calibrates.sum() >= _MIN_CALIBRATION_TEXTS
     texts = sample["text"].combine_chunks()
 
     parameters = _descend(

@@ -42,6 +42,11 @@ def test_confidence_matches_accuracy_when_labels_are_noisy(spark):
     assert accuracy > 0.75 and confidence == pytest.approx(accuracy, abs=0.06)
 
 
+def test_a_tiny_corpus_does_not_make_the_classifier_doubt_everything(spark):
+    tiny = fit_language_classifier(spark.createDataFrame(labelled_table(21)))
+    assert accuracy_and_confidence(tiny, labelled_table(100, 10_000))[1] > 0.95
+
+
 def test_odd_rows_get_defined_results(odd_docs, classifier):
     rows = identify_languages(odd_docs.withColumn("SCORE", F.lit("old")), classifier).collect()
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(odd_rows())
