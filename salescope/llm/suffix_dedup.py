@@ -96,7 +96,13 @@ def _anchored_runs(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
         firsts = np.flatnonzero(run_starts(anchors) | run_starts(inside))
         sizes, real = np.diff(firsts, append=len(anchors)), inside[firsts]
         runs.append((origin + firsts[real], sizes[real], scrambled(anchors[firsts[real]])))
-    return tuple(map(np.concatenate, zip(*runs, strict=True)))
+    starts, sizes, keys = map(np.concatenate, zip(*runs, strict=True))
+
+    # Periodic text keeps one anchor throughout. Cut short, its runs weigh in the anchor's count.
+    n_parts = -(-sizes // length)
+    run = np.repeat(np.arange(len(sizes)), n_parts)
+    skipped = length * ranges(np.zeros_like(sizes), n_parts)
+    return starts[run] + skipped, np.minimum(sizes[run] - skipped, length), keys[run]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -2,12 +2,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from salescope.llm.arrays import ranges
 from salescope.llm.prefix_free import sort_suffixes
-from salescope.llm.suffix_dedup import remove_copied_bytes
+from salescope.llm.suffix_dedup import _anchored_runs, remove_copied_bytes
+from salescope.llm.texts import Texts
 from tests.llm.brute_force import without_copied_bytes
 from tests.llm.corpora import documents, keeps_clashing_columns, odd_rows
 
@@ -31,6 +34,11 @@ def test_dictionary_and_parse_give_the_suffix_array(parts, trigger_bytes, modulu
     assert order.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
 
 
+def test_periodic_text_is_cut_into_short_runs_that_cover_every_window():
+    starts, sizes, _ = _anchored_runs(Texts(pa.array(["ha " * 50_000])), 50)
+    assert sizes.max() <= 50 and ranges(starts, sizes).tolist() == list(range(150_000 - 49))
+
+
 def test_odd_rows_match_brute_force(odd_docs):
     rows = remove_copied_bytes(odd_docs, block_bytes=50_000).collect()
     assert summary(rows) == without_copied_bytes(odd_rows(), 50) and keeps_clashing_columns(rows)
