@@ -1,11 +1,16 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 from tokenizers import Tokenizer
 
 from salescope.llm.queries import word_codec
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 
+# The properties are about results. A busy machine must not fail them.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):
