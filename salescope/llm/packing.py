@@ -75,11 +75,11 @@ def pack_pieces(
     rows = materialize(pieces.select(packed(pieces), row_no, F.spark_partition_id().alias("part")))
     n_groups = max(math.ceil(rows.count() / pieces_per_group), 1)
     keys = [F.col("row")[name] for name in ("doc_id", "piece", "length") if name in pieces.columns]
-    # Numbering the copies within each partition spreads even very many rows with equal keys.
-    copy = F.row_number().over(Window.partitionBy(*keys, "part").orderBy("row_no"))
+    # Within a partition, all but the first of the rows with equal keys are salted.
+    is_repeat = F.row_number().over(Window.partitionBy(*keys, "part").orderBy("row_no")) > 1
     lengths = rows.select(
         "row_no",
-        F.xxhash64(*keys, copy).alias("lot"),
+        F.xxhash64(*keys, F.when(is_repeat, F.col("row_no"))).alias("lot"),
         or_zero(F.col("row.length")).cast(BIGINT).alias("length"),
     ).withColumn("group", F.pmod("lot", F.lit(n_groups)))
     places = lengths.groupBy("group").applyInArrow(lambda own: _pack(own, capacity), _PLACES)
