@@ -1,7 +1,8 @@
 """Language identification from averaged subword embeddings (Joulin et al., EACL 2017)."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import compress, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from salescope.functions.columns import seeded_uniform
 from salescope.llm.arrays import binary_array, flat_bytes, owners, rolling_hashes, segment_sums
 from salescope.llm.documents import check_documents, valid_text
 from salescope.llm.texts import Words
-from salescope.llm.workers import Columns, annotate
+from salescope.llm.workers import Columns, annotate, bounded_slices
 from salescope.schemas import BOOLEAN, DOUBLE, STRING, conform, schema_of
 
 UNDETERMINED = "und"
@@ -34,6 +35,7 @@ _SLICE_BYTES = 2**20
 # Digits and punctuation say little about a language, so they only part words.
 _LETTERS_ONLY = np.array([b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)], "u1")
 
+_SHARE = np.dtype([("bucket", np.uint16), ("share", np.float32)])
 _LABELLED = schema_of(text=STRING, lang=STRING)
 _PREDICTIONS = schema_of(lang_pred=STRING, score=DOUBLE, rejected=BOOLEAN)
 
@@ -73,10 +75,11 @@ class LanguageClassifier:
 
     def _logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The model is linear, so each bucket and each different word is scored just once."""
-        subwords = _Subwords(texts)
-        n_subwords = subwords.sums(np.ones(len(self.embeddings)))
-        sums = np.column_stack([subwords.sums(own) for own in self.weights @ self.embeddings.T])
-        return sums / np.maximum(n_subwords, 1)[:, None], n_subwords
+        of_buckets = [np.ones(len(self.embeddings)), *self.weights @ self.embeddings.T]
+        sums = np.zeros((len(texts), len(of_buckets)))
+        for rows in bounded_slices(texts, _SLICE_BYTES):
+            sums[rows] = np.column_stack(list(map(_Subwords(texts[rows]).sums, of_buckets)))
+        return sums[:, 1:] / np.maximum(sums[:, :1], 1), sums[:, 0]
 
     def _calibrated(self, logits: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
         trust = n_subwords / np.maximum(n_subwords + self.half_trust, 1)
@@ -102,15 +105,13 @@ def fit_language_classifier(
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     calibrates = sample["place"].to_numpy() % _CALIBRATE_ONE_IN == 0
     calibrates &= calibrates.sum() >= _MIN_CALIBRATION_TEXTS
-    texts = sample["text"].combine_chunks()
 
-    parameters = _descend(
-        texts.filter(~calibrates), labels[~calibrates], len(languages), epochs, seed
-    )
+    texts = compress(sample["text"], ~calibrates)
+    parameters = _descend(texts, labels[~calibrates], len(languages), epochs, seed)
     classifier = LanguageClassifier(tuple(languages), *parameters)
     if not calibrates.any():
         return classifier
-    return classifier.calibrate(texts.filter(calibrates).to_pylist(), labels[calibrates])
+    return classifier.calibrate(sample["text"].filter(calibrates).to_pylist(), labels[calibrates])
 
 
 def identify_languages(
@@ -140,7 +141,7 @@ def identify_languages(
             "rejected": ~has_letter | ((scores < min_confidence) & bool(languages)),
         }
 
-    return annotate(check_documents(docs), valid_text(), predict, _PREDICTIONS, _SLICE_BYTES)
+    return annotate(check_documents(docs), valid_text(), predict, _PREDICTIONS)
 
 
 class _Subwords:
@@ -166,11 +167,11 @@ class _Subwords:
         of_word = np.bincount(self._word_of, of_bucket[self._buckets], self._n_distinct)
         return segment_sums(of_word[self._place], self._words.offsets)
 
-    def shares(self) -> tuple[np.ndarray, np.ndarray]:
+    def shares(self) -> np.ndarray:
         """The buckets that occur in any of the texts, and their shares of all subwords."""
         buckets, place = np.unique(self._buckets, return_inverse=True)
         counts = np.bincount(place, np.bincount(self._place)[self._word_of])
-        return buckets.astype(np.uint16), (counts / counts.sum()).astype(np.float32)
+        return np.rec.fromarrays([buckets, counts / counts.sum()], _SHARE)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -200,24 +201,29 @@ def _sample(labelled: DataFrame, max_documents: int, max_bytes: int, seed: int)
     by_lot = Window.partitionBy("lang").orderBy(lot)
     ranked = drawn.withColumns({"place": F.rank().over(by_lot), "used": F.sum(size).over(by_lot)})
     within = ranked.where((F.col("place") <= own_documents) & (F.col("used") <= own_bytes))
-    return within.toArrow().sort_by([("place", "ascending"), ("lang", "ascending")])
+    return within.repartition(1).sortWithinPartitions("place", "lang").toArrow()
 
 
 def _descend(
-    texts: pa.Array, labels: np.ndarray, n_languages: int, epochs: int, seed: int
+    texts: Iterable[pa.Scalar], labels: np.ndarray, n_languages: int, epochs: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Embeddings and output weights, updated text by text at a rate that falls to 0."""
     random = np.random.default_rng(seed)
     # Starting from zero, subwords that training never saw favour no language.
     embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)
     weights = random.normal(size=(n_languages, _DIMENSIONS)).astype(np.float32)
-    examples = [_Subwords(texts[row : row + 1]).shares() for row in range(len(texts))]
+    # One growing buffer goes back to the system when it is freed; many small arrays would not.
+    buffer, ends = bytearray(), []
+    for text in texts:
+        buffer += _Subwords(pa.array([text.as_py()])).shares().tobytes()
+        ends.append(len(buffer) // _SHARE.itemsize)
+    examples = np.split(np.frombuffer(buffer, _SHARE), ends)[:-1]
 
     n_updates = max(epochs * len(examples), _MIN_UPDATES) if examples else 0
     turns = random.permutation(n_updates) % max(len(examples), 1)
     for row, rate in zip(turns, np.linspace(_LEARNING_RATE, 0, n_updates).tolist(), strict=True):
-        buckets, shares = examples[row]
-        vectors = embeddings[buckets]
+        buckets, shares = examples[row]["bucket"].astype(int), examples[row]["share"].copy()
+        vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         error = _softmax(weights @ mean)
         error[labels[row]] -= 1
