@@ -20,6 +20,12 @@ BLOCK_BYTES = 4 * 2**20
 _ROW_BYTES = 64
 
 
+def dealt_in_turn(df: DataFrame, number: str) -> DataFrame:
+    """Send groups 0, 1, 2 and so on to the tasks in turn. A hash would give some task several."""
+    numbered = df.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(task_count(df.sparkSession), number)
+
+
 class Blocks:
     """Rows of ``block``, ``doc_id``, ``text`` and, without its text, the whole ``row``.
 
@@ -37,7 +43,7 @@ class Blocks:
         row = packed(docs).withField("text", F.lit(None).cast("string"))
         rows = docs.select(block.alias("block"), "doc_id", "text", row.alias("row"))
         self.row_type = rows.schema["row"].dataType
-        self._groups = rows.repartition("block").groupBy("block")
+        self._groups = dealt_in_turn(rows, "block").groupBy("block")
 
     def count_for(self, amount: int, per_group: int) -> int:
         """How many groups an amount needs, and at least one for every task."""
@@ -68,4 +74,5 @@ class Blocks:
             for name, note in notes.items()
         ]
         mixed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), nested)
-        return self._groups.cogroup(mixed.groupBy("block")).applyInArrow(on_rows_and_notes, schema)
+        beside = dealt_in_turn(mixed, "block").groupBy("block")
+        return self._groups.cogroup(beside).applyInArrow(on_rows_and_notes, schema)

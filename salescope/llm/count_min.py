@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from salescope.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, run_starts
-from salescope.llm.blocks import Blocks
+from salescope.llm.blocks import Blocks, dealt_in_turn
 from salescope.llm.workers import Columns, table_of
 from salescope.schemas import BIGINT, BINARY, schema_of
 
@@ -49,7 +49,8 @@ class CountMin:
     def answers(self, blocks: Blocks, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
         """Sketch the keys of every block, merge the sketches, and give what ``reached`` reads."""
         parts = blocks.apply(lambda block, rows: self._sketch(block, keys_of(rows)), _PARTS)
-        merged = parts.groupBy("shard").applyInArrow(lambda own: self._merge(own), _ANSWERS)
+        shards = dealt_in_turn(parts, "shard").groupBy("shard")
+        merged = shards.applyInArrow(lambda own: self._merge(own), _ANSWERS)
         # Behind a shuffle of their own, the answers are computed once for all later passes.
         return merged.repartition("block")
 
