@@ -39,37 +39,22 @@ class BpeCodec:
 
     The file's own rules normalise a text and split it into words. They must lower its case, drop
     white space and part letters from punctuation; any other kind of file is refused. The file is
-    read once, on the machine that submits the job.
+    read once, on the machine that submits the job; its tables are built where they are used.
     """
 
     def __init__(self, path: str):
-        content = Path(path).read_text(encoding="utf-8")
-        rules, settings = Tokenizer.from_str(content), json.loads(content)
+        self._content = Path(path).read_bytes()
+        settings = json.loads(self._content)
+        no_tokens = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        rules = Tokenizer.from_str(json.dumps(settings | no_tokens))
         self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
         if not self._supports(settings):
             raise ValueError(f"{path} is no lower-case, byte-level BPE with word ends")
 
-        model = settings["model"]
-        stand_ins = {byte: character for character, byte in _BYTE_OF_CHARACTER.items()}
-        names = [chr(stand_ins.get(byte, byte)) for byte in range(256)]
-        names += [name + model["end_of_word_suffix"] for name in names]
-        numbers, merges = {name: number for number, name in enumerate(names)}, []
-        for left, right in model["merges"]:
-            if left not in numbers or right not in numbers or left + right in numbers:
-                raise ValueError(f"{path}: {left} {right} makes no new token from earlier ones")
-            merges.append((numbers[left], numbers[right]))
-            numbers[left + right] = len(numbers)
-        # The encoder sees byte b as character b, and as character 256 + b at the end of a word.
-        self._encoder = BacktrackingEncoder("".join(map(chr, range(512))), merges)
-        self._ids = [model["vocab"][name] for name in numbers]
-
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-        spellings = [rules.id_to_token(i) or "" for i in range(max(rules.get_vocab().values()) + 1)]
-        self._token_bytes, self._token_offsets = flat_bytes(pa.array(spellings))
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Each different word of the batch is encoded once."""
         words = Words(texts)
@@ -79,10 +64,11 @@ class BpeCodec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Each list's tokens, cut from the offset table and joined by spaces."""
+        token_bytes, token_offsets = self._offset_table
         flat = ids.flatten().fill_null(-1).to_numpy()
-        known = np.isin(flat, np.flatnonzero(np.diff(self._token_offsets)))
+        known = np.isin(flat, np.flatnonzero(np.diff(token_offsets)))
         n_known = segment_sums(known, offsets_of(ids.value_lengths().fill_null(0).to_numpy()))
-        tokens = binary_array(self._token_bytes, self._token_offsets).take(flat[known])
+        tokens = binary_array(token_bytes, token_offsets).take(flat[known])
         return pc.binary_join(list_array(tokens, offsets_of(n_known)), b" ").cast(pa.string())
 
     def _supports(self, settings: dict) -> bool:
@@ -131,15 +117,40 @@ class BpeCodec:
         return self._cached(part) if len(part) <= _CACHED_PART_BYTES else self._encode_part(part)
 
     def _encode_part(self, part: bytes) -> bytes:
+        encoder, ids = self._encoder_and_ids
         symbols = part[:-1].decode("latin-1") + chr(256 + part[-1]) if part else ""
-        return array("i", [self._ids[token] for token in self._encoder.encode(symbols)]).tobytes()
+        return array("i", [ids[token] for token in encoder.encode(symbols)]).tobytes()
 
     @cached_property
     def _cached(self) -> Callable[[bytes], bytes]:
         return lru_cache(_CACHED_PARTS)(self._encode_part)
 
+    @cached_property
+    def _encoder_and_ids(self) -> tuple[BacktrackingEncoder, list[int]]:
+        """The encoder, and the vocabulary's id for each of its tokens."""
+        model = json.loads(self._content)["model"]
+        stand_ins = {byte: character for character, byte in _BYTE_OF_CHARACTER.items()}
+        names = [chr(stand_ins.get(byte, byte)) for byte in range(256)]
+        names += [name + model["end_of_word_suffix"] for name in names]
+        numbers, merges = {name: number for number, name in enumerate(names)}, []
+        for left, right in model["merges"]:
+            if left not in numbers or right not in numbers or left + right in numbers:
+                raise ValueError(f"merging {left} {right} makes no new token from earlier ones")
+            merges.append((numbers[left], numbers[right]))
+            numbers[left + right] = len(numbers)
+        # The encoder sees byte b as character b, and as character 256 + b at the end of a word.
+        encoder = BacktrackingEncoder("".join(map(chr, range(512))), merges)
+        return encoder, [model["vocab"][name] for name in numbers]
+
+    @cached_property
+    def _offset_table(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all tokens, and where those of each id start. Unused ids have none."""
+        ids = json.loads(self._content)["model"]["vocab"] | self._special
+        spellings = {number: name for name, number in ids.items()}
+        return flat_bytes(pa.array([spellings.get(i, "") for i in range(max(spellings) + 1)]))
+
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_cached"}
+        return {name: value for name, value in vars(self).items() if not hasattr(BpeCodec, name)}
 
 
 def _map_distinct(compute: Callable[[bytes], bytes], texts: pa.Array) -> pa.Array:

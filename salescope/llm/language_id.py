@@ -1,5 +1,7 @@
 """Language identification from averaged subword embeddings (Joulin et al., EACL 2017)."""
 
+import pickle
+import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from itertools import compress, product
@@ -14,8 +16,8 @@ from salescope.functions.columns import seeded_uniform
 from salescope.llm.arrays import binary_array, flat_bytes, owners, rolling_hashes, segment_sums
 from salescope.llm.documents import check_documents, valid_text
 from salescope.llm.texts import Words
-from salescope.llm.workers import Columns, annotate, bounded_slices
-from salescope.schemas import BOOLEAN, DOUBLE, STRING, conform, schema_of
+from salescope.llm.workers import Columns, annotate, bounded_slices, ship_package
+from salescope.schemas import BINARY, BOOLEAN, DOUBLE, STRING, conform, schema_of
 
 UNDETERMINED = "und"
 
@@ -99,19 +101,18 @@ def fit_language_classifier(
     equally by the languages, so that neither a large language nor many copies crowd out the rest.
     An eighth of it is kept for calibration, unless that is too few texts to go by. Rows without a
     label or without a letter are ignored. The result does not depend on the order or partitioning
-    of the rows.
+    of the rows. One task trains on the sample, and only the model leaves the executors.
     """
     sample = _sample(conform(labelled, _LABELLED, "documents"), max_documents, max_bytes, seed)
-    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    calibrates = sample["place"].to_numpy() % _CALIBRATE_ONE_IN == 0
-    calibrates &= calibrates.sum() >= _MIN_CALIBRATION_TEXTS
+    ship_package(labelled.sparkSession)
 
-    texts = compress(sample["text"], ~calibrates)
-    parameters = _descend(texts, labels[~calibrates], len(languages), epochs, seed)
-    classifier = LanguageClassifier(tuple(languages), *parameters)
-    if not calibrates.any():
-        return classifier
-    return classifier.calibrate(sample["text"].filter(calibrates).to_pylist(), labels[calibrates])
+    def train(rows: pa.Table) -> pa.Table:
+        return pa.table({"model": [zlib.compress(pickle.dumps(_fit(rows, epochs, seed)))]})
+
+    fitted = sample.groupBy().applyInArrow(train, schema_of(model=BINARY)).collect()
+    if not fitted:
+        return LanguageClassifier((), np.zeros((0, _DIMENSIONS)), np.zeros((0, _DIMENSIONS)))
+    return pickle.loads(zlib.decompress(fitted[0].model))
 
 
 def identify_languages(
@@ -179,7 +180,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def _sample(labelled: DataFrame, max_documents: int, max_bytes: int, seed: int) -> pa.Table:
+def _sample(labelled: DataFrame, max_documents: int, max_bytes: int, seed: int) -> DataFrame:
     """Rows of ``text``, ``lang`` and ``place``, the text's random rank in its language."""
     size = F.octet_length("text")
     usable = labelled.select(valid_text().alias("text"), "lang").where(
@@ -200,8 +201,21 @@ def _sample(labelled: DataFrame, max_documents: int, max_bytes: int, seed: int)
     drawn = usable.where((lot < rate) & (size <= own_bytes)).distinct()
     by_lot = Window.partitionBy("lang").orderBy(lot)
     ranked = drawn.withColumns({"place": F.rank().over(by_lot), "used": F.sum(size).over(by_lot)})
-    within = ranked.where((F.col("place") <= own_documents) & (F.col("used") <= own_bytes))
-    return within.repartition(1).sortWithinPartitions("place", "lang").toArrow()
+    return ranked.where((F.col("place") <= own_documents) & (F.col("used") <= own_bytes))
+
+
+def _fit(sample: pa.Table, epochs: int, seed: int) -> LanguageClassifier:
+    sample = sample.sort_by([("place", "ascending"), ("lang", "ascending")])
+    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    calibrates = sample["place"].to_numpy() % _CALIBRATE_ONE_IN == 0
+    calibrates &= calibrates.sum() >= _MIN_CALIBRATION_TEXTS
+
+    texts = compress(sample["text"], ~calibrates)
+    parameters = _descend(texts, labels[~calibrates], len(languages), epochs, seed)
+    classifier = LanguageClassifier(tuple(languages), *parameters)
+    if not calibrates.any():
+        return classifier
+    return classifier.calibrate(sample["text"].filter(calibrates).to_pylist(), labels[calibrates])
 
 
 def _descend(
@@ -219,8 +233,8 @@ def _descend(
         ends.append(len(buffer) // _SHARE.itemsize)
     examples = np.split(np.frombuffer(buffer, _SHARE), ends)[:-1]
 
-    n_updates = max(epochs * len(examples), _MIN_UPDATES) if examples else 0
-    turns = random.permutation(n_updates) % max(len(examples), 1)
+    n_updates = max(epochs * len(examples), _MIN_UPDATES)
+    turns = random.permutation(n_updates) % len(examples)
     for row, rate in zip(turns, np.linspace(_LEARNING_RATE, 0, n_updates).tolist(), strict=True):
         buckets, shares = examples[row]["bucket"].astype(int), examples[row]["share"].copy()
         vectors = embeddings.take(buckets, axis=0)

@@ -70,8 +70,11 @@ def test_without_labels_only_texts_without_letters_are_rejected(odd_docs):
 def test_the_sample_is_bounded_distinct_and_independent_of_partitioning(spark):
     table = labelled_table(600)
     labelled = spark.createDataFrame(pa.concat_tables([table, table.slice(0, 300)]))
-    sample = _sample(labelled, max_documents=90, max_bytes=15_000, seed=0)
+    sample, again = (
+        _sample(rows, max_documents=90, max_bytes=15_000, seed=0).toArrow().sort_by("text")
+        for rows in (labelled, labelled.repartition(5))
+    )
     texts = sample["text"].to_pylist()
     assert 10 < len(set(texts)) == len(texts) <= 90 and len("".join(texts).encode()) <= 15_000
     assert set(sample["lang"].to_pylist()) == set(SYLLABLES)
-    assert sample == _sample(labelled.repartition(5), max_documents=90, max_bytes=15_000, seed=0)
+    assert sample == again
