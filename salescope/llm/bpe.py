@@ -21,6 +21,9 @@ from salescope.llm.texts import Words
 from salescope.llm.workers import Columns, annotate
 from salescope.schemas import INT, STRING, schema_of
 
+# Ids and their spellings take many times the room of their text, so less is taken at a time.
+SLICE_BYTES = 2 * 2**20
+
 _IDS = ArrayType(INT)
 _CACHED_PARTS = 2**19
 _CACHED_PART_BYTES = 32
@@ -171,7 +174,7 @@ def encode_documents(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     def compute(texts: pa.Array) -> Columns:
         return {"ids": shared.value.encode(texts)}
 
-    return annotate(check_documents(docs), valid_text(), compute, schema_of(ids=_IDS))
+    return annotate(check_documents(docs), valid_text(), compute, schema_of(ids=_IDS), SLICE_BYTES)
 
 
 def decode_documents(encoded: DataFrame, codec: BpeCodec) -> DataFrame:
@@ -184,7 +187,7 @@ def decode_documents(encoded: DataFrame, codec: BpeCodec) -> DataFrame:
     def compute(ids: pa.Array) -> Columns:
         return {"decoded": shared.value.decode(ids)}
 
-    return annotate(encoded, "ids", compute, schema_of(decoded=STRING))
+    return annotate(encoded, "ids", compute, schema_of(decoded=STRING), SLICE_BYTES)
 
 
 def round_trip(docs: DataFrame, codec: BpeCodec) -> DataFrame:
@@ -196,4 +199,4 @@ def round_trip(docs: DataFrame, codec: BpeCodec) -> DataFrame:
         return {"ids": ids, "decoded": shared.value.decode(ids)}
 
     schema = schema_of(ids=_IDS, decoded=STRING)
-    return annotate(check_documents(docs), valid_text(), compute, schema)
+    return annotate(check_documents(docs), valid_text(), compute, schema, SLICE_BYTES)

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from salescope.functions.columns import or_zero
 from salescope.llm.arrays import binary_array, list_array, offsets_of, owners
 from salescope.llm.bin_packing import best_fit, improve_by_swaps
-from salescope.llm.bpe import BpeCodec
+from salescope.llm.bpe import SLICE_BYTES, BpeCodec
 from salescope.llm.documents import check_documents, packed, unpacked, valid_text
 from salescope.llm.workers import Columns, annotate, ship_package, table_of
 from salescope.schemas import BIGINT, BINARY, schema_of
@@ -47,7 +47,7 @@ def cut_into_pieces(
         return {"pieces": list_array(pieces, first_piece)}
 
     texts = check_documents(docs).select("doc_id", "text")
-    listed = annotate(texts, valid_text(), cut, schema_of(pieces=ArrayType(BINARY)))
+    listed = annotate(texts, valid_text(), cut, schema_of(pieces=ArrayType(BINARY)), SLICE_BYTES)
     return listed.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",
