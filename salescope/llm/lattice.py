@@ -4,6 +4,7 @@ A word's lattice has an edge for every piece of the vocabulary that occurs in it
 through it is one segmentation. The forward recursion sums the probabilities of all paths.
 """
 
+import math
 from collections.abc import Mapping
 from itertools import pairwise
 
@@ -11,12 +12,21 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from salescope.llm.arrays import flat_bytes, owners, run_starts, segment_sums
+from salescope.llm.arrays import binary_array, flat_bytes, owners, run_starts, segment_sums
+from salescope.llm.workers import bounded_slices
 
 # A word is spelled with a space before it. No word holds a line feed, so that ends a document.
 WORD_START = b" "
 END = b"\n"
 
+# A lattice takes a few hundred bytes of memory for each byte of its words.
+LATTICE_BYTES = 2**16
+
+# How many positions are tried for a place to cut a long word.
+_CUT_CANDIDATES = 256
+# With fewer edges in a step, taking them one by one is faster than array operations.
+_MIN_EDGES_PER_STEP = 32
+
 
 class SubwordVocabulary:
     """Pieces of bytes, with natural-log ``scores`` that are normalised to probabilities.
@@ -70,6 +80,50 @@ class SubwordVocabulary:
             found.append((starts[whole], starts[whole] + size, self._piece_at[nodes[whole]]))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
+    def independent_parts(self, strings: pa.Array, part_bytes: int) -> tuple[pa.Array, np.ndarray]:
+        """The strings cut about every ``part_bytes``, and the offsets that group the parts again.
+
+        No piece reaches across a cut, so a string's probability is the product of its parts'.
+        """
+        data, offsets = flat_bytes(strings)
+        margin = max(map(len, self.pieces))
+        width = _CUT_CANDIDATES + 2 * margin
+        origins = np.arange(part_bytes, len(data) - width, part_bytes)
+        probes = data[origins[:, None] + np.arange(width)].ravel()
+        starts, ends, _ = self.occurrences(probes, width * np.arange(len(origins) + 1))
+        free = _uncrossed(starts, ends, len(probes))[:-1].reshape(-1, width)[:, margin:-margin]
+        borders = np.union1d(offsets, (origins + margin + free.argmax(axis=1))[free.any(axis=1)])
+        return binary_array(data, borders), np.searchsorted(borders, offsets)
+
+
+def log_probabilities(
+    strings: pa.Array,
+    vocabulary: SubwordVocabulary,
+    scores: np.ndarray,
+    lattice_bytes: int = LATTICE_BYTES,
+) -> np.ndarray:
+    """``Lattice.log_probabilities`` for any amount of text, about ``lattice_bytes`` at a time."""
+    parts, offsets = vocabulary.independent_parts(strings, lattice_bytes)
+    of_parts = np.zeros(len(parts))
+    for rows in bounded_slices(parts, lattice_bytes):
+        of_parts[rows] = Lattice(parts[rows], vocabulary, scores).log_probabilities()
+    return segment_sums(of_parts, offsets)
+
+
+def expected_counts(
+    strings: pa.Array,
+    counts: np.ndarray,
+    vocabulary: SubwordVocabulary,
+    scores: np.ndarray,
+    lattice_bytes: int = LATTICE_BYTES,
+) -> np.ndarray:
+    """``Lattice.expected_counts`` for any amount of text, about ``lattice_bytes`` at a time."""
+    parts, offsets = vocabulary.independent_parts(strings, lattice_bytes)
+    repeats, uses = counts[owners(offsets)], np.zeros(len(scores))
+    for rows in bounded_slices(parts, lattice_bytes):
+        uses += Lattice(parts[rows], vocabulary, scores).expected_counts(repeats[rows])
+    return uses
+
 
 class Lattice:
     """The lattices of many non-empty strings, given a natural-log probability for each piece.
@@ -83,9 +137,7 @@ class Lattice:
         self._starts, self._ends, self._pieces = vocabulary.occurrences(data, offsets)
         self._weights, self._n_pieces = scores[self._pieces], len(scores)
 
-        reach = np.zeros(len(data) + 1, np.int64)
-        np.maximum.at(reach, self._starts + 1, self._ends)
-        is_cut = np.maximum.accumulate(reach) == np.arange(len(reach))
+        is_cut = _uncrossed(self._starts, self._ends, len(data))
         self._cuts, self._stretch = np.flatnonzero(is_cut), (np.cumsum(is_cut) - 1)[self._starts]
         self._is_inner, self._first_stretch = ~is_cut, np.searchsorted(self._cuts, offsets)
         self._forward, at_cuts = self._sweep(self._starts, self._ends, self._cuts)
@@ -112,9 +164,30 @@ class Lattice:
         sources, targets, weights = sources[order], targets[order], self._weights[order]
         opens = run_starts(targets)
         arrived, inner = np.zeros((2, len(self._is_inner)))
-        for first, last in pairwise([*np.flatnonzero(run_starts(distances[order])), len(order)]):
+        steps = np.append(np.flatnonzero(run_starts(distances[order])), len(order))
+        n_wide = np.flatnonzero(np.diff(steps) >= _MIN_EDGES_PER_STEP).max(initial=-1) + 1
+        for first, last in pairwise(steps[: n_wide + 1]):
             (groups,) = opens[first:last].nonzero()
             reached = targets[first + groups]
             sums = np.logaddexp.reduceat(inner[sources[first:last]] + weights[first:last], groups)
             arrived[reached], inner[reached] = sums, sums * self._is_inner[reached]
+
+        # Only the few longest stretches are left, such as a run of one character.
+        rest = (column[steps[n_wide] :].data for column in (sources, targets, weights, opens))
+        at, onwards, is_inner, total = arrived.data, inner.data, self._is_inner.data, 0.0
+        for source, target, weight, is_first in zip(*rest, strict=True):
+            path = onwards[source] + weight
+            total = path if is_first else _log_add(total, path)
+            at[target], onwards[target] = total, total * is_inner[target]
         return inner, arrived[self._cuts]
+
+
+def _uncrossed(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For the positions from 0 to ``size``, whether no span starts before and ends after it."""
+    reach = np.zeros(size + 1, np.int64)
+    np.maximum.at(reach, starts + 1, ends)
+    return np.maximum.accumulate(reach) == np.arange(size + 1)
+
+
+def _log_add(a: float, b: float) -> float:
+    return (a if a > b else b) + math.log1p(math.exp(-abs(a - b)))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from salescope.functions.columns import or_zero
+from salescope.llm import lattice
 from salescope.llm.arrays import list_array, offsets_of, segment_sums
 from salescope.llm.documents import check_documents
-from salescope.llm.lattice import END, WORD_START, Lattice, SubwordVocabulary
+from salescope.llm.lattice import END, WORD_START, SubwordVocabulary
 from salescope.llm.texts import Words
 from salescope.llm.workers import Columns, annotate, bounded_slices, ship_package, table_of
 from salescope.schemas import BIGINT, BINARY, DOUBLE, schema_of
@@ -23,8 +24,6 @@ from salescope.sources.storage import materialize
 _SMOOTHING = 0.1
 # The vocabulary's own scores weigh as much as this many pieces of training text.
 _PRIOR_PIECES = 1000
-# A lattice takes a few hundred bytes of memory for each byte of its words.
-_LATTICE_BYTES = 2**16
 
 _COUNTS = schema_of(token=BINARY, n_all=BIGINT, n_train=BIGINT)
 _USES = schema_of(piece=BIGINT, uses=DOUBLE)
@@ -138,9 +137,8 @@ def _expected_uses(
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(scores))
         for batch in batches:
-            for rows in bounded_slices(batch["token"], _LATTICE_BYTES):
-                lattice = Lattice(batch["token"][rows], vocabulary, scores)
-                uses += lattice.expected_counts(batch["n_train"][rows].to_numpy())
+            n_train = batch["n_train"].to_numpy()
+            uses += lattice.expected_counts(batch["token"], n_train, vocabulary, scores)
         (used,) = uses.nonzero()
         yield from table_of({"piece": used, "uses": uses[used]}, _USES).to_batches()
 
@@ -151,9 +149,9 @@ def _expected_uses(
 
 def _token_terms(counts: DataFrame, vocabulary: SubwordVocabulary, scores: np.ndarray) -> DataFrame:
     def solve(tokens: pa.Array) -> Columns:
-        return {"score": Lattice(tokens, vocabulary, scores).log_probabilities() / np.log(10)}
+        return {"score": lattice.log_probabilities(tokens, vocabulary, scores) / np.log(10)}
 
-    solved = annotate(counts, "token", solve, schema_of(score=DOUBLE), _LATTICE_BYTES)
+    solved = annotate(counts, "token", solve, schema_of(score=DOUBLE))
     n_train = F.col("n_train")
     return materialize(solved).withColumns(
         {"n_known": (n_train > 0).cast(BIGINT), "log_count": F.log10(n_train + _SMOOTHING)}

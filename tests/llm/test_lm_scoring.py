@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.llm.lattice import Lattice, SubwordVocabulary
+from salescope.llm.lattice import Lattice, SubwordVocabulary, expected_counts, log_probabilities
 from salescope.llm.lm_scoring import score_documents
 from salescope.llm.queries import subword_vocabulary
 from tests.comparing import assert_same_rows
@@ -32,8 +32,10 @@ def log10_probability(text: bytes) -> float:
     return forward[-1] / math.log(10)
 
 
-def test_the_lattice_sums_all_segmentations():
-    strings, counts = [b" kakalo", b"a", b"xxxxxxx", b"?\xff", b"akakaxxlo"], np.arange(1, 6)
+@pytest.mark.parametrize("copies", [1, 7, 40], ids=["edge by edge", "mixed", "all at once"])
+def test_the_lattice_sums_all_segmentations(copies):
+    strings = [b" kakalo", b"a", b"xxxxxxx", b"?\xff", b"akakaxxlo"] * copies
+    counts = np.arange(len(strings)) + 1
     totals, uses = [], np.zeros(len(SCORES))
     for string, count in zip(strings, counts, strict=True):
         paths = [(path, math.exp(sum(map(SCORES.get, path)))) for path in segmentations(string)]
@@ -45,6 +47,18 @@ def test_the_lattice_sums_all_segmentations():
     assert lattice.expected_counts(counts) == pytest.approx(uses)
 
 
+def test_cutting_long_words_changes_neither_scores_nor_counts():
+    unspaced = "".join(words_of(prose(3000, 0))).encode()
+    strings = [b"a", unspaced, b"x" * 2500, b" kalo", b"ak" * 900 + unspaced[:2000], b"lo"]
+    words, counts, model = pa.array(strings), np.arange(1, 7), (VOCABULARY, VOCABULARY.scores)
+    parts, _ = VOCABULARY.independent_parts(pa.array([unspaced]), 500)
+    assert b"".join(parts.to_pylist()) == unspaced and max(map(len, parts.to_pylist())) < 1000
+    wanted = [math.log(10) * log10_probability(string) for string in strings]
+    assert log_probabilities(words, *model, lattice_bytes=500) == pytest.approx(wanted, rel=1e-11)
+    uncut = Lattice(words, *model).expected_counts(counts)
+    assert expected_counts(words, counts, *model, lattice_bytes=500) == pytest.approx(uncut)
+
+
 def test_odd_rows_match_brute_force_whether_tokens_are_broadcast_or_joined(odd_docs):
     rows = [
         (doc_id, [*(f" {word}".encode() for word in words_of(text, lower=True)), b"\n"])
