@@ -3,8 +3,7 @@
 import json
 import re
 from array import array
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +16,7 @@ from tokenizers import Tokenizer
 from salescope.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, segment_sums
 from salescope.llm.bpe_encoder import BacktrackingEncoder
 from salescope.llm.documents import check_documents, valid_text
+from salescope.llm.memo import Memo
 from salescope.llm.texts import Words
 from salescope.llm.workers import Columns, annotate
 from salescope.schemas import INT, STRING, schema_of
@@ -25,8 +25,7 @@ from salescope.schemas import INT, STRING, schema_of
 SLICE_BYTES = 2 * 2**20
 
 _IDS = ArrayType(INT)
-_CACHED_PARTS = 2**19
-_CACHED_PART_BYTES = 32
+_REMEMBERED_WORDS = 2**19
 
 # In a byte-level vocabulary these bytes stand for themselves, and the others for U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -98,10 +97,11 @@ class BpeCodec:
         marks = pc.utf8_ltrim(words, _PLAIN_LETTERS)
         letters = pc.utf8_lower(pc.ascii_rtrim(words, _PLAIN_MARKS))
         is_plain = pc.equal(pc.ascii_ltrim(marks, _PLAIN_MARKS), "")
+        of_letters, of_marks, of_other_words = self._memos
         return pc.binary_join_element_wise(
-            _map_distinct(self._part_ids, pc.if_else(is_plain, letters, "")),
-            _map_distinct(self._part_ids, pc.if_else(is_plain, marks, "")),
-            _map_distinct(self._ids_by_general_rules, pc.if_else(is_plain, "", words)),
+            of_letters(pc.if_else(is_plain, letters, "")),
+            of_marks(pc.if_else(is_plain, marks, "")),
+            of_other_words(pc.if_else(is_plain, "", words)),
             b"",
         )
 
@@ -116,17 +116,16 @@ class BpeCodec:
         return b"".join(ids)
 
     def _part_ids(self, part: bytes) -> bytes:
-        """The 32-bit ids of one part of a word. Each process remembers recent short ones."""
-        return self._cached(part) if len(part) <= _CACHED_PART_BYTES else self._encode_part(part)
-
-    def _encode_part(self, part: bytes) -> bytes:
+        """The 32-bit ids of one part of a word."""
         encoder, ids = self._encoder_and_ids
         symbols = part[:-1].decode("latin-1") + chr(256 + part[-1]) if part else ""
         return array("i", [ids[token] for token in encoder.encode(symbols)]).tobytes()
 
     @cached_property
-    def _cached(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_CACHED_PARTS)(self._encode_part)
+    def _memos(self) -> list[Memo]:
+        """Each process remembers the ids of recent letters, marks and other words."""
+        encoders = (self._part_ids, self._part_ids, self._ids_by_general_rules)
+        return [Memo(encode, _REMEMBERED_WORDS) for encode in encoders]
 
     @cached_property
     def _encoder_and_ids(self) -> tuple[BacktrackingEncoder, list[int]]:
@@ -156,12 +155,6 @@ class BpeCodec:
         return {name: value for name, value in vars(self).items() if not hasattr(BpeCodec, name)}
 
 
-def _map_distinct(compute: Callable[[bytes], bytes], texts: pa.Array) -> pa.Array:
-    encoded = texts.cast(pa.binary()).dictionary_encode()
-    results = list(map(compute, encoded.dictionary.to_numpy(zero_copy_only=False)))
-    return pa.array(results, pa.binary()).take(encoded.indices)
-
-
 def encode_documents(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     """Add ``ids``, the tokens of the whole text; none for a null text or one without words.
 

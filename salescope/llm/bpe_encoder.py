@@ -8,9 +8,7 @@ the word, so no position is reached twice.
 """
 
 import math
-from collections import deque
 from collections.abc import Sequence
-from itertools import starmap
 
 import ahocorasick
 
@@ -51,8 +49,10 @@ class BacktrackingEncoder:
     def encode(self, word: str) -> list[int]:
         """The tokens that applying the merges in order, leftmost first, would give."""
         # Of the matches that end at one position, the first is the longest; only that is kept.
-        longest = {-1: _NONE}
-        deque(starmap(longest.setdefault, self._automaton.iter(word)), maxlen=0)
+        longest = [_NONE] * (len(word) + 1)
+        for end, token in self._automaton.iter(word):
+            if longest[end] == _NONE:
+                longest[end] = token
         sizes, shorter, compatible = self._sizes, self._shorter, self._compatible
         tokens, last = [], len(word) - 1
         token = longest[last]

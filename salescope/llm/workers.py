@@ -72,6 +72,8 @@ def annotate(
         for values in batches:
             for rows in bounded_slices(values, slice_bytes):
                 yield from table_of(compute(values[rows]), schema).to_struct_array().chunks
+                # Arrow would hold on to the freed memory, even while this worker is idle.
+                pa.default_memory_pool().release_unused()
 
     ship_package(df.sparkSession)
     # Otherwise the optimizer would repeat the call in any filter on its result.
