@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.arrays import lowest_per_group, offsets_of, ranges, segment_sums, substrings
+from salescope.llm.bloom import split_off_listed
 from salescope.llm.components import connected_components
 from salescope.llm.documents import check_documents, first_by_id, first_row, packed, unpacked
 from salescope.llm.gray_index import GrayIndex
@@ -66,14 +67,23 @@ def drop_near_duplicates(
 
     Null ids come last. Rows that tie on the id are decided by their other values, so one copy of
     a repeated row stays. All columns stay, whatever their names, and an empty table stays empty.
+
+    The choice is made on ids and hashes. A text is shuffled only if a Bloom filter of the rows
+    that go suspects it.
     """
     docs = check_documents(docs)
     identity = F.concat_ws(":", "doc_id", F.md5("text")).alias("identity")
     hashed = with_simhash(docs, shingle_words).select("doc_id", "fingerprint", identity)
+    hashed = materialize(hashed)
     members = _with_roots(hashed, first_by_id("identity"), max_distance)
     staying = members.groupBy("root").agg(F.min("first").identity.alias("identity"))
-    rows = docs.select(identity, packed(docs)).groupBy("identity").agg(first_row(docs).alias("row"))
-    return unpacked(rows.join(staying, "identity", "semi"))
+
+    balance = hashed.select("identity", F.lit(1)).union(staying.select("identity", F.lit(-1)))
+    surplus = balance.toDF("identity", "n").groupBy("identity").agg(F.sum("n").alias("n"))
+    leaving = surplus.where(F.col("n") > 0)
+    safe, suspects = split_off_listed(docs.select(identity, packed(docs)), "identity", leaving)
+    firsts = suspects.groupBy("identity").agg(first_row(docs).alias("row"))
+    return unpacked(safe.unionByName(firsts.join(staying, "identity", "semi")))
 
 
 def link_fingerprints(

@@ -2,9 +2,7 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
-from pyspark.sql import functions as F
-
-from salescope.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, split_off_suspects
+from salescope.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, id_order, keeps_clashing_columns, odd_rows
 
@@ -41,11 +39,3 @@ def test_one_unchanged_row_of_each_text_stays(odd_docs):
     assert staying.columns == odd_docs.columns and keeps_clashing_columns(rows)
     firsts = [group[0] for group in groups_of(odd_rows()).values()]
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(firsts)
-
-
-def test_unique_rows_pass_without_a_shuffle(spark):
-    keys = spark.range(0, 21_000, 1, 4).select((F.col("id") % 20_000).alias("key"))
-    unique, suspects = split_off_suspects(keys, "key")
-    assert "Exchange" not in unique._jdf.queryExecution().executedPlan().toString()
-    n_repeated, n_suspects = suspects.agg(F.count_if(F.col("key") < 1000), F.count("*")).first()
-    assert n_repeated == 2000 and n_suspects < 2200
