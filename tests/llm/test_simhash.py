@@ -10,7 +10,7 @@ from salescope.llm.gray_index import GrayIndex, gray_rank
 from salescope.llm.simhash import _cells, drop_near_duplicates, link_fingerprints, near_duplicates
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.brute_force import close_pairs, components_of, lowest_reachable, signed
-from tests.llm.corpora import keeps_clashing_columns, odd_rows
+from tests.llm.corpora import documents, keeps_clashing_columns, odd_rows, prose
 
 
 def clustered_fingerprints(n: int) -> list[int]:
@@ -69,3 +69,12 @@ def test_one_unchanged_row_of_each_component_stays(odd_docs):
     components = {row[2:] for row in components_of(odd_rows())}
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in components)
     assert all((row.doc_id, row.text) in odd_rows() for row in rows)
+
+
+def test_one_row_stays_of_large_groups_of_repeats_and_near_copies(shuffling_spark):
+    original = prose(300, 0)
+    rows = [(7, prose(20, 1))] * 200 + [(100 + i, f"{original} tail{i}") for i in range(200)]
+    rows += [(i, prose(20, i)) for i in range(1000, 1200)]
+    texts, components = dict(rows), {row[2] for row in components_of(rows)}
+    staying = drop_near_duplicates(documents(shuffling_spark, rows))
+    assert_same_rows(staying, [(doc_id, texts[doc_id]) for doc_id in components])
