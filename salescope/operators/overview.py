@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from salescope.functions.columns import as_column, one_row_each, total
 from salescope.operators.cleaning import dedup_rows
 from salescope.operators.joins import join_on
+from salescope.session import fits_broadcast
+from salescope.sources.storage import materialize
 
 
 def per_table(
@@ -52,11 +54,36 @@ def _overview(
 
 
 def table_overview(df: DataFrame) -> DataFrame:
-    """Rows, columns, rows that repeat an earlier one, and null cells."""
-    n_missing = total(F.col("_n") * _nulls_in_row(df))
-    figures = _overview(len(df.columns), total("_n"), F.count("*"), n_missing)
-    distinct = dedup_rows(df, order=(), count_as="_n")
-    return distinct.select(*(figure.alias(name) for name, figure in figures.items()))
+    """Rows, columns, rows that repeat an earlier one, and null cells.
+
+    A first pass shuffles only a hash of each row, and totals the rows that share theirs with no
+    other. The rest are compared by their values, so a hash collision does no harm. If too many
+    hashes are shared to broadcast them, all rows are compared.
+    """
+    fingerprint, n_rows = F.xxhash64(*map(as_column, df.columns)), F.col("_n")
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return dedup_rows(rows, order=(), count_as="_n").select(
+            n_rows, F.lit(1).alias("_distinct"), (n_rows * _nulls_in_row(df)).alias("_nulls")
+        )
+
+    hashes = materialize(
+        df.groupBy(fingerprint.alias("_hash"))
+        .agg(F.count("*").alias("_n"), F.sum(_nulls_in_row(df)).alias("_nulls"))
+        .groupBy(F.when(n_rows > 1, F.col("_hash")).alias("_shared"))
+        .agg(F.sum(n_rows).alias("_n"), F.sum("_nulls").alias("_nulls"))
+    )
+    shared = hashes.select("_shared").dropna()
+    unique = hashes.where(F.isnull("_shared")).select(n_rows, n_rows.alias("_distinct"), "_nulls")
+    if shared.isEmpty():
+        counts = unique
+    elif fits_broadcast(hashes):
+        suspects = df.join(F.broadcast(shared), fingerprint == F.col("_shared"), "semi")
+        counts = unique.unionByName(compared(suspects))
+    else:
+        counts = compared(df)
+    figures = _overview(len(df.columns), total(n_rows), total("_distinct"), total("_nulls"))
+    return counts.select(*(figure.alias(name) for name, figure in figures.items()))
 
 
 def sales_overviews(sales: DataFrame, customers: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
-from salescope.functions.columns import as_column, column_name, one_row_each, total
+from salescope.functions.columns import as_column, column_name, one_row_each, or_zero, total
 from salescope.operators.joins import align_aggregates
 from salescope.operators.ordering import top_per_group
 from salescope.operators.quantiles import exact_quantiles
@@ -14,6 +14,8 @@ from salescope.sources.storage import materialize, small_frame
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
+_BUCKETS = 1024
+
 
 @dataclass(frozen=True)
 class AlertLimits:
@@ -127,11 +129,24 @@ class Profile:
 
         Ties go to the smaller value. Text and whole numbers are in ``value_text``, and other
         numbers in ``value_number``.
+
+        The values are first hashed into buckets. Different buckets hold different values, so a
+        value rarer than the commonest ones of ``k`` buckets is out and need not be sorted.
         """
+        bucket = F.pmod(F.xxhash64("text", "whole", "number"), F.lit(_BUCKETS))
+        peak = F.max(F.when(~_is_missing(), F.col("n_rows")))
+        kth_peak = F.get(F.sort_array(F.collect_list("peak"), asc=False), k - 1)
+        limits = (
+            self._counts.groupBy("column_no", bucket.alias("bucket"))
+            .agg(F.sum("n_rows").alias("n_rows"), peak.alias("peak"))
+            .groupBy("column_no")
+            .agg(F.sum("n_rows").alias("table_rows"), or_zero(kth_peak).alias("least"))
+        )
+        candidates = self._counts.join(F.broadcast(limits), "column_no").where(
+            ~_is_missing() & (F.col("n_rows") >= F.col("least"))
+        )
         order = [-F.col("n_rows"), "number", "whole", "text"]
-        top = top_per_group(self._counts.where(~_is_missing()), ["column_no"], order, k)
-        sizes = self._counts.groupBy("column_no").agg(F.sum("n_rows").alias("table_rows"))
-        return top.join(F.broadcast(sizes), "column_no").select(
+        return top_per_group(candidates, ["column_no"], order, k).select(
             self._name,
             "position",
             F.coalesce("text", F.col("whole").cast("string")).alias("value_text"),

@@ -1,8 +1,12 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
 from salescope.operators.associations import associations
 from salescope.operators.distributions import describe_all, extremes, histograms
+from salescope.operators.ordering import top_per_group
+from salescope.operators.overview import table_overview
 from salescope.operators.profiling import AlertLimits, Profile
 from salescope.operators.quantiles import exact_quantiles
 from salescope.plans.exploration import profile_sales, validate_sales
@@ -11,6 +15,7 @@ from salescope.queries.profiling import PROFILE_ASSOCIATIONS_SQL, PROFILE_COLUMN
 from salescope.sources.tables import read_inputs
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.measuring import stage_costs
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +72,31 @@ def test_ties_in_frequency_go_to_the_smaller_value(profile):
     )
 
 
+def test_rare_values_are_not_sorted_to_find_the_frequent_ones(spark):
+    values = spark.range(10_000).selectExpr("IF(id < 500, id % 5, IF(id < 9000, id, NULL)) AS x")
+    with patch("salescope.operators.profiling.top_per_group", wraps=top_per_group) as ranking:
+        top = Profile(values).frequencies(k=3)
+    assert_same_rows(top, [("x", x + 1, str(x), None, 100, 0.01) for x in range(3)])
+    assert ranking.call_args.args[0].count() == 5
+
+
+@pytest.mark.parametrize("n_repeats", [0, 100])
+def test_an_overview_shuffles_only_the_hash_of_a_unique_row(spark, n_repeats):
+    texts = [f"sha2(concat(id % 20000, '{name}'), 256) AS {name}" for name in "abc"]
+    wide, found = spark.range(20_000 + n_repeats).selectExpr(*texts), []
+    stages = stage_costs(spark, lambda: found.extend(rows_of(table_overview(wide))))
+    assert found == [(20_000 + n_repeats, 3, n_repeats, 0, 0)]
+    assert sum(stage.shuffled_bytes for stage in stages) < 30 * 20_000
+
+
+def test_an_overview_tells_repeats_by_their_values_and_not_their_hash(spark, shuffling_spark):
+    # Hashing skips nulls, so ("x", None) and (None, "x") collide.
+    rows = [("x", None, 0.0), (None, "x", 0.0), ("x", None, -0.0), ("y", None, None)]
+    for session in (spark, shuffling_spark):
+        overview = table_overview(frame(session, rows, "a string, b string, c double"))
+        assert_same_rows(overview, [(4, 3, 1, 5, 5 / 12)])
+
+
 def test_alert_limits_are_parameters(profile):
     usual = {row[:2] for row in rows_of(profile.alerts())}
     assert usual == {("x", "unique"), ("id", "unique"), ("flat", "constant"), ("blank", "missing")}
