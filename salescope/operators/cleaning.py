@@ -1,16 +1,21 @@
 """From raw sales and customers to distinct, dated and enriched sales."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from salescope.functions.bands import discount_band, revenue_band, volume_band
 from salescope.functions.columns import as_column
 from salescope.functions.discounts import abs_discount, discount_rate, zero_to_null
 from salescope.functions.months import is_valid_month, parse_month
 from salescope.operators.joins import lookup_join
-from salescope.schemas import LEDGER_ORDER
+from salescope.schemas import BIGINT, LEDGER_ORDER
+
+_BATCHES_PER_FOLD = 32
 
 
 def dedup_rows(
@@ -31,6 +36,24 @@ def dedup_rows(
     return grouped.select(*map(as_column, df.columns), *copies)
 
 
+def fold_nearby_copies(df: DataFrame, count_as: str) -> DataFrame:
+    """Fold equal rows that lie within a few batches of a task into one, without a shuffle.
+
+    Copies that lie far apart stay several rows, whose counts in ``count_as`` add up. This thins
+    out oversized groups ahead of a shuffle by some of the columns, where ``groupBy`` would need a
+    further shuffle by all of them.
+    """
+    names = df.columns
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while nearby := list(islice(batches, _BATCHES_PER_FOLD)):
+            groups = pa.Table.from_batches(nearby).group_by(names, use_threads=False)
+            counted = groups.aggregate([([], "count_all")]).select([*names, "count_all"])
+            yield from counted.rename_columns([*names, count_as]).to_batches()
+
+    return df.mapInArrow(fold, StructType([*df.schema, StructField(count_as, BIGINT)]))
+
+
 def customer_versions(customers: DataFrame) -> DataFrame:
     """The distinct customer rows, with their ``n_copies`` and their customer's ``n_versions``.
 

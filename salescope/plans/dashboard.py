@@ -27,12 +27,13 @@ def publish_dashboard_inputs(
     params: BoostingParams = BoostingParams(),
     brand: str = TARGET_BRAND,
 ) -> DashboardPaths:
-    """Export the base table and train the boosted model, side by side."""
+    """Export the base table as gzipped CSV and train the boosted model, side by side."""
+    export = partial(export_base_table, compression="gzip")
     run_concurrently(
         sales.sparkSession,
         [
             partial(save_boosted_model, sales, customers, f"{output_dir}/training", params, brand),
-            partial(export_base_table, sales, customers, f"{output_dir}/export", brand),
+            partial(export, sales, customers, f"{output_dir}/export", brand),
         ],
     )
     return DashboardPaths(f"{output_dir}/export/base_table", f"{output_dir}/training/model")

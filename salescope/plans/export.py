@@ -53,14 +53,16 @@ def export_base_table(
     output_dir: str,
     brand: str = TARGET_BRAND,
     point_in_time: bool = False,
+    compression: str = "none",
 ) -> dict[str, DataFrame]:
     """Write the ``base_table`` as CSV, and set the ``undated_sales`` aside.
 
     With ``point_in_time``, the history features come from strictly earlier months.
+    ``compression`` names a codec for the files, such as ``gzip``.
     """
     sales, customers = conform_inputs(sales, customers)
     build = point_in_time_base_table if point_in_time else base_table
-    return _export(build(sales, customers, brand), sales, output_dir)
+    return _export(build(sales, customers, brand), sales, output_dir, compression)
 
 
 def export_base_table_from_workbooks(
@@ -77,8 +79,10 @@ def export_base_table_from_workbooks(
     return {**loaded, **_export(table, loaded["sales"], output_dir)}
 
 
-def _export(table: DataFrame, sales: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+def _export(
+    table: DataFrame, sales: DataFrame, output_dir: str, compression: str = "none"
+) -> dict[str, DataFrame]:
     undated = write_table(undated_sales(sales), f"{output_dir}/undated_sales")
-    write_csv(table, f"{output_dir}/base_table")
+    write_csv(table, f"{output_dir}/base_table", compression)
     exported = read_export(table.sparkSession, f"{output_dir}/base_table", table.schema)
     return {"base_table": exported, "undated_sales": undated}

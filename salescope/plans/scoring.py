@@ -7,7 +7,7 @@ from salescope.models.features import FEATURES, NUMERIC_FEATURES
 from salescope.models.persistence import load_model, load_signature
 from salescope.models.scoring import predict_label, predict_probability, rescaled_to
 from salescope.models.tracking import RunStore
-from salescope.operators.cleaning import dated_sales
+from salescope.operators.cleaning import dated_sales, fold_nearby_copies
 from salescope.operators.evaluation import monthly_prediction_rate
 from salescope.operators.history import CUSTOMER_MONTH
 from salescope.operators.ordering import number_rows
@@ -82,9 +82,10 @@ def score_all_slices(
     """
     rows = read_base_table(spark, export_path).dropna(subset=["customer_id", *FILTERS])
     # A customer's sales of one brand in one month share their features, so one score serves all.
-    distinct = rows.groupBy(*CUSTOMER_MONTH, *FILTERS, *NUMERIC_FEATURES, "target").count()
+    inputs = rows.select(*CUSTOMER_MONTH, *FILTERS, *NUMERIC_FEATURES, "target")
+    folded = fold_nearby_copies(inputs, count_as="count")
     bought = F.max("target").over(Window.partitionBy(*CUSTOMER_MONTH))
-    scored = predict_label(load_model(spark, model_path), distinct.withColumn("bought", bought))
+    scored = predict_label(load_model(spark, model_path), folded.withColumn("bought", bought))
 
     def mean(name: str) -> Column:
         return F.sum(F.col("count") * F.col(name)) / F.sum("count")

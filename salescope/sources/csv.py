@@ -20,10 +20,10 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write a CSV folder in place of any earlier one. Null and empty text are both left blank."""
     writer = overwriting(df).option("maxRecordsPerFile", _ROWS_PER_FILE)
-    writer.csv(path, emptyValue="", lineSep="\n", **_DIALECT)
+    writer.csv(path, compression=compression, emptyValue="", lineSep="\n", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from salescope.operators.slices import Slice
 from salescope.operators.training import TRAINING_KEY, labelled_months, train_test_split
 from salescope.plans import modelling, scoring
 from salescope.plans.dashboard import publish_dashboard_inputs
-from salescope.plans.export import read_base_table
+from salescope.plans.export import export_base_table, read_base_table
 from salescope.queries import dashboard, models, streams
 from salescope.queries.shared_sql import HISTORY_VIEWS_SQL
 from salescope.schemas import TRAINING
@@ -34,6 +34,7 @@ from tests.brute_force import (
 from tests.building import frame, loyal_tables, write_data_folder
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.failing import Stop
+from tests.measuring import stage_costs
 
 CUSTOMER_TOTALS_SQL = f"""{HISTORY_VIEWS_SQL}
 SELECT customer_id, territory, subchannel, max(month) AS last_month,
@@ -291,3 +292,31 @@ def test_slice_scores_equal_scoring_every_exported_row(spark, odd_dir, tmp_path)
 
     nothing = Slice("Norte", "Tienda", "No such brand")
     assert scoring.score_slice(spark, paths.export, "no model is needed", nothing).isEmpty()
+
+
+def test_the_published_export_is_compressed_and_whole(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("salescope.plans.dashboard.save_boosted_model", lambda *arguments: None)
+    inputs = read_inputs(spark, odd_dir)
+    paths = publish_dashboard_inputs(*inputs, str(tmp_path / "published"))
+    plain = export_base_table(*inputs, str(tmp_path / "plain"))["base_table"]
+    assert_same_rows(read_base_table(spark, paths.export), plain)
+    published_bytes, plain_bytes = (
+        sum(file.stat().st_size for file in (tmp_path / name).rglob("part-*.csv*"))
+        for name in ("published", "plain")
+    )
+    assert published_bytes < plain_bytes / 2
+
+
+def test_scoring_all_slices_folds_copies_and_shuffles_them_once(spark, tmp_path):
+    january = date(2024, 1, 1)
+    rows = [(vol, january, "Sur", "Bar", 0.0, float(vol), int(vol >= 750)) for vol in range(1000)]
+    table, export, model = frame(spark, rows, TRAINING), f"{tmp_path}/export", f"{tmp_path}/model"
+    save_model(fit_boosted_trees(table, BoostingParams(iterations=1, depth=1)), model, table)
+    sales = frame(spark, rows + rows[:1] * 4000, TRAINING).selectExpr("*", "'Marca1' AS brand")
+    write_csv(sales, export)
+
+    output = str(tmp_path)
+    stages = stage_costs(spark, lambda: scoring.score_all_slices(spark, export, model, output))
+    assert sum(stage.shuffled_rows for stage in stages) < 1100
+    rates = scoring.read_slice_scores(spark, output, Slice("Sur", "Bar", "Marca1"))
+    assert_same_rows(rates["n_rows", "buyer_rate"], [(5000, 0.05)])
