@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salescope.functions.columns import as_column, one_row_each, total
 from salescope.operators.cleaning import dedup_rows
 from salescope.operators.joins import join_on
-from salescope.session import fits_broadcast
+from salescope.session import fits_broadcast, small_tasks
 from salescope.sources.storage import materialize
 
 
@@ -67,12 +67,13 @@ def table_overview(df: DataFrame) -> DataFrame:
             n_rows, F.lit(1).alias("_distinct"), (n_rows * _nulls_in_row(df)).alias("_nulls")
         )
 
-    hashes = materialize(
-        df.groupBy(fingerprint.alias("_hash"))
-        .agg(F.count("*").alias("_n"), F.sum(_nulls_in_row(df)).alias("_nulls"))
-        .groupBy(F.when(n_rows > 1, F.col("_hash")).alias("_shared"))
-        .agg(F.sum(n_rows).alias("_n"), F.sum("_nulls").alias("_nulls"))
-    )
+    with small_tasks(df):
+        hashes = materialize(
+            df.groupBy(fingerprint.alias("_hash"))
+            .agg(F.count("*").alias("_n"), F.sum(_nulls_in_row(df)).alias("_nulls"))
+            .groupBy(F.when(n_rows > 1, F.col("_hash")).alias("_shared"))
+            .agg(F.sum(n_rows).alias("_n"), F.sum("_nulls").alias("_nulls"))
+        )
     shared = hashes.select("_shared").dropna()
     unique = hashes.where(F.isnull("_shared")).select(n_rows, n_rows.alias("_distinct"), "_nulls")
     if shared.isEmpty():

@@ -10,6 +10,7 @@ from salescope.functions.columns import as_column, column_name, one_row_each, or
 from salescope.operators.joins import align_aggregates
 from salescope.operators.ordering import top_per_group
 from salescope.operators.quantiles import exact_quantiles
+from salescope.session import small_tasks
 from salescope.sources.storage import materialize, small_frame
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -62,7 +63,9 @@ class Profile:
             [number for number, field in fields if isinstance(field.dataType, NumericType)]
         )
         cells = df.select(one_row_each(_cell(number, field) for number, field in fields))
-        self._counts = materialize(cells.groupBy(cells.columns).agg(F.count("*").alias("n_rows")))
+        counts = cells.groupBy(cells.columns).agg(F.count("*").alias("n_rows"))
+        with small_tasks(df):
+            self._counts = materialize(counts)
         self._numbers = self._counts.where(F.isnotnull("number")).drop("text", "whole")
         # An empty count per column, so that an empty table still has all its columns described.
         blanks = [(number, None, None, None, 0) for number, _ in fields]

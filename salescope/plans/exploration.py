@@ -19,6 +19,7 @@ from salescope.operators.profiling import AlertLimits, Profile
 from salescope.operators.validation import failing_sales, problem_counts
 from salescope.plans.ingest import ingest_inputs
 from salescope.schemas import WORKBOOK_ORDER, conform_inputs
+from salescope.session import small_tasks
 from salescope.sources.folders import Workbooks
 from salescope.sources.storage import materialize, write_table, write_tables
 from salescope.sources.workbooks import FIRST_SHEET, Sheet
@@ -43,7 +44,8 @@ def enrich_workbooks(
     loaded = ingest_inputs(*workbooks, output_dir, sheet, keep_extra_columns)
     sales = write_table(dedup_rows(loaded["sales"], WORKBOOK_ORDER), f"{output_dir}/distinct_sales")
     joined = attach_customers(sales, loaded["customers"].drop(*WORKBOOK_ORDER), WORKBOOK_ORDER)
-    enriched = write_table(with_rates_and_bands(joined), f"{output_dir}/enriched_sales")
+    with small_tasks(joined):
+        enriched = write_table(with_rates_and_bands(joined), f"{output_dir}/enriched_sales")
     return {**loaded, "distinct_sales": sales, "enriched_sales": enriched}
 
 
@@ -91,7 +93,9 @@ def profile_sales(
     a shorter one, with the commonest value of text columns and the quartiles of numeric ones.
     """
     enriched = enrich_sales(*conform_inputs(sales, customers)).drop("seq", "matched")
-    return _write_profile(with_rates_and_bands(materialize(enriched)), output_dir, limits)
+    with small_tasks(enriched):
+        stored = materialize(enriched)
+    return _write_profile(with_rates_and_bands(stored), output_dir, limits)
 
 
 def profile_workbooks(

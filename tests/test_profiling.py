@@ -12,6 +12,7 @@ from salescope.operators.quantiles import exact_quantiles
 from salescope.plans.exploration import profile_sales, validate_sales
 from salescope.queries.cleaning import VALIDATE_SALES_SQL
 from salescope.queries.profiling import PROFILE_ASSOCIATIONS_SQL, PROFILE_COLUMNS_SQL
+from salescope.session import small_tasks
 from salescope.sources.tables import read_inputs
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -97,6 +98,37 @@ def test_an_overview_tells_repeats_by_their_values_and_not_their_hash(spark, shu
         assert_same_rows(overview, [(4, 3, 1, 5, 5 / 12)])
 
 
+def test_values_of_a_larger_table_are_counted_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("salescope.session._SMALL_TASK_BYTES", 2**16, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+    settings = session.conf.getAll
+
+    def fewest_tasks(n_files: int) -> int:
+        path = str(tmp_path / str(n_files))
+        numbers = session.range(0, 5000 * n_files, 1, n_files).selectExpr("xxhash64(id) AS x")
+        numbers.write.parquet(path)
+        stored = session.read.parquet(path)
+        return min(stage.tasks for stage in stage_costs(session, lambda: Profile(stored)))
+
+    assert fewest_tasks(12) >= 3 * fewest_tasks(2)
+    assert session.conf.getAll == settings
+
+
+def test_small_tasks_keep_stricter_settings_and_restore_all_after_a_failure(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    settings = session.conf.getAll
+    with pytest.raises(InterruptedError), small_tasks(session.range(1)):
+        assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+        assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(2**24)
+        raise InterruptedError
+    assert session.conf.getAll == settings
+
+
 def test_alert_limits_are_parameters(profile):
     usual = {row[:2] for row in rows_of(profile.alerts())}
     assert usual == {("x", "unique"), ("id", "unique"), ("flat", "constant"), ("blank", "missing")}
